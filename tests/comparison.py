@@ -17,7 +17,7 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
             path = Path(table_path(data_dir, name))
             files = path / "*.parquet" if path.is_dir() else path
             database.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")
-        return database.execute(sql).to_arrow_table()
+        return database.sql(sql).to_arrow_table()
 
 
 def _in_order(table: pa.Table) -> pa.Table:

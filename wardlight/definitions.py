@@ -34,6 +34,11 @@ def standalone_sql(text: str) -> str:
     return "WITH " + ",\n".join(parts) + f"\nSELECT * FROM (\n{text})"
 
 
+def has_definition(name: str) -> bool:
+    """Whether SQL states the query ``name``. Estimates and learned models have no definition."""
+    return name in _texts()
+
+
 def definition(name: str) -> str:
     """One SQL statement over the input tables that computes the query ``name``."""
     return standalone_sql(_texts()[name])

@@ -17,7 +17,7 @@ from wardlight.functions.times import DAY, MICROSECOND, SECOND, elapsed, shifted
 from wardlight.operators.intervals import aggregate_spans
 from wardlight.operators.ordered import Ordering, before, onward, through
 from wardlight.operators.patients import with_patient
-from wardlight.operators.runs import RunRule, find_runs
+from wardlight.operators.runs import find_streaks
 from wardlight.operators.validation import ARRIVAL_ORDER
 from wardlight.session import materialize
 
@@ -56,13 +56,8 @@ def marked_readings(history: DataFrame, threshold: Threshold = FEVER) -> DataFra
 
 def _breach_runs(marked: DataFrame, keys: list[str], min_readings: int, **measures) -> DataFrame:
     measures |= {"start_ts": (F.min, "ts_smp"), "end_ts": (F.max, "ts_smp")}
-    rule = RunRule(
-        tracked=["breach"],
-        breaks=lambda previous, current: previous["breach"] != current["breach"],
-        measures=measures,
-        keep=F.col("first_breach") & (F.col("readings") >= min_readings),
-    )
-    return find_runs(marked, Ordering.fit(marked, keys, READING_ORDER), rule)
+    ordering = Ordering.fit(marked, keys, READING_ORDER)
+    return find_streaks(marked, ordering, F.col("breach"), measures, min_readings)
 
 
 def sustained_episodes(
@@ -145,10 +140,8 @@ def with_run_ids(marked: DataFrame) -> DataFrame:
 
     Runs count from 1, or from 0 if the sensor's very first reading is a breach.
     """
-    # Of identical copies, the one that carries the change must come first.
-    continues = F.col("new_block") == 0
-    breaches = materialize(with_changes(marked).where("breach").withColumn("continues", continues))
-    ordering = Ordering.fit(breaches, ["sensor_id"], [*READING_ORDER, "continues"])
+    breaches = materialize(with_changes(marked).where("breach"))
+    ordering = Ordering.fit(breaches, ["sensor_id"], READING_ORDER)
     numbered = ordering.running(breaches, block_id=through(F.sum, "new_block"))
     return numbered.select(*marked.columns, "block_id")
 

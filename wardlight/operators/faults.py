@@ -10,7 +10,7 @@ from wardlight.domain import BATTERY, HEART_RATE, OXYGEN, TEMPERATURE, Modality
 from wardlight.functions.quality import in_range, is_valid_reading, of_modality
 from wardlight.functions.times import HOUR, elapsed, micros, micros_between, utc_date
 from wardlight.operators.ordered import Ordering
-from wardlight.operators.runs import RunRule, Values, find_runs
+from wardlight.operators.runs import Values, find_runs
 from wardlight.operators.summaries import SERIES
 from wardlight.operators.validation import ARRIVAL_ORDER
 
@@ -21,8 +21,8 @@ STUCK_READINGS = {HEART_RATE: 6, TEMPERATURE: 10, OXYGEN: 15}
 def time_series(history: DataFrame, *modalities: Modality) -> tuple[DataFrame, Ordering]:
     """One ``value`` per series and instant, the last valid one sent, and their order in time."""
     valid = history.where(is_valid_reading() & of_modality(*modalities))
-    value = F.max_by("value", F.struct(*ARRIVAL_ORDER)).alias("value")
-    return valid.groupBy(*SERIES, "ts_smp").agg(value), Ordering.fit(valid, SERIES, ["ts_smp"])
+    ordering = Ordering.fit(valid, SERIES, ["ts_smp"])
+    return ordering.last_of_ties(valid, ARRIVAL_ORDER), ordering
 
 
 def _extent() -> tuple[Column, Column]:
@@ -32,12 +32,11 @@ def _extent() -> tuple[Column, Column]:
 def stuck_runs(history: DataFrame, limits: Mapping[Modality, int] = STUCK_READINGS) -> DataFrame:
     """The runs of one constant value that reach their modality's number of readings."""
     limit = F.coalesce(*(F.when(of_modality(each), count) for each, count in limits.items()))
-    rule = RunRule(
-        tracked=["ts_smp", "value"],
-        breaks=lambda previous, current: previous["value"] != current["value"],
-        keep=F.col("readings") >= limit,
-    )
-    runs = find_runs(*time_series(history, *limits), rule)
+
+    def changes(previous: Values, current: Values) -> Column:
+        return previous["value"] != current["value"]
+
+    runs = find_runs(*time_series(history, *limits), ["value"], changes, min_length=limit)
     return runs.select(*SERIES, *_extent(), F.col("first_value").alias("value"), "readings")
 
 
@@ -50,7 +49,7 @@ def discharge_cycles(
         paused = micros_between(previous["ts_smp"], current["ts_smp"]) > micros(gap)
         return paused | (current["value"] - previous["value"] > recharge)
 
-    cycles = find_runs(*time_series(history, BATTERY), RunRule(["ts_smp", "value"], starts_cycle))
+    cycles = find_runs(*time_series(history, BATTERY), ["value"], starts_cycle)
     drained = F.col("first_value") - F.col("last_value")
     return cycles.select(
         "sensor_id",

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardlight import domain
@@ -15,6 +15,7 @@ from wardlight.functions.quality import (
     nan_to_null,
     of_modality,
 )
+from wardlight.operators.ordered import Ordering
 from wardlight.operators.validation import ARRIVAL_ORDER
 
 
@@ -46,14 +47,23 @@ def code_changes(recoded: DataFrame) -> DataFrame:
 
 
 def last_transmissions(history: DataFrame) -> DataFrame:
-    """One reading per sensor, accepted time and modality: the last sent, whatever its quality."""
-    last = F.max(F.struct(*ARRIVAL_ORDER, "value", "flag_type_code"))
-    return (
-        history.where(has_accepted_time())
-        .groupBy("sensor_id", "ts_smp", "modality")
-        .agg(last.alias("last"), F.count_distinct("seq").alias("transmissions"))
-        .select("sensor_id", "ts_smp", "modality", "last.*", "transmissions")
+    """One reading per sensor, accepted time and modality: the last sent, whatever its quality.
+
+    A window does this in one shuffle, but gives all copies of a reading to one task. If some
+    reading has that many, aggregation takes its place: it shuffles twice, but combines first.
+    """
+    reading = ["sensor_id", "ts_smp", "modality"]
+    reported = [*ARRIVAL_ORDER, "value", "flag_type_code"]
+    rows = history.where(has_accepted_time())
+    if Ordering.fit(rows, reading, []).heavy_ties:
+        last, sent = F.max(F.struct(*reported)), F.count_distinct("seq")
+        grouped = rows.groupBy(*reading).agg(last.alias("last"), sent.alias("transmissions"))
+        return grouped.select(*reading, "last.*", "transmissions")
+    copies = Window.partitionBy("ts_smp", "sensor_id", "modality").orderBy(*ARRIVAL_ORDER)
+    counted = rows.withColumns(
+        {"transmissions": F.dense_rank().over(copies).cast("long"), "next": F.lead("seq").over(copies)}
     )
+    return counted.where(F.col("next").isNull()).select(*reading, *reported, "transmissions")
 
 
 def disagreements(hot: DataFrame, history: DataFrame, since: datetime) -> DataFrame:

@@ -113,7 +113,7 @@ def aggregate_spans(
 def flatten_spans(spans: DataFrame, measures: Mapping[str, tuple[Combine, Column]]) -> DataFrame:
     """Cut overlapping spans into disjoint ones, each with the ``measures`` of those covering it.
 
-    Repeated spans count once. ``spans`` is scanned more than once.
+    ``spans`` must be distinct, and is scanned more than once.
     """
     ends = _span_ends(spans)
     ends = materialize(_in_cells(ends, Ordering.fit(ends, ["sensor_id"], ["_at", "_span"])))

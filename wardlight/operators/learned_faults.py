@@ -125,7 +125,9 @@ def detect_faults(
     other_steps = (F.col("travel") - F.col("largest_step")) / (F.col("steps") - 1)
     usual_step = F.greatest("usual_step", other_steps)
     jump = F.try_divide("largest_step", usual_step) / sensitivity.jump
-    steepness = F.try_divide(F.abs("trend"), "usual_trend")
+    # A coarse signal is mostly flat, yet one step of its resolution per stretch is no trend.
+    usual_trend = F.greatest("usual_trend", F.col("usual_step") / (sensitivity.stretch / HOUR))
+    steepness = F.try_divide(F.abs("trend"), usual_trend)
     moves_alone = F.count_if(steepness > 1).over(Window.partitionBy("sensor_id", "stretch")) == 1
     drift = F.when(F.col("moves_alone") & (jump < 1), steepness / sensitivity.drift)
     stuck = _repeat_surprise() / sensitivity.stuck
@@ -137,7 +139,7 @@ def detect_faults(
     findings = F.array(
         finding("stuck", F.col("repeats") / F.col("steps"), F.col("usual_repeats"), stuck),
         finding("jump", F.col("largest_step"), usual_step, jump),
-        finding("drift", F.col("trend"), F.col("usual_trend"), drift),
+        finding("drift", F.col("trend"), usual_trend, drift),
     )
     return (
         _with_norms(profiles, sensitivity.min_peers)

@@ -17,7 +17,7 @@ from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, StringType, StructType
 
 from wardlight.functions.times import TEXT_TIME_OPTIONS
 
@@ -50,17 +50,17 @@ class Running:
 
 
 def before(combine: Combine, value: Column | str) -> Running:
-    """The aggregate of the earlier rows."""
+    """The aggregate of the earlier rows. Tied rows come in no particular order."""
     return Running(combine, value, inclusive=False, forward=True)
 
 
 def through(combine: Combine, value: Column | str) -> Running:
-    """The aggregate of the earlier rows and the row itself."""
+    """The aggregate of the earlier rows, the row itself and those tied with it."""
     return Running(combine, value, inclusive=True, forward=True)
 
 
 def onward(combine: Combine, value: Column | str) -> Running:
-    """The aggregate of the row itself and the later rows."""
+    """The aggregate of the row itself, those tied with it and the later rows."""
     return Running(combine, value, inclusive=True, forward=False)
 
 
@@ -68,9 +68,10 @@ def _growing_frame(
     group: Sequence[str], order: Sequence[str], forward: bool, inclusive: bool
 ) -> WindowSpec:
     """Later rows are reached by reversing the order: Spark recomputes a shrinking frame."""
-    direction = F.asc if forward else F.desc
-    window = Window.partitionBy(*group).orderBy(*map(direction, order))
-    return window.rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
+    window = Window.partitionBy(*group).orderBy(*(order if forward else map(F.desc, order)))
+    if inclusive:
+        return window.rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    return window.rowsBetween(Window.unboundedPreceding, -1)
 
 
 def _quantiles(positions: DataFrame) -> list[dict]:
@@ -86,36 +87,21 @@ def _quantiles(positions: DataFrame) -> list[dict]:
         return []
     stride = min(_PROBES_PER_CHUNK, total // chunks)
     probes = positions.sample(fraction=chunks * stride / total, seed=0)
-    ordered = F.sort_array(F.collect_list(F.struct(*positions.columns)))
-    spaced = F.filter(ordered, lambda _, index: index % stride == 0)
+    spaced = F.expr(f"filter(sort_array(collect_list(struct(*))), (_, i) -> i % {stride} = 0)")
     return json.loads(probes.agg(F.to_json(spaced, TEXT_TIME_OPTIONS)).first()[0])
 
 
-def _cuts_below(cuts: list[dict], positions: DataFrame) -> Column:
-    """The number of ``cuts`` that lie before a row, by binary search."""
-    table = F.from_json(F.lit(json.dumps(cuts)), ArrayType(positions.schema), TEXT_TIME_OPTIONS)
-    position = F.struct(*positions.columns)
-    steps = [2**power for power in reversed(range(len(cuts).bit_length()))]
-
-    def advance(found: Column, step: Column) -> Column:
-        return F.when(F.get(table, found + step - 1) < position, found + step).otherwise(found)
-
-    return F.aggregate(F.lit(steps), F.lit(0), advance)
-
-
 @dataclass(frozen=True)
 class Ordering:
     """Rows grouped by ``keys`` and sorted by ``order``, ascending with nulls first.
 
-    ``chunk`` numbers the pieces of oversized keys in order, and is None if there are none. Rows
-    equal in keys and order share a chunk; ``heavy_ties`` tells that some fill more than a chunk,
-    so that the caller should aggregate them first.
+    ``cuts`` are the positions at which oversized keys are divided. Rows that are equal in keys
+    and order always share a chunk.
     """
 
     keys: Sequence[str]
     order: Sequence[str]
-    chunk: Column | None = None
-    heavy_ties: bool = False
+    cuts: Sequence[dict] = ()
 
     @classmethod
     def fit(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "Ordering":
@@ -124,15 +110,36 @@ class Ordering:
         The result can be applied to any DataFrame with these columns, such as an aggregate of
         ``rows``.
         """
-        positions = rows.select(*keys, *order)
-        quantiles = _quantiles(positions)
+        quantiles = _quantiles(rows.selectExpr(*keys, *order))
         owners = [json.dumps([point.get(key) for key in keys]) for point in quantiles]
         shares = Counter(owners)
-        cuts = [point for point, owner in zip(quantiles, owners) if shares[owner] > 1]
-        if not cuts:
-            return cls(keys, order)
-        heavy_ties = any(left == right for left, right in pairwise(cuts))
-        return cls(keys, order, _cuts_below(cuts, positions), heavy_ties)
+        return cls(keys, order, [at for at, owner in zip(quantiles, owners) if shares[owner] > 1])
+
+    @property
+    def heavy_ties(self) -> bool:
+        """Whether some tied rows fill more than a chunk, and so should be aggregated first."""
+        return any(left == right for left, right in pairwise(self.cuts))
+
+    @property
+    def group(self) -> list[str]:
+        """The columns by which to partition a window over ``chunked`` rows."""
+        return [*self.keys, CHUNK] if self.cuts else list(self.keys)
+
+    def chunked(self, rows: DataFrame) -> DataFrame:
+        """Add each row's chunk, the number of cuts before it, unless it has one or none is needed.
+
+        This is a binary search with one projection per step, which Spark compiles into the scan.
+        """
+        if not self.cuts or CHUNK in rows.columns:
+            return rows
+        columns = [*self.keys, *self.order]
+        shape = ArrayType(StructType([rows.schema[name] for name in columns]))
+        cuts = F.from_json(F.lit(json.dumps(self.cuts)), shape, TEXT_TIME_OPTIONS)
+        rows = rows.withColumns({"_cuts": cuts, "_position": F.struct(*columns), CHUNK: F.lit(0)})
+        for power in reversed(range(len(self.cuts).bit_length())):
+            passed = f"get(_cuts, {CHUNK} + {2**power - 1}) < _position"
+            rows = rows.withColumn(CHUNK, F.expr(f"{CHUNK} + if({passed}, {2**power}, 0)"))
+        return rows.drop("_cuts", "_position")
 
     def weighted(self, rows: DataFrame, weight: str) -> DataFrame:
         """Add how many copies each row stands for. Copies are merged only if ties are heavy."""
@@ -140,41 +147,60 @@ class Ordering:
             return rows.groupBy(*rows.columns).agg(F.count("*").alias(weight))
         return rows.withColumn(weight, F.lit(1))
 
+    def last_of_ties(self, rows: DataFrame, precedence: Sequence[str]) -> DataFrame:
+        """Of the rows that are equal in keys and order, the greatest by ``precedence``.
+
+        Unless ties are heavy, this shares its shuffle and sort with the windows that follow.
+        """
+        position = [*self.keys, *self.order]
+        if self.heavy_ties:
+            others = [name for name in rows.columns if name not in position]
+            last = F.max_by(F.struct(*others), F.struct(*precedence)).alias("_last")
+            return rows.groupBy(*position).agg(last).select(*position, "_last.*")
+        window = Window.partitionBy(*self.group).orderBy(*self.order, *precedence)
+        place = F.struct(*self.order)
+        marked = self.chunked(rows).withColumn("_tied", F.lead(place).over(window).eqNullSafe(place))
+        return marked.where("NOT _tied").drop("_tied")
+
     def running(self, rows: DataFrame, **aggregates: Running) -> DataFrame:
         """Add one column per running aggregate. It is null where no row has a value."""
-        if self.chunk is None:
-            return rows.withColumns(self._within(self.keys, aggregates))
-        chunked = rows.withColumn(CHUNK, self.chunk)
-        partial = chunked.withColumns(self._within([*self.keys, CHUNK], aggregates))
+        chunked = self.chunked(rows)
+        partial = chunked.withColumns(
+            {
+                name: each.combine(each.value).over(
+                    _growing_frame(self.group, self.order, each.forward, each.inclusive)
+                )
+                for name, each in aggregates.items()
+            }
+        )
+        if not self.cuts:
+            return partial
         carried = self._carried(chunked, aggregates)
-        same_chunk = [F.col(key).eqNullSafe(F.col(f"_in_{key}")) for key in (*self.keys, CHUNK)]
+        same_chunk = F.expr(" AND ".join(f"{key} <=> _in_{key}" for key in self.group))
         whole = {
-            name: _PAIRWISE[aggregate.combine](F.col(name), F.col(f"_in_{name}"))
-            for name, aggregate in aggregates.items()
+            name: _PAIRWISE[each.combine](F.col(name), F.col(f"_in_{name}"))
+            for name, each in aggregates.items()
         }
-        # Each cut gives at most one carried row, so there are about _MAX_CHUNKS at the most.
+        # Only the chunks on either side of a cut have a carried row: 2 * _MAX_CHUNKS at the most.
         joined = partial.join(F.broadcast(carried), same_chunk, "left")
-        return joined.withColumns(whole).drop(*carried.columns)
-
-    def _within(self, group: Sequence[str], aggregates: dict[str, Running]) -> dict[str, Column]:
-        return {
-            name: aggregate.combine(aggregate.value).over(
-                _growing_frame(group, self.order, aggregate.forward, aggregate.inclusive)
-            )
-            for name, aggregate in aggregates.items()
-        }
+        return joined.withColumns(whole).drop(CHUNK, *carried.columns)
 
     def _carried(self, chunked: DataFrame, aggregates: dict[str, Running]) -> DataFrame:
         """For each chunk of a key that was cut, what the key's other chunks contribute."""
-        totals = chunked.groupBy(*self.keys, CHUNK).agg(
+        for key in self.keys:
+            values = {cut.get(key) for cut in self.cuts}
+            if chunked.schema[key].dataType == StringType() and None not in values:
+                chunked = chunked.where(F.col(key).isin(sorted(values)))
+        totals = chunked.groupBy(*self.group).agg(
             *(each.combine(each.value).alias(name) for name, each in aggregates.items())
         )
-        others = [
-            each.combine(name)
-            .over(_growing_frame(self.keys, [CHUNK], each.forward, inclusive=False))
-            .alias(f"_in_{name}")
+        others = {
+            name: each.combine(name).over(_growing_frame(self.keys, [CHUNK], each.forward, False))
             for name, each in aggregates.items()
-        ]
-        identity = [F.col(key).alias(f"_in_{key}") for key in (*self.keys, CHUNK)]
-        was_cut = F.count("*").over(Window.partitionBy(*self.keys)) > 1
-        return totals.select(*identity, *others, was_cut.alias("_cut")).where("_cut").drop("_cut")
+        }
+        chunks = F.count("*").over(Window.partitionBy(*self.keys))
+        return (
+            totals.withColumns(others | {"_chunks": chunks})
+            .where("_chunks > 1")
+            .selectExpr(*(f"{name} AS _in_{name}" for name in (*self.group, *aggregates)))
+        )

@@ -1,7 +1,10 @@
-"""Maximal runs of consecutive rows, such as fever episodes or battery discharge cycles."""
+"""Maximal runs of consecutive rows, such as fever episodes or battery discharge cycles.
+
+Runs are found chunk by chunk. Only the first and last run of each chunk then meet those of the
+key's other chunks, to be joined where they continue across a cut.
+"""
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -9,80 +12,106 @@ from pyspark.sql import functions as F
 from wardlight.operators.ordered import CHUNK, Combine, Ordering
 
 Values = Mapping[str, Column]
+Breaks = Callable[[Values, Values], Column]
 
+_PIECE_ORDER = [CHUNK, "_piece"]
 
-@dataclass(frozen=True)
-class RunRule:
-    """What separates runs, and what is reported about each.
-
-    ``breaks`` gets the ``tracked`` columns of two neighbouring rows and tells whether the second
-    starts a new run. A run has ``first_<column>`` and ``last_<column>`` for each tracked column,
-    its length in ``readings``, and the ``measures``, each a sum, minimum or maximum of a column.
-    Runs are returned if they satisfy ``keep``, a condition on those results.
-    """
 
-    tracked: Sequence[str]
-    breaks: Callable[[Values, Values], Column]
-    measures: Mapping[str, tuple[Combine, str]] = field(default_factory=dict)
-    keep: Column | None = None
+def _numbered(
+    rows: DataFrame, group: Sequence[str], order: Sequence[str], starts: Column
+) -> DataFrame:
+    """Add ``_run``, the number of rows so far that start a run, and ``_closes`` on the last row."""
+    window = Window.partitionBy(*group).orderBy(*order)
+    so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return rows.withColumns(
+        {
+            "_run": F.count_if(starts).over(so_far),
+            "_closes": F.lead(F.lit(False), 1, True).over(window),
+        }
+    )
 
 
-def find_runs(rows: DataFrame, ordering: Ordering, rule: RunRule) -> DataFrame:
-    """One row per run, with the ordering's keys and the columns that ``rule`` describes.
+def _edges_together(pieces: DataFrame, keep: Column) -> DataFrame:
+    """Drop the finished runs that are not kept, and leave the others ``_inside`` their chunk.
 
-    Runs are found chunk by chunk. Only the first and last run of each chunk then meet those of
-    the key's other chunks, to be joined where they continue across a cut.
+    Grouping by key and ``_inside`` then brings together at most two pieces from each chunk.
     """
-    keys, order = list(ordering.keys), list(ordering.order)
-    ends = {f"{end}_{name}": F.col(name) for end in ("first", "last") for name in rule.tracked}
-    measures = {name: F.col(column) for name, (_, column) in rule.measures.items()}
-    pieces = ordering.weighted(rows, "readings").withColumns(ends | measures)
-    keep = F.lit(True) if rule.keep is None else rule.keep
-
-    if ordering.chunk is None:
-        runs = _join_neighbours(pieces, keys, order, rule)
-    else:
-        partial = _join_neighbours(
-            pieces.withColumn(CHUNK, ordering.chunk), [*keys, CHUNK], order, rule
-        )
-        at_edge = F.col("_opens") | F.col("_closes")
-        partial = partial.where(at_edge | keep).withColumns(
-            {"_inside": F.when(~at_edge, F.col(CHUNK)), "_piece": F.col("_run")}
-        )
-        runs = _join_neighbours(
-            partial, [*keys, "_inside"], [CHUNK, "_piece"], rule, apart=~F.col("_opens")
-        )
-    return runs.where(keep).select(*keys, *ends, "readings", *measures)
+    at_edge = F.expr("_run = 0 OR _closes")
+    return pieces.where(at_edge | keep).withColumns(
+        {"_inside": F.when(~at_edge, F.col(CHUNK)), "_piece": F.col("_run")}
+    )
 
 
-def _join_neighbours(
-    pieces: DataFrame,
-    group: list[str],
-    order: list[str],
-    rule: RunRule,
-    apart: Column | bool = False,
+def find_streaks(
+    rows: DataFrame,
+    ordering: Ordering,
+    condition: Column,
+    measures: Mapping[str, tuple[Combine, str]],
+    min_length: int,
 ) -> DataFrame:
-    """Merge each piece of a run into the one before, unless the rule or ``apart`` forbids it."""
-    window = Window.partitionBy(*group).orderBy(*order)
-    previous = {name: F.lag(f"last_{name}").over(window) for name in rule.tracked}
-    current = {name: F.col(f"first_{name}") for name in rule.tracked}
-    marked = pieces.withColumns(
-        {
-            "_place": F.row_number().over(window),
-            "_is_last": F.lead(F.lit(False), 1, True).over(window),
-            "_starts": rule.breaks(previous, current) | apart,
-        }
-    )
-    so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return (
-        marked.withColumn("_run", F.count_if("_starts").over(so_far))
-        .groupBy(*group, "_run")
-        .agg(
-            *(F.min_by(f"first_{name}", "_place").alias(f"first_{name}") for name in rule.tracked),
-            *(F.max_by(f"last_{name}", "_place").alias(f"last_{name}") for name in rule.tracked),
-            F.sum("readings").alias("readings"),
-            *(combine(name).alias(name) for name, (combine, _) in rule.measures.items()),
-            (F.min("_place") == 1).alias("_opens"),
-            F.bool_or("_is_last").alias("_closes"),
+    """The runs of at least ``min_length`` rows that satisfy ``condition``, which is never null.
+
+    Each has the ordering's keys, its length in ``readings``, and the ``measures``: minima or
+    maxima of columns.
+    """
+    measures = {"readings": (F.sum, "readings"), **measures}
+    combined = [combine(name).alias(name) for name, (combine, _) in measures.items()]
+    long_enough = F.col("readings") >= min_length
+    # A chunk's last row stays even if it is in no streak, to end the one before it.
+    streaks = (
+        _numbered(
+            ordering.chunked(ordering.weighted(rows, "readings")),
+            ordering.group,
+            ordering.order,
+            starts=~condition,
         )
+        .where(condition | F.col("_closes"))
+        .withColumns({name: F.when(condition, F.col(of)) for name, (_, of) in measures.items()})
+        .groupBy(*ordering.group, "_run")
+        .agg(*combined, F.bool_or("_closes").alias("_closes"))
     )
+    if ordering.cuts:
+        group = [*ordering.keys, "_inside"]
+        pieces = _edges_together(streaks, long_enough)
+        joined = _numbered(pieces, group, _PIECE_ORDER, starts=F.expr("_piece > 0"))
+        streaks = joined.groupBy(*group, "_run").agg(*combined)
+    return streaks.where(long_enough).select(*ordering.keys, *measures)
+
+
+def find_runs(
+    rows: DataFrame,
+    ordering: Ordering,
+    tracked: Sequence[str],
+    breaks: Breaks,
+    min_length: Column | int = 1,
+) -> DataFrame:
+    """Cut each key's rows into runs wherever ``breaks`` holds between two neighbours.
+
+    The order must be one column without nulls or ties. ``breaks`` gets that column and the
+    ``tracked`` ones, of the earlier and of the later row. A run has the ordering's keys, its length
+    in ``readings``, and ``first_<column>`` and ``last_<column>`` for each of those columns.
+    """
+    (time,) = ordering.order
+    columns = dict.fromkeys([time, *tracked])
+    combined = [F.sum("readings").alias("readings"), F.bool_or("_closes").alias("_closes")]
+    ends = {}
+    for end, pick in (("first", F.min_by), ("last", F.max_by)):
+        for name in columns:
+            ends[f"{end}_{name}"] = F.col(name)
+            combined.append(pick(f"{end}_{name}", f"{end}_{time}").alias(f"{end}_{name}"))
+
+    def join(pieces: DataFrame, group: list[str], order: Sequence[str], apart: Column) -> DataFrame:
+        window = Window.partitionBy(*group).orderBy(*order)
+        earlier = {name: F.lag(f"last_{name}").over(window) for name in columns}
+        later = {name: F.col(f"first_{name}") for name in columns}
+        starts = earlier[time].isNotNull() & (apart | breaks(earlier, later))
+        numbered = _numbered(pieces.withColumn("_starts", starts), group, order, F.col("_starts"))
+        return numbered.groupBy(*group, "_run").agg(*combined)
+
+    long_enough = F.col("readings") >= min_length
+    singles = ordering.chunked(rows).withColumns(ends | {"readings": F.lit(1)})
+    runs = join(singles, ordering.group, ordering.order, F.lit(False))
+    if ordering.cuts:
+        pieces = _edges_together(runs, long_enough)
+        runs = join(pieces, [*ordering.keys, "_inside"], _PIECE_ORDER, F.expr("_piece > 0"))
+    return runs.where(long_enough).select(*ordering.keys, *ends, "readings")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from wardlight.functions.quality import is_valid_reading
 from wardlight.functions.times import HOUR, floor_time, micros, shifted, utc_date
-from wardlight.operators.ordered import Ordering, onward, through
+from wardlight.operators.ordered import Ordering, before, onward, through
 
 SERIES = ("sensor_id", "modality")
 
@@ -70,31 +70,33 @@ def rolling_statistics(history: DataFrame, period: timedelta = HOUR) -> DataFram
     one period later. A reading's period then consists of the readings up to it in its block and
     the echoes from it on, so two running aggregates suffice.
     """
-
-    def with_echoes(rows: DataFrame) -> DataFrame:
-        at = F.when(F.col("echo"), shifted("ts_smp", period)).otherwise(F.col("ts_smp"))
-        return (
-            rows.withColumn("echo", F.explode(F.lit([False, True])))
-            .withColumn("ts_smp", at)
-            .withColumn("block", floor_time("ts_smp", period))
-        )
-
-    aggregates = {}
-    for name, combine in (("readings", F.sum), ("value_sum", F.sum), ("value_max", F.max)):
-        aggregates[f"own_{name}"] = through(combine, F.when(~F.col("echo"), F.col(name)))
-        aggregates[f"echoed_{name}"] = onward(combine, F.when(F.col("echo"), F.col(name)))
-    ordering = Ordering.fit(
-        with_echoes(history.where(is_valid_reading())), [*SERIES, "block"], ["ts_smp", "echo"]
+    echo = F.col("echo")
+    events = (
+        history.where(is_valid_reading())
+        .select(*SERIES, "ts_smp", "value", F.explode(F.lit([False, True])).alias("echo"))
+        .withColumn("ts_smp", F.when(echo, shifted("ts_smp", period)).otherwise(F.col("ts_smp")))
+        .withColumn("block", floor_time("ts_smp", period))
     )
-    scanned = ordering.running(with_echoes(partial_summary(history, "ts_smp")), **aggregates)
-    readings = F.col("own_readings") + F.zeroifnull("echoed_readings")
-    total = F.col("own_value_sum") + F.zeroifnull("echoed_value_sum")
-    return scanned.where(~F.col("echo")).select(
+    parts = {
+        "count": (F.sum, F.col("copies")),
+        "sum": (F.sum, F.col("copies") * F.col("value")),
+        "max": (F.max, F.col("value")),
+    }
+    aggregates = {"previous_ts": before(F.max, "ts_smp")}
+    for name, (combine, value) in parts.items():
+        aggregates[f"own_{name}"] = through(combine, F.when(~echo, value))
+        aggregates[f"echoed_{name}"] = onward(combine, F.when(echo, value))
+    ordering = Ordering.fit(events, ["block", *SERIES], ["ts_smp", "echo"])
+    scanned = ordering.running(ordering.weighted(events, "copies"), **aggregates)
+
+    first_of_its_instant = ~echo & ~F.col("previous_ts").eqNullSafe(F.col("ts_smp"))
+    readings = F.col("own_count") + F.zeroifnull("echoed_count")
+    return scanned.where(first_of_its_instant).select(
         *SERIES,
         "ts_smp",
         readings.alias("readings"),
-        (total / readings).alias("rolling_mean"),
-        F.greatest("own_value_max", "echoed_value_max").alias("rolling_max"),
+        ((F.col("own_sum") + F.zeroifnull("echoed_sum")) / readings).alias("rolling_mean"),
+        F.greatest("own_max", "echoed_max").alias("rolling_max"),
     )
 
 

@@ -6,7 +6,7 @@ from wardlight.domain import TEMPERATURE
 from wardlight.operators import episodes, routing
 from wardlight.operators.labels import current_labels
 from wardlight.plans.alerts.jobs import EpisodeTable
-from wardlight.plans.ingest.jobs import validate_packets
+from wardlight.plans.ingest.inputs import waiting_samples
 from wardlight.session import materialize, scratch_folder
 from wardlight.sources.catalog import read_table
 from wardlight.sources.tables import Load
@@ -14,9 +14,7 @@ from wardlight.sources.tables import Load
 
 def _waiting_temperatures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The temperature rows that loading ``packets`` would add to the warehouse."""
-    packets = read_table(spark, data_dir, "packets")
-    samples = validate_packets(packets, read_table(spark, data_dir, "stream_data"), [TEMPERATURE])
-    return routing.warehouse_rows(samples, [TEMPERATURE])
+    return routing.warehouse_rows(waiting_samples(spark, data_dir, [TEMPERATURE]), [TEMPERATURE])
 
 
 def sustained_fever_episodes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,5 +6,5 @@ WITH events AS (
     WHERE flag IS NOT NULL AND ts_ing >= '2026-02-27 12:00:00+00' AND ts_ing < '2026-03-01'
 )
 SELECT seq, flag, sensor_id, ts_ing, ts_smp, modality,
-       CASE WHEN NOT isnan(stored) THEN stored END AS value
+       CASE WHEN stored::TEXT NOT LIKE '%nan' THEN stored END AS value
 FROM events

@@ -10,7 +10,7 @@ from wardlight.functions.quality import flags_text
 from wardlight.functions.times import DAY, HOUR
 from wardlight.operators import bedside
 from wardlight.operators.cells import decode_cells
-from wardlight.plans.ingest.queries import seeded_stores
+from wardlight.plans.ingest.inputs import seeded_stores
 from wardlight.sources.catalog import read_table
 from wardlight.sources.tables import MergeTable
 

@@ -17,6 +17,12 @@ def _stacked(*parts: DataFrame) -> DataFrame:
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), parts)
 
 
+def sample_report(samples: DataFrame) -> DataFrame:
+    """Validated samples as they are reported, with their flags as text."""
+    values = domain.MEASUREMENT_COLUMNS
+    return samples.select("seq", "sensor_id", "ts_smp", "ts_ing", *values, flags_text())
+
+
 def store_totals(stores: Stores) -> DataFrame:
     """Rows, values and the newest sample time per store, sensor and day of arrival."""
 

@@ -4,11 +4,12 @@ from collections.abc import Iterator, Sequence
 from datetime import UTC, date, datetime, time
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from wardlight.domain import MODALITIES, Modality
+from wardlight.domain import MEASUREMENT_COLUMNS, MODALITIES, Modality
 from wardlight.functions.times import DAY, utc_date, within
 from wardlight.operators import routing, validation
-from wardlight.session import materialize
+from wardlight.session import concurrently, materialize
 from wardlight.sources.packet_files import read_dump, read_packets
 from wardlight.sources.stores import Stores
 from wardlight.sources.tables import Load
@@ -22,33 +23,49 @@ def validate_packets(
     return validation.validate(decoded, validation.last_seen(hot_rows), modalities)
 
 
-def write_samples(samples: DataFrame, stores: Stores, load: Load) -> None:
+def write_samples(
+    samples: DataFrame, stores: Stores, load: Load, modalities: Sequence[Modality] = MODALITIES
+) -> None:
     """Fan validated samples out to the stores that do not have this load yet.
 
     The hot table goes last because it holds the last-seen times. Until it is written, a retry
     validates against the same times as the first attempt and so reaches the same verdicts.
+    The warehouse takes any ``modalities``; the hot tables have columns for the standard ones only.
     """
-    stores.health.append(routing.health_rows(samples), load)
-    stores.warehouse.append(routing.warehouse_rows(samples), load)
-    stores.quarantine.append(routing.quarantine_rows(samples), load)
-    stores.hot.upsert(routing.hot_rows(samples), routing.HOT_KEY, load)
-
-
-def ingest(packets: DataFrame, stores: Stores, load: Load) -> DataFrame | None:
+    unlisted = set(MEASUREMENT_COLUMNS).difference(samples.columns)
+    samples = samples.withColumns({column: F.lit(None).cast("double") for column in unlisted})
+    *_, hot_rows = concurrently(
+        samples.sparkSession,
+        lambda: stores.warehouse.append(routing.warehouse_rows(samples, modalities), load),
+        lambda: stores.health.append(routing.health_rows(samples), load),
+        lambda: stores.quarantine.append(routing.quarantine_rows(samples), load),
+        lambda: materialize(routing.hot_rows(samples)),
+    )
+    stores.hot.upsert(hot_rows, routing.HOT_KEY, load)
+
+
+def ingest(
+    packets: DataFrame, stores: Stores, load: Load, modalities: Sequence[Modality] = MODALITIES
+) -> DataFrame | None:
     """Validate and store one load. Returns its samples, or None if it was complete already."""
     if stores.hot.has(load):
         return None
-    samples = materialize(validate_packets(packets, stores.hot.read()))
-    write_samples(samples, stores, load)
+    samples = materialize(validate_packets(packets, stores.hot.read(), modalities))
+    write_samples(samples, stores, load, modalities)
     return samples
 
 
 def ingest_files(
-    spark: SparkSession, packets_path: str, stores_path: str, file_format: str = "parquet"
+    spark: SparkSession,
+    packets_path: str,
+    stores_path: str,
+    file_format: str = "parquet",
+    modalities: Sequence[Modality] = MODALITIES,
 ) -> DataFrame | None:
     """Ingest the packet files at ``packets_path`` into the stores at ``stores_path``."""
     packets = read_packets(spark, packets_path, file_format)
-    return ingest(packets, Stores(spark, stores_path), Load.of(packets.select("seq", "ts_ing")))
+    load = Load.of(packets.select("seq", "ts_ing"))
+    return ingest(packets, Stores(spark, stores_path), load, modalities)
 
 
 def ingest_dump(

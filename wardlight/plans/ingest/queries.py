@@ -6,38 +6,13 @@ from wardlight.domain import MEASUREMENT_COLUMNS
 from wardlight.functions.quality import flags_text
 from wardlight.operators import routing, validation
 from wardlight.plans.ingest import audit, jobs
-from wardlight.session import scratch_folder
+from wardlight.plans.ingest.inputs import empty_stores, seeded_stores, waiting_samples
 from wardlight.sources.catalog import configured_modalities, read_table, table_path
-from wardlight.sources.stores import Stores
 from wardlight.sources.tables import Load
 
 _PACKETS = Load("packets")
 
 
-def waiting_samples(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The validated ``packets``, with each sensor's mark starting from ``stream_data``."""
-    packets = read_table(spark, data_dir, "packets")
-    return jobs.validate_packets(packets, read_table(spark, data_dir, "stream_data"))
-
-
-def seeded_stores(spark: SparkSession, data_dir: str) -> Stores:
-    """New stores whose hot table starts as ``stream_data``."""
-    stores = empty_stores(spark)
-    stores.import_hot(read_table(spark, data_dir, "stream_data"))
-    return stores
-
-
-def empty_stores(spark: SparkSession) -> Stores:
-    return Stores(spark, scratch_folder(spark, "stores"))
-
-
-def sample_report(samples: DataFrame) -> DataFrame:
-    """Validated samples as they are reported, with their flags as text."""
-    return samples.select(
-        "seq", "sensor_id", "ts_smp", "ts_ing", *MEASUREMENT_COLUMNS, flags_text()
-    )
-
-
 def parse_packets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every packet's typed fields, telling malformed lines from merely incomplete ones."""
     parsed = validation.parse_lines(read_table(spark, data_dir, "packets"))
@@ -52,7 +27,7 @@ def normalize_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validated_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every packet with its flags for missing, out-of-range, future and out-of-order data."""
-    return sample_report(waiting_samples(spark, data_dir))
+    return audit.sample_report(waiting_samples(spark, data_dir))
 
 
 def impossible_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,8 +80,7 @@ def packet_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 def configured_modality_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The warehouse after a load with the signals and ranges listed in ``modality_ranges``."""
     modalities = configured_modalities(read_table(spark, data_dir, "modality_ranges"))
-    packets = read_table(spark, data_dir, "packets")
-    samples = jobs.validate_packets(packets, read_table(spark, data_dir, "stream_data"), modalities)
+    samples = waiting_samples(spark, data_dir, modalities)
     warehouse = empty_stores(spark).warehouse
     warehouse.append(routing.warehouse_rows(samples, modalities), _PACKETS)
     return warehouse.read().drop("smp_date")

@@ -8,7 +8,7 @@ from wardlight.functions.quality import flag_code, flags_text, value_flag
 from wardlight.operators import routing, validation
 from wardlight.operators.ordered import Ordering, through
 from wardlight.plans.ingest import jobs
-from wardlight.plans.ingest.queries import empty_stores, waiting_samples
+from wardlight.plans.ingest.inputs import empty_stores, waiting_samples
 from wardlight.sources.catalog import read_parquet, read_table, table_path
 from wardlight.sources.tables import Load
 

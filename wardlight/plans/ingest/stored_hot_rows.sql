@@ -1,7 +1,8 @@
--- The hot table with null in place of NaN.
+-- The hot table with null in place of NaN. The values are tested as text, because DuckDB answers
+-- isnan() from Parquet statistics, which leave NaN out.
 SELECT sensor_id, ts_smp, ts_ing, seq,
-       CASE WHEN NOT isnan(hr) THEN hr END AS hr,
-       CASE WHEN NOT isnan("temp") THEN "temp" END AS "temp",
-       CASE WHEN NOT isnan(spo2) THEN spo2 END AS spo2,
-       CASE WHEN NOT isnan(battery) THEN battery END AS battery
+       CASE WHEN hr::TEXT NOT LIKE '%nan' THEN hr END AS hr,
+       CASE WHEN "temp"::TEXT NOT LIKE '%nan' THEN "temp" END AS "temp",
+       CASE WHEN spo2::TEXT NOT LIKE '%nan' THEN spo2 END AS spo2,
+       CASE WHEN battery::TEXT NOT LIKE '%nan' THEN battery END AS battery
 FROM stream_data

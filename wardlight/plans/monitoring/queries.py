@@ -5,16 +5,10 @@ from pyspark.sql import functions as F
 
 from wardlight.models.linear import LOGISTIC, MEAN
 from wardlight.models.registry import deployed, read_versions
-from wardlight.operators import drift, metrics
+from wardlight.operators import drift, features, metrics
 from wardlight.operators.labels import current_labels
 from wardlight.plans.monitoring import jobs
-from wardlight.plans.training.queries import (
-    deployed_model,
-    history_and_labels,
-    labelled_samples,
-    run_report,
-    seeded_registry,
-)
+from wardlight.plans.training.inputs import deployed_model, history_and_labels, seeded_registry
 from wardlight.session import records_frame, scratch_folder
 from wardlight.sources.catalog import read_table
 
@@ -57,8 +51,8 @@ def delayed_performance(spark: SparkSession, data_dir: str) -> DataFrame:
 def promotion_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The promotion rule applied to the newest logistic model against every other model."""
     versions = read_versions(read_table(spark, data_dir, "model_versions"))
-    candidate = deployed(versions, LOGISTIC)
-    return jobs.compare_with_registry(labelled_samples(spark, data_dir), candidate, versions)
+    labelled = features.labelled_rows(*history_and_labels(spark, data_dir))
+    return jobs.compare_with_registry(labelled, deployed(versions, LOGISTIC), versions)
 
 
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,7 +89,7 @@ def drift_triggered_retraining(spark: SparkSession, data_dir: str) -> DataFrame:
         "outcome": "no_drift",
     }
     if run:
-        report |= run_report(run) | {"outcome": "promoted" if run.promoted else "rejected"}
+        report |= run.report() | {"outcome": "promoted" if run.promoted else "rejected"}
     return records_frame(
         spark,
         [report],

@@ -8,16 +8,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlight.models.linear import LOGISTIC, MEAN
-from wardlight.models.registry import ModelVersion, Registry, deployed, read_versions
+from wardlight.models.registry import Registry
 from wardlight.operators import features
 from wardlight.operators.labels import current_labels
 from wardlight.operators.splits import LEGACY_TEST, NEW_TEST, TRAIN
 from wardlight.plans.training import classifiers, retraining
 from wardlight.plans.training.backtest import backtest
+from wardlight.plans.training.inputs import (
+    baseline_dataset,
+    deployed_model,
+    history_and_labels,
+    seeded_registry,
+    through_csv,
+)
 from wardlight.plans.training.label_store import LabelStore
 from wardlight.session import records_frame, scratch_folder
 from wardlight.sources.catalog import read_table, table_path
-from wardlight.sources.dataset_csv import read_dataset, write_dataset
 from wardlight.sources.replay import in_deliveries
 
 BACKTEST_CUTOFFS = tuple(
@@ -25,53 +31,6 @@ BACKTEST_CUTOFFS = tuple(
 )
 
 
-def deployed_model(spark: SparkSession, data_dir: str, kind: str) -> ModelVersion:
-    """The deployed model of ``kind`` in ``model_versions``."""
-    return deployed(read_versions(read_table(spark, data_dir, "model_versions")), kind)
-
-
-def seeded_registry(spark: SparkSession, data_dir: str) -> Registry:
-    """A new stored registry that starts as ``model_versions``."""
-    registry = Registry(spark, scratch_folder(spark, "registry"))
-    registry.import_versions(read_table(spark, data_dir, "model_versions"))
-    return registry
-
-
-def history_and_labels(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    history = read_table(spark, data_dir, "vitals_history")
-    return history, read_table(spark, data_dir, "shock_labels")
-
-
-def baseline_dataset(spark: SparkSession, data_dir: str, balanced: bool = False) -> DataFrame:
-    """The dataset for the successor of the deployed baseline model."""
-    periods = deployed_model(spark, data_dir, MEAN).periods
-    return retraining.build_dataset(*history_and_labels(spark, data_dir), periods, balanced)
-
-
-def through_csv(dataset: DataFrame) -> DataFrame:
-    """Hand a dataset on as CSV, and read it as its receiver would."""
-    path = f"{scratch_folder(dataset.sparkSession, 'dataset')}/csv"
-    write_dataset(dataset, path)
-    return read_dataset(dataset.sparkSession, path)
-
-
-def run_report(run: retraining.Retraining) -> dict:
-    """Everything that a retraining decided, under the names that reports use."""
-    evaluation, promoted = run.evaluation, run.promoted
-    return {
-        "previous_version": run.previous.version,
-        "train_rows": evaluation.stats[TRAIN].row_count,
-        **(asdict(evaluation.model) if evaluation.model else {}),
-        "auprc": evaluation.auprc,
-        "auprc_legacy": evaluation.auprc_legacy,
-        **asdict(evaluation.periods),
-        "decision": run.decision,
-        "deploy": promoted is not None,
-        "new_version": promoted and promoted.version,
-        "display_name": promoted and promoted.display_name,
-    }
-
-
 def _retrain(spark: SparkSession, data_dir: str, registry: Registry, kind: str) -> retraining.Retraining:
     history, labels = table_path(data_dir, "vitals_history"), table_path(data_dir, "shock_labels")
     run_folder = scratch_folder(spark, "retraining")
@@ -132,7 +91,7 @@ def train_and_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
 def retrain_and_promote(spark: SparkSession, data_dir: str) -> DataFrame:
     """Retrain the baseline, and register it only if it gains on new data and holds on old."""
     registry = seeded_registry(spark, data_dir)
-    report = run_report(_retrain(spark, data_dir, registry, MEAN))
+    report = _retrain(spark, data_dir, registry, MEAN).report()
     return records_frame(
         spark,
         [report | {"registry_rows": len(registry.versions())}],
@@ -150,7 +109,7 @@ def logistic_retraining(spark: SparkSession, data_dir: str) -> DataFrame:
     loss = model and train.agg(F.avg(model.log_loss())).first()[0]
     return records_frame(
         spark,
-        [run_report(run) | {"train_log_loss": loss}],
+        [run.report() | {"train_log_loss": loss}],
         "previous_version long, train_rows long, intercept double, w_hr double, w_temp double, "
         "w_spo2 double, train_log_loss double, auprc double, auprc_legacy double, deploy boolean",
     )

@@ -46,6 +46,22 @@ class Retraining:
     decision: str
     promoted: ModelVersion | None
 
+    def report(self) -> dict:
+        """Everything that the run found and decided, as one flat record."""
+        evaluation, promoted = self.evaluation, self.promoted
+        return {
+            "previous_version": self.previous.version,
+            "train_rows": evaluation.stats[TRAIN].row_count,
+            **(asdict(evaluation.model) if evaluation.model else {}),
+            "auprc": evaluation.auprc,
+            "auprc_legacy": evaluation.auprc_legacy,
+            **asdict(evaluation.periods),
+            "decision": self.decision,
+            "deploy": promoted is not None,
+            "new_version": promoted and promoted.version,
+            "display_name": promoted and promoted.display_name,
+        }
+
 
 def build_dataset(
     history: DataFrame, labels: DataFrame, previous: Periods, balanced: bool = False

@@ -7,11 +7,10 @@ from pyspark.sql import functions as F
 
 from wardlight.models.linear import MEAN, MeanModel
 from wardlight.operators import features, splits
-from wardlight.plans.training.queries import (
+from wardlight.plans.training.inputs import (
     baseline_dataset,
     deployed_model,
     history_and_labels,
-    labelled_samples,
     through_csv,
 )
 from wardlight.session import records_frame
@@ -38,7 +37,7 @@ def complete_cases(spark: SparkSession, data_dir: str) -> DataFrame:
 def time_slices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labelled rows by ``period``: the baseline's training, its test, or new since."""
     periods = deployed_model(spark, data_dir, MEAN).periods
-    return splits.in_periods(labelled_samples(spark, data_dir), periods)
+    return splits.in_periods(features.labelled_rows(*history_and_labels(spark, data_dir)), periods)
 
 
 def chronological_split(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
-from wardlight.domain import Modality
+from wardlight.domain import MODALITIES, Modality
 from wardlight.sources import schemas
 from wardlight.sources.packet_files import read_packets
 
@@ -49,8 +49,10 @@ def settings_rows(settings: DataFrame) -> list[Row]:
 
 
 def configured_modalities(ranges: DataFrame) -> tuple[Modality, ...]:
-    """The modalities listed in ``ranges``. Their columns are numbered, so any name is safe."""
+    """The modalities listed in ``ranges``. New ones get numbered columns, so any name is safe."""
+    columns = {modality.name: modality.column for modality in MODALITIES}
+    listed = settings_rows(ranges.select(*schemas.MODALITY_RANGES.names))
     return tuple(
-        Modality(row.modality, f"value_{index}", row.packet_field, row.min_value, row.max_value)
-        for index, row in enumerate(sorted(settings_rows(ranges)))
+        Modality(name, columns.get(name, f"value_{index}"), field, low, high)
+        for index, (name, field, low, high) in enumerate(sorted(listed))
     )

@@ -41,4 +41,6 @@ def write_dataset(dataset: DataFrame, path: str) -> None:
 
 def read_dataset(spark: SparkSession, path: str) -> DataFrame:
     """Read a dataset back. A wrong header or a damaged row fails the job."""
-    return spark.read.schema(DATASET).options(**_FORMAT, mode="FAILFAST", enforceSchema=False).csv(path)
+    reader = spark.read.schema(DATASET).options(**_FORMAT, mode="FAILFAST", enforceSchema=False)
+    # Spark reads an empty id as null, which no id in a dataset is.
+    return reader.csv(path).fillna("", "sensor_id")

@@ -23,6 +23,19 @@ FEEDBACK = schema(
 )
 
 
+def _once_each(rows: DataFrame, time: str, disorder: timedelta) -> DataFrame:
+    """Drop the repeats from a stream whose rows hold no nulls.
+
+    The columns are also made non-nullable. Left to itself, Spark infers that differently for a
+    batch in which one stream is empty, and after a restart it would refuse its own join state.
+    """
+    columns = (
+        F.coalesce(column.name, F.lit(0).cast(column.dataType)).alias(column.name)
+        for column in rows.schema
+    )
+    return rows.select(*columns).withWatermark(time, f"{disorder // SECOND} seconds").distinct()
+
+
 def match_outcomes(
     predictions: DataFrame,
     labels: DataFrame,
@@ -34,9 +47,8 @@ def match_outcomes(
     Each stream may be out of order by less than ``disorder``. The slower stream sets the
     watermark, so their relative pace does not matter, and state is dropped after ``horizon``.
     """
-    delay = f"{disorder // SECOND} seconds"
-    served = predictions.where(is_finite("score")).withWatermark("scored_at", delay).distinct()
-    outcomes = labels.where(is_usable_label()).withWatermark("labelled_at", delay).distinct()
+    served = _once_each(predictions.where(is_finite("score")), "scored_at", disorder)
+    outcomes = _once_each(labels.where(is_usable_label()), "labelled_at", disorder)
     same_sample = [served[column] == outcomes[column] for column in SAMPLE_KEY]
     deadline = F.col("scored_at") + F.expr(f"INTERVAL {horizon // SECOND} SECONDS")
     in_time = (F.col("labelled_at") >= F.col("scored_at")) & (F.col("labelled_at") <= deadline)

@@ -6,10 +6,10 @@ The table arrives in several deliveries, and the job is stopped and started agai
 from pyspark.sql import DataFrame, SparkSession
 
 from wardlight.models.linear import LOGISTIC, MEAN
-from wardlight.plans.ingest.audit import packet_trace
-from wardlight.plans.ingest.queries import sample_report, seeded_stores
+from wardlight.plans.ingest.audit import packet_trace, sample_report
+from wardlight.plans.ingest.inputs import seeded_stores
 from wardlight.plans.monitoring.jobs import SCORE_LAYOUT
-from wardlight.plans.training.queries import deployed_model
+from wardlight.plans.training.inputs import deployed_model
 from wardlight.session import scratch_folder
 from wardlight.sources.catalog import read_table
 from wardlight.sources.replay import replay
