@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.awkward import write_awkward_tables
-from wardlight.operators.intervals import MAX_BROADCAST_BYTES_SETTING
+from wardlight.operators.broadcasts import MAX_BROADCAST_BYTES_SETTING
 from wardlight.operators.ordered import MIN_CHUNK_ROWS_SETTING
 from wardlight.session import build_session
 
@@ -19,6 +19,7 @@ def spark() -> SparkSession:
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
             "spark.sql.shuffle.partitions": "8",
+            "spark.buffer.pageSize": "1m",
             "spark.ui.showConsoleProgress": "false",
         }
     )

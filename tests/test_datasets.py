@@ -23,7 +23,7 @@ def sample(second: int, **columns) -> dict:
 
 def assigned(spark, seconds, previous=PREVIOUS, **options) -> dict[str, list[int]]:
     rows = records_frame(spark, map(sample, seconds), DATASET).drop("split", "origin")
-    found = tuples(splits.assign_splits(splits.numbered_rows(rows), previous, **options), "split", "seq")
+    found = tuples(splits.assign_splits(rows, previous, **options), "split", "seq")
     return {name: [seq for split, seq in found if split == name] for name in splits.SPLITS}
 
 

@@ -62,6 +62,8 @@ def test_keys_are_exact_and_top_level_and_the_last_value_wins(spark):
         '{"sensor_id": " r\\u00e9a "}': " réa ",
         '{"sensor_id": ""}': "",
         '{"sensor_id": 17}': "17",
+        '{"sensor_id": 1772668800.50}': "1772668800.50",
+        '{"sensor_id": "1.50"}': "1.50",
         '{"sensor_id": NaN}': "NaN",
         '{"sensor_id": "a", "sensor_id": "b"}': "b",
         '{"sensor_id": "a", "sensor_id": null}': None,
@@ -88,6 +90,7 @@ def test_unreadable_event_times_get_the_placeholder(spark):
     unreadable = [
         *(ABSENT, None, "", 1769521850000, 20260127, "2026", "2026-01", "2026-1-1", "13:50:50"),
         *("2026-02-30T00:00:00", "2026-01-27T24:00", "2026-01-27T13:50:60", "2026-01-27T13:50.5"),
+        *("2026-01-27T24:00:00", "2026-01-27T13:60:00Z", "2026-01-27T13:50:50+01:60"),
         *("2026-01-27Z", " 2026-01-27", "2026-01-27\n", "2026-01-27T13:50:50 UTC", "0000-01-01"),
         *("2026-01-27;13", "２０２６-01-27", "1970-01-01T00:00:00Z", "1970-01-01T01:00+01:00"),
     ]

@@ -5,10 +5,11 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import at, tuples
+from tests.builders import at, hot_table, tuples
 from wardlight.session import CHECKPOINT_DIR, records_frame, scratch_folder
 from wardlight.sources.files import Location
 from wardlight.sources.schemas import LONG, STRING, TIME, schema
+from wardlight.sources.stores import HotTable
 from wardlight.sources.tables import AppendTable, Layout, Load, MergeTable
 
 DAY = 86_400
@@ -54,14 +55,18 @@ def test_a_table_with_other_columns_is_refused(spark, tmp_path):
         AppendTable(spark, str(tmp_path), Layout(schema(key=STRING)))
 
 
-def test_an_upsert_rewrites_only_its_days_and_spares_running_readers(spark, tmp_path):
+def total(both):
+    return both.groupBy("key", "time").agg(F.sum("value").alias("value"))
+
+
+def test_a_merge_rewrites_only_its_days_and_spares_running_readers(spark, tmp_path):
     table = MergeTable(spark, str(tmp_path), LAYOUT)
     table.append(rows(spark, ("x", 0, 1), ("x", DAY, 2), ("y", DAY, 3)), Load("a"))
     before = table.read()
 
-    table.upsert(rows(spark, ("x", DAY, 20), ("z", DAY, 40)), ["key", "time"], Load("b"))
+    table.fold(rows(spark, ("x", DAY, 20), ("z", DAY, 40)), total, Load("b"))
 
-    assert tuples(table.read(), "value") == [(1,), (3,), (20,), (40,)]
+    assert tuples(table.read(), "value") == [(1,), (3,), (22,), (40,)]
     assert tuples(before, "value") == [(1,), (2,), (3,)]
     (shared,) = set(before.inputFiles()) & set(table.read().inputFiles())
     (superseded,) = table.superseded_folders()
@@ -70,10 +75,6 @@ def test_an_upsert_rewrites_only_its_days_and_spares_running_readers(spark, tmp_
 
 def test_replayed_batches_are_not_counted_twice(spark, tmp_path):
     table = MergeTable(spark, str(tmp_path), LAYOUT)
-
-    def total(both):
-        return both.groupBy("key", "time").agg(F.sum("value").alias("value"))
-
     for number in (0, 1, 1, 2, 0, 3, 4):
         table.fold(rows(spark, ("x", None, 10**number)), total, Load("stream", number))
 
@@ -86,12 +87,38 @@ def test_expiry_keeps_the_row_at_the_cutoff(either_session, tmp_path):
     table.append(rows(either_session, *(("x", time, n) for n, time in enumerate(times))), Load("a"))
 
     for _ in range(2):
-        table.expire(at(DAY + 100))
+        table.expire("time", at(DAY + 100))
         assert tuples(table.read(), "value") == [(2,), (3,)]
-    table.expire(at(9 * DAY))
+    table.expire("time", at(9 * DAY))
     assert table.read().count() == 0
 
 
+def hot_rows(spark, *pairs):
+    return hot_table(spark, *({"ts_smp": at(seconds), "seq": seq} for seconds, seq in pairs))
+
+
+def test_an_upsert_in_time_order_leaves_settled_files_alone(spark, tmp_path):
+    hot = HotTable(spark, str(tmp_path))
+    hot.upsert(hot_rows(spark, (0, 1), (10, 2)), Load("a"))
+    settled = {file for file in hot.read().inputFiles() if "2026-02-10" in file}
+
+    hot.upsert(hot_rows(spark, (10, 3), (20, 4), (DAY, 5)), Load("b"))
+
+    assert tuples(hot.read(), "seq") == [(1,), (3,), (4,), (5,)]
+    assert tuples(hot.read(since=at(20)), "seq") == [(4,), (5,)]
+    assert tuples(hot.newest(), "seq") == [(5,)]
+    assert settled and settled < set(hot.read().inputFiles())
+
+
+def test_an_upsert_can_also_replace_a_settled_row(spark, tmp_path):
+    hot = HotTable(spark, str(tmp_path))
+    hot.upsert(hot_rows(spark, (0, 1), (DAY, 2), (2 * DAY, 3)), Load("a"))
+    hot.upsert(hot_rows(spark, (DAY, 4)), Load("b"))
+
+    assert tuples(hot.read(), "seq") == [(1,), (3,), (4,)]
+    assert tuples(hot.newest(), "seq") == [(3,)]
+
+
 def test_publishing_never_replaces_a_file(spark, tmp_path):
     location = Location(spark, str(tmp_path)) / "result.json"
     assert location.compute_once(lambda: {"a": 1}) == location.compute_once(lambda: 2) == {"a": 1}

@@ -111,24 +111,23 @@ def _stream_alerts(spark: SparkSession, args: Namespace) -> None:
     """Raise fever alerts from the packet files that appear in a folder."""
     packets = watch_packets(spark, args.packets, args.format, args.max_batch_bytes)
     alerts = AppendTable(spark, args.alerts, ALERT_LAYOUT)
-    hot, run = Stores(spark, args.stores).hot.read(), StreamRun(args.checkpoint, args.interval)
+    hot, run = Stores(spark, args.stores).hot.newest(), StreamRun(args.checkpoint, args.interval)
     start_fever_alerts(packets, hot, alerts, run).awaitTermination()
 
 
 def _expire(spark: SparkSession, args: Namespace) -> None:
     """Expire old rows from both hot tables, and list the folders that can then be deleted."""
     stores = Stores(spark, args.stores)
-    cutoff = (args.now or datetime.now(UTC)) - timedelta(hours=args.hours)
-    for table in (stores.hot, stores.health):
-        table.expire(cutoff)
-        for folder in table.superseded_folders():
-            print(folder)
+    stores.expire((args.now or datetime.now(UTC)) - timedelta(hours=args.hours))
+    for folder in stores.superseded_folders():
+        print(folder)
 
 
 def _recent(spark: SparkSession, args: Namespace) -> None:
     """Look up the latest vitals in the hot table."""
-    hot = Stores(spark, args.stores).hot.read()
-    _deliver(bedside.recent_rows(hot, timedelta(hours=args.hours), args.sensor, args.now), args.output)
+    now, period = args.now or datetime.now(UTC), timedelta(hours=args.hours)
+    hot = Stores(spark, args.stores).hot.read(since=now - period)
+    _deliver(bedside.recent_rows(hot, period, args.sensor, now), args.output)
 
 
 def _fevers(spark: SparkSession, args: Namespace) -> None:

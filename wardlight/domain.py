@@ -46,6 +46,12 @@ VITAL_COLUMNS = tuple(modality.column for modality in VITALS)
 SENSOR_FIELD = "sensor_id"
 TIME_FIELD = "event_timestamp"
 
+# The columns that identify a sample, that identify one signal of one sensor, and that put rows
+# in the order in which they arrived.
+SAMPLE_KEY = ["sensor_id", "ts_smp"]
+SERIES = ["sensor_id", "modality"]
+ARRIVAL_ORDER = ["ts_ing", "seq"]
+
 # Flags for an unreadable event time, and for one that is in the future or out of order.
 INVALID_TIME_FLAG = "TS_INV"
 IMPOSSIBLE_TIME_FLAG = "TS_IMP"

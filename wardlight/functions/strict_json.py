@@ -5,6 +5,7 @@ glued packets, the line is parsed inside an envelope, as the first of two array
 second is a seal that no device can know, so it is only reached if the line was a single value.
 """
 
+import re
 import secrets
 
 from pyspark.sql import Column
@@ -62,6 +63,13 @@ def field(record: Column, keys: list[str], key: str) -> Column:
     return F.when(text.isin(*_REQUOTED_TOKENS), F.btrim(text, F.lit('"'))).otherwise(text)
 
 
+def as_written(text: Column, key: str, line: Column) -> Column:
+    """Undo Spark's respelling of a fractional number, such as 1.7726688E9 for 1772668800.0."""
+    token = F.regexp_extract(line, rf'(?s)\A.*"{re.escape(key)}"\s*:\s*(-?\d[\d.eE+-]*)', 1)
+    may_be_number = text.contains(".") & ~text.contains(":")
+    return F.when(may_be_number & (token.try_cast("double").cast("string") == text), token).otherwise(text)
+
+
 def to_number(text: Column) -> Column:
     """A decimal number or an infinity as a double; null for NaN, ``41f``, hex and the like."""
     return F.when(text.rlike(_NUMBER), text.try_cast("double"))

@@ -14,6 +14,7 @@ DAY = timedelta(days=1)
 # Options with which CSV and JSON carry instants as ISO-8601 text, microseconds included.
 TEXT_TIME_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx", "timeZone": "UTC"}
 
+_PLAIN_FORM = r"\A[12]\d{3}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(?:\.\d{1,6})?(?:Z|[+-]0\d:[0-5]\d)?\z"
 _COMPACT_FORM = r"\A(\d{4})(\d\d)(\d\d)T(\d\d)(\d\d)(\d\d)"
 _EXTENDED_FORM = (
     r"\A(?!0000)(\d{4}-\d\d-\d\d)"
@@ -63,8 +64,18 @@ def utc_date(time: Column | str) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(time) / (DAY // SECOND)).cast("int"))
 
 
+def plain_instant(text: Column) -> Column:
+    """Text in the usual full ISO-8601 form as an instant, by Spark's cast; else null.
+
+    This is several times faster than ``iso_parts``, which only the remaining texts need.
+    """
+    has_zone = text.endswith("Z") | F.substring(text, -6, 1).isin("+", "-")
+    zoned = F.when(has_zone, text).otherwise(F.concat(text, F.lit("Z")))
+    return F.when(text.rlike(_PLAIN_FORM), zoned.try_cast("timestamp"))
+
+
 def iso_parts(text: Column | str) -> Column:
-    """Split ISO-8601 text into the array that ``iso_instant`` reads; null for any other text.
+    """Split ISO-8601 text into the array that ``iso_instant`` reads; all empty for other text.
 
     Spark's own cast cannot judge device clocks: it takes ``2026`` or a bare time of day, and
     refuses compact forms and decimal commas.

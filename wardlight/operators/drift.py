@@ -134,12 +134,12 @@ def distance_by_firmware(history: DataFrame, sensors: DataFrame, periods: Period
 def _nearest_state(centres: Sequence[Centre]) -> Column:
     """The number, from 1, of the nearest centre. The lowest wins a tie."""
 
-    def distance(centre: Centre) -> Column:
+    def distance(centre: Centre) -> str:
         axes = zip(VITAL_COLUMNS, centre, VITAL_SCALES)
-        offsets = [(F.col(column) - value) / scale for column, value, scale in axes]
-        return sum(offset * offset for offset in offsets)
+        offsets = (f"(({column} - {value!r}D) / {scale!r}D)" for column, value, scale in axes)
+        return " + ".join(f"{offset} * {offset}" for offset in offsets)
 
-    distances = F.array(*map(distance, centres))
+    distances = F.array(*(F.expr(distance(centre)) for centre in centres))
     return F.array_position(distances, F.array_min(distances)).alias("state")
 
 

@@ -11,14 +11,21 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardlight.domain import CODE_VALID, HEART_RATE, OXYGEN, TEMPERATURE, VITALS, Modality
+from wardlight.domain import (
+    ARRIVAL_ORDER,
+    CODE_VALID,
+    HEART_RATE,
+    OXYGEN,
+    TEMPERATURE,
+    VITALS,
+    Modality,
+)
 from wardlight.functions.quality import has_code, in_range, is_valid_reading, of_modality
 from wardlight.functions.times import DAY, MICROSECOND, SECOND, elapsed, shifted
 from wardlight.operators.intervals import aggregate_spans
 from wardlight.operators.ordered import Ordering, before, onward, through
 from wardlight.operators.patients import with_patient
 from wardlight.operators.runs import find_streaks
-from wardlight.operators.validation import ARRIVAL_ORDER
 from wardlight.session import materialize
 
 READING_ORDER = ("ts_smp", *ARRIVAL_ORDER)

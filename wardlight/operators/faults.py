@@ -6,13 +6,19 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardlight.domain import BATTERY, HEART_RATE, OXYGEN, TEMPERATURE, Modality
+from wardlight.domain import (
+    ARRIVAL_ORDER,
+    BATTERY,
+    HEART_RATE,
+    OXYGEN,
+    SERIES,
+    TEMPERATURE,
+    Modality,
+)
 from wardlight.functions.quality import in_range, is_valid_reading, of_modality
 from wardlight.functions.times import HOUR, elapsed, micros, micros_between, utc_date
 from wardlight.operators.ordered import Ordering
 from wardlight.operators.runs import Values, find_runs
-from wardlight.operators.summaries import SERIES
-from wardlight.operators.validation import ARRIVAL_ORDER
 
 # How many equal readings in a row are suspicious. Coarser signals repeat more often by chance.
 STUCK_READINGS = {HEART_RATE: 6, TEMPERATURE: 10, OXYGEN: 15}

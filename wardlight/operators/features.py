@@ -5,12 +5,11 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardlight.domain import CODE_VALID, VITAL_COLUMNS, VITALS
+from wardlight.domain import ARRIVAL_ORDER, CODE_VALID, SAMPLE_KEY, VITAL_COLUMNS, VITALS
 from wardlight.functions.quality import has_code, in_range, is_finite, of_modality
 from wardlight.functions.times import HOUR, elapsed, floor_time, micros, micros_between, utc_date
-from wardlight.operators.labels import SAMPLE_KEY, is_usable_label
+from wardlight.operators.labels import is_usable_label
 from wardlight.operators.ordered import Ordering, onward
-from wardlight.operators.validation import ARRIVAL_ORDER
 
 FEATURE_KEY = (*SAMPLE_KEY, *ARRIVAL_ORDER)
 

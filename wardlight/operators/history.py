@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardlight import domain
-from wardlight.domain import MEASUREMENT_COLUMNS, MODALITIES, Modality
+from wardlight.domain import ARRIVAL_ORDER, MEASUREMENT_COLUMNS, MODALITIES, Modality
 from wardlight.functions.quality import (
     has_accepted_time,
     has_code,
@@ -16,7 +16,6 @@ from wardlight.functions.quality import (
     of_modality,
 )
 from wardlight.operators.ordered import Ordering
-from wardlight.operators.validation import ARRIVAL_ORDER
 
 
 def with_new_code(history: DataFrame, modalities: Sequence[Modality]) -> DataFrame:

@@ -13,13 +13,10 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardlight.operators.broadcasts import is_small
 from wardlight.operators.ordered import Combine, Ordering, before, through
 from wardlight.session import materialize
 
-MAX_BROADCAST_BYTES_SETTING = "spark.wardlight.maxBroadcastBytes"
-
-_MAX_BROADCAST_BYTES = 64 * 2**20
-_BYTES_PER_VALUE = 16
 _MAX_SPANS_TESTED_PER_ROW = 256
 _BLOCK = ["sensor_id", "_level", "_block"]
 
@@ -72,6 +69,17 @@ def _in_cells(events: DataFrame, ordering: Ordering) -> DataFrame:
     return ordering.running(events, _cell=through(F.sum, F.col("_span").isNotNull().cast("long")))
 
 
+def _near_spans(points: DataFrame, time: str, spans: DataFrame) -> DataFrame:
+    """Spare the shuffle the points before or after all their sensor's spans, if that is cheap."""
+    extents = spans.groupBy(F.col("sensor_id").alias("_owner")).agg(
+        F.min("span_start").alias("_from"), F.max("span_end").alias("_to")
+    )
+    if not is_small(extents):
+        return points.where(F.col(time).isNotNull())
+    inside = F.expr(f"sensor_id = _owner AND {time} BETWEEN _from AND _to")
+    return points.join(F.broadcast(extents), inside, "left_semi")
+
+
 def aggregate_spans(
     spans: DataFrame, points: DataFrame, time: str, measures: Mapping[str, tuple[Combine, Column]]
 ) -> DataFrame:
@@ -84,7 +92,7 @@ def aggregate_spans(
     combined = [combine(name).alias(name) for name, (combine, _) in measures.items()]
     is_point = F.col("_span").isNull()
     events = (
-        points.where(F.col(time).isNotNull())
+        _near_spans(points, time, spans)
         .select("sensor_id", F.col(time).alias("_at"), *values)
         .unionByName(_span_ends(spans), allowMissingColumns=True)
         .withColumn("_is_point", is_point)
@@ -153,39 +161,31 @@ def trim_overlaps(spans: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
-def _suits_broadcast(spans: DataFrame) -> bool:
-    """Whether ``spans`` is small, and no sensor has many of them for each row to try."""
-    conf = spans.sparkSession.conf
-    limit = int(conf.get(MAX_BROADCAST_BYTES_SETTING, str(_MAX_BROADCAST_BYTES)))
-    row_bytes = F.octet_length("sensor_id") + _BYTES_PER_VALUE * len(spans.columns)
-    per_sensor = spans.groupBy("sensor_id").count()
-    size, most = per_sensor.agg(F.sum(row_bytes * F.col("count")), F.max("count")).first()
-    return (size or 0) <= limit and (most or 0) <= _MAX_SPANS_TESTED_PER_ROW
+def _look_up_in_order(rows: DataFrame, spans: DataFrame, time: Column) -> DataFrame:
+    """Sort the spans in among the rows. Each row takes the last span that started by its time."""
+    columns = [name for name in spans.columns if name != "sensor_id"]
+    span = F.struct("span_start", *(name for name in columns if name != "span_start"))
+    starts = spans.select("sensor_id", F.col("span_start").alias("_at"), span.alias("_opens"))
+    # The hash puts a span before the rows of its first instant, and lets those rows be cut.
+    timed = rows.withColumns({"_at": time, "_tie": F.xxhash64(*rows.columns)})
+    events = timed.unionByName(starts, allowMissingColumns=True)
+    ordering = Ordering.fit(events, ["sensor_id"], ["_at", "_tie"])
+    scanned = ordering.running(ordering.weighted(events, "_copies"), _span=through(F.max, "_opens"))
+    found = F.when(time < F.col("_span.span_end"), F.col("_span"))
+    return ordering.unweighted(scanned.where(F.col("_opens").isNull()), "_copies").select(
+        *rows.columns, *(found[name].alias(name) for name in columns)
+    )
 
 
 def look_up_span(rows: DataFrame, spans: DataFrame, time: Column) -> DataFrame:
     """Add to each row the columns of its sensor's span that covers ``time``, or nulls.
 
-    A sensor's spans must be disjoint, and their other columns of fixed width. Spans that pass a
-    size check are broadcast. Otherwise they are sorted in among the rows, and each row takes the
-    last span that started before it. Both inputs are scanned more than once.
+    A sensor's spans must be disjoint. They are broadcast if they are small and no sensor has many
+    for its rows to try; otherwise both inputs are sorted together. Both are scanned more than once.
     """
-    columns = [name for name in spans.columns if name != "sensor_id"]
-    span = F.struct("span_start", *(name for name in columns if name != "span_start"))
-    covers = (F.col("_span.span_start") <= time) & (time < F.col("_span.span_end"))
-    if _suits_broadcast(spans):
-        small = F.broadcast(spans.select(F.col("sensor_id").alias("_owner"), span.alias("_span")))
-        matched = rows.join(small, (F.col("sensor_id") == F.col("_owner")) & covers, "left")
-    else:
-        starts = spans.select("sensor_id", F.col("span_start").alias("_at"), span.alias("_opens"))
-        # The hash puts a span before the rows of its first instant, and lets those rows be cut.
-        events = rows.withColumns({"_at": time, "_tie": F.xxhash64(*rows.columns)}).unionByName(
-            starts, allowMissingColumns=True
-        )
-        matched = (
-            Ordering.fit(events, ["sensor_id"], ["_at", "_tie"])
-            .running(events, _span=through(F.max, "_opens"))
-            .where(F.col("_opens").isNull())
-            .withColumn("_span", F.when(covers, F.col("_span")))
-        )
-    return matched.select(*rows.columns, *(F.col("_span")[name].alias(name) for name in columns))
+    crowded = spans.groupBy("sensor_id").count().where(F.col("count") > _MAX_SPANS_TESTED_PER_ROW)
+    if not (is_small(spans) and crowded.isEmpty()):
+        return _look_up_in_order(rows, spans, time)
+    small = F.broadcast(spans.withColumnRenamed("sensor_id", "_owner"))
+    covers = (F.col("span_start") <= time) & (time < F.col("span_end"))
+    return rows.join(small, (F.col("sensor_id") == F.col("_owner")) & covers, "left").drop("_owner")

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SAMPLE_KEY = ["sensor_id", "ts_smp"]
+from wardlight.domain import SAMPLE_KEY
 
 
 def is_usable_label() -> Column:

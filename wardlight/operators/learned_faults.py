@@ -14,13 +14,13 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardlight.domain import VITALS
+from wardlight.domain import SERIES, VITALS
 from wardlight.functions.quality import in_range, is_valid_reading, of_modality
 from wardlight.functions.times import HOUR, elapsed, floor_time, micros, micros_between
 from wardlight.operators.availability import OUTAGE
 from wardlight.operators.data_quality import with_firmware
 from wardlight.operators.ordered import Ordering, before
-from wardlight.operators.summaries import PERCENTILE_ACCURACY, SERIES
+from wardlight.operators.summaries import PERCENTILE_ACCURACY
 from wardlight.session import materialize
 
 _PEERS = ["modality", "firmware", "week"]

@@ -9,9 +9,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardlight.domain import SAMPLE_KEY
 from wardlight.functions.quality import is_finite
 from wardlight.functions.times import utc_date
-from wardlight.operators.labels import SAMPLE_KEY
 from wardlight.operators.ordered import Ordering, before, onward
 from wardlight.session import materialize
 

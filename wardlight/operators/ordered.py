@@ -17,7 +17,7 @@ from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructType
+from pyspark.sql.types import ArrayType, LongType, StringType, StructType
 
 from wardlight.functions.times import TEXT_TIME_OPTIONS
 
@@ -135,9 +135,10 @@ class Ordering:
         columns = [*self.keys, *self.order]
         shape = ArrayType(StructType([rows.schema[name] for name in columns]))
         cuts = F.from_json(F.lit(json.dumps(self.cuts)), shape, TEXT_TIME_OPTIONS)
-        rows = rows.withColumns({"_cuts": cuts, "_position": F.struct(*columns), CHUNK: F.lit(0)})
+        position = F.when(self._may_be_cut(rows), F.struct(*columns))
+        rows = rows.withColumns({"_cuts": cuts, "_position": position, CHUNK: F.lit(0)})
         for power in reversed(range(len(self.cuts).bit_length())):
-            passed = f"get(_cuts, {CHUNK} + {2**power - 1}) < _position"
+            passed = f"_position > get(_cuts, {CHUNK} + {2**power - 1})"
             rows = rows.withColumn(CHUNK, F.expr(f"{CHUNK} + if({passed}, {2**power}, 0)"))
         return rows.drop("_cuts", "_position")
 
@@ -147,6 +148,15 @@ class Ordering:
             return rows.groupBy(*rows.columns).agg(F.count("*").alias(weight))
         return rows.withColumn(weight, F.lit(1))
 
+    def unweighted(self, rows: DataFrame, weight: str) -> DataFrame:
+        """Undo ``weighted``. The copies of a heavy row are made in lots, by different tasks."""
+        if not self.heavy_ties:
+            return rows.drop(weight)
+        lots = rows.withColumn("_lot", F.expr(f"explode(sequence(1, {weight}, {_MIN_CHUNK_ROWS}))"))
+        copies = F.expr(f"explode(sequence(_lot, least({weight}, _lot + {_MIN_CHUNK_ROWS - 1})))")
+        spread = lots.repartition(*self.keys, *self.order, "_lot")
+        return spread.withColumn("_copy", copies).drop(weight, "_lot", "_copy")
+
     def last_of_ties(self, rows: DataFrame, precedence: Sequence[str]) -> DataFrame:
         """Of the rows that are equal in keys and order, the greatest by ``precedence``.
 
@@ -185,14 +195,21 @@ class Ordering:
         joined = partial.join(F.broadcast(carried), same_chunk, "left")
         return joined.withColumns(whole).drop(CHUNK, *carried.columns)
 
-    def _carried(self, chunked: DataFrame, aggregates: dict[str, Running]) -> DataFrame:
-        """For each chunk of a key that was cut, what the key's other chunks contribute."""
+    def _may_be_cut(self, rows: DataFrame) -> Column:
+        """A quick test that rules out most keys without cuts, and that a scan can push down."""
+        test = F.lit(True)
         for key in self.keys:
             values = {cut.get(key) for cut in self.cuts}
-            if chunked.schema[key].dataType == StringType() and None not in values:
-                chunked = chunked.where(F.col(key).isin(sorted(values)))
-        totals = chunked.groupBy(*self.group).agg(
-            *(each.combine(each.value).alias(name) for name, each in aggregates.items())
+            if rows.schema[key].dataType in (StringType(), LongType()) and None not in values:
+                test &= F.col(key).isin(sorted(values))
+        return test
+
+    def _carried(self, chunked: DataFrame, aggregates: dict[str, Running]) -> DataFrame:
+        """For each chunk of a key that was cut, what the key's other chunks contribute."""
+        totals = (
+            chunked.where(self._may_be_cut(chunked))
+            .groupBy(*self.group)
+            .agg(*(each.combine(each.value).alias(name) for name, each in aggregates.items()))
         )
         others = {
             name: each.combine(name).over(_growing_frame(self.keys, [CHUNK], each.forward, False))

@@ -5,12 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardlight.domain import MEASUREMENT_COLUMNS, MODALITIES, Modality
+from wardlight.domain import ARRIVAL_ORDER, MEASUREMENT_COLUMNS, MODALITIES, SAMPLE_KEY, Modality
 from wardlight.functions.quality import flag_code, has_flag, has_time_flag, nan_to_null
 from wardlight.functions.times import to_millis
-from wardlight.operators.validation import ARRIVAL_ORDER, accepted
-
-HOT_KEY = ("sensor_id", "ts_smp")
+from wardlight.operators.validation import accepted
 
 
 def _with_sensor(samples: DataFrame) -> DataFrame:
@@ -23,7 +21,7 @@ def hot_rows(samples: DataFrame) -> DataFrame:
         accepted(samples)
         .groupBy("sensor_id", to_millis("ts_smp").alias("ts_smp"))
         .agg(F.max(F.struct(*ARRIVAL_ORDER, *MEASUREMENT_COLUMNS)).alias("last"))
-        .select(*HOT_KEY, "last.*")
+        .select(*SAMPLE_KEY, "last.*")
         .withColumn("ts_ing", to_millis("ts_ing"))
     )
 

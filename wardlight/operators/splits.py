@@ -5,12 +5,16 @@ and the rest tests it. The old test rows test it a second time, to show what it
 some of the old training rows are replayed so that it forgets less.
 """
 
+import sys
+from collections import defaultdict
+from collections.abc import Mapping
 from dataclasses import dataclass, fields
 from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from wardlight.functions.times import HOUR, floor_time
 from wardlight.operators.ordered import Ordering, through
 from wardlight.session import materialize
 
@@ -74,37 +78,66 @@ def in_periods(rows: DataFrame, previous: Periods) -> DataFrame:
     return considered.withColumn("period", F.explode(periods)).where(F.col("period").isNotNull())
 
 
-def numbered_rows(rows: DataFrame) -> DataFrame:
-    """Store ``rows`` with a unique ``row_id``, so that a cut can fall between identical rows."""
-    return materialize(rows.withColumn("row_id", F.monotonically_increasing_id()))
+def _locate_cut(hours: Mapping[int, int], rows_before: int) -> tuple[int, int]:
+    """The hour in which a cut falls, given each hour's size, and its rows before the cut."""
+    for hour, size in sorted(hours.items()):
+        if rows_before < size:
+            return hour, rows_before
+        rows_before -= size
+    return sys.maxsize, 0
+
+
+def _mark_early(sliced: DataFrame, cuts: Mapping[str, tuple[int, int]]) -> DataFrame:
+    """Add ``early`` for the rows before their period's cut. Only the cut's own hour is sorted."""
+    cut_hour, rows_before = (
+        F.coalesce(*(F.when(F.col("period") == period, cut[part]) for period, cut in cuts.items()))
+        for part in range(2)
+    )
+    in_cut_hour = F.col("hour").eqNullSafe(cut_hour)
+    # With an id of their own, even identical rows are in a definite order.
+    edge = materialize(sliced.where(in_cut_hour).withColumn("id", F.monotonically_increasing_id()))
+    ordering = Ordering.fit(edge, ["period"], [*DATASET_ORDER, "id"])
+    ranked = ordering.running(edge, rank=through(F.sum, F.lit(1)))
+    return (
+        sliced.where(~in_cut_hour)
+        .withColumn("early", F.col("hour") < cut_hour)
+        .union(ranked.select(*sliced.columns, F.col("rank") <= rows_before))
+    )
 
 
 def assign_splits(
-    numbered: DataFrame, previous: Periods, balanced: bool = False, train_share: float = TRAIN_SHARE
+    rows: DataFrame, previous: Periods, balanced: bool = False, train_share: float = TRAIN_SHARE
 ) -> DataFrame:
-    """Give the ``numbered_rows`` their ``split`` and their ``origin``, old or new.
+    """Give the rows their ``split`` and their ``origin``, old or new.
 
     With k new training rows, the first k old training rows are dropped. If ``balanced``, the last
-    k are kept instead, which makes an even mix. The cuts are exact and across all sensors.
+    k are kept instead, which makes an even mix. The cuts are exact and across all sensors, yet need
+    no sort of the whole: they are placed by counting rows per hour, of which a year has under
+    9,000. ``rows`` is scanned more than once.
     """
-    sliced = in_periods(numbered, previous)
-    sizes = dict(sliced.groupBy("period").count().collect())
-    new_training = int(sizes.get(NEW, 0) * train_share)
-    dropped = sizes.get(OLD_TRAIN, 0) - new_training if balanced else new_training
+    hour = F.unix_seconds(floor_time("ts_ing", HOUR))
+    sliced = in_periods(rows, previous).withColumn("hour", hour)
+    hours = defaultdict(dict)
+    for period, start, size in sliced.groupBy("period", "hour").count().collect():
+        hours[period][start] = size
+    new_training = int(sum(hours[NEW].values()) * train_share)
+    dropped = sum(hours[OLD_TRAIN].values()) - new_training if balanced else new_training
+    cuts = {
+        NEW: _locate_cut(hours[NEW], new_training),
+        OLD_TRAIN: _locate_cut(hours[OLD_TRAIN], dropped),
+    }
 
-    ordering = Ordering.fit(sliced, ["period"], [*DATASET_ORDER, "row_id"])
-    period, rank = F.col("period"), F.col("rank")
+    is_new, early = F.col("period") == NEW, F.col("early")
     split = (
-        F.when(period == NEW, F.when(rank <= new_training, TRAIN).otherwise(NEW_TEST))
-        .when(period == OLD_TEST, LEGACY_TEST)
-        .when(rank > dropped, TRAIN)
+        F.when(is_new, F.when(early, TRAIN).otherwise(NEW_TEST))
+        .when(F.col("period") == OLD_TEST, LEGACY_TEST)
+        .when(~early, TRAIN)
     )
-    origin = F.when(period == NEW, "new").otherwise("old")
+    origin = F.when(is_new, "new").otherwise("old")
     return (
-        ordering.running(sliced, rank=through(F.sum, F.lit(1)))
-        .select(split.alias("split"), origin.alias("origin"), *numbered.columns)
+        _mark_early(sliced, cuts)
+        .select(split.alias("split"), origin.alias("origin"), *rows.columns)
         .where(F.col("split").isNotNull())
-        .drop("row_id")
     )
 
 

@@ -6,12 +6,11 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardlight.domain import SERIES
 from wardlight.functions.quality import is_valid_reading
-from wardlight.functions.times import HOUR, floor_time, micros, shifted, utc_date
+from wardlight.functions.times import HOUR, floor_time, shifted, utc_date
 from wardlight.operators.ordered import Ordering, before, onward, through
 
-SERIES = ("sensor_id", "modality")
-
 # Estimated percentiles are off by at most one part in this many, measured in rank.
 PERCENTILE_ACCURACY = 1000
 

@@ -1,59 +1,89 @@
 """From raw packets to validated samples. Bad data is flagged, never dropped or changed."""
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlight import domain
-from wardlight.domain import MODALITIES, PLACEHOLDER_TIME, SENSOR_FIELD, TIME_FIELD, Modality
+from wardlight.domain import (
+    ARRIVAL_ORDER,
+    MODALITIES,
+    PLACEHOLDER_TIME,
+    SENSOR_FIELD,
+    TIME_FIELD,
+    Modality,
+)
 from wardlight.functions import strict_json
 from wardlight.functions.quality import has_flag, has_time_flag, names_present, value_flag
-from wardlight.functions.times import iso_instant, iso_parts, micros_between
+from wardlight.functions.times import iso_instant, iso_parts, micros_between, plain_instant
 from wardlight.operators.ordered import Ordering, before
 
-ARRIVAL_ORDER = ("ts_ing", "seq")
-
 
 def _known_keys(modalities: Sequence[Modality]) -> list[str]:
     fields = (modality.packet_field for modality in modalities)
     return list(dict.fromkeys([SENSOR_FIELD, TIME_FIELD, *fields]))
 
 
-def parse_lines(packets: DataFrame, modalities: Sequence[Modality] = MODALITIES) -> DataFrame:
-    """Add ``malformed``, ``sensor_id``, ``event_timestamp`` and one number for each modality.
+# Every load and batch needs the large expressions below, so each is built only once.
 
-    A line is malformed unless it is exactly one JSON object, and its fields are then null. A
-    merely incomplete object has nulls where a key is absent or a value is not numeric.
-    """
+
+@cache
+def _parsing_steps(modalities: tuple[Modality, ...]) -> list[dict[str, Column]]:
     keys = _known_keys(modalities)
     line, record = F.col("line"), F.col("_record")
-    fields = {
-        "malformed": record.isNull(),
-        "sensor_id": strict_json.field(record, keys, SENSOR_FIELD),
-        "event_timestamp": strict_json.field(record, keys, TIME_FIELD),
-    }
+    fields = {"malformed": record.isNull()}
+    for key in (SENSOR_FIELD, TIME_FIELD):
+        fields[key] = strict_json.as_written(strict_json.field(record, keys, key), key, line)
     for modality in modalities:
         text = strict_json.field(record, keys, modality.packet_field)
         fields[modality.column] = strict_json.to_number(text)
-    # Filters cannot be pushed through a generator, so none of them makes Spark parse twice.
-    envelope = F.explode(F.array(strict_json.read_envelope(line, keys)))
-    return (
-        packets.withColumn("_envelope", envelope)
-        .withColumn("_record", strict_json.opened(F.col("_envelope"), line))
-        .withColumns(fields)
-        .drop("_envelope", "_record")
+    return [
+        # Filters cannot be pushed through a generator, so none of them makes Spark parse twice.
+        {"_envelope": F.explode(F.array(strict_json.read_envelope(line, keys)))},
+        {"_record": strict_json.opened(F.col("_envelope"), line)},
+        fields,
+    ]
+
+
+@cache
+def _event_time_steps() -> list[dict[str, Column]]:
+    text = F.col("event_timestamp")
+    return [
+        {"ts_smp": plain_instant(text)},
+        {"_parts": F.when(F.col("ts_smp").isNull(), iso_parts(text))},
+        {"ts_smp": F.coalesce("ts_smp", iso_instant(F.col("_parts")), F.lit(PLACEHOLDER_TIME))},
+        {"ts_invalid": F.col("ts_smp") == PLACEHOLDER_TIME},
+    ]
+
+
+@cache
+def _flags(modalities: tuple[Modality, ...]) -> Column:
+    time_flag = F.when(F.col("ts_invalid"), domain.INVALID_TIME_FLAG).when(
+        is_future() | is_late(), domain.IMPOSSIBLE_TIME_FLAG
     )
+    flags = names_present([time_flag, *map(value_flag, modalities)])
+    unread = [modality.packet_field + domain.MISSING_SUFFIX for modality in modalities]
+    return F.when(F.col("malformed"), F.lit([domain.INVALID_TIME_FLAG, *unread])).otherwise(flags)
+
+
+def parse_lines(packets: DataFrame, modalities: Sequence[Modality] = MODALITIES) -> DataFrame:
+    """Add ``malformed``, ``sensor_id``, ``event_timestamp`` and one number for each modality.
+
+    A line is malformed unless it is exactly one JSON object, and its fields are then null. A
+    merely incomplete object has nulls where a key is absent or a value is not numeric.
+    """
+    for columns in _parsing_steps(tuple(modalities)):
+        packets = packets.withColumns(columns)
+    return packets.drop("_envelope", "_record")
 
 
 def with_event_time(parsed: DataFrame) -> DataFrame:
     """Add ``ts_smp`` in UTC. An unreadable time gives the placeholder and sets ``ts_invalid``."""
-    return (
-        parsed.withColumn("_parts", iso_parts("event_timestamp"))
-        .withColumn("ts_smp", F.coalesce(iso_instant(F.col("_parts")), F.lit(PLACEHOLDER_TIME)))
-        .withColumn("ts_invalid", F.col("ts_smp") == PLACEHOLDER_TIME)
-        .drop("_parts")
-    )
+    for columns in _event_time_steps():
+        parsed = parsed.withColumns(columns)
+    return parsed.drop("_parts")
 
 
 def decode(packets: DataFrame, modalities: Sequence[Modality] = MODALITIES) -> DataFrame:
@@ -102,13 +132,7 @@ def with_flags(marked: DataFrame, modalities: Sequence[Modality] = MODALITIES) -
     A malformed line reports its missing values under their JSON keys, which sets it apart from an
     empty object.
     """
-    time_flag = F.when(F.col("ts_invalid"), domain.INVALID_TIME_FLAG).when(
-        is_future() | is_late(), domain.IMPOSSIBLE_TIME_FLAG
-    )
-    flags = names_present([time_flag, *map(value_flag, modalities)])
-    unread = [modality.packet_field + domain.MISSING_SUFFIX for modality in modalities]
-    malformed_flags = F.lit([domain.INVALID_TIME_FLAG, *unread])
-    return marked.withColumn("flags", F.when(F.col("malformed"), malformed_flags).otherwise(flags))
+    return marked.withColumn("flags", _flags(tuple(modalities)))
 
 
 def validate(

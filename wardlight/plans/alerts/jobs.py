@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from wardlight.domain import TEMPERATURE
 from wardlight.functions.quality import of_modality
+from wardlight.operators.broadcasts import broadcast_if_small
 from wardlight.operators.episodes import compare_episodes, sustained_episodes
 from wardlight.session import materialize
 from wardlight.sources.schemas import LONG, STRING, TIME, schema
@@ -40,7 +41,7 @@ class EpisodeTable:
         """
         is_temperature = of_modality(TEMPERATURE)
         arrived = materialize(new_rows.where(is_temperature))
-        senders = arrived.select("sensor_id").distinct()
+        senders = broadcast_if_small(arrived.select("sensor_id").distinct())
         earlier = history.where(is_temperature).join(senders, "sensor_id", "left_semi")
         found = sustained_episodes(materialize(earlier.select(*arrived.columns)).union(arrived))
         changes = compare_episodes(self.read().join(senders, "sensor_id", "left_semi"), found)

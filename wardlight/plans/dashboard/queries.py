@@ -12,7 +12,7 @@ from wardlight.operators import bedside
 from wardlight.operators.cells import decode_cells
 from wardlight.plans.ingest.inputs import seeded_stores
 from wardlight.sources.catalog import read_table
-from wardlight.sources.tables import MergeTable
+from wardlight.sources.stores import Stores
 
 
 def hot_table_scan(
@@ -79,19 +79,11 @@ def sensor_status_board(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _expire_and_report(store: str, table: MergeTable, cutoff: datetime) -> DataFrame:
-    held = table.read().select("sensor_id", F.lit(1).alias("held"))
-    table.expire(cutoff)
-    kept = table.read().select("sensor_id", F.col(table.layout.partition_time).alias("kept_at"))
-    return (
-        held.unionByName(kept, allowMissingColumns=True)
-        .groupBy(F.lit(store).alias("store"), "sensor_id")
-        .agg(
-            F.count("kept_at").alias("kept"),
-            (F.count("held") - F.count("kept_at")).alias("removed"),
-            F.min("kept_at").alias("oldest_kept"),
-        )
-    )
+def _deciding_times(stores: Stores) -> DataFrame:
+    """Every row of both hot tables, with the time by which it expires."""
+    hot = stores.hot.read().select(F.lit("stream_data"), "sensor_id", "ts_smp")
+    health = stores.health.read().select(F.lit("health_check"), "sensor_id", "ts_ing")
+    return hot.union(health).toDF("store", "sensor_id", "time")
 
 
 def hot_retention(
@@ -103,5 +95,14 @@ def hot_retention(
     """Expire what is older than ``keep`` from both hot tables, and count it per sensor."""
     stores = seeded_stores(spark, data_dir)
     stores.import_health(read_table(spark, data_dir, "health_check"))
-    hot = _expire_and_report("stream_data", stores.hot, now - keep)
-    return hot.unionByName(_expire_and_report("health_check", stores.health, now - keep))
+    before = _deciding_times(stores).withColumnRenamed("time", "held")
+    stores.expire(now - keep)
+    return (
+        before.unionByName(_deciding_times(stores), allowMissingColumns=True)
+        .groupBy("store", "sensor_id")
+        .agg(
+            F.count("time").alias("kept"),
+            (F.count("held") - F.count("time")).alias("removed"),
+            F.min("time").alias("oldest_kept"),
+        )
+    )

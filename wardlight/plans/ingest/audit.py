@@ -44,11 +44,10 @@ def store_totals(stores: Stores) -> DataFrame:
 
 
 def packet_trace(packets: DataFrame, stores: Stores) -> DataFrame:
-    """Where each of ``packets`` ended up. A lost or doubled write shows in its row."""
+    """Where each of ``packets`` ended up. A lost or doubled write shows here."""
     sightings = _stacked(
         packets.select("seq", F.lit(True).alias("received")),
         stores.hot.read().select("seq", F.lit(True).alias("in_hot")),
-        stores.health.read().select("seq", flags_text()),
         stores.warehouse.read().select("seq", "modality", "flag_type_code"),
         stores.quarantine.read().select("seq", F.lit(True).alias("quarantined")),
     )
@@ -61,13 +60,13 @@ def packet_trace(packets: DataFrame, stores: Stores) -> DataFrame:
         .agg(
             F.bool_or("received").alias("received"),
             (F.count("in_hot") > 0).alias("in_hot"),
-            F.listagg("flags", ",").alias("health_flags"),
             F.count("modality").alias("warehouse_rows"),
             F.nullif(F.concat_ws(",", *codes), F.lit("")).alias("codes"),
             (F.count("quarantined") > 0).alias("quarantined"),
         )
         .where("received")
-        .drop("received")
+        .join(stores.health.read().select("seq", flags_text().alias("health_flags")), "seq", "left")
+        .select("seq", "in_hot", "health_flags", "warehouse_rows", "codes", "quarantined")
     )
 
 

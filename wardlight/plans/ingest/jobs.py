@@ -41,7 +41,7 @@ def write_samples(
         lambda: stores.quarantine.append(routing.quarantine_rows(samples), load),
         lambda: materialize(routing.hot_rows(samples)),
     )
-    stores.hot.upsert(hot_rows, routing.HOT_KEY, load)
+    stores.hot.upsert(hot_rows, load)
 
 
 def ingest(
@@ -50,7 +50,7 @@ def ingest(
     """Validate and store one load. Returns its samples, or None if it was complete already."""
     if stores.hot.has(load):
         return None
-    samples = materialize(validate_packets(packets, stores.hot.read(), modalities))
+    samples = materialize(validate_packets(packets, stores.hot.newest(), modalities))
     write_samples(samples, stores, load, modalities)
     return samples
 

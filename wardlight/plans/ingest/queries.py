@@ -7,6 +7,7 @@ from wardlight.functions.quality import flags_text
 from wardlight.operators import routing, validation
 from wardlight.plans.ingest import audit, jobs
 from wardlight.plans.ingest.inputs import empty_stores, seeded_stores, waiting_samples
+from wardlight.session import materialize
 from wardlight.sources.catalog import configured_modalities, read_table, table_path
 from wardlight.sources.tables import Load
 
@@ -50,9 +51,9 @@ def batch_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def hot_vitals_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hot table after the packets are upserted, so that the last retransmission wins."""
     hot = seeded_stores(spark, data_dir).hot
-    samples = jobs.validate_packets(read_table(spark, data_dir, "packets"), hot.read())
-    hot.upsert(routing.hot_rows(samples), routing.HOT_KEY, _PACKETS)
-    return hot.read().drop("smp_date")
+    samples = jobs.validate_packets(read_table(spark, data_dir, "packets"), hot.newest())
+    hot.upsert(materialize(routing.hot_rows(samples)), _PACKETS)
+    return hot.read()
 
 
 def health_log_write(spark: SparkSession, data_dir: str) -> DataFrame:

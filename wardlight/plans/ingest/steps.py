@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlight.domain import MEASUREMENT_COLUMNS, MODALITIES, PLACEHOLDER_TIME
+from wardlight.domain import ARRIVAL_ORDER, MEASUREMENT_COLUMNS, MODALITIES, PLACEHOLDER_TIME
 from wardlight.functions.quality import flag_code, flags_text, value_flag
 from wardlight.operators import routing, validation
 from wardlight.operators.ordered import Ordering, through
 from wardlight.plans.ingest import jobs
 from wardlight.plans.ingest.inputs import empty_stores, waiting_samples
+from wardlight.session import materialize
 from wardlight.sources.catalog import read_parquet, read_table, table_path
 from wardlight.sources.tables import Load
 
@@ -16,7 +17,7 @@ from wardlight.sources.tables import Load
 def packet_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw packets, numbered from 1 in the order in which ingest takes them."""
     packets = read_parquet(spark, table_path(data_dir, "packets"), "packets")
-    ordering = Ordering.fit(packets, [], validation.ARRIVAL_ORDER)
+    ordering = Ordering.fit(packets, [], ARRIVAL_ORDER)
     numbered = ordering.running(packets, arrival=through(F.sum, F.lit(1)))
     return numbered.select("arrival", *packets.columns)
 
@@ -91,6 +92,6 @@ def resolve_flag_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 def hot_vitals_write(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hot table after a first load, when there is no stored row and so no mark yet."""
     hot = empty_stores(spark).hot
-    samples = jobs.validate_packets(read_table(spark, data_dir, "packets"), hot.read())
-    hot.upsert(routing.hot_rows(samples), routing.HOT_KEY, Load("first"))
-    return hot.read().drop("smp_date")
+    samples = jobs.validate_packets(read_table(spark, data_dir, "packets"), hot.newest())
+    hot.upsert(materialize(routing.hot_rows(samples)), Load("first"))
+    return hot.read()

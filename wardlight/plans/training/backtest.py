@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from wardlight.models import gate
 from wardlight.models.registry import ModelVersion
 from wardlight.operators import features, splits
-from wardlight.session import records_frame
+from wardlight.session import materialize, records_frame
 
 _REPORT = (
     "round_no int, cutoff timestamp, previous_round int, train_rows long, legacy_rows long, "
@@ -26,7 +26,7 @@ def backtest(
     The baseline gives all rows one score, so its average precision is a test set's positive rate.
     """
     labelled = features.with_labels(features.complete_rows(history), labels)
-    rows = splits.numbered_rows(labelled.select(*splits.DATASET_ORDER, "labelled_at"))
+    rows = materialize(labelled.select(*splits.DATASET_ORDER, "labelled_at"))
     periods, to_beat, previous_number = first.periods, first.auprc, 0
     report = []
     for number, cutoff in enumerate(cutoffs, 1):

@@ -7,10 +7,10 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardlight.domain import VITAL_COLUMNS
+from wardlight.domain import SAMPLE_KEY, VITAL_COLUMNS
 from wardlight.models.curved import fit_classifier
 from wardlight.operators import features
-from wardlight.operators.labels import SAMPLE_KEY, current_labels
+from wardlight.operators.labels import current_labels
 from wardlight.operators.splits import TRAIN
 from wardlight.plans.training.retraining import held_out_metrics
 from wardlight.session import cached, materialize

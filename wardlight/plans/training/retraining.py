@@ -14,7 +14,7 @@ from wardlight.models.linear import MEAN, MODEL_KINDS, RiskModel
 from wardlight.models.registry import ModelVersion, Registry, deployed
 from wardlight.operators import features, metrics, splits
 from wardlight.operators.splits import LEGACY_TEST, NEW_TEST, TRAIN, Periods, SplitStats
-from wardlight.session import cached
+from wardlight.session import cached, materialize
 from wardlight.sources.catalog import read_parquet
 from wardlight.sources.dataset_csv import read_dataset, write_dataset
 from wardlight.sources.files import Location
@@ -68,7 +68,7 @@ def build_dataset(
 ) -> DataFrame:
     """The training set and both test sets for the successor of a model."""
     rows = features.labelled_rows(features.valid_rows(history, previous.train_start_ts), labels)
-    return splits.assign_splits(splits.numbered_rows(rows), previous, balanced)
+    return splits.assign_splits(materialize(rows), previous, balanced)
 
 
 def held_out_metrics(scored: DataFrame | None) -> dict[str, float | None]:

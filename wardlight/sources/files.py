@@ -46,8 +46,12 @@ class Location:
         draft = Location(self.spark, self._path.getParent().toString() or ".")
         draft /= f"_draft-{uuid4().hex}"
         write(draft.path)
-        if self.exists() or not self._files.rename(draft._path, self._path):
-            raise FileExistsError(f"Another run has written {self.path}.")
+        draft.rename(self)
+
+    def rename(self, target: "Location") -> None:
+        """Move this path to ``target``, which must not exist."""
+        if target.exists() or not self._files.rename(self._path, target._path):
+            raise FileExistsError(f"Another run has written {target.path}.")
 
     def publish_json(self, document: Any) -> None:
         """Publish a small JSON document as one file."""

@@ -5,6 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardlight.operators.broadcasts import broadcast_if_small
 from wardlight.operators.ordered import Ordering, onward
 from wardlight.session import materialize
 from wardlight.sources import schemas
@@ -51,7 +52,7 @@ def read_dump(spark: SparkSession, path: str, clock: datetime) -> DataFrame:
         lines.groupBy(*split).agg(F.count("*").alias("size"), F.min("position").alias("first"))
     )
     starts = Ordering.fit(sizes, [], split).running(sizes, first_seq=onward(F.sum, "size"))
-    packets = lines.join(starts, split).select(
+    packets = lines.join(broadcast_if_small(starts), split).select(
         (F.col("first_seq") - (F.col("position") - F.col("first"))).alias("seq"),
         F.lit(clock).alias("ts_ing"),
         "line",

@@ -1,13 +1,15 @@
 """Replaying stored rows in the order in which they arrived, to backfill an incremental job."""
 
 from collections.abc import Callable
+from functools import partial
 from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from wardlight.session import scratch_folder
+from wardlight.session import concurrently, scratch_folder
+from wardlight.sources.files import Location
 
 DELIVERIES = 3
 
@@ -22,6 +24,24 @@ def in_deliveries(rows: DataFrame, time: str, count: int = DELIVERIES) -> list[D
     return [rows.where(started & ~ended) for started, ended in pairwise(bounds)]
 
 
+class _Inbox:
+    """A watched folder, and the deliveries that wait beside it to be received."""
+
+    def __init__(self, rows: DataFrame, time: str, count: int):
+        spark = rows.sparkSession
+        self._waiting = Location(spark, scratch_folder(spark, "deliveries"))
+        self._watched = Location(spark, scratch_folder(spark, "inbox"))
+        writes = (
+            partial(delivery.write.parquet, f"{self._waiting.path}/{number}")
+            for number, delivery in enumerate(in_deliveries(rows, time, count))
+        )
+        concurrently(spark, *writes)
+        self.stream = spark.readStream.schema(rows.schema).parquet(f"{self._watched.path}/*")
+
+    def receive(self, number: int) -> None:
+        (self._waiting / str(number)).rename(self._watched / str(number))
+
+
 def replay(
     start: Callable[..., StreamingQuery], *feeds: tuple[DataFrame, str], count: int = DELIVERIES
 ) -> None:
@@ -31,12 +51,8 @@ def replay(
     anew from its checkpoint for every delivery, as a scheduled incremental job would be.
     """
     spark = feeds[0][0].sparkSession
-    inboxes = [scratch_folder(spark, "inbox") for _ in feeds]
-    streams = [
-        spark.readStream.schema(rows.schema).parquet(inbox)
-        for (rows, _), inbox in zip(feeds, inboxes)
-    ]
-    for delivery in zip(*(in_deliveries(rows, time, count) for rows, time in feeds)):
-        for rows, inbox in zip(delivery, inboxes):
-            rows.write.mode("append").parquet(inbox)
-        start(*streams).awaitTermination()
+    inboxes = concurrently(spark, *(partial(_Inbox, rows, time, count) for rows, time in feeds))
+    for number in range(count):
+        for inbox in inboxes:
+            inbox.receive(number)
+        start(*(inbox.stream for inbox in inboxes)).awaitTermination()

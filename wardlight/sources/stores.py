@@ -1,43 +1,120 @@
 """The four stores that ingest fills."""
 
+from datetime import date, datetime
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
-from wardlight.domain import MEASUREMENT_COLUMNS
+from wardlight.domain import MEASUREMENT_COLUMNS, SAMPLE_KEY
 from wardlight.functions.quality import nan_to_null
+from wardlight.functions.times import utc_date
+from wardlight.session import concurrently
 from wardlight.sources import schemas
 from wardlight.sources.tables import AppendTable, Layout, Load, MergeTable
 
-HOT_LAYOUT = Layout(schemas.HOT_VITALS, "smp_date", "ts_smp", ("sensor_id", "ts_smp"))
 HEALTH_LAYOUT = Layout(schemas.HEALTH_LOG, "ing_date", "ts_ing", ("sensor_id", "ts_ing"))
 WAREHOUSE_LAYOUT = Layout(schemas.WAREHOUSE, "smp_date", "ts_smp", ("modality", "flag_type_code"))
 QUARANTINE_LAYOUT = Layout(schemas.QUARANTINE, "ing_date", "ts_ing")
 
 IMPORT = Load("import")
 
+_SETTLED = "settled_date"
+_HOT_LAYOUT = Layout(
+    StructType([*schemas.HOT_VITALS, StructField(_SETTLED, schemas.DATE)]),
+    partition=_SETTLED,
+    cluster_by=SAMPLE_KEY,
+)
+
+
+class HotTable:
+    """Recent vitals, with one row per sensor and sample time.
+
+    Validation accepts no time before a sensor's newest, so that row is the only one that a
+    retransmission can replace. The newest rows have a partition of their own, and settle into that
+    of their sample day when a later row arrives. A load thus rewrites one row per sensor, not whole
+    days, and finds its marks without scanning the table.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.table = MergeTable(spark, path, _HOT_LAYOUT)
+
+    def has(self, load: Load) -> bool:
+        return self.table.has(load)
+
+    def read(self, since: datetime | None = None) -> DataFrame:
+        """All rows, or those sampled from ``since`` on, which skips the folders of earlier days."""
+        rows = self.table.read()
+        if since:
+            in_folder = F.col(_SETTLED).isNull() | (F.col(_SETTLED) >= utc_date(F.lit(since)))
+            rows = rows.where(in_folder & (F.col("ts_smp") >= since))
+        return rows.drop(_SETTLED)
+
+    def newest(self) -> DataFrame:
+        """Each sensor's newest row."""
+        return self.table.read().where(F.col(_SETTLED).isNull()).drop(_SETTLED)
+
+    def _first_backfilled_day(self, rows: DataFrame) -> date:
+        """The first day on which ``rows`` reach behind a newest row. Validated rows never do."""
+        if self.table.is_new():
+            return date.max
+        firsts = rows.groupBy("sensor_id").agg(F.min("ts_smp").alias("first"))
+        behind = firsts.join(self.newest(), "sensor_id").where("first < ts_smp")
+        return behind.agg(utc_date(F.min("first"))).first()[0] or date.max
+
+    def upsert(self, rows: DataFrame, load: Load) -> None:
+        """Store ``rows`` in place of any with the same key. They are scanned more than once."""
+        backfilled = self._first_backfilled_day(rows)
+
+        def merged(stored: DataFrame) -> DataFrame:
+            keys = stored.select(*SAMPLE_KEY).union(rows.select(*SAMPLE_KEY))
+            newest = keys.groupBy("sensor_id").agg(F.max("ts_smp").alias("ts_smp"))
+            return (
+                stored.join(rows, SAMPLE_KEY, "left_anti")
+                .drop(_SETTLED)
+                .unionByName(rows)
+                .join(newest.withColumn("is_newest", F.lit(True)), SAMPLE_KEY, "left")
+                .withColumn(_SETTLED, F.when(F.col("is_newest").isNull(), utc_date("ts_smp")))
+            )
+
+        self.table.rewrite(lambda day: day is None or day >= backfilled, merged, load)
+
 
 class Stores:
     """The stores under one folder. Missing ones are created and existing ones are kept.
 
-    ``hot`` has one row per sensor and sample time, for dashboards. ``health`` logs flagged
-    samples by arrival, so that they are found even if their own clock is wrong. ``warehouse``
-    keeps every reading for good, and ``quarantine`` the packets that name no sensor.
+    ``hot`` serves the dashboards. ``health`` logs flagged samples by arrival, so that they are
+    found even if their own clock is wrong. ``warehouse`` keeps every reading for good, and
+    ``quarantine`` the packets that name no sensor.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.path = path
-        self.hot = MergeTable(spark, f"{path}/hot", HOT_LAYOUT)
+        self.spark, self.path = spark, path
+        self.hot = HotTable(spark, f"{path}/hot")
         self.health = MergeTable(spark, f"{path}/health", HEALTH_LAYOUT)
         self.warehouse = AppendTable(spark, f"{path}/warehouse", WAREHOUSE_LAYOUT)
         self.quarantine = AppendTable(spark, f"{path}/quarantine", QUARANTINE_LAYOUT)
 
     def import_hot(self, rows: DataFrame) -> None:
         """Take over an exported hot table, once."""
-        self.hot.upsert(_missing_as_null(rows), ("sensor_id", "ts_smp"), IMPORT)
+        self.hot.upsert(_missing_as_null(rows), IMPORT)
 
     def import_health(self, rows: DataFrame) -> None:
         """Take over an exported health log, once."""
         self.health.append(_missing_as_null(rows), IMPORT)
 
+    def expire(self, cutoff: datetime) -> None:
+        """Remove the hot rows sampled before ``cutoff``, and the log rows that arrived before it."""
+        concurrently(
+            self.spark,
+            lambda: self.hot.table.expire("ts_smp", cutoff),
+            lambda: self.health.expire("ts_ing", cutoff),
+        )
+
+    def superseded_folders(self) -> list[str]:
+        """The folders that hold only replaced or expired rows."""
+        return self.hot.table.superseded_folders() + self.health.superseded_folders()
+
 
 def _missing_as_null(rows: DataFrame) -> DataFrame:
     return rows.withColumns({column: nan_to_null(column) for column in MEASUREMENT_COLUMNS})

@@ -64,7 +64,7 @@ class Layout:
 
     def write(self, rows: DataFrame, path: str) -> None:
         """Write ``rows`` to a new folder. A null in a required column fails the write."""
-        rows = rows.select(*(_checked(column) for column in self.schema))
+        rows = rows.selectExpr(*map(_checked, self.schema))
         folders = [self.partition] if self.partition else []
         if folders:
             # Unlike a repartition, a rebalance spreads a large day over many tasks.
@@ -74,11 +74,11 @@ class Layout:
         rows.write.partitionBy(*folders).parquet(path)
 
 
-def _checked(column: StructField) -> Column:
-    value = F.col(column.name).cast(column.dataType)
+def _checked(column: StructField) -> str:
+    value = f"cast({column.name} AS {column.dataType.simpleString()})"
     if not column.nullable:
-        value = F.coalesce(value, F.raise_error(f"Null in required column {column.name}"))
-    return value.alias(column.name)
+        value = f"coalesce({value}, raise_error('Null in required column {column.name}'))"
+    return f"{value} AS {column.name}"
 
 
 class _Table:
@@ -165,6 +165,10 @@ class MergeTable(_Table):
     def has(self, load: Load) -> bool:
         return self._current().has(load)
 
+    def is_new(self) -> bool:
+        """Whether nothing has been written yet."""
+        return not self._version_file(1).exists()
+
     def read(self) -> DataFrame:
         """The rows as they are now. Filters on the partition column skip whole folders."""
         return self._scan(self._current().folders)
@@ -196,38 +200,27 @@ class MergeTable(_Table):
     def append(self, rows: DataFrame, load: Load) -> None:
         self.rewrite(lambda _: False, lambda _: rows, load)
 
-    def _merge(self, rows: DataFrame, merged: Callable[[DataFrame], DataFrame], load: Load) -> None:
-        """Replace the days on which ``rows`` fall by ``merged`` of their stored rows."""
-        version = self._current()
-        if version.has(load):
-            return
+    def fold(self, rows: DataFrame, reduce: Callable[[DataFrame], DataFrame], load: Load) -> None:
+        """Merge partial results into their days: ``reduce`` gets stored and new rows together."""
 
-        def change(stored: DataFrame) -> DataFrame:
-            return merged(stored.select(*self.layout.schema.names))
+        def merged(stored: DataFrame) -> DataFrame:
+            return reduce(stored.select(*self.layout.schema.names).unionByName(rows))
 
-        if not (self.layout.partition and version.folders):
-            self.rewrite(every_day, change, load)
-            return
-        with cached(rows):
-            days = {day for (day,) in rows.select(self.layout.day()).distinct().collect()}
-            self.rewrite(lambda day: day in days, change, load)
-
-    def upsert(self, rows: DataFrame, key: Sequence[str], load: Load) -> None:
-        """Store ``rows``, which are unique on ``key``, in place of stored rows with that key."""
-        self._merge(
-            rows, lambda stored: stored.join(rows, list(key), "left_anti").unionByName(rows), load
-        )
+        if not self.layout.partition or self.is_new():
+            self.rewrite(every_day, merged, load)
+        elif not self.has(load):
+            with cached(rows):
+                days = {day for (day,) in rows.select(self.layout.day()).distinct().collect()}
+                self.rewrite(lambda day: day in days, merged, load)
 
-    def fold(self, rows: DataFrame, reduce: Callable[[DataFrame], DataFrame], load: Load) -> None:
-        """Merge partial results in: ``reduce`` aggregates the stored and the new rows together."""
-        self._merge(rows, lambda stored: reduce(stored.unionByName(rows)), load)
-
-    def expire(self, cutoff: datetime) -> None:
-        """Remove the rows whose partition time is before ``cutoff``. Only its own day is read."""
-        last = cutoff.astimezone(UTC).date()
-        layout = self.layout
-        stays = (F.col(layout.partition) == last) & (F.col(layout.partition_time) >= cutoff)
-        self.rewrite(lambda day: day <= last, lambda stored: stored.where(stays))
+    def expire(self, time: str, cutoff: datetime) -> None:
+        """Remove the rows whose ``time``, by which they are filed, is before ``cutoff``.
+
+        Days that lie wholly before it are dropped without being read.
+        """
+        last, filed = cutoff.astimezone(UTC).date(), F.col(self.layout.partition)
+        stays = (filed.isNull() | (filed == last)) & (F.col(time) >= cutoff)
+        self.rewrite(lambda day: day is None or day <= last, lambda stored: stored.where(stays))
 
     def superseded_folders(self) -> list[str]:
         """The folders that the table no longer uses. They can be deleted while no job runs."""

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from wardlight.domain import SAMPLE_KEY
 from wardlight.functions.quality import is_finite
 from wardlight.functions.times import HOUR, SECOND
-from wardlight.operators.labels import SAMPLE_KEY, is_usable_label
+from wardlight.operators.labels import is_usable_label
 from wardlight.sources.schemas import DOUBLE, INT, LONG, STRING, TIME, schema
 from wardlight.streaming.batches import StreamRun
 

@@ -68,7 +68,7 @@ def start_ingest(packets: DataFrame, stores: Stores, run: StreamRun) -> Streamin
     def store(samples: DataFrame, load: Load) -> None:
         write_samples(samples, stores, load)
 
-    return for_each_validated_batch(packets, stores.hot.read(), store, run)
+    return for_each_validated_batch(packets, stores.hot.newest(), store, run)
 
 
 def start_fever_alerts(

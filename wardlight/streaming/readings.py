@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from wardlight.domain import VITALS
+from wardlight.domain import SERIES, VITALS
 from wardlight.functions.quality import of_modality
 from wardlight.functions.times import HOUR, shifted, utc_date
 from wardlight.operators import availability, bedside, drift, summaries
@@ -85,7 +85,7 @@ class LatestVitals:
 
     def read(self) -> DataFrame:
         return self._table.read().select(
-            *summaries.SERIES,
+            *SERIES,
             "valid.value",
             F.col("valid.ts_smp").alias("value_ts"),
             F.col("report.flag_type_code").alias("last_code"),
