@@ -81,7 +81,9 @@ class AwkwardRows:
             lag = timedelta(seconds=self.mostly(0, -0.000001, 0.0004, 900, 4e5, 2e9))
             text = line(
                 sensor_id=self.mostly(self.pick(SENSORS), None, ABSENT, 17, "new"),
-                event_timestamp=self.mostly((arrived - lag).isoformat(), None, 5, "2026-03", "2026-03-01"),
+                event_timestamp=self.mostly(
+                    (arrived - lag).isoformat(), None, 5, "2026-03", "2026-03-01"
+                ),
                 heart_rate=self.mostly(self.value("hr"), "71.5", "41f", True, [1]),
                 body_temperature=self.value("temp"),
                 spO2=self.mostly(self.value("SpO2"), ABSENT, " 9e1 "),
@@ -99,7 +101,8 @@ class AwkwardRows:
         ]
 
     def health_check(self) -> list[dict]:
-        flags = ["TS_INV", "hr_INV", "SpO2_NAN", "temp_X_Y", "battery", "spo2_INV", "LEAD_OFF", None]
+        flags = ["TS_INV", "hr_INV", "SpO2_NAN"]
+        flags += ["temp_X_Y", "battery", "spo2_INV", "LEAD_OFF", None]
         return [
             {
                 "seq": seq,
@@ -114,16 +117,20 @@ class AwkwardRows:
 
     def hot_cells(self) -> list[dict]:
         numbers = [0.0, -0.0, 36.6, -1e300, 5e-324, math.inf, -math.inf, math.nan]
+        doubles = [struct.pack(">d", number) for number in numbers]
+        times = [struct.pack(">q", millis) for millis in (0, -5, 17 * 10**11, 2**62)]
         contents = {
-            "vitals": (["hr", "temp", "SpO2", "battery", "spo2"], [struct.pack(">d", n) for n in numbers]),
-            "meta": (["ts_smp", "ts_ing"], [struct.pack(">q", n) for n in (0, -5, 17 * 10**11, 2**62)]),
+            "vitals": (["hr", "temp", "SpO2", "battery", "spo2"], doubles),
+            "meta": (["ts_smp", "ts_ing"], times),
             "flag": (["TS_INV", "hr_NAN", "SpO2_INV", "é"], [b"1"]),
         }
         cells = {}
         for _ in range(400):
             family = self.pick(list(contents))
             qualifiers, values = contents[family]
-            suffix = self.pick(["#8230000000000", "#9999999999999", "#10000000000004", "#x", "#", ""])
+            suffix = self.pick(
+                ["#8230000000000", "#9999999999999", "#10000000000004", "#x", "#", ""]
+            )
             cell = {
                 "row_key": self.pick(["hub", "", "réa#2"]) + suffix,
                 "table_id": self.pick(["stream_data", "health_check"]),
@@ -131,7 +138,8 @@ class AwkwardRows:
                 "qualifier": self.pick(qualifiers),
                 "cell_ts": self.time(),
             }
-            cells[tuple(cell.values())] = cell | {"cell_value": self.mostly(self.pick(values), b"", b"1")}
+            content = self.mostly(self.pick(values), b"", b"1")
+            cells[tuple(cell.values())] = cell | {"cell_value": content}
         return list(cells.values())
 
     def shock_labels(self) -> list[dict]:
@@ -195,8 +203,9 @@ class AwkwardRows:
 
     def sensors(self) -> list[dict]:
         frequencies = [0.01, 0.5, None, 0.0, math.inf, math.nan, -1.0]
+        firmwares = ["1", "1 ", None]
         return [
-            {"sensor_id": sensor, "sampling_frequency": hertz, "firmware": self.pick(["1", "1 ", None])}
+            {"sensor_id": sensor, "sampling_frequency": hertz, "firmware": self.pick(firmwares)}
             for sensor, hertz in zip([*SENSORS[5:-1], "silent"], frequencies)
         ]
 
@@ -214,7 +223,8 @@ class AwkwardRows:
             start = self.time([-3, 29, *DAYS])
             length = timedelta(minutes=self.pick([-60, 0, 15, 30, 60, 120, 1440, 6000, 20000]))
             stay = {"start_date": start, "end_date": self.mostly(start + length, None, self.time())}
-            rows.append(stay | {"patient_id": self.pick(range(15)), "sensor_id": self.pick([*SENSORS, "silent"])})
+            patient, sensor = self.pick(range(15)), self.pick([*SENSORS, "silent"])
+            rows.append(stay | {"patient_id": patient, "sensor_id": sensor})
         return self.with_copies(rows)
 
 

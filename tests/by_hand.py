@@ -21,7 +21,8 @@ def average_precision(labels, scores) -> float:
 
 
 def log_odds(weights: np.ndarray, rows: pd.DataFrame) -> np.ndarray:
-    return weights[0] + sum(weight * rows[name].to_numpy() for weight, name in zip(weights[1:], VITALS))
+    intercept, *slopes = weights
+    return intercept + sum(slope * rows[name].to_numpy() for slope, name in zip(slopes, VITALS))
 
 
 def log_loss(weights: np.ndarray, rows: pd.DataFrame) -> float:

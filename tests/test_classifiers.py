@@ -8,7 +8,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import by_hand
-from tests.builders import tuples
 from wardlight.plans.training import classifiers, queries
 from wardlight.plans.training.inputs import history_and_labels
 
@@ -33,12 +32,13 @@ def test_the_classifier_keeps_up_with_logistic_regression_on_held_out_rows(spark
 
 
 @pytest.mark.parametrize(("training_rows", "label", "risk"), [(0, 0, None), (1, 1, 1), (9, 0, 0)])
-def test_the_classifier_copes_with_too_little_to_learn_from(spark, tmp_path, training_rows, label, risk):
+def test_the_classifier_copes_with_little_to_learn(spark, tmp_path, training_rows, label, risk):
     dataset = spark.range(10).selectExpr(
         f"if(id < {training_rows}, 'TRAIN', 'TEST_1') AS split",
         *("70d + id AS hr", "37d AS temp", "97d AS spo2", f"{label} AS label"),
     )
-    risks = [value for (value,) in tuples(classifiers.train_shock_classifier(dataset, str(tmp_path)), "risk")]
+    scored = classifiers.train_shock_classifier(dataset, str(tmp_path))
+    risks = [row.risk for row in scored.collect()]
 
     assert risks == pytest.approx([risk] * (10 - training_rows), abs=0.001)
 
@@ -63,7 +63,7 @@ def test_early_warning_beats_chance_severalfold(warnings):
     assert by_hand.average_precision(warnings.target, warnings.risk) > 5 * warnings.target.mean()
 
 
-def test_early_warning_ignores_later_readings_and_later_labels(spark, warnings, medium_data, tmp_path):
+def test_early_warning_ignores_later_readings_and_labels(spark, warnings, medium_data, tmp_path):
     history, labels = history_and_labels(spark, medium_data)
     cutoff = warnings.ts_ing[warnings.ts_ing >= LATER].min().to_pydatetime()
     calmed = F.when(F.col("ts_smp") >= SCORE_FROM, 0).otherwise(F.col("label"))

@@ -58,7 +58,8 @@ def test_the_cut_can_fall_between_identical_rows(either_session):
 
 def test_csv_returns_every_value_unchanged(strained, tmp_path):
     ids = ["", " ", " padded ", "a,b", '"', '""', "back\\", "two\nlines\r\n", "#1", "null", "réa 🛏"]
-    rows = records_frame(strained, [sample(0, sensor_id=text, ts_ing=at(1e-6)) for text in ids], DATASET)
+    samples = [sample(0, sensor_id=text, ts_ing=at(1e-6)) for text in ids]
+    rows = records_frame(strained, samples, DATASET)
     write_dataset(rows, str(tmp_path / "csv"))
 
     assert_same_table(read_dataset(strained, str(tmp_path / "csv")).toArrow(), rows.toArrow())

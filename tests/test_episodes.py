@@ -40,7 +40,7 @@ def test_an_episode_is_three_valid_readings_in_a_row_above_the_limit(either_sess
 def test_a_patients_episode_survives_a_swap_and_never_joins_two_patients(spark):
     stays = [(1, "a", 0, 100), (1, "b", 100, 130), (2, "b", 130, None)]
     assignments = [
-        {"patient_id": patient, "sensor_id": sensor, "start_date": at(start), "end_date": end and at(end)}
+        dict(patient_id=patient, sensor_id=sensor, start_date=at(start), end_date=end and at(end))
         for patient, sensor, start, end in stays
     ]
     rows = history(spark, [*series("a", [41, 42]), *series("b", [37, 37, 41, 41, 41])])
@@ -53,7 +53,9 @@ def test_a_refresh_extends_breaks_and_adds_episodes_once(spark, tmp_path):
     earlier = history(
         spark,
         [
-            *(row for sensor in ("grows", "breaks", "idle") for row in series(sensor, [41, 41, 41])),
+            *series("grows", [41, 41, 41]),
+            *series("breaks", [41, 41, 41]),
+            *series("idle", [41, 41, 41]),
             *series("starts", [41, 41]),
         ],
     )
@@ -70,4 +72,5 @@ def test_a_refresh_extends_breaks_and_adds_episodes_once(spark, tmp_path):
 
     for _ in range(2):
         table.refresh(earlier, arrived, Load("monday"))
-        assert tuples(table.read(), "sensor_id", "readings") == [("grows", 4), ("idle", 3), ("starts", 3)]
+        lengths = tuples(table.read(), "sensor_id", "readings")
+        assert lengths == [("grows", 4), ("idle", 3), ("starts", 3)]

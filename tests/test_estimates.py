@@ -30,7 +30,8 @@ def test_percentiles_of_vitals_are_close_in_rank(strained, data_dir):
 
     for row in records(vitals_percentiles(strained, data_dir)):
         values = groups.pop((row["modality"], row["smp_date"]))
-        assert (row["readings"], row["value_min"], row["value_max"]) == (len(values), min(values), max(values))
+        assert row["readings"] == len(values)
+        assert (row["value_min"], row["value_max"]) == (min(values), max(values))
         for percent in (5, 50, 95, 99):
             assert_rank(values, row[f"p{percent:02}"], percent / 100)
     assert not groups

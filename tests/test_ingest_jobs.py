@@ -99,5 +99,6 @@ def test_a_backlog_is_divided_by_utc_day(strained):
     )
     loads = list(jobs.daily_loads(backlog))
 
-    assert [(day.day, column(rows, "line")) for day, rows, _ in loads] == [(1, ["a"]), (2, ["b", "c"])]
+    lines = [(day.day, column(rows, "line")) for day, rows, _ in loads]
+    assert lines == [(1, ["a"]), (2, ["b", "c"])]
     assert [load for _, _, load in loads] == [Load.of(rows.drop("line")) for _, rows, _ in loads]

@@ -31,7 +31,7 @@ POINTS = [
 
 
 def covers(span, sensor, time):
-    return span["sensor_id"] == sensor and time is not None and span["span_start"] <= time < span["span_end"]
+    return span["sensor_id"] == sensor and time in range(span["span_start"], span["span_end"])
 
 
 def covering(spans, sensor, time):
@@ -54,8 +54,8 @@ def test_each_span_aggregates_the_points_inside_it(spans, points):
 
     expected = []
     for span in SPANS:
-        inside = [point["value"] for point in POINTS if covers(span, point["sensor_id"], point["time"])]
-        expected.append((span["id"], sum(inside), max(inside)) if inside else (span["id"], None, None))
+        inside = [each["value"] for each in POINTS if covers(span, each["sensor_id"], each["time"])]
+        expected.append((span["id"], sum(inside) if inside else None, max(inside, default=None)))
     assert found == expected
 
 
@@ -83,7 +83,8 @@ def test_a_lookup_keeps_every_row_once(either_session, points):
         {"sensor_id": "a", "id": start, "span_start": start, "span_end": start + 2 + start % 2}
         for start in range(0, 90, 3)
     ]
-    found = intervals.look_up_span(points, records_frame(either_session, disjoint, SPAN), F.col("time"))
+    spans = records_frame(either_session, disjoint, SPAN)
+    found = intervals.look_up_span(points, spans, F.col("time"))
 
     expected = Counter()
     for point in POINTS:

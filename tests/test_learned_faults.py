@@ -43,7 +43,8 @@ def test_planted_faults_are_found_and_nothing_else(spark):
         for (sensor, modality), values in fleet.items()
         for place, value in enumerate(values)
     ]
-    sensors = records_frame(spark, [{"sensor_id": each, "firmware": "old"} for each in coarse], SENSORS)
+    listed = [{"sensor_id": sensor, "firmware": "old"} for sensor in coarse]
+    sensors = records_frame(spark, listed, SENSORS)
 
     faults = detect_faults(history(spark, rows), sensors)
 

@@ -26,7 +26,8 @@ def random_case(spark, seed):
     places = [(key, time) for key in KEYS for time in range(100)]
     chosen = sorted(chance.sample(range(len(places)), [0, 1, 7, 64, 400][seed]))
     cuts = [dict(zip(("key", "time"), places[index])) for index in chosen]
-    frame = records_frame(spark, chance.sample(rows, len(rows)), "key string, time long, value long")
+    shuffled = chance.sample(rows, len(rows))
+    frame = records_frame(spark, shuffled, "key string, time long, value long")
     return rows, frame, Ordering(["key"], ["time"], cuts)
 
 
@@ -34,7 +35,10 @@ def random_case(spark, seed):
 def test_running_aggregates_equal_a_loop(spark, seed):
     rows, frame, ordering = random_case(spark, seed)
     result = ordering.running(
-        frame, high=before(F.max, "value"), total=through(F.sum, "value"), low=onward(F.min, "value")
+        frame,
+        high=before(F.max, "value"),
+        total=through(F.sum, "value"),
+        low=onward(F.min, "value"),
     )
 
     found = records(result)
@@ -58,7 +62,8 @@ def test_streaks_equal_a_loop(spark, seed):
     extent = {"first": (F.min, "time"), "last": (F.max, "time")}
     found = find_streaks(frame, ordering, F.col("value").eqNullSafe(5), extent, min_length=2)
 
-    expected = [run for hit, run in loop_runs(rows, lambda value: value == 5) if hit and run[3] >= 2]
+    runs = loop_runs(rows, lambda value: value == 5)
+    expected = [run for hit, run in runs if hit and run[3] >= 2]
     assert Counter(tuples(found, "key", "first", "last", "readings")) == Counter(expected)
 
 

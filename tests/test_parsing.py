@@ -22,9 +22,11 @@ def is_object(text):
 
 
 def test_only_one_whole_json_object_is_well_formed(spark):
-    good = ["{}", ' {"a": 1}\t\r\n', '{"a": NaN, "b": [-Infinity]}', '{"a": "+INF"}', '{"damage": 1}']
+    good = ["{}", ' {"a": 1}\t\r\n', '{"a": NaN, "b": [-Infinity]}']
+    good += ['{"a": "+INF"}', '{"damage": 1}']
     bad = [
-        *("", " ", "not-json", "null", "5", '"{}"', "[]", "[{}]", "{'a': 1}", "{a: 1}", '{"a": 1,}'),
+        *("", " ", "not-json", "null", "5", '"{}"', "[]", "[{}]"),
+        *("{'a': 1}", "{a: 1}", '{"a": 1,}'),
         *('{"a": 1', '{"a": 01}', '{"a": +Infinity}', '{"a": -INF}', '{"a": nan}', '{"a": 1/**/}'),
         *("{} x", "{}{}", "{},{}", "{}]", "{}]}", '{},{"sensor_id": "x"}]}', '{"sensor_id": "x\t}'),
     ]
@@ -49,8 +51,10 @@ def test_randomly_damaged_lines_are_judged_as_pythons_parser_judges_them(spark):
 
 def test_measurements_are_numbers_or_numeric_text(spark):
     numbers = [(5, 5.0), ("5.5", 5.5), (" +3.7E1 ", 37.0), (".5", 0.5), ("5.", 5.0), (-1, -1.0)]
-    infinite = [(math.inf, math.inf), (-math.inf, -math.inf), ("INF", math.inf), ("1e999", math.inf)]
-    missing = [ABSENT, None, math.nan, "nan", "", "abc", "36,8", "41f", "0x1p3", "1_0", True, [5], {}]
+    infinite = [(math.inf, math.inf), (-math.inf, -math.inf)]
+    infinite += [("INF", math.inf), ("1e999", math.inf)]
+    missing = [ABSENT, None, math.nan, True, [5], {}]
+    missing += ["nan", "", "abc", "36,8", "41f", "0x1p3", "1_0"]
     cases = numbers + infinite + [(value, None) for value in missing]
 
     found = parsed(spark, [line(heart_rate=sent) for sent, _ in cases], "hr")
@@ -75,7 +79,8 @@ def test_keys_are_exact_and_top_level_and_the_last_value_wins(spark):
 
 def test_event_times_are_read_as_utc_in_any_session_zone(either_session):
     readable = [
-        *("2026-01-27", "2026-01-27T13", "2026-01-27 13:50", "2026-01-27T13:50Z", "20260127T135050"),
+        *("2026-01-27", "2026-01-27T13", "2026-01-27 13:50", "2026-01-27T13:50Z"),
+        *("20260127T135050", "2026-01-27 13:50:50.1-03:30", "2026-01-27T13:50:50.771629"),
         *("2026-01-27T13:50:50,5", "2026-01-27T13:50:50.123456789Z", "20260127T135050.25-0330"),
         *("2026-01-01T00:00:00+02:00", "2026-01-01T00-05", "2026-01-01T00:00:00+23:59"),
         *("2024-02-29T00:00:00", "1969-12-31T23:59:59.999999"),
@@ -83,7 +88,8 @@ def test_event_times_are_read_as_utc_in_any_session_zone(either_session):
     expected = [datetime.fromisoformat(text) for text in readable]
     expected = [time if time.tzinfo else time.replace(tzinfo=UTC) for time in expected]
 
-    assert parsed(either_session, [line(event_timestamp=text) for text in readable], "ts_smp") == expected
+    lines = [line(event_timestamp=text) for text in readable]
+    assert parsed(either_session, lines, "ts_smp") == expected
 
 
 def test_unreadable_event_times_get_the_placeholder(spark):
@@ -110,7 +116,8 @@ def test_key_profile_tells_quoted_numbers_from_numbers(spark):
     profile = records(validation.key_profile(packets(spark, lines)))
 
     counts = ("packet_count", "sensor_count", "expected")
-    assert {(row["field_name"], row["json_type"]): tuple(map(row.get, counts)) for row in profile} == {
+    found = {(row["field_name"], row["json_type"]): tuple(map(row.get, counts)) for row in profile}
+    assert found == {
         ("sensor_id", "string"): (2, 2, True),
         ("spO2", "string"): (1, 1, True),
         ("spO2", "number"): (2, 1, True),

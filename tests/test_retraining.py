@@ -25,11 +25,11 @@ FIRST = ModelVersion(4, MEAN, None, Periods(at(0), at(9), at(10), at(19)), Logis
 
 
 def ward(spark, new_hr=70.0, label=lambda second: second % 2):
-    """Forty labelled samples: ten from the first model's training, ten from its test, twenty new."""
+    """Forty labelled samples: ten from the first model's training, ten from its test, and new."""
     rows = [
         reading(second, value, modality=modality, seq=second)
         for second in range(40)
-        for modality, value in [("hr", new_hr if second >= 20 else 70.0), ("temp", 37.0), ("SpO2", 97.0)]
+        for modality, value in dict(hr=new_hr if second >= 20 else 70, temp=37, SpO2=97).items()
     ]
     labels = [
         {"sensor_id": "bed-1", "ts_smp": at(second), "label": label(second), "labelled_at": at(99)}
@@ -123,9 +123,10 @@ def test_retraining_starts_only_on_drift(spark, tmp_path):
     registry = registry_with(spark, tmp_path)
 
     _, calm = retrain_on_drift(*ward(spark), registry, str(tmp_path / "calm"))
-    report, shifted = retrain_on_drift(*ward(spark, new_hr=140.0), registry, str(tmp_path / "shift"))
+    report, shifted = retrain_on_drift(*ward(spark, new_hr=140), registry, str(tmp_path / "shift"))
 
-    assert calm is None and [file.name for file in (tmp_path / "calm").glob("*.json")] == ["drift.json"]
+    assert calm is None
+    assert [file.name for file in (tmp_path / "calm").glob("*.json")] == ["drift.json"]
     assert [entry["modality"] for entry in report if entry["drifted"]] == ["hr"]
     assert shifted.promoted.version == 5
 
@@ -152,7 +153,8 @@ def test_logistic_retraining_reaches_the_least_loss(request, spark, data):
 
     assert report["train_rows"] == len(train)
     assert report["train_log_loss"] == pytest.approx(by_hand.log_loss(weights, train))
-    assert report["train_log_loss"] < 1.0001 * by_hand.log_loss(by_hand.logistic_weights(train), train)
+    least_loss = by_hand.log_loss(by_hand.logistic_weights(train), train)
+    assert report["train_log_loss"] < 1.0001 * least_loss
     for metric, rows in {"auprc": test, "auprc_legacy": legacy}.items():
         expected = by_hand.average_precision(rows.label, by_hand.log_odds(weights, rows))
         assert report[metric] == pytest.approx(expected)
@@ -170,7 +172,9 @@ def test_the_backtest_sees_only_what_had_arrived(request, either_session, data):
     for number, row in enumerate(report, 1):
         known = labelled[(labelled.ts_ing < row["cutoff"]) & (labelled.labelled_at < row["cutoff"])]
         train, legacy, test = by_hand.split(known, bounds)
-        new, old = (rows.label.mean() if len(rows) and len(train) else None for rows in (test, legacy))
+        new, old = (
+            rows.label.mean() if len(rows) and len(train) else None for rows in (test, legacy)
+        )
         deploy = None not in (new, old) and bool(old >= to_beat - 0.01 and new > to_beat + 0.01)
         sizes = [len(train), len(legacy), len(test)]
         assert list(row.values()) == [number, row["cutoff"], source, *sizes, new, old, deploy]

@@ -40,7 +40,7 @@ def run(tmp_path):
     return StreamRun(str(tmp_path / "checkpoint"))
 
 
-def test_a_batch_that_fails_after_its_last_store_is_replayed_without_harm(spark, tmp_path, inbox, run):
+def test_a_batch_that_fails_after_its_last_write_is_replayed_safely(spark, tmp_path, inbox, run):
     failing = Stores(spark, str(tmp_path / "stores"))
     upsert = failing.hot.upsert
 
@@ -103,13 +103,15 @@ def test_a_reading_that_is_days_late_still_updates_its_periods(spark, tmp_path):
     view.add(history(spark, [reading(0, 36.0)]), Load("stream", 0))
     view.add(history(spark, [reading(60, 38.0, ts_ing=at(10**6))]), Load("stream", 1))
 
-    assert tuples(view.read(), "period_start", "value_mean") == [(at(-60), 36), (at(0), 37), (at(60), 38)]
+    means = tuples(view.read(), "period_start", "value_mean")
+    assert means == [(at(-60), 36), (at(0), 37), (at(60), 38)]
 
 
 def test_a_delayed_batch_can_join_two_sessions_across_midnight(spark, tmp_path):
     sessions = readings.ConnectivitySessions(spark, str(tmp_path))
     for number, seconds in enumerate([[-1800], [1800, 3600.001], [], [0]]):
-        sessions.add(history(spark, [reading(second, 37.0) for second in seconds]), Load("s", number))
+        rows = history(spark, [reading(second, 37.0) for second in seconds])
+        sessions.add(rows, Load("stream", number))
 
     assert tuples(sessions.read(), "start_ing", "row_count") == [(at(-1800), 3), (at(3600.001), 1)]
 
@@ -120,17 +122,15 @@ def test_feedback_does_not_depend_on_which_stream_is_ahead(spark, tmp_path, run,
     session.conf.set("spark.sql.shuffle.partitions", "1")
     samples = [{"sensor_id": "bed-1", "ts_smp": at(0) + timedelta(days=days)} for days in (0, 30)]
     served = {"model_version": 1, "score": 0.5}
+    predictions = [
+        row | served | {"request_id": request, "scored_at": row["ts_smp"]}
+        for request, row in enumerate(samples)
+    ]
+    week = timedelta(days=7)
+    labels = [row | {"label": 1, "labelled_at": row["ts_smp"] + week} for row in samples]
     tables = {
-        "predictions": records_frame(
-            session,
-            [row | served | {"request_id": n, "scored_at": row["ts_smp"]} for n, row in enumerate(samples)],
-            schemas.PREDICTION_LOG,
-        ),
-        "labels": records_frame(
-            session,
-            [row | {"label": 1, "labelled_at": row["ts_smp"] + timedelta(days=7)} for row in samples],
-            schemas.SHOCK_LABELS,
-        ),
+        "predictions": records_frame(session, predictions, schemas.PREDICTION_LOG),
+        "labels": records_frame(session, labels, schemas.SHOCK_LABELS),
     }
     for name in tables:
         (tmp_path / name).mkdir()

@@ -43,7 +43,8 @@ def test_refused_times_never_move_the_mark(either_session):
 
 
 def test_marks_start_from_the_hot_table_and_belong_to_one_sensor(spark):
-    lines = [line(49), line(50), line(1, sensor_id="BED-1"), line(9, sensor_id=None), line(2, sensor_id=None)]
+    lines = [line(49), line(50), line(1, sensor_id="BED-1")]
+    lines += [line(9, sensor_id=None), line(2, sensor_id=None)]
 
     assert flags(spark, lines, {"ts_smp": at(50)}, {"ts_smp": at(3)}) == ["TS_IMP", "", "", "", ""]
 
@@ -65,7 +66,8 @@ def test_samples_go_to_the_hot_table_the_log_or_both(spark):
     samples = validated(spark, [line(10), line(5), line(20, heart_rate=400.5)])
 
     assert tuples(routing.hot_rows(samples), "seq", "hr") == [(0, 72), (2, 400.5)]
-    assert tuples(routing.health_rows(samples), "seq", "hr", "temp") == [(1, 72, 36.9), (2, 400.5, None)]
+    logged = tuples(routing.health_rows(samples), "seq", "hr", "temp")
+    assert logged == [(1, 72, 36.9), (2, 400.5, None)]
 
 
 def test_an_unknown_flag_is_logged_and_changes_nothing_else(spark):
@@ -74,7 +76,8 @@ def test_an_unknown_flag_is_logged_and_changes_nothing_else(spark):
 
     assert column(routing.hot_rows(samples), "hr") == [70.0]
     assert column(routing.health_rows(samples), "flags") == [["LEAD_OFF"]]
-    assert set(tuples(routing.warehouse_rows(samples), "value", "flag_type_code")) == {(70, 0), (None, 0)}
+    archived = tuples(routing.warehouse_rows(samples), "value", "flag_type_code")
+    assert set(archived) == {(70, 0), (None, 0)}
 
 
 def test_the_last_packet_of_a_millisecond_replaces_the_whole_hot_row(spark):
@@ -85,7 +88,8 @@ def test_the_last_packet_of_a_millisecond_replaces_the_whole_hot_row(spark):
 
 
 def test_time_codes_come_before_value_codes(spark):
-    lines = [line(9), line(9, spO2=120), line(9, spO2=None), line(spO2=120, event_timestamp=""), line(1, spO2=120)]
+    lines = [line(9), line(9, spO2=120), line(9, spO2=None)]
+    lines += [line(spO2=120, event_timestamp=""), line(1, spO2=120)]
     rows = routing.warehouse_rows(validated(spark, lines))
 
     assert column(rows.where("modality = 'SpO2'"), "flag_type_code") == [0, 1, 2, 3, 4]

@@ -41,5 +41,6 @@ def test_the_daily_summary_takes_delayed_readings_and_ignores_a_repeated_load(sp
     for number, rows in [(0, first), (1, second), (1, second)]:
         summary.add(rows, number)
 
-    statistics = tuples(summary.read(), "readings", "value_min", "value_mean", "value_max", "last_load")
+    columns = ("readings", "value_min", "value_mean", "value_max", "last_load")
+    statistics = tuples(summary.read(), *columns)
     assert statistics == [(1, 38.0, 38.0, 38.0, 1), (3, 36.0, 38.0, 41.0, 1)]

@@ -75,7 +75,10 @@ def _print_json(document: dict) -> None:
 
 
 def _print_load(samples: DataFrame | None) -> None:
-    print("This load was stored before." if samples is None else f"Stored {samples.count()} packets.")
+    if samples is None:
+        print("This load was stored before.")
+    else:
+        print(f"Stored {samples.count()} packets.")
 
 
 def _create_stores(spark: SparkSession, args: Namespace) -> None:
@@ -157,7 +160,8 @@ def _retrain_on_drift(spark: SparkSession, args: Namespace) -> None:
     """Measure drift, and retrain only if there is any."""
     history = read_parquet(spark, args.history, "vitals_history")
     labels = read_parquet(spark, args.labels, "shock_labels")
-    drift, run = retrain_on_drift(history, labels, Registry(spark, args.registry), args.run, args.kind)
+    registry = Registry(spark, args.registry)
+    drift, run = retrain_on_drift(history, labels, registry, args.run, args.kind)
     _print_json({"drift": drift, "retraining": run and run.report()})
 
 
@@ -177,7 +181,11 @@ _COMMANDS: dict[str, tuple[Command, str, str]] = {
     "create-stores": (_create_stores, "stores", "exported-hot exported-health"),
     "ingest": (_ingest, "packets stores", "format ranges"),
     "ingest-dump": (_ingest_dump, "dump stores", "now"),
-    "stream-ingest": (_stream_ingest, "packets stores checkpoint", "format interval max-batch-bytes"),
+    "stream-ingest": (
+        _stream_ingest,
+        "packets stores checkpoint",
+        "format interval max-batch-bytes",
+    ),
     "stream-alerts": (
         _stream_alerts,
         "packets stores alerts checkpoint",

@@ -54,7 +54,8 @@ def stability_index(baseline: Column, current: Column) -> Column:
         return index + (new - old) * F.log(new / old)
 
     bins = F.array_sort(F.array_union(F.map_keys(baseline), F.map_keys(current)))
-    return F.when((total(baseline) > 0) & (total(current) > 0), F.aggregate(bins, F.lit(0.0), add_bin))
+    comparable = (total(baseline) > 0) & (total(current) > 0)
+    return F.when(comparable, F.aggregate(bins, F.lit(0.0), add_bin))
 
 
 def has_drifted(index: str) -> Column:

@@ -67,7 +67,8 @@ def as_written(text: Column, key: str, line: Column) -> Column:
     """Undo Spark's respelling of a fractional number, such as 1.7726688E9 for 1772668800.0."""
     token = F.regexp_extract(line, rf'(?s)\A.*"{re.escape(key)}"\s*:\s*(-?\d[\d.eE+-]*)', 1)
     may_be_number = text.contains(".") & ~text.contains(":")
-    return F.when(may_be_number & (token.try_cast("double").cast("string") == text), token).otherwise(text)
+    respelt = token.try_cast("double").cast("string")
+    return F.when(may_be_number & (respelt == text), token).otherwise(text)
 
 
 def to_number(text: Column) -> Column:

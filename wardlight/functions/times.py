@@ -97,7 +97,8 @@ def iso_instant(parts: Column) -> Column:
     def number(digits: Column, width: int = 2) -> Column:
         return F.rpad(digits, width, "0").cast("long")
 
-    offset = (number(offset_hour) * 60 + number(offset_minute)) * F.when(sign == "-", -1).otherwise(1)
+    direction = F.when(sign == "-", -1).otherwise(1)
+    offset = direction * (number(offset_hour) * 60 + number(offset_minute))
     hours = F.unix_date(date.try_cast("date")).cast("long") * 24 + number(hour)
     seconds = (hours * 60 + number(minute) - offset) * 60 + number(second)
     return F.timestamp_micros(seconds * micros(SECOND) + number(fraction, 6))

@@ -34,7 +34,7 @@ def _terms(trends: Sequence[str]) -> list[str]:
     return [*vitals, *products, *(f"asinh({trend})" for trend in trends)]
 
 
-def fit_classifier(train: DataFrame, label: str, trends: Sequence[str] = ()) -> PipelineModel | None:
+def fit_classifier(train: DataFrame, label: str, trends: Sequence[str]) -> PipelineModel | None:
     """Fit on the vitals and any ``trends`` columns. The model adds a column ``risk``.
 
     Returns None without training rows. ``train`` is read in every pass, so cache it.

@@ -144,7 +144,8 @@ def completeness(
         .agg(F.count_distinct("ts_smp").alias("received"))
     )
     frequency = F.col("sampling_frequency")
-    expected = F.when(is_finite("sampling_frequency") & (frequency > 0), F.col("in_use_s") * frequency)
+    is_known = is_finite("sampling_frequency") & (frequency > 0)
+    expected = F.when(is_known, F.col("in_use_s") * frequency)
     return (
         usage.join(received, ["sensor_id", "use_date"], "left")
         .join(sensors, "sensor_id", "left")

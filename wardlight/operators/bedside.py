@@ -18,7 +18,8 @@ def _measurements() -> list[Column]:
 
 def _latest_arrival(rows: DataFrame) -> Column:
     """The newest ``ts_ing`` as a literal, so that filters on it are pushed down."""
-    return F.timestamp_micros(F.lit(rows.agg(F.unix_micros(F.max("ts_ing"))).first()[0]).cast("long"))
+    (latest,) = rows.agg(F.unix_micros(F.max("ts_ing"))).first()
+    return F.timestamp_micros(F.lit(latest).cast("long"))
 
 
 def of_sensors(rows: DataFrame, sensors: Sequence[str] | None) -> DataFrame:
@@ -53,7 +54,8 @@ def recent_rows(
     end = F.lit(now) if now else _latest_arrival(hot)
     recent = (F.col("ts_smp") > shifted(end, -period)) & (F.col("ts_smp") <= end)
     age = F.floor(elapsed("ts_smp", end, MILLISECOND)).alias("age_ms")
-    return of_sensors(hot, sensors).where(recent).select("sensor_id", "ts_smp", *_measurements(), age)
+    rows = of_sensors(hot, sensors).where(recent)
+    return rows.select("sensor_id", "ts_smp", *_measurements(), age)
 
 
 def health_events(health: DataFrame, start: datetime, end: datetime) -> DataFrame:
@@ -98,7 +100,7 @@ def plot_grid(
         slot = F.floor(elapsed(F.lit(start), time, step)).cast("int").alias("slot")
         return rows.where(within(time, start, start + length)).select("sensor_id", slot, *columns)
 
-    means = {f"{vital.column}_mean": F.when(in_range(vital), F.col(vital.column)) for vital in VITALS}
+    means = {f"{each.column}_mean": F.when(in_range(each), F.col(each.column)) for each in VITALS}
     values = [value.alias(name) for name, value in means.items()]
     entries = slotted(hot, "ts_smp", F.lit(1).alias("sample"), *values).unionByName(
         slotted(health, "ts_ing", F.lit(1).alias("event")), allowMissingColumns=True

@@ -186,5 +186,6 @@ def state_shares(
     return records_frame(
         history.sparkSession,
         states,
-        "state int, hr double, temp double, spo2 double, baseline_share double, current_share double",
+        "state int, hr double, temp double, spo2 double, "
+        "baseline_share double, current_share double",
     )

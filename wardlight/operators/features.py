@@ -80,9 +80,10 @@ def with_trends(features: DataFrame, history: DataFrame) -> DataFrame:
     in. The windows run over slots, of which even the busiest sensor has four an hour.
     """
     slot = F.unix_micros(floor_time("ts_ing", _TREND_SLOT))
+    value = F.col("value")
     means = (
-        F.avg(F.when(of_modality(each) & in_range(each, "value"), F.col("value"))).alias(each.column)
-        for each in VITALS
+        F.avg(F.when(of_modality(vital) & in_range(vital, "value"), value)).alias(vital.column)
+        for vital in VITALS
     )
     slots = valid_rows(history).groupBy("sensor_id", slot.alias("slot")).agg(*means)
     by_slot = Window.partitionBy("sensor_id").orderBy("slot")
@@ -109,4 +110,5 @@ def warning_targets(labels: DataFrame, horizon: timedelta) -> DataFrame:
     next_shock = onward(F.min, F.when(F.col("label") == 1, F.col("ts_smp")))
     scanned = Ordering.fit(labels, ["sensor_id"], ["ts_smp"]).running(labels, next_shock=next_shock)
     imminent = (micros_between("ts_smp", "next_shock") <= micros(horizon)).eqNullSafe(True)
-    return scanned.where(F.col("label") == 0).select(*SAMPLE_KEY, imminent.cast("int").alias("target"))
+    target = imminent.cast("int").alias("target")
+    return scanned.where(F.col("label") == 0).select(*SAMPLE_KEY, target)

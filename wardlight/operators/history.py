@@ -59,9 +59,8 @@ def last_transmissions(history: DataFrame) -> DataFrame:
         grouped = rows.groupBy(*reading).agg(last.alias("last"), sent.alias("transmissions"))
         return grouped.select(*reading, "last.*", "transmissions")
     copies = Window.partitionBy("ts_smp", "sensor_id", "modality").orderBy(*ARRIVAL_ORDER)
-    counted = rows.withColumns(
-        {"transmissions": F.dense_rank().over(copies).cast("long"), "next": F.lead("seq").over(copies)}
-    )
+    sent = F.dense_rank().over(copies).cast("long")
+    counted = rows.withColumns({"transmissions": sent, "next": F.lead("seq").over(copies)})
     return counted.where(F.col("next").isNull()).select(*reading, *reported, "transmissions")
 
 

@@ -3,7 +3,7 @@
 A patient's vitals wander, so levels say little. What is learned is how a signal moves within a
 short stretch of time: how often a value repeats, how large its steps are, and how steep its trend
 is. Firmware decides a signal's resolution and wards change over time, so the norms are kept per
-modality, firmware and week. They are medians and quantiles, which the faults themselves hardly move.
+modality, firmware and week. They are quantiles, which the faults themselves hardly move.
 """
 
 from dataclasses import dataclass
@@ -102,9 +102,9 @@ def _repeat_surprise() -> Column:
 def _with_norms(profiles: DataFrame, min_peers: int) -> DataFrame:
     """Give each stretch the norms of its peers, or of the whole fleet if it has too few."""
     of_peers = learn_norms(profiles, _PEERS).where(F.col("peers") >= min_peers).drop("peers")
-    of_fleet = learn_norms(profiles, ["modality"]).select("modality", F.col("norm").alias("overall"))
-    joined = profiles.join(of_peers, _PEERS, "left").join(of_fleet, "modality")
-    return joined.withColumns({name: F.coalesce(f"norm.{name}", f"overall.{name}") for name in _NORMS})
+    of_fleet = learn_norms(profiles, ["modality"]).withColumnRenamed("norm", "overall")
+    norms = {name: F.coalesce(f"norm.{name}", f"overall.{name}") for name in _NORMS}
+    return profiles.join(of_peers, _PEERS, "left").join(of_fleet, "modality").withColumns(norms)
 
 
 def detect_faults(
@@ -133,7 +133,7 @@ def detect_faults(
     stuck = _repeat_surprise() / sensitivity.stuck
 
     def finding(fault: str, observed: Column, usual: Column, severity: Column) -> Column:
-        columns = {"fault": F.lit(fault), "observed": observed, "usual": usual, "severity": severity}
+        columns = dict(fault=F.lit(fault), observed=observed, usual=usual, severity=severity)
         return F.struct(*(value.alias(name) for name, value in columns.items()))
 
     findings = F.array(

@@ -49,6 +49,11 @@ def average_precision(cases: DataFrame, keys: Sequence[str]) -> DataFrame:
     return threshold_counts(cases, keys).groupBy(*keys).agg(*totals, _area())
 
 
+def areas_by(cases: DataFrame, key: str) -> dict:
+    """The average precision for each of the few values of ``key``, such as the test sets."""
+    return dict(average_precision(cases, [key]).select(key, "auprc").collect())
+
+
 def precision_recall(cases: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per group, the precision and recall of alerting at each score that occurs."""
     hits = F.col("true_alerts")

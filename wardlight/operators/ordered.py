@@ -169,7 +169,8 @@ class Ordering:
             return rows.groupBy(*position).agg(last).select(*position, "_last.*")
         window = Window.partitionBy(*self.group).orderBy(*self.order, *precedence)
         place = F.struct(*self.order)
-        marked = self.chunked(rows).withColumn("_tied", F.lead(place).over(window).eqNullSafe(place))
+        tied_with_next = F.lead(place).over(window).eqNullSafe(place)
+        marked = self.chunked(rows).withColumn("_tied", tied_with_next)
         return marked.where("NOT _tied").drop("_tied")
 
     def running(self, rows: DataFrame, **aggregates: Running) -> DataFrame:

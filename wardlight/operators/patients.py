@@ -71,14 +71,22 @@ def cohort_statistics(
         with_patient(history.where(is_valid_reading()), assignments)
         .where(F.col("patient_id").isNotNull())
         .groupBy("patient_id", "modality")
-        .agg(F.count("*").alias("count"), F.avg("value").alias("mean"), F.max("value").alias("peak"))
+        .agg(
+            F.count("*").alias("count"),
+            F.avg("value").alias("mean"),
+            F.max("value").alias("peak"),
+        )
     )
     peaks = materialize(
         per_patient.join(patients, "patient_id", "left")
         .withColumn("sex", F.when(sex.isin("F", "M"), sex).otherwise(UNKNOWN))
         .withColumn("age_band", _age_band(year - F.col("birth_year").cast("long")))
         .groupBy(*cohort, "peak")
-        .agg(F.count("*").alias("size"), F.sum("count").alias("count"), F.sum("mean").alias("means"))
+        .agg(
+            F.count("*").alias("size"),
+            F.sum("count").alias("count"),
+            F.sum("mean").alias("means"),
+        )
     )
     ranked = Ordering.fit(peaks, cohort, ["peak"]).running(
         peaks, at_most=through(F.sum, "size"), at_least=onward(F.sum, "size")

@@ -1,4 +1,4 @@
-"""Views of the fever rule reading by reading, for finding out why an alert was or was not raised."""
+"""Views of the fever rule reading by reading, for finding out why it did or did not alert."""
 
 from pyspark.sql import DataFrame, SparkSession
 

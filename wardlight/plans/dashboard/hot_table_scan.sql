@@ -7,7 +7,8 @@ WITH newest AS (
     QUALIFY cell_ts = max(cell_ts) OVER (PARTITION BY table_id, row_key, family, qualifier)
 ), wide AS (
     SELECT table_id, row_key,
-           9999999999999 - try_cast(regexp_extract(row_key, '#(-?\d{1,18})$', 1) AS BIGINT) AS keyed,
+           9999999999999 - try_cast(regexp_extract(row_key, '#(-?\d{1,18})$', 1) AS BIGINT)
+               AS keyed,
            if(table_id = 'stream_data', keyed, max(millis) FILTER (cell = 'meta.ts_smp')) AS smp,
            if(table_id = 'stream_data', max(millis) FILTER (cell = 'meta.ts_ing'), keyed) AS ing,
            max(number) FILTER (cell = 'vitals.hr') AS hr,
@@ -19,7 +20,7 @@ WITH newest AS (
     GROUP BY table_id, row_key
 )
 SELECT table_id, row_key,
-       CASE WHEN contains(row_key, '#') THEN regexp_replace(row_key, '#[^#]*$', '') END AS sensor_id,
+       if(contains(row_key, '#'), regexp_replace(row_key, '#[^#]*$', ''), NULL) AS sensor_id,
        CASE WHEN smp BETWEEN -62135596800000 AND 253402300799999
             THEN make_timestamptz(smp * 1000) END AS ts_smp,
        CASE WHEN ing BETWEEN -62135596800000 AND 253402300799999

@@ -18,8 +18,8 @@ WITH split AS (
     FROM split
 ), instants AS (
     SELECT seq, CASE WHEN year(day) > 0 AND greatest(h, oh) < 24 AND greatest(m, s, om) < 60
-        THEN epoch_us(day) + 1000000::BIGINT * (h * 3600 + m * 60 + s - sign * (oh * 3600 + om * 60))
-            + us
+        THEN epoch_us(day) + us
+            + 1000000::BIGINT * (h * 3600 + m * 60 + s - sign * (oh * 3600 + om * 60))
         ELSE 0 END AS instant
     FROM numbers
 )

@@ -1,9 +1,15 @@
 """Views of single steps of ingest, for finding out why a packet was treated as it was."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlight.domain import ARRIVAL_ORDER, MEASUREMENT_COLUMNS, MODALITIES, PLACEHOLDER_TIME
+from wardlight.domain import (
+    ARRIVAL_ORDER,
+    MEASUREMENT_COLUMNS,
+    MODALITIES,
+    PLACEHOLDER_TIME,
+    Modality,
+)
 from wardlight.functions.quality import flag_code, flags_text, value_flag
 from wardlight.operators import routing, validation
 from wardlight.operators.ordered import Ordering, through
@@ -53,15 +59,14 @@ def seed_last_seen(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_measurements(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every packet's measurements, each judged ``OK``, ``NAN`` (missing) or ``INV`` (implausible)."""
-    verdicts = [
-        F.struct(
-            F.lit(modality.name).alias("modality"),
-            F.col(modality.column).alias("value"),
-            F.coalesce(F.substring_index(value_flag(modality), "_", -1), F.lit("OK")).alias("status"),
-        )
-        for modality in MODALITIES
-    ]
+    """Every packet's measurements, judged ``OK``, ``NAN`` (missing) or ``INV`` (implausible)."""
+
+    def verdict(modality: Modality) -> Column:
+        status = F.coalesce(F.substring_index(value_flag(modality), "_", -1), F.lit("OK"))
+        name, value = F.lit(modality.name), F.col(modality.column)
+        return F.struct(name.alias("modality"), value.alias("value"), status.alias("status"))
+
+    verdicts = map(verdict, MODALITIES)
     parsed = validation.parse_lines(read_table(spark, data_dir, "packets"))
     return parsed.select("seq", F.inline(F.array(*verdicts)))
 

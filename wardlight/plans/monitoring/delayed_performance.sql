@@ -5,7 +5,8 @@ SELECT model_version, score_date, count(*) AS predictions, count(label) AS label
        avg((score - label) ** 2) AS brier,
        CASE WHEN labelled > 0 THEN coalesce(avg(precise) FILTER (label = 1), 0) END AS auprc
 FROM (
-    SELECT *, avg(label) OVER (PARTITION BY model_version, score_date ORDER BY score DESC) AS precise
+    SELECT *,
+           avg(label) OVER (PARTITION BY model_version, score_date ORDER BY score DESC) AS precise
     FROM served_outcomes
 )
 GROUP BY model_version, score_date

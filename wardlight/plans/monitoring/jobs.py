@@ -49,7 +49,7 @@ def compare_with_registry(
     cases = labelled.select(
         F.explode(test_sets).alias("test_set"), candidate.model.risk().alias("score"), "label"
     ).where(F.col("test_set").isNotNull())
-    areas = dict(metrics.average_precision(cases, ["test_set"]).select("test_set", "auprc").collect())
+    areas = metrics.areas_by(cases, "test_set")
     own = areas.get(candidate.version)
     verdicts = (
         {

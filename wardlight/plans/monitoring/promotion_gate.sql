@@ -1,9 +1,9 @@
 -- uses: labelled_samples, deployed_models
 WITH scored AS (
-    SELECT m.model_version, label, avg(label) OVER (
-        PARTITION BY m.model_version
-        ORDER BY 1 / (1 + exp(-(c.intercept + c.w_hr * hr + c.w_temp * "temp" + c.w_spo2 * spo2))) DESC
-    ) AS precise
+    SELECT m.model_version, label,
+           1 / (1 + exp(-(c.intercept + c.w_hr * hr + c.w_temp * "temp" + c.w_spo2 * spo2)))
+               AS risk,
+           avg(label) OVER (PARTITION BY m.model_version ORDER BY risk DESC) AS precise
     FROM labelled_samples
     JOIN model_versions m ON ts_ing BETWEEN m.test_start_ts AND m.test_end_ts
     JOIN deployed_models c ON c.kind = 'logistic'

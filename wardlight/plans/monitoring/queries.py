@@ -30,7 +30,8 @@ def score_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """The risk of every complete sample in the warehouse, by the deployed logistic model."""
     history = read_table(spark, data_dir, "vitals_history")
     model = deployed_model(spark, data_dir, LOGISTIC)
-    return jobs.score_history(history, model, scratch_folder(spark, "scores")).read().drop("ing_date")
+    scores = jobs.score_history(history, model, scratch_folder(spark, "scores"))
+    return scores.read().drop("ing_date")
 
 
 def average_precision(spark: SparkSession, data_dir: str) -> DataFrame:

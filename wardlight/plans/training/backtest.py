@@ -33,7 +33,8 @@ def backtest(
         known = rows.where((F.col("ts_ing") < cutoff) & (F.col("labelled_at") < cutoff))
         stats = splits.split_stats(splits.assign_splits(known, periods))
         train, legacy, test = (stats[split] for split in splits.SPLITS)
-        auprc, auprc_legacy = (each.positive_rate if train.row_count else None for each in (test, legacy))
+        auprc = test.positive_rate if train.row_count else None
+        auprc_legacy = legacy.positive_rate if train.row_count else None
         deploy = gate.decide(to_beat, auprc, auprc_legacy) == gate.ACCEPT
         report.append(
             {

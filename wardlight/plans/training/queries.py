@@ -31,7 +31,9 @@ BACKTEST_CUTOFFS = tuple(
 )
 
 
-def _retrain(spark: SparkSession, data_dir: str, registry: Registry, kind: str) -> retraining.Retraining:
+def _retrain(
+    spark: SparkSession, data_dir: str, registry: Registry, kind: str
+) -> retraining.Retraining:
     history, labels = table_path(data_dir, "vitals_history"), table_path(data_dir, "shock_labels")
     run_folder = scratch_folder(spark, "retraining")
     return retraining.retrain_from_paths(spark, history, labels, registry.path, run_folder, kind)

@@ -76,7 +76,7 @@ def held_out_metrics(scored: DataFrame | None) -> dict[str, float | None]:
     areas = {}
     if scored is not None:
         cases = scored.where(F.col("split") != TRAIN).withColumnRenamed("risk", "score")
-        areas = dict(metrics.average_precision(cases, ["split"]).select("split", "auprc").collect())
+        areas = metrics.areas_by(cases, "split")
     return {"AUPRC": areas.get(NEW_TEST), "AUPRC_legacy": areas.get(LEGACY_TEST)}
 
 
@@ -105,10 +105,11 @@ def _promote(
     for registered in versions:
         if registered.run_folder == run_folder:
             return registered
+    name = previous.display_name
     entry = ModelVersion(
         version=versions[-1].version + 1,
         kind=previous.kind,
-        display_name=DEFAULT_DISPLAY_NAME if previous.display_name is None else previous.display_name,
+        display_name=DEFAULT_DISPLAY_NAME if name is None else name,
         periods=evaluation.periods,
         model=evaluation.model.as_logistic(),
         auprc=evaluation.auprc,

@@ -35,7 +35,8 @@ _ROWS_PER_FILE = 1_000_000
 
 def write_dataset(dataset: DataFrame, path: str) -> None:
     """Write a new folder of CSV files with a header. It appears whole or not at all."""
-    writer = dataset.select(*DATASET.names).write.options(**_FORMAT, maxRecordsPerFile=_ROWS_PER_FILE)
+    rows = dataset.select(*DATASET.names)
+    writer = rows.write.options(**_FORMAT, maxRecordsPerFile=_ROWS_PER_FILE)
     Location(dataset.sparkSession, path).publish(writer.csv)
 
 

@@ -104,7 +104,7 @@ class Stores:
         self.health.append(_missing_as_null(rows), IMPORT)
 
     def expire(self, cutoff: datetime) -> None:
-        """Remove the hot rows sampled before ``cutoff``, and the log rows that arrived before it."""
+        """Remove the hot rows sampled, and the log rows received, before ``cutoff``."""
         concurrently(
             self.spark,
             lambda: self.hot.table.expire("ts_smp", cutoff),

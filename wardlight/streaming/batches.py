@@ -42,4 +42,4 @@ class StreamRun:
         identity = Location(stream.sparkSession, self.checkpoint) / "stream.json"
         source = identity.compute_once(lambda: f"stream-{uuid4().hex}")
         writer = self.writer(stream).outputMode(output_mode)
-        return writer.foreachBatch(lambda batch, number: handle(batch, Load(source, number))).start()
+        return writer.foreachBatch(lambda rows, number: handle(rows, Load(source, number))).start()

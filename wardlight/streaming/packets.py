@@ -90,10 +90,15 @@ def start_fever_alerts(
 
 
 def start_scoring(
-    packets: DataFrame, hot_rows: DataFrame, model: ModelVersion, scores: AppendTable, run: StreamRun
+    packets: DataFrame,
+    hot_rows: DataFrame,
+    model: ModelVersion,
+    scores: AppendTable,
+    run: StreamRun,
 ) -> StreamingQuery:
     """Append the risk of every accepted sample whose vitals are all valid to a table of scores."""
-    bad_vital = has_flag(*(flag for each in VITALS for flag in (each.invalid_flag, each.missing_flag)))
+    flags = [flag for vital in VITALS for flag in (vital.invalid_flag, vital.missing_flag)]
+    bad_vital = has_flag(*flags)
 
     def score(samples: DataFrame, load: Load) -> None:
         usable = validation.accepted(samples).where(~bad_vital)

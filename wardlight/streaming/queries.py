@@ -77,7 +77,7 @@ def _follow_history(spark: SparkSession, data_dir: str, view_class: type) -> Dat
 
 
 def stream_rolling_vitals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dashboard's one-hour statistics, sliding by quarter hours, kept current batch by batch."""
+    """The dashboard's one-hour statistics, sliding by quarter hours, updated by every batch."""
     return _follow_history(spark, data_dir, readings.SlidingVitals).drop("value_min")
 
 

@@ -6,6 +6,7 @@ results, which are merged into the stored days that they belong to.
 """
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -52,7 +53,7 @@ class SlidingVitals:
     def add(self, rows: DataFrame, load: Load) -> None:
         vitals = rows.where(of_modality(*VITALS))
         partials = summaries.sliding_partials(vitals, self._length, self._slide)
-        self._table.fold(partials, lambda both: summaries.merge_summaries(both, "period_start"), load)
+        self._table.fold(partials, partial(summaries.merge_summaries, period="period_start"), load)
 
     def follow(self, rows: DataFrame, run: StreamRun) -> StreamingQuery:
         return run.for_each_batch(rows, self.add)
@@ -114,7 +115,8 @@ class ConnectivitySessions:
                 return
 
             def extended(stored: DataFrame) -> DataFrame:
-                return availability.join_sessions(spells.union(stored.select(*spells.columns)), self._gap)
+                both = spells.union(stored.select(*spells.columns))
+                return availability.join_sessions(both, self._gap)
 
             self._table.rewrite(lambda day: day >= first_day, extended, load)
 
@@ -130,7 +132,12 @@ class DriftMonitor:
 
     LAYOUT = Layout(
         schema(
-            ing_date=DATE, modality=STRING, readings=LONG, psi=DOUBLE, drifted=BOOLEAN, optional=("psi",)
+            ing_date=DATE,
+            modality=STRING,
+            readings=LONG,
+            psi=DOUBLE,
+            drifted=BOOLEAN,
+            optional=("psi",),
         )
     )
 
