@@ -21,7 +21,7 @@ SENSORS = ["hub"] * 6 + ["HUB", " hub ", "", "réa#2", 'a,"b"\\\r\nc', "🛏"]
 ODD_VALUES = [None, math.nan, math.inf, -math.inf, -1.0, 999.0]
 VALUES = {
     "hr": [0.0, 70.0, 130.0, 350.0] + [140.0] * 12,
-    "temp": [25.0, 34.0, 37.0, 40.0] + [40.5, 41.0, 45.0] * 5,
+    "temp": [25.0, 34.0, 37.0, 40.0, 104.0, 105.0] + [40.5, 41.0, 45.0] * 5,
     "SpO2": [85.0, 88.0, 89.0, 90.0, 100.0],
     "battery": [0.0, 50.0, 55.0, 55.5, 48.0],
     "resp": [12.0, 90.0],
@@ -206,6 +206,7 @@ class AwkwardRows:
         firmwares = ["1", "1 ", None]
         return [
             {"sensor_id": sensor, "sampling_frequency": hertz, "firmware": self.pick(firmwares)}
+            | {"units": self.pick([None, {}, {"temp": "°C"}, {"temp": "°F"}])}
             for sensor, hertz in zip([*SENSORS[5:-1], "silent"], frequencies)
         ]
 

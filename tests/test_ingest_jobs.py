@@ -72,16 +72,16 @@ def test_a_new_modality_reaches_the_warehouse_without_a_schema_change(spark, tmp
     assert tuples(stores.hot.read(), "hr", "temp") == [(72, None)]
 
 
-def test_a_dump_is_numbered_from_its_last_line_across_files_and_splits(strained, tmp_path):
+@pytest.mark.parametrize("newest_first", [True, False])
+def test_a_dump_is_numbered_across_files_and_splits(strained, tmp_path, newest_first):
     lines = ["" if number % 7 == 0 else f"é {number % 50}" for number in range(300)]
     for name, part in {"b": lines[40:41], "a": lines[:40], "c": lines[41:]}.items():
         (tmp_path / f"{name}.txt").write_text("".join(f"{text}\n" for text in part), "utf-8")
     session = strained.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "100")
 
-    assert tuples(read_dump(session, str(tmp_path), at(0)), "seq", "line") == list(
-        enumerate(reversed(lines), 1)
-    )
+    numbered = tuples(read_dump(session, str(tmp_path), at(0), newest_first), "seq", "line")
+    assert numbered == list(enumerate(lines[::-1] if newest_first else lines, 1))
 
 
 def test_a_dump_is_validated_oldest_first_and_only_once(spark, tmp_path):

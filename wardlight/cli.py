@@ -51,6 +51,7 @@ _OPTIONS = {
     "max-batch-bytes": {"type": int, "help": "work off a backlog in batches of this size"},
     "name": {"choices": list(all_queries()), "metavar": "QUERY", "help": "see the list command"},
     "now": {"type": _instant, "help": "ISO-8601 time to use as the clock"},
+    "oldest-first": {"action": "store_true", "help": "the dump lists packets oldest first"},
     "output": {"help": "new folder to write Parquet to; without it, show the first rows"},
     "packets": {"help": "files with the columns seq, ts_ing and line"},
     "ranges": {"help": "Parquet table of modalities and valid ranges to use"},
@@ -99,8 +100,8 @@ def _ingest(spark: SparkSession, args: Namespace) -> None:
 
 
 def _ingest_dump(spark: SparkSession, args: Namespace) -> None:
-    """Validate a bare text dump, last line first, and write it to the stores."""
-    _print_load(ingest_dump(spark, args.dump, args.stores, args.now))
+    """Validate a bare text dump, oldest line first, and write it to the stores."""
+    _print_load(ingest_dump(spark, args.dump, args.stores, args.now, not args.oldest_first))
 
 
 def _stream_ingest(spark: SparkSession, args: Namespace) -> None:
@@ -180,7 +181,7 @@ def _query(spark: SparkSession, args: Namespace) -> None:
 _COMMANDS: dict[str, tuple[Command, str, str]] = {
     "create-stores": (_create_stores, "stores", "exported-hot exported-health"),
     "ingest": (_ingest, "packets stores", "format ranges"),
-    "ingest-dump": (_ingest_dump, "dump stores", "now"),
+    "ingest-dump": (_ingest_dump, "dump stores", "now oldest-first"),
     "stream-ingest": (
         _stream_ingest,
         "packets stores checkpoint",

@@ -42,6 +42,9 @@ MEASUREMENT_COLUMNS = tuple(modality.column for modality in MODALITIES)
 VITALS = (HEART_RATE, TEMPERATURE, OXYGEN)
 VITAL_COLUMNS = tuple(modality.column for modality in VITALS)
 
+# A temperature above this, in degrees C, counts towards a fever alert.
+FEVER_TEMPERATURE = 40.0
+
 # The JSON keys that say who sent a packet and when it was sampled.
 SENSOR_FIELD = "sensor_id"
 TIME_FIELD = "event_timestamp"

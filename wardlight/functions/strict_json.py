@@ -5,6 +5,7 @@ glued packets, the line is parsed inside an envelope, as the first of two array
 second is a seal that no device can know, so it is only reached if the line was a single value.
 """
 
+import math
 import re
 import secrets
 
@@ -20,7 +21,9 @@ _STRING_TOKEN = r'"((?:[^"\\]++|\\.)*+)"'
 _NUMBER = r"(?i)\A *[+-]?(?:(?:\d++\.?\d*+|\.\d++)(?:e[+-]?\d++)?|inf(?:inity)?) *\z"
 
 # How Spark hands over the bare tokens NaN, Infinity and -Infinity when asked for text.
-_REQUOTED_TOKENS = ('"NaN"', '"Infinity"', '"-Infinity"')
+_BARE_NAN = '"NaN"'
+_BARE_INFINITY = '"Infinity"'
+_BARE_MINUS_INFINITY = '"-Infinity"'
 
 
 def _envelope(line: Column, element: DataType, seal_key: str) -> Column:
@@ -32,48 +35,57 @@ def _envelope(line: Column, element: DataType, seal_key: str) -> Column:
     return F.from_json(text, schema, _OPTIONS)
 
 
-def read_envelope(line: Column, keys: list[str]) -> Column:
-    """Parse the distinct top-level ``keys`` of ``line``; ``opened`` and ``field`` read the result.
+def _has_foreign_infinity(line: Column) -> Column:
+    """Spark also takes the bare tokens +Infinity, +INF and -INF, which packets may not hold."""
+    suspect = line.contains("INF") | line.contains("+Inf")
+    return suspect & F.regexp_replace(line, _STRING_TOKEN, "").rlike(r"INF|\+Inf")
 
-    The fields are renamed by position, since JSON keys may differ in nothing but case.
+
+def read_object(line: Column, keys: list[str]) -> Column:
+    """The last values of the distinct top-level ``keys``; null unless ``line`` is one object.
+
+    The values are text, in fields named ``f0``, ``f1`` and so on, since JSON keys may differ in
+    nothing but case. The result is a generator of one row. Filters are not pushed through those,
+    so none of them can make Spark parse the line a second time.
     """
     element = StructType([StructField(key, StringType()) for key in keys])
     positional = ", ".join(f"f{index}: string" for index in range(len(keys)))
-    return _envelope(line, element, keys[0]).cast(
+    envelope = _envelope(line, element, keys[0]).cast(
         f"struct<items: array<struct<{positional}>>, {_DAMAGE}: string>"
     )
 
+    def opened(parsed: Column) -> Column:
+        items = parsed["items"]
+        sealed = (F.size(items) == 2) & (F.get(items, 1)["f0"] == _SEAL)
+        intact = parsed[_DAMAGE].isNull() & sealed & ~_has_foreign_infinity(line)
+        return F.when(intact, F.get(items, 0))
 
-def _has_foreign_infinity(line: Column) -> Column:
-    """Spark also takes the bare tokens +Infinity, +INF and -INF, which packets may not hold."""
-    suspect = line.contains("INF") | line.contains("+Inf")
-    return suspect & F.regexp_replace(line, _STRING_TOKEN, "").rlike(r"INF|\+Inf")
-
-
-def opened(envelope: Column, line: Column) -> Column:
-    """The object inside ``envelope``, or null unless ``line`` was one well-formed object."""
-    items = envelope["items"]
-    intact = envelope[_DAMAGE].isNull() & (F.size(items) == 2) & (F.get(items, 1)["f0"] == _SEAL)
-    return F.when(intact & ~_has_foreign_infinity(line), F.get(items, 0))
+    return F.explode(F.transform(F.array(envelope), opened))
 
 
-def field(record: Column, keys: list[str], key: str) -> Column:
-    """The last value of ``key`` in an opened object: a string decoded, anything else as JSON."""
-    text = record[f"f{keys.index(key)}"]
-    return F.when(text.isin(*_REQUOTED_TOKENS), F.btrim(text, F.lit('"'))).otherwise(text)
+def to_text(value: Column, key: str, line: Column) -> Column:
+    """The ``value`` of ``key``: a string decoded, and anything else as its JSON text.
 
-
-def as_written(text: Column, key: str, line: Column) -> Column:
-    """Undo Spark's respelling of a fractional number, such as 1.7726688E9 for 1772668800.0."""
+    Spark spells fractional numbers anew, such as 1.7726688E9 for 1772668800.0, so those are
+    looked up in the line.
+    """
     token = F.regexp_extract(line, rf'(?s)\A.*"{re.escape(key)}"\s*:\s*(-?\d[\d.eE+-]*)', 1)
-    may_be_number = text.contains(".") & ~text.contains(":")
-    respelt = token.try_cast("double").cast("string")
-    return F.when(may_be_number & (respelt == text), token).otherwise(text)
+    may_be_number = ~value.contains(":") & value.contains(".")
+    was_bare = value.isin(_BARE_NAN, _BARE_INFINITY, _BARE_MINUS_INFINITY)
+    return (
+        F.when(may_be_number & (token.try_cast("double").cast("string") == value), token)
+        .when(was_bare, F.btrim(value, F.lit('"')))
+        .otherwise(value)
+    )
 
 
-def to_number(text: Column) -> Column:
+def to_number(value: Column) -> Column:
     """A decimal number or an infinity as a double; null for NaN, ``41f``, hex and the like."""
-    return F.when(text.rlike(_NUMBER), text.try_cast("double"))
+    return (
+        F.when(value.rlike(_NUMBER), value.try_cast("double"))
+        .when(value == _BARE_INFINITY, math.inf)
+        .when(value == _BARE_MINUS_INFINITY, -math.inf)
+    )
 
 
 def typed_keys(line: Column) -> Column:

@@ -21,8 +21,8 @@ _VITAL_SHAPES = {
     "spo2": (97.0, 3.0, 70.0, 100.0),
 }
 
-# Just enough to keep the fit finite when the classes can be separated.
-_PENALTY = 0.001
+# The ridge penalty weighs as much as this many rows: it steadies a small fit and fades in a large.
+_PRIOR_ROWS = 20
 
 
 def _terms(trends: Sequence[str]) -> list[str]:
@@ -39,7 +39,8 @@ def fit_classifier(train: DataFrame, label: str, trends: Sequence[str]) -> Pipel
 
     Returns None without training rows. ``train`` is read in every pass, so cache it.
     """
-    if train.isEmpty():
+    size = train.count()
+    if not size:
         return None
     terms = {f"_term_{index}": term for index, term in enumerate(_terms(trends))}
     selection = ", ".join(f"{term} AS {name}" for name, term in terms.items())
@@ -47,7 +48,7 @@ def fit_classifier(train: DataFrame, label: str, trends: Sequence[str]) -> Pipel
         SQLTransformer(statement=f"SELECT *, {selection} FROM __THIS__"),
         VectorAssembler(inputCols=list(terms), outputCol="features"),
         GeneralizedLinearRegression(
-            family="binomial", labelCol=label, predictionCol="risk", regParam=_PENALTY
+            family="binomial", labelCol=label, predictionCol="risk", regParam=_PRIOR_ROWS / size
         ),
     ]
     return Pipeline(stages=stages).fit(train)

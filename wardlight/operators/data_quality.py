@@ -4,11 +4,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlight import domain
-from wardlight.functions.quality import has_accepted_time, has_code
+from wardlight.domain import FEVER_TEMPERATURE, TEMPERATURE
+from wardlight.functions.quality import has_accepted_time, has_code, in_range, of_modality
 from wardlight.functions.times import MILLISECOND, elapsed, utc_date
 from wardlight.operators.summaries import estimated_percentiles
 
 UNKNOWN_FIRMWARE = "unknown"
+FAHRENHEIT = "°F"
 
 
 def with_firmware(rows: DataFrame, sensors: DataFrame) -> DataFrame:
@@ -69,3 +71,32 @@ def ingest_delays(history: DataFrame, sensors: DataFrame) -> DataFrame:
             *estimated_percentiles("delay", {"p50_ms": 0.5, "p90_ms": 0.9, "p99_ms": 0.99}),
         )
     )
+
+
+def _in_fahrenheit(celsius: float) -> float:
+    return celsius * 9 / 5 + 32
+
+
+def fahrenheit_sensors(history: DataFrame, sensors: DataFrame) -> DataFrame:
+    """The sensors whose temperatures are mostly plausible in Fahrenheit, or are declared to be.
+
+    Validation codes such readings out of range, so the fever alert never sees them.
+    ``hidden_fever_readings`` counts those that would be above its threshold once converted.
+    """
+    value = F.col("value")
+    low, high = _in_fahrenheit(TEMPERATURE.min_value), _in_fahrenheit(TEMPERATURE.max_value)
+    is_fever = value > _in_fahrenheit(FEVER_TEMPERATURE)
+    counts = (
+        history.where(of_modality(TEMPERATURE) & has_accepted_time())
+        .groupBy("sensor_id")
+        .agg(
+            F.count_if(in_range(TEMPERATURE, "value")).alias("celsius_readings"),
+            F.count_if(value.between(low, high)).alias("fahrenheit_readings"),
+            F.count_if(value.between(low, high) & is_fever).alias("hidden_fever_readings"),
+        )
+    )
+    declared = sensors.select("sensor_id", F.col("units.temp").alias("declared_unit"))
+    observed = F.col("fahrenheit_readings") > F.col("celsius_readings")
+    return counts.join(declared, "sensor_id", "left").where(
+        observed | (F.col("declared_unit") == FAHRENHEIT)
+    )

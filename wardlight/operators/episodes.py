@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from wardlight.domain import (
     ARRIVAL_ORDER,
     CODE_VALID,
+    FEVER_TEMPERATURE,
     HEART_RATE,
     OXYGEN,
     TEMPERATURE,
@@ -47,7 +48,7 @@ class Threshold:
         return ~F.isnan(value) & (value > self.limit if self.above else value < self.limit)
 
 
-FEVER = Threshold("fever", TEMPERATURE, 40.0, above=True)
+FEVER = Threshold("fever", TEMPERATURE, FEVER_TEMPERATURE, above=True)
 WARD_THRESHOLDS = (
     Threshold("tachycardia", HEART_RATE, 130.0, above=True),
     Threshold("hypoxia", OXYGEN, 90.0, above=False),
@@ -137,9 +138,10 @@ def with_changes(marked: DataFrame) -> DataFrame:
     """Add ``new_block``: 1 where ``breach`` differs from the sensor's previous reading, else 0."""
     ordering = Ordering.fit(marked, ["sensor_id"], READING_ORDER)
     previous = before(F.max, F.struct(*READING_ORDER, "breach"))
-    changed = (F.col("previous.breach") != F.col("breach")).cast("int")
-    scanned = ordering.running(marked, previous=previous)
-    return scanned.select(*marked.columns, F.zeroifnull(changed).alias("new_block"))
+    scanned = ordering.running(ordering.weighted(marked, "copy"), previous=previous)
+    changed = (F.col("copy") == 1) & (F.col("previous.breach") != F.col("breach"))
+    new_block = F.zeroifnull(changed.cast("int")).alias("new_block")
+    return ordering.unweighted(scanned, "copy").select(*marked.columns, new_block)
 
 
 def with_run_ids(marked: DataFrame) -> DataFrame:
@@ -149,8 +151,9 @@ def with_run_ids(marked: DataFrame) -> DataFrame:
     """
     breaches = materialize(with_changes(marked).where("breach"))
     ordering = Ordering.fit(breaches, ["sensor_id"], READING_ORDER)
-    numbered = ordering.running(breaches, block_id=through(F.sum, "new_block"))
-    return numbered.select(*marked.columns, "block_id")
+    block_id = through(F.sum, "new_block")
+    numbered = ordering.running(ordering.weighted(breaches, "copy"), block_id=block_id)
+    return ordering.unweighted(numbered, "copy").select(*marked.columns, "block_id")
 
 
 def compare_episodes(old: DataFrame, new: DataFrame) -> DataFrame:

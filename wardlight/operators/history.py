@@ -55,7 +55,7 @@ def last_transmissions(history: DataFrame) -> DataFrame:
     reported = [*ARRIVAL_ORDER, "value", "flag_type_code"]
     rows = history.where(has_accepted_time())
     if Ordering.fit(rows, reading, []).heavy_ties:
-        last, sent = F.max(F.struct(*reported)), F.count_distinct("seq")
+        last, sent = F.max(F.struct(*reported)), F.count_distinct(*ARRIVAL_ORDER)
         grouped = rows.groupBy(*reading).agg(last.alias("last"), sent.alias("transmissions"))
         return grouped.select(*reading, "last.*", "transmissions")
     copies = Window.partitionBy("ts_smp", "sensor_id", "modality").orderBy(*ARRIVAL_ORDER)

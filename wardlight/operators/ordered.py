@@ -24,9 +24,12 @@ from wardlight.functions.times import TEXT_TIME_OPTIONS
 MIN_CHUNK_ROWS_SETTING = "spark.wardlight.minChunkRows"
 CHUNK = "_chunk"
 
+# Fewer rows than this are not worth a task of their own.
 _MIN_CHUNK_ROWS = 10_000
+# Chunks are hashed to shuffle partitions, so it takes several for each to even the load.
 _CHUNKS_PER_PARTITION = 8
-_MAX_CHUNKS = 32_768
+# The cuts become part of the query plan, and the probes that place them meet in one task.
+_MAX_CHUNKS = 16_384
 _PROBES_PER_CHUNK = 16
 
 Combine = Callable[[Column | str], Column]
@@ -149,13 +152,16 @@ class Ordering:
         return rows.withColumn(weight, F.lit(1))
 
     def unweighted(self, rows: DataFrame, weight: str) -> DataFrame:
-        """Undo ``weighted``. The copies of a heavy row are made in lots, by different tasks."""
+        """Undo ``weighted``. The column ``weight`` then numbers the copies of a merged row from 1.
+
+        The copies are made in lots, which go to different tasks.
+        """
         if not self.heavy_ties:
-            return rows.drop(weight)
+            return rows
         lots = rows.withColumn("_lot", F.expr(f"explode(sequence(1, {weight}, {_MIN_CHUNK_ROWS}))"))
         copies = F.expr(f"explode(sequence(_lot, least({weight}, _lot + {_MIN_CHUNK_ROWS - 1})))")
         spread = lots.repartition(*self.keys, *self.order, "_lot")
-        return spread.withColumn("_copy", copies).drop(weight, "_lot", "_copy")
+        return spread.withColumn(weight, copies).drop("_lot")
 
     def last_of_ties(self, rows: DataFrame, precedence: Sequence[str]) -> DataFrame:
         """Of the rows that are equal in keys and order, the greatest by ``precedence``.

@@ -7,7 +7,12 @@ from pyspark.sql import functions as F
 
 from wardlight.domain import CODE_INVALID_TIME
 from wardlight.functions.quality import has_code, is_valid_reading
-from wardlight.operators.intervals import flatten_spans, look_up_span, trim_overlaps
+from wardlight.operators.intervals import (
+    aggregate_spans,
+    flatten_spans,
+    look_up_span,
+    trim_overlaps,
+)
 from wardlight.operators.ordered import Ordering, onward, through
 from wardlight.session import materialize
 
@@ -52,6 +57,30 @@ def with_patient(history: DataFrame, assignments: DataFrame) -> DataFrame:
     )
 
 
+def samples_by_patient(samples: DataFrame, assignments: DataFrame) -> DataFrame:
+    """The wide ``samples`` that were taken from a known patient, led by ``patient_id``."""
+    found = look_up_span(samples, materialize(wearing_spans(assignments)), F.col("ts_smp"))
+    return found.where(F.col("patient_id").isNotNull()).select("patient_id", *samples.columns)
+
+
+def contested_spans(history: DataFrame, assignments: DataFrame) -> DataFrame:
+    """The stretches in which a sensor was assigned to several patients at once.
+
+    Each has the patient whom attribution prefers, and the valid readings that hang on that choice.
+    A stretch ends wherever an assignment of its sensor starts or ends.
+    """
+    contested = materialize(wearing_spans(assignments).where(F.col("candidates") > 1))
+    readings = history.where(is_valid_reading())
+    return aggregate_spans(contested, readings, "ts_smp", {"readings": (F.sum, F.lit(1))}).select(
+        "sensor_id",
+        F.col("span_start").alias("from_ts"),
+        F.when(F.col("span_end") < NEVER, F.col("span_end")).alias("to_ts"),
+        "candidates",
+        "patient_id",
+        F.zeroifnull("readings").alias("readings"),
+    )
+
+
 def _age_band(age: Column) -> Column:
     bands = (F.when(age.between(low, high), f"{low}-{high}") for low, high in AGE_BANDS)
     return F.coalesce(*bands, F.lit(UNKNOWN))

@@ -33,18 +33,13 @@ def _known_keys(modalities: Sequence[Modality]) -> list[str]:
 def _parsing_steps(modalities: tuple[Modality, ...]) -> list[dict[str, Column]]:
     keys = _known_keys(modalities)
     line, record = F.col("line"), F.col("_record")
+    values = {key: record[f"f{index}"] for index, key in enumerate(keys)}
     fields = {"malformed": record.isNull()}
     for key in (SENSOR_FIELD, TIME_FIELD):
-        fields[key] = strict_json.as_written(strict_json.field(record, keys, key), key, line)
+        fields[key] = strict_json.to_text(values[key], key, line)
     for modality in modalities:
-        text = strict_json.field(record, keys, modality.packet_field)
-        fields[modality.column] = strict_json.to_number(text)
-    return [
-        # Filters cannot be pushed through a generator, so none of them makes Spark parse twice.
-        {"_envelope": F.explode(F.array(strict_json.read_envelope(line, keys)))},
-        {"_record": strict_json.opened(F.col("_envelope"), line)},
-        fields,
-    ]
+        fields[modality.column] = strict_json.to_number(values[modality.packet_field])
+    return [{"_record": strict_json.read_object(line, keys)}, fields]
 
 
 @cache

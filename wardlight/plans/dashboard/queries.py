@@ -10,6 +10,7 @@ from wardlight.functions.quality import flags_text
 from wardlight.functions.times import DAY, HOUR
 from wardlight.operators import bedside
 from wardlight.operators.cells import decode_cells
+from wardlight.operators.patients import samples_by_patient
 from wardlight.plans.ingest.inputs import seeded_stores
 from wardlight.sources.catalog import read_table
 from wardlight.sources.stores import Stores
@@ -47,6 +48,18 @@ def recent_vitals(
     return bedside.recent_rows(read_table(spark, data_dir, "stream_data"), period, sensors)
 
 
+def patient_recent_vitals(
+    spark: SparkSession,
+    data_dir: str,
+    period: timedelta = HOUR,
+    patients: Sequence[int] | None = None,
+) -> DataFrame:
+    """The last ``period`` of vitals by patient, whichever monitors each of them wore."""
+    recent = recent_vitals(spark, data_dir, period)
+    rows = samples_by_patient(recent, read_table(spark, data_dir, "patient_sensors"))
+    return rows if patients is None else rows.where(F.col("patient_id").isin(list(patients)))
+
+
 def health_events_in_range(
     spark: SparkSession,
     data_dir: str,

@@ -23,6 +23,12 @@ def firmware_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return data_quality.flag_rates_by_firmware(history, read_table(spark, data_dir, "sensors"))
 
 
+def temperature_unit_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sensors that report in Fahrenheit, and the fevers that go unnoticed because of it."""
+    history = read_table(spark, data_dir, "vitals_history")
+    return data_quality.fahrenheit_sensors(history, read_table(spark, data_dir, "sensors"))
+
+
 def ingest_delay_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long samples take from device to ingest, which tells how fresh the dashboard is."""
     history = read_table(spark, data_dir, "vitals_history")

@@ -69,10 +69,14 @@ def ingest_files(
 
 
 def ingest_dump(
-    spark: SparkSession, dump_path: str, stores_path: str, clock: datetime | None = None
+    spark: SparkSession,
+    dump_path: str,
+    stores_path: str,
+    clock: datetime | None = None,
+    newest_first: bool = True,
 ) -> DataFrame | None:
-    """Ingest a newest-first text dump as if all of it arrived at ``clock``, by default now."""
-    packets = read_dump(spark, dump_path, clock or datetime.now(UTC))
+    """Ingest a bare text dump as if all of it arrived at ``clock``, by default now."""
+    packets = read_dump(spark, dump_path, clock or datetime.now(UTC), newest_first)
     return ingest(packets, Stores(spark, stores_path), Load.of(packets.select("seq", "line")))
 
 

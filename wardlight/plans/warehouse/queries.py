@@ -74,6 +74,12 @@ def attribute_to_patients(spark: SparkSession, data_dir: str) -> DataFrame:
     return patients.with_patient(history, read_table(spark, data_dir, "patient_sensors"))
 
 
+def assignment_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where missing sign-offs leave readings with several possible patients, for correction."""
+    history = read_table(spark, data_dir, "vitals_history")
+    return patients.contested_spans(history, read_table(spark, data_dir, "patient_sensors"))
+
+
 def cohort_vitals(spark: SparkSession, data_dir: str, year: int = 2026) -> DataFrame:
     """Long-term vitals compared across patient groups by sex and age."""
     return patients.cohort_statistics(

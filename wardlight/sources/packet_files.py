@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlight.operators.broadcasts import broadcast_if_small
-from wardlight.operators.ordered import Ordering, onward
+from wardlight.operators.ordered import Ordering, onward, through
 from wardlight.session import materialize
 from wardlight.sources import schemas
 
@@ -33,10 +33,12 @@ def watch_packets(
     return reader.load(path)
 
 
-def read_dump(spark: SparkSession, path: str, clock: datetime) -> DataFrame:
-    """A bare text dump that lists packets newest first, in one file or several in name order.
+def read_dump(
+    spark: SparkSession, path: str, clock: datetime, newest_first: bool = True
+) -> DataFrame:
+    """A bare text dump of packets, in one file or in several that follow each other by name.
 
-    The last line gets ``seq`` 1, and every line gets ``clock`` as its arrival time. Each task
+    The oldest line gets ``seq`` 1, and every line gets ``clock`` as its arrival time. Each task
     counts through its own file split; only the sizes of the splits are then put in order.
     """
     split = ["file", "offset"]
@@ -51,10 +53,13 @@ def read_dump(spark: SparkSession, path: str, clock: datetime) -> DataFrame:
     sizes = materialize(
         lines.groupBy(*split).agg(F.count("*").alias("size"), F.min("position").alias("first"))
     )
-    starts = Ordering.fit(sizes, [], split).running(sizes, first_seq=onward(F.sum, "size"))
-    packets = lines.join(broadcast_if_small(starts), split).select(
-        (F.col("first_seq") - (F.col("position") - F.col("first"))).alias("seq"),
-        F.lit(clock).alias("ts_ing"),
-        "line",
+    place = F.col("position") - F.col("first")
+    if newest_first:
+        reached, newer_lines = onward(F.sum, "size"), place
+    else:
+        reached, newer_lines = through(F.sum, "size"), F.col("size") - 1 - place
+    counted = Ordering.fit(sizes, [], split).running(sizes, last_seq=reached)
+    packets = lines.join(broadcast_if_small(counted), split).select(
+        (F.col("last_seq") - newer_lines).alias("seq"), F.lit(clock).alias("ts_ing"), "line"
     )
     return _on_all_cores(packets, lines)

@@ -123,7 +123,8 @@ SENSORS = schema(
     sensor_id=STRING,
     sampling_frequency=DOUBLE,
     firmware=STRING,
-    optional=("sampling_frequency", "firmware"),
+    units=schema(**dict.fromkeys(MEASUREMENT_COLUMNS, STRING), optional=MEASUREMENT_COLUMNS),
+    optional=("sampling_frequency", "firmware", "units"),
 )
 
 PATIENTS = schema(patient_id=LONG, sex=STRING, birth_year=INT, optional=("sex", "birth_year"))
