@@ -1,8 +1,10 @@
 """What makes and breaks a sustained alert."""
 
 import math
+import random
 
 from tests.builders import at, history, reading, tuples
+from tests.comparison import assert_same_table
 from wardlight.operators import episodes
 from wardlight.plans.alerts.jobs import EpisodeTable
 from wardlight.session import records_frame
@@ -74,3 +76,22 @@ def test_a_refresh_extends_breaks_and_adds_episodes_once(spark, tmp_path):
         table.refresh(earlier, arrived, Load("monday"))
         lengths = tuples(table.read(), "sensor_id", "readings")
         assert lengths == [("grows", 4), ("idle", 3), ("starts", 3)]
+
+
+def test_changes_equal_the_difference_of_two_full_searches(spark):
+    chance = random.Random(11)
+
+    def random_rows(count, first_seq):
+        rows = []
+        for seq in range(first_seq, first_seq + count):
+            row = reading(1200 * chance.randrange(40), chance.choice([37.0, 41.0, 41.0]), seq=seq)
+            row["sensor_id"] = f"bed-{chance.randrange(200)}"
+            rows.append(row | {"ts_smp": None} if chance.random() < 0.05 else row)
+        return history(spark, rows)
+
+    earlier, arrived = random_rows(5000, 0), random_rows(300, 5000)
+    stored, after = map(episodes.sustained_episodes, (earlier, earlier.union(arrived)))
+    expected = episodes.compare_episodes(stored, after).where("change != 'kept'").toArrow()
+
+    assert expected.num_rows > 100
+    assert_same_table(episodes.episode_changes(stored, earlier, arrived).toArrow(), expected)

@@ -59,6 +59,16 @@ def test_a_batch_that_fails_after_its_last_write_is_replayed_safely(spark, tmp_p
     assert trace(spark, stores) == TRACE
 
 
+def test_live_ingest_respects_a_batch_load_made_while_it_was_stopped(spark, tmp_path, inbox, run):
+    stores = Stores(spark, str(tmp_path / "stores"))
+    jobs.start_ingest(inbox.stream, stores, run).awaitTermination()
+    stores.import_hot(hot_table(spark, {"ts_smp": at(50)}))
+
+    inbox.deliver([line(49), line(51)])
+    jobs.start_ingest(inbox.stream, stores, run).awaitTermination()
+    assert tuples(stores.health.read(), "ts_smp") == [(at(49),)]
+
+
 def test_a_running_stream_keeps_marks_to_the_microsecond(spark, tmp_path, inbox):
     samples = AppendTable(spark, str(tmp_path / "samples"), jobs.SAMPLE_LAYOUT)
     run = StreamRun(str(tmp_path / "checkpoint"), interval="100 milliseconds")
@@ -117,9 +127,8 @@ def test_a_delayed_batch_can_join_two_sessions_across_midnight(spark, tmp_path):
 
 
 @pytest.mark.parametrize("faster", ["predictions", "labels"])
-def test_feedback_does_not_depend_on_which_stream_is_ahead(spark, tmp_path, run, faster):
-    session = spark.newSession()
-    session.conf.set("spark.sql.shuffle.partitions", "1")
+def test_feedback_does_not_depend_on_which_stream_is_ahead(spark, tmp_path, faster):
+    run = StreamRun(str(tmp_path / "checkpoint"), state_partitions=1)
     samples = [{"sensor_id": "bed-1", "ts_smp": at(0) + timedelta(days=days)} for days in (0, 30)]
     served = {"model_version": 1, "score": 0.5}
     predictions = [
@@ -129,13 +138,13 @@ def test_feedback_does_not_depend_on_which_stream_is_ahead(spark, tmp_path, run,
     week = timedelta(days=7)
     labels = [row | {"label": 1, "labelled_at": row["ts_smp"] + week} for row in samples]
     tables = {
-        "predictions": records_frame(session, predictions, schemas.PREDICTION_LOG),
-        "labels": records_frame(session, labels, schemas.SHOCK_LABELS),
+        "predictions": records_frame(spark, predictions, schemas.PREDICTION_LOG),
+        "labels": records_frame(spark, labels, schemas.SHOCK_LABELS),
     }
     for name in tables:
         (tmp_path / name).mkdir()
     streams = [
-        session.readStream.schema(rows.schema).parquet(str(tmp_path / name))
+        spark.readStream.schema(rows.schema).parquet(str(tmp_path / name))
         for name, rows in tables.items()
     ]
 
@@ -143,4 +152,5 @@ def test_feedback_does_not_depend_on_which_stream_is_ahead(spark, tmp_path, run,
         tables[name].write.mode("append").parquet(str(tmp_path / name))
         feedback.start_feedback(*streams, str(tmp_path / "feedback"), run).awaitTermination()
 
-    assert tuples(session.read.parquet(str(tmp_path / "feedback")), "request_id") == [(0,), (1,)]
+    assert tuples(spark.read.parquet(str(tmp_path / "feedback")), "request_id") == [(0,), (1,)]
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"

@@ -7,6 +7,7 @@ from wardlight import domain
 from wardlight.domain import FEVER_TEMPERATURE, TEMPERATURE
 from wardlight.functions.quality import has_accepted_time, has_code, in_range, of_modality
 from wardlight.functions.times import MILLISECOND, elapsed, utc_date
+from wardlight.operators.broadcasts import broadcast_if_small
 from wardlight.operators.summaries import estimated_percentiles
 
 UNKNOWN_FIRMWARE = "unknown"
@@ -14,12 +15,9 @@ FAHRENHEIT = "°F"
 
 
 def with_firmware(rows: DataFrame, sensors: DataFrame) -> DataFrame:
-    """Add each row's ``firmware``.
-
-    The sensor list grows with the fleet, so it gets no broadcast hint: Spark broadcasts it while
-    it is small, and beyond that splits the partitions of busy sensors.
-    """
-    listed = rows.join(sensors.select("sensor_id", "firmware"), "sensor_id", "left")
+    """Add each row's ``firmware``. Beyond a broadcast, Spark's skew join splits busy sensors."""
+    firmware = broadcast_if_small(sensors.select("sensor_id", "firmware"))
+    listed = rows.join(firmware, "sensor_id", "left")
     return listed.fillna(UNKNOWN_FIRMWARE, "firmware")
 
 

@@ -4,9 +4,9 @@ Episodes count readings, not elapsed time. Any other reading of the same signal
 flagged reading, because it leaves open what the patient's value was.
 """
 
+import sys
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,13 +18,12 @@ from wardlight.domain import (
     HEART_RATE,
     OXYGEN,
     TEMPERATURE,
-    VITALS,
     Modality,
 )
-from wardlight.functions.quality import has_code, in_range, is_valid_reading, of_modality
-from wardlight.functions.times import DAY, MICROSECOND, SECOND, elapsed, shifted
-from wardlight.operators.intervals import aggregate_spans
-from wardlight.operators.ordered import Ordering, before, onward, through
+from wardlight.functions.quality import has_code, is_valid_reading, of_modality
+from wardlight.functions.times import HOUR, floor_time
+from wardlight.operators.broadcasts import broadcast_if_small
+from wardlight.operators.ordered import Ordering, before, through
 from wardlight.operators.patients import with_patient
 from wardlight.operators.runs import find_streaks
 from wardlight.session import materialize
@@ -33,6 +32,8 @@ READING_ORDER = ("ts_smp", *ARRIVAL_ORDER)
 EPISODE = ("sensor_id", "start_ts", "end_ts")
 MIN_READINGS = 3
 
+_BEFORE_ALL_HOURS = -sys.maxsize
+
 
 @dataclass(frozen=True)
 class Threshold:
@@ -85,23 +86,23 @@ def episodes_by_rule(
 
     Here a breach needs a finite value and a sample time, since both are reported.
     """
-    checks = [
-        F.struct(
-            F.lit(each.name).alias("rule_name"),
-            of_modality(each.modality).alias("applies"),
-            (is_valid_reading() & each.crossed_by("value")).eqNullSafe(True).alias("breach"),
-        )
-        for each in thresholds
-    ]
+    modalities = list(dict.fromkeys(each.modality for each in thresholds))
+    rule = F.col("rule_name")
+
+    def rules_for(modality: Modality) -> Column:
+        names = [each.name for each in thresholds if each.modality == modality]
+        return F.when(of_modality(modality), F.lit(names))
+
+    crossed = [F.when(rule == each.name, each.crossed_by("value")) for each in thresholds]
     marked = (
-        history.where(of_modality(*(each.modality for each in thresholds)))
-        .select("sensor_id", *READING_ORDER, "value", F.inline(F.array(*checks)))
-        .where("applies")
+        history.where(of_modality(*modalities))
+        .withColumn("rule_name", F.explode(F.coalesce(*map(rules_for, modalities))))
+        .withColumn("breach", (is_valid_reading() & F.coalesce(*crossed)).eqNullSafe(True))
     )
     extremes = {"highest": (F.max, "value"), "lowest": (F.min, "value")}
-    rising = F.col("rule_name").isin([each.name for each in thresholds if each.above])
+    rising = rule.isin([each.name for each in thresholds if each.above])
     worst = F.when(rising, F.col("highest")).otherwise(F.col("lowest"))
-    runs = _breach_runs(marked, ["rule_name", "sensor_id"], min_readings, **extremes)
+    runs = _breach_runs(marked, ["sensor_id", "rule_name"], min_readings, **extremes)
     return runs.select("rule_name", *EPISODE, "readings", worst.alias("worst_value"))
 
 
@@ -156,108 +157,63 @@ def with_run_ids(marked: DataFrame) -> DataFrame:
     return ordering.unweighted(numbered, "copy").select(*marked.columns, "block_id")
 
 
+def _tagged_union(old: DataFrame, new: DataFrame) -> DataFrame:
+    return old.withColumn("is_new", F.lit(False)).unionByName(new.withColumn("is_new", F.lit(True)))
+
+
 def compare_episodes(old: DataFrame, new: DataFrame) -> DataFrame:
     """Every distinct episode of either table, with ``change`` as kept, added or removed."""
-    both = old.withColumn("is_new", F.lit(False)).unionByName(new.withColumn("is_new", F.lit(True)))
+    both = _tagged_union(old, new)
     change = F.when(F.bool_and("is_new"), "added").when(F.bool_or("is_new"), "kept")
     return both.groupBy(*EPISODE, "readings").agg(change.otherwise("removed").alias("change"))
 
 
-def _span(start: Column, end: Column, *tags: Column) -> Column:
-    return F.struct(start.alias("span_start"), end.alias("span_end"), *tags)
+def _hour(time: str) -> Column:
+    """The hour of ``time`` as a number. A null time gets the least, since it sorts first."""
+    return F.coalesce(F.unix_seconds(floor_time(time, HOUR)), F.lit(_BEFORE_ALL_HOURS))
 
 
-def vitals_around(
-    episodes: DataFrame, history: DataFrame, lead: timedelta = timedelta(hours=2)
-) -> DataFrame:
-    """The vitals during each distinct episode, and the heart rate in the ``lead`` before it."""
-    start = F.col("start_ts")
-    phases = F.array(
-        _span(shifted(start, -lead), start, F.lit(False).alias("during")),
-        _span(start, shifted("end_ts", MICROSECOND), F.lit(True).alias("during")),
-    )
-    spans = materialize(episodes.select(*EPISODE).distinct()).select(*EPISODE, F.inline(phases))
-
-    def value_of(modality: Modality) -> Column:
-        return F.when(of_modality(modality), F.col("value"))
-
-    def during(value: Column) -> Column:
-        return F.max(F.when(F.col("during"), value))
-
-    measures = {
-        "peak_temp": (F.max, value_of(TEMPERATURE)),
-        "hr_readings": (F.sum, of_modality(HEART_RATE).cast("long")),
-        "hr_sum": (F.sum, value_of(HEART_RATE)),
-        "spo2_min": (F.min, value_of(OXYGEN)),
-    }
-    readings = history.where(is_valid_reading() & of_modality(*VITALS))
-    hr_mean = F.try_divide("hr_sum", "hr_readings")
+def _search_starts(readings: DataFrame) -> DataFrame:
+    """For each sensor whose episodes may have changed, the ``from_hour`` before which none has.
+
+    New readings matter from the sensor's first breach on. No episode, old or new, reaches across
+    an hour that has old readings and no breach, so the search starts at the last such hour.
+    """
+    hour, of_sensor = F.col("hour"), Window.partitionBy("sensor_id")
+    matters = F.col("has_new") & (hour >= F.col("first_breach"))
+    separates = F.col("has_old") & ~F.col("has_breach") & (hour < F.col("first_change"))
     return (
-        aggregate_spans(spans, readings, "ts_smp", measures)
-        .groupBy(*EPISODE)
+        readings.groupBy("sensor_id", _hour("ts_smp").alias("hour"))
         .agg(
-            during(F.col("peak_temp")).alias("peak_temp"),
-            F.zeroifnull(during(F.col("hr_readings"))).alias("hr_readings"),
-            during(hr_mean).alias("hr_mean"),
-            during(F.col("spo2_min")).alias("spo2_min"),
-            F.max(F.when(~F.col("during"), hr_mean)).alias("hr_before"),
+            F.bool_or("breach").alias("has_breach"),
+            F.bool_or("is_new").alias("has_new"),
+            F.bool_or(~F.col("is_new")).alias("has_old"),
         )
+        .withColumn("first_breach", F.min(F.when(F.col("has_breach"), hour)).over(of_sensor))
+        .withColumn("first_change", F.min(F.when(matters, hour)).over(of_sensor))
+        .where(F.col("first_change").isNotNull())
+        .groupBy(F.col("sensor_id").alias("changed_sensor"))
+        .agg(F.max(F.when(separates, hour).otherwise(_BEFORE_ALL_HOURS)).alias("from_hour"))
     )
 
 
-def outcomes_after(episodes: DataFrame, labels: DataFrame, horizon: timedelta = DAY) -> DataFrame:
-    """Whether the current ``labels`` show shock within ``horizon`` of each episode's start."""
-    spans = materialize(episodes.select(*EPISODE).distinct()).withColumns(
-        {"span_start": F.col("start_ts"), "span_end": shifted("start_ts", horizon + MICROSECOND)}
-    )
-    measures = {
-        "label_count": (F.sum, F.lit(1)),
-        "first_shock_ts": (F.min, F.when(F.col("label") == 1, F.col("ts_smp"))),
-    }
-    outcome = (
-        F.when(F.col("first_shock_ts").isNotNull(), "shock")
-        .when(F.col("label_count") > 0, "no_shock")
-        .otherwise("unlabelled")
-    )
-    points = materialize(labels.select("sensor_id", "ts_smp", "label"))
-    return aggregate_spans(spans, points, "ts_smp", measures).select(
-        *EPISODE,
-        F.zeroifnull("label_count").alias("label_count"),
-        outcome.alias("outcome"),
-        "first_shock_ts",
-        elapsed("start_ts", "first_shock_ts", SECOND).alias("lead_s"),
-    )
-
-
-def fever_run_openings(
-    open_runs: DataFrame, accepted: DataFrame, min_readings: int = MIN_READINGS
-) -> DataFrame:
-    """The first ``min_readings`` samples of each run of fever, in order of arrival.
+def episode_changes(stored: DataFrame, history: DataFrame, new_rows: DataFrame) -> DataFrame:
+    """The fever episodes that ``new_rows`` add to, or remove from, the ``stored`` ones.
 
-    ``open_runs`` holds such samples for the runs that earlier batches left open, and ``accepted``
-    is the next batch. ``run`` counts the samples without fever that follow, so it is 0 for a run
-    that is still open. ``place`` numbers a run's samples, and ``is_new`` marks the batch's own.
+    ``stored`` holds the episodes of ``history``. Late rows can split an episode of any age, but
+    only the part of each sensor's history that can have changed is sorted again. ``history`` and
+    ``new_rows`` are scanned twice.
     """
-    samples = accepted.select(*open_runs.columns, F.lit(True).alias("is_new")).unionByName(
-        open_runs.withColumn("is_new", F.lit(False))
-    )
-    high = (in_range(TEMPERATURE) & FEVER.crossed_by(TEMPERATURE.column)).eqNullSafe(True)
-    place = F.row_number().over(Window.partitionBy("sensor_id", "run").orderBy(*ARRIVAL_ORDER))
-    return (
-        Ordering.fit(accepted, ["sensor_id"], ARRIVAL_ORDER)
-        .running(samples, run=onward(F.sum, (~high).cast("long")))
-        .where(high)
-        .select(*samples.columns, "run", place.alias("place"))
-        .where(F.col("place") <= min_readings)
+    old, new = (
+        marked_readings(rows).select("sensor_id", *READING_ORDER, "breach")
+        for rows in (history, new_rows)
     )
+    readings = _tagged_union(old, new)
+    starts = broadcast_if_small(materialize(_search_starts(readings)))
 
+    def in_reach(rows: DataFrame, time: str) -> DataFrame:
+        same_sensor = F.col("sensor_id") == F.col("changed_sensor")
+        return rows.join(starts, same_sensor & (_hour(time) >= F.col("from_hour")), "left_semi")
 
-def fever_alerts(openings: DataFrame, min_readings: int = MIN_READINGS) -> DataFrame:
-    """One alert for each run that the batch's own samples brought to ``min_readings``."""
-    run = Window.partitionBy("sensor_id", "run").orderBy("place")
-    return (
-        openings.withColumn("start_ts", F.first("ts_smp").over(run))
-        .withColumn("peak_temp", F.max(TEMPERATURE.column).over(run))
-        .where(F.col("is_new") & (F.col("place") == min_readings))
-        .select("seq", "sensor_id", "ts_smp", "ts_ing", "start_ts", "peak_temp")
-    )
+    found = _breach_runs(materialize(in_reach(readings, "ts_smp")), ["sensor_id"], MIN_READINGS)
+    return compare_episodes(in_reach(stored, "start_ts"), found).where(F.col("change") != "kept")

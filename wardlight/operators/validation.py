@@ -71,7 +71,7 @@ def parse_lines(packets: DataFrame, modalities: Sequence[Modality] = MODALITIES)
     """
     for columns in _parsing_steps(tuple(modalities)):
         packets = packets.withColumns(columns)
-    return packets.drop("_envelope", "_record")
+    return packets.drop("_record")
 
 
 def with_event_time(parsed: DataFrame) -> DataFrame:
@@ -135,7 +135,8 @@ def validate(
 ) -> DataFrame:
     """One flagged sample per packet, given each sensor's ``last_seen`` time in ``marks``.
 
-    ``decoded`` is scanned more than once, so cache or materialize it.
+    Of several marks for a sensor, the latest counts. ``decoded`` is scanned more than once, so
+    cache or materialize it.
     """
     return with_flags(with_last_accepted(decoded, marks), modalities)
 

@@ -3,10 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlight.domain import TEMPERATURE
-from wardlight.functions.quality import of_modality
-from wardlight.operators.broadcasts import broadcast_if_small
-from wardlight.operators.episodes import compare_episodes, sustained_episodes
+from wardlight.operators.episodes import episode_changes, sustained_episodes
 from wardlight.session import materialize
 from wardlight.sources.schemas import LONG, STRING, TIME, schema
 from wardlight.sources.tables import Layout, Load, MergeTable, every_day
@@ -34,18 +31,9 @@ class EpisodeTable:
         self._table.rewrite(every_day, lambda _: sustained_episodes(history).distinct())
 
     def refresh(self, history: DataFrame, new_rows: DataFrame, load: Load) -> None:
-        """Bring the episodes of ``history`` up to date after ``new_rows`` have joined it.
-
-        A late row can split an episode of any age, so the sensors that sent a temperature are
-        searched in full, and the others not at all. Only days with a change are written.
-        """
-        is_temperature = of_modality(TEMPERATURE)
-        arrived = materialize(new_rows.where(is_temperature))
-        senders = broadcast_if_small(arrived.select("sensor_id").distinct())
-        earlier = history.where(is_temperature).join(senders, "sensor_id", "left_semi")
-        found = sustained_episodes(materialize(earlier.select(*arrived.columns)).union(arrived))
-        changes = compare_episodes(self.read().join(senders, "sensor_id", "left_semi"), found)
-        self._table.fold(changes.where(F.col("change") != "kept").drop("change"), _toggled, load)
+        """Update the episodes of ``history`` with ``new_rows``, writing only days that change."""
+        changes = episode_changes(self.read(), history, materialize(new_rows))
+        self._table.fold(changes.drop("change"), _toggled, load)
 
 
 def _toggled(rows: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardlight.domain import TEMPERATURE
 from wardlight.operators import episodes, routing
+from wardlight.operators.episode_context import outcomes_after, vitals_around
 from wardlight.operators.labels import current_labels
 from wardlight.plans.alerts.jobs import EpisodeTable
 from wardlight.plans.ingest.inputs import waiting_samples
@@ -51,10 +52,10 @@ def patient_fever_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
 def fever_episode_context(spark: SparkSession, data_dir: str) -> DataFrame:
     """Heart rate and oxygen before and during each fever episode, for clinical follow-up."""
     history = read_table(spark, data_dir, "vitals_history")
-    return episodes.vitals_around(episodes.sustained_episodes(history), history)
+    return vitals_around(episodes.sustained_episodes(history), history)
 
 
 def fever_shock_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether shock followed each fever episode within a day, and how much warning it gave."""
     labels = current_labels(read_table(spark, data_dir, "shock_labels"))
-    return episodes.outcomes_after(sustained_fever_episodes(spark, data_dir), labels)
+    return outcomes_after(sustained_fever_episodes(spark, data_dir), labels)

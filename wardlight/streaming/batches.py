@@ -1,10 +1,12 @@
 """Starting a stream, and giving each of its batches an identity that survives a restart."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
+from threading import Lock
 from uuid import uuid4
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from wardlight.sources.files import Location
@@ -12,6 +14,21 @@ from wardlight.sources.tables import Load
 
 BatchHandler = Callable[[DataFrame, Load], None]
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_STARTING = Lock()
+
+
+@contextmanager
+def _shuffle_partitions(spark: SparkSession, count: int | None) -> Iterator[None]:
+    """A stream has no option for this, but it copies the session's settings as it starts."""
+    with _STARTING:
+        usual = spark.conf.get(_SHUFFLE_PARTITIONS)
+        spark.conf.set(_SHUFFLE_PARTITIONS, count or usual)
+        try:
+            yield
+        finally:
+            spark.conf.set(_SHUFFLE_PARTITIONS, usual)
+
 
 @dataclass(frozen=True)
 class StreamRun:
@@ -20,16 +37,23 @@ class StreamRun:
     ``checkpoint`` must be on shared storage and belong to this job alone. With an ``interval``
     such as ``"10 seconds"`` the job runs until it is stopped. Without one it ends when it has
     processed what was there at its start.
+
+    ``state_partitions`` takes the place of the session's shuffle partitions. Every partition of a
+    stateful job commits files in every batch, so about one per core is best.
     """
 
     checkpoint: str
     interval: str | None = None
+    state_partitions: int | None = None
 
-    def writer(self, stream: DataFrame) -> DataStreamWriter:
-        writer = stream.writeStream.option("checkpointLocation", f"{self.checkpoint}/progress")
-        if self.interval:
-            return writer.trigger(processingTime=self.interval)
-        return writer.trigger(availableNow=True)
+    def start(
+        self, stream: DataFrame, to_sink: Callable[[DataStreamWriter], DataStreamWriter]
+    ) -> StreamingQuery:
+        """Start writing ``stream`` to the sink that ``to_sink`` sets on its writer."""
+        trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
+        writer = to_sink(stream.writeStream).trigger(**trigger)
+        with _shuffle_partitions(stream.sparkSession, self.state_partitions):
+            return writer.start(checkpointLocation=f"{self.checkpoint}/progress")
 
     def for_each_batch(
         self, stream: DataFrame, handle: BatchHandler, output_mode: str = "append"
@@ -41,5 +65,8 @@ class StreamRun:
         """
         identity = Location(stream.sparkSession, self.checkpoint) / "stream.json"
         source = identity.compute_once(lambda: f"stream-{uuid4().hex}")
-        writer = self.writer(stream).outputMode(output_mode)
-        return writer.foreachBatch(lambda rows, number: handle(rows, Load(source, number))).start()
+
+        def on_batch(rows: DataFrame, number: int) -> None:
+            handle(rows, Load(source, number))
+
+        return self.start(stream, lambda sink: sink.outputMode(output_mode).foreachBatch(on_batch))

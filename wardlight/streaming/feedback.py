@@ -61,4 +61,5 @@ def start_feedback(
     predictions: DataFrame, labels: DataFrame, path: str, run: StreamRun
 ) -> StreamingQuery:
     """Append each match exactly once to the Parquet table at ``path``."""
-    return run.writer(match_outcomes(predictions, labels)).format("parquet").start(path)
+    matches = match_outcomes(predictions, labels)
+    return run.start(matches, lambda sink: sink.format("parquet").option("path", path))

@@ -11,16 +11,16 @@ Batches must come in arrival order. The rows within a batch may be in any order.
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from wardlight.domain import VITALS
+from wardlight.domain import SAMPLE_KEY, VITALS
 from wardlight.functions.quality import has_flag
 from wardlight.functions.times import to_millis
 from wardlight.models.registry import ModelVersion
-from wardlight.operators import episodes, validation
+from wardlight.operators import live_alerts, validation
 from wardlight.plans.ingest.jobs import write_samples
 from wardlight.session import cached
 from wardlight.sources import schemas
 from wardlight.sources.schemas import DOUBLE, LONG, STRING, TIME, schema
-from wardlight.sources.stores import Stores
+from wardlight.sources.stores import HotTable, Stores
 from wardlight.sources.tables import AppendTable, Layout, Load, MergeTable, every_day
 from wardlight.streaming.batches import BatchHandler, StreamRun
 
@@ -35,20 +35,27 @@ _OPEN_RUN_LAYOUT = Layout(schema(seq=LONG, sensor_id=STRING, ts_smp=TIME, ts_ing
 
 
 def for_each_validated_batch(
-    packets: DataFrame, hot_rows: DataFrame, consume: BatchHandler, run: StreamRun
+    packets: DataFrame, hot: DataFrame | HotTable, consume: BatchHandler, run: StreamRun
 ) -> StreamingQuery:
     """Validate a packet stream and pass each batch of samples to ``consume``.
 
-    The marks start from ``hot_rows`` when the checkpoint is new. They move only after ``consume``
-    has succeeded, so a replayed batch gets the same flags as before.
+    The marks move only after ``consume`` has succeeded, so a replayed batch gets the same flags as
+    before. If ``hot`` is a DataFrame of hot rows, they start from it when the checkpoint is new.
+    If it is the hot table that ``consume`` writes, it is consulted for every batch, so that batch
+    loads made while the stream was stopped count too.
     """
     marks = MergeTable(packets.sparkSession, f"{run.checkpoint}/marks", _MARK_LAYOUT)
-    marks.append(validation.last_seen(hot_rows), Load("seed"))
+    follows_table = isinstance(hot, HotTable)
+    if not follows_table:
+        marks.append(validation.last_seen(hot), Load("seed"))
 
     def handle(batch: DataFrame, load: Load) -> None:
         if marks.has(load):
             return
-        with cached(batch), cached(validation.validate(batch, marks.read())) as samples:
+        known = marks.read()
+        if follows_table:
+            known = known.union(hot.newest().select(*SAMPLE_KEY))
+        with cached(batch), cached(validation.validate(batch, known)) as samples:
             consume(samples, load)
             marks.rewrite(every_day, lambda stored: validation.advance_marks(stored, samples), load)
 
@@ -68,7 +75,7 @@ def start_ingest(packets: DataFrame, stores: Stores, run: StreamRun) -> Streamin
     def store(samples: DataFrame, load: Load) -> None:
         write_samples(samples, stores, load)
 
-    return for_each_validated_batch(packets, stores.hot.newest(), store, run)
+    return for_each_validated_batch(packets, stores.hot, store, run)
 
 
 def start_fever_alerts(
@@ -81,9 +88,9 @@ def start_fever_alerts(
     open_runs = MergeTable(packets.sparkSession, f"{run.checkpoint}/open_runs", _OPEN_RUN_LAYOUT)
 
     def raise_alerts(samples: DataFrame, load: Load) -> None:
-        openings = episodes.fever_run_openings(open_runs.read(), validation.accepted(samples))
+        openings = live_alerts.fever_run_openings(open_runs.read(), validation.accepted(samples))
         with cached(openings):
-            alerts.append(episodes.fever_alerts(openings), load)
+            alerts.append(live_alerts.fever_alerts(openings), load)
             open_runs.rewrite(every_day, lambda _: openings.where("run = 0"), load)
 
     return for_each_validated_batch(packets, hot_rows, raise_alerts, run)

@@ -3,6 +3,8 @@
 The table arrives in several deliveries, and the job is stopped and started again between them.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wardlight.models.linear import LOGISTIC, MEAN
@@ -22,6 +24,10 @@ def _new_run(spark: SparkSession) -> StreamRun:
     return StreamRun(scratch_folder(spark, "stream"))
 
 
+def _new_stateful_run(spark: SparkSession) -> StreamRun:
+    return replace(_new_run(spark), state_partitions=spark.sparkContext.defaultParallelism)
+
+
 def _by_arrival(spark: SparkSession, data_dir: str, name: str) -> tuple[DataFrame, str]:
     return read_table(spark, data_dir, name), "ts_ing"
 
@@ -93,7 +99,7 @@ def stream_connectivity_sessions(spark: SparkSession, data_dir: str) -> DataFram
 
 def stream_drift_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """A daily signal of drift from the training distribution, which can trigger retraining."""
-    history, run = read_table(spark, data_dir, "vitals_history"), _new_run(spark)
+    history, run = read_table(spark, data_dir, "vitals_history"), _new_stateful_run(spark)
     periods = deployed_model(spark, data_dir, MEAN).periods
     monitor = readings.DriftMonitor(spark, scratch_folder(spark, "drift"))
     replay(lambda stream: monitor.follow(stream, history, periods, run), (history, "ts_ing"))
@@ -102,7 +108,7 @@ def stream_drift_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_label_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """The served predictions matched with the outcome labels that followed within a week."""
-    path, run = scratch_folder(spark, "feedback"), _new_run(spark)
+    path, run = scratch_folder(spark, "feedback"), _new_stateful_run(spark)
     replay(
         lambda predictions, labels: feedback.start_feedback(predictions, labels, path, run),
         (read_table(spark, data_dir, "prediction_log"), "scored_at"),
