@@ -1,4 +1,4 @@
-"""The learned shock models, judged on held-out data."""
+"""The learned shock models, measured on held-out data."""
 
 from datetime import UTC, datetime
 

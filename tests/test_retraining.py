@@ -112,6 +112,16 @@ def test_a_rejected_model_leaves_the_registry_alone(spark, tmp_path, changes, ve
     assert (run.decision, run.promoted, len(registry.versions())) == (verdict, None, 1)
 
 
+def test_a_stale_run_cannot_replace_a_model_that_it_never_met(spark, tmp_path):
+    registry, run = registry_with(spark, tmp_path), tmp_path / "run"
+    run.mkdir()
+    (run / "previous.json").write_text("4")
+    registry.register(replace(FIRST, version=5, auprc=0.9))
+
+    with pytest.raises(RuntimeError, match="replaced meanwhile"):
+        retrain(*ward(spark), registry, str(run))
+
+
 def test_no_logistic_model_is_fitted_to_a_single_label(spark, tmp_path):
     registry = registry_with(spark, tmp_path, kind=LOGISTIC)
     run = retrain(*ward(spark, label=lambda _: 1), registry, str(tmp_path / "run"), LOGISTIC)

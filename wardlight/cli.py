@@ -1,4 +1,4 @@
-"""Spark jobs for bedside-monitor telemetry. Each command is safe to run again after a failure."""
+"""Spark jobs for bedside-monitor telemetry. Loads and retrainings are safe to repeat."""
 
 import inspect
 import json
@@ -206,6 +206,9 @@ _COMMANDS: dict[str, tuple[Command, str, str]] = {
 
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="wardlight", description=__doc__)
+    parser.add_argument(
+        "--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting"
+    )
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     for name, (command, required, optional) in _COMMANDS.items():
         options = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
@@ -224,4 +227,5 @@ def main(arguments: Sequence[str] | None = None) -> None:
             print(f"{name}: {inspect.getdoc(query).splitlines()[0]}")
     else:
         command, _, _ = _COMMANDS[args.command]
-        command(SparkSession.getActiveSession() or build_session(), args)
+        settings = dict(setting.split("=", 1) for setting in args.conf)
+        command(SparkSession.getActiveSession() or build_session(settings), args)

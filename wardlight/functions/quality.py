@@ -1,4 +1,4 @@
-"""Judging measurements, and translating between a sample's flags and a reading's code."""
+"""Checking measurements, and translating between a sample's flags and a reading's code."""
 
 import sys
 from collections.abc import Iterable

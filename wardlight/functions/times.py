@@ -77,7 +77,7 @@ def plain_instant(text: Column) -> Column:
 def iso_parts(text: Column | str) -> Column:
     """Split ISO-8601 text into the array that ``iso_instant`` reads; all empty for other text.
 
-    Spark's own cast cannot judge device clocks: it takes ``2026`` or a bare time of day, and
+    Spark's own cast cannot validate device clocks: it takes ``2026`` or a bare time of day, and
     refuses compact forms and decimal commas.
     """
     extended = F.regexp_replace(text, _COMPACT_FORM, "$1-$2-$3T$4:$5:$6")

@@ -13,7 +13,7 @@ NO_METRIC = "no_metric"
 def decide(
     previous: float | None, new: float | None, legacy: float | None, tolerance: float = TOLERANCE
 ) -> str:
-    """Judge a candidate's AUPRC on ``new`` and on ``legacy`` test data.
+    """The verdict on a candidate, from its AUPRC on ``new`` and on ``legacy`` test data.
 
     Both are compared with the ``previous`` model's recorded AUPRC. A difference within
     ``tolerance`` is neither a gain nor a loss.

@@ -78,7 +78,7 @@ def downtime(
     """The outages of each assignment, clipped to the time from ``start`` to ``end``.
 
     An assignment's silences are the one before its first contact, those between its contacts, and
-    the one after its last. Overlapping assignments are judged separately.
+    the one after its last. Overlapping assignments are measured separately.
     """
     spans = _clipped(assignments, start, end)
     contacts = history.where(within("ts_ing", start, end)).select("sensor_id", "ts_ing")

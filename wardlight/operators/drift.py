@@ -54,8 +54,8 @@ def _side_totals() -> tuple[Column, Column]:
 def _with_verdict(rows: DataFrame) -> DataFrame:
     """Replace the histograms ``baseline`` and ``current`` by ``psi`` and ``drifted``."""
     psi = histograms.stability_index(F.col("baseline"), F.col("current"))
-    judged = rows.withColumn("psi", psi).withColumn("drifted", histograms.has_drifted("psi"))
-    return judged.drop("baseline", "current")
+    rated = rows.withColumn("psi", psi).withColumn("drifted", histograms.has_drifted("psi"))
+    return rated.drop("baseline", "current")
 
 
 def vital_drift(history: DataFrame, periods: Periods) -> DataFrame:

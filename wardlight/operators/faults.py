@@ -71,7 +71,7 @@ def misplaced_probes(history: DataFrame) -> DataFrame:
     """The sensor-days with samples whose temperature is plausible while pulse and oxygen fail.
 
     Those two share an optical probe, so the monitor is worn but the probe is off. Values are
-    judged afresh, because the stored codes of old oxygen readings are unreliable.
+    checked afresh, because the stored codes of old oxygen readings are unreliable.
     """
 
     def good(modality: Modality) -> Column:

@@ -18,6 +18,7 @@ from wardlight.domain import SERIES, VITALS
 from wardlight.functions.quality import in_range, is_valid_reading, of_modality
 from wardlight.functions.times import HOUR, elapsed, floor_time, micros, micros_between
 from wardlight.operators.availability import OUTAGE
+from wardlight.operators.broadcasts import broadcast_if_small
 from wardlight.operators.data_quality import with_firmware
 from wardlight.operators.ordered import Ordering, before
 from wardlight.operators.summaries import PERCENTILE_ACCURACY
@@ -104,7 +105,9 @@ def _with_norms(profiles: DataFrame, min_peers: int) -> DataFrame:
     of_peers = learn_norms(profiles, _PEERS).where(F.col("peers") >= min_peers).drop("peers")
     of_fleet = learn_norms(profiles, ["modality"]).withColumnRenamed("norm", "overall")
     norms = {name: F.coalesce(f"norm.{name}", f"overall.{name}") for name in _NORMS}
-    return profiles.join(of_peers, _PEERS, "left").join(of_fleet, "modality").withColumns(norms)
+    with_peers = profiles.join(broadcast_if_small(materialize(of_peers)), _PEERS, "left")
+    # The fleet's norms are one row for each of the three vitals.
+    return with_peers.join(F.broadcast(of_fleet), "modality").withColumns(norms)
 
 
 def detect_faults(

@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH marked AS (
     SELECT *, coalesce(
                flag_type_code = 0 AND ts_smp IS NOT NULL AND isfinite(value)
                AND direction * value > direction * bound,
@@ -14,7 +14,7 @@ WITH judged AS (
 )
 SELECT rule_name, sensor_id, min(ts_smp) AS start_ts, max(ts_smp) AS end_ts, count(*) AS readings,
        arg_max(value, direction * value) AS worst_value
-FROM judged
+FROM marked
 WHERE breach
 GROUP BY rule_name, sensor_id, run
 HAVING readings >= 3

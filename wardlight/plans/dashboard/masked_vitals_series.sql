@@ -1,5 +1,5 @@
 -- uses: stored_hot_rows
-WITH judged AS (
+WITH marked AS (
     SELECT *, hr BETWEEN 0 AND 350 AS hr_ok, "temp" BETWEEN 25 AND 45 AS temp_ok,
            spo2 BETWEEN 0 AND 100 AS spo2_ok, battery BETWEEN 0 AND 100 AS battery_ok
     FROM stored_hot_rows
@@ -14,4 +14,4 @@ SELECT sensor_id, ts_smp,
        CASE spo2_ok WHEN true THEN 'ok' WHEN false THEN 'invalid' ELSE 'missing' END AS spo2_status,
        CASE battery_ok WHEN true THEN 'ok' WHEN false THEN 'invalid' ELSE 'missing' END
            AS battery_status
-FROM judged
+FROM marked

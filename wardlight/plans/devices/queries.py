@@ -1,4 +1,4 @@
-"""Queries that judge the devices by what they sent."""
+"""Queries that assess the devices by what they sent."""
 
 from datetime import UTC, datetime
 

@@ -59,7 +59,7 @@ def seed_last_seen(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_measurements(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every packet's measurements, judged ``OK``, ``NAN`` (missing) or ``INV`` (implausible)."""
+    """Every packet's measurements, marked ``OK``, ``NAN`` (missing) or ``INV`` (implausible)."""
 
     def verdict(modality: Modality) -> Column:
         status = F.coalesce(F.substring_index(value_flag(modality), "_", -1), F.lit("OK"))

@@ -58,7 +58,7 @@ def late_label_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def label_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many of each day's samples have an outcome, to judge when retraining can start."""
+    """How many of each day's samples have an outcome, to tell when retraining can start."""
     history, labels = history_and_labels(spark, data_dir)
     return features.coverage(history, current_labels(labels))
 

@@ -1,5 +1,5 @@
 -- uses: train_and_evaluate, split_bounds
-WITH judged AS (
+WITH measured AS (
     SELECT model_version, display_name,
            (SELECT mean_label FROM fit_baseline_model) AS mean_label,
            (SELECT auprc FROM train_and_evaluate WHERE split = 'TEST_1') AS on_new,
@@ -14,4 +14,4 @@ SELECT model_version AS previous_version, mean_label, on_new AS auprc, on_old AS
        CASE WHEN deploy THEN (SELECT max(model_version) + 1 FROM model_versions) END AS new_version,
        CASE WHEN deploy THEN coalesce(display_name, 'septic-shock-predictor') END AS display_name,
        (SELECT count(*) FROM model_versions) + deploy::INT AS registry_rows
-FROM judged POSITIONAL JOIN split_bounds
+FROM measured POSITIONAL JOIN split_bounds

@@ -86,13 +86,13 @@ def train_and_evaluate(dataset: DataFrame, kind: str, run_folder: str) -> Evalua
 
     def fit() -> dict | None:
         fitted = model_class.fit(dataset.where(F.col("split") == TRAIN))
-        return fitted and asdict(fitted)
+        return asdict(fitted) if fitted else None
 
     with cached(dataset):
         stats = splits.split_stats(dataset)
         saved = (folder / "model.json").compute_once(fit)
-        model = saved and model_class(**saved)
-        scored = model and dataset.withColumn("risk", model.risk())
+        model = model_class(**saved) if saved else None
+        scored = dataset.withColumn("risk", model.risk()) if model else None
         scores = (folder / "metrics.json").compute_once(lambda: held_out_metrics(scored))
     (folder / "bounds.json").compute_once(lambda: asdict(splits.periods_of(stats)))
     return Evaluation(model, stats, scores["AUPRC"], scores["AUPRC_legacy"])
@@ -101,10 +101,13 @@ def train_and_evaluate(dataset: DataFrame, kind: str, run_folder: str) -> Evalua
 def _promote(
     registry: Registry, previous: ModelVersion, evaluation: Evaluation, run_folder: str
 ) -> ModelVersion:
+    """Register the run's model, unless an earlier attempt has done so."""
     versions = registry.versions()
     for registered in versions:
         if registered.run_folder == run_folder:
             return registered
+    if deployed(versions, previous.kind).version != previous.version:
+        raise RuntimeError(f"Version {previous.version} was replaced meanwhile. Start a new run.")
     name = previous.display_name
     entry = ModelVersion(
         version=versions[-1].version + 1,
@@ -142,11 +145,11 @@ def retrain(
     dataset = read_dataset(history.sparkSession, csv.path)
     evaluation = train_and_evaluate(dataset, previous.kind, folder.path)
 
-    def judge() -> dict:
+    def decide() -> dict:
         reason = gate.decide(previous.auprc, evaluation.auprc, evaluation.auprc_legacy, tolerance)
         return {"deploy": reason == gate.ACCEPT, "reason": reason}
 
-    decision = (folder / "decision.json").compute_once(judge)
+    decision = (folder / "decision.json").compute_once(decide)
     promoted = _promote(registry, previous, evaluation, folder.uri) if decision["deploy"] else None
     return Retraining(previous, dataset, evaluation, decision["reason"], promoted)
 
