@@ -13,6 +13,8 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
     """Run ``sql`` with the tables of ``data_dir`` registered as views."""
     with duckdb.connect() as database:
         database.execute("SET TimeZone = 'UTC'")
+        # With several threads on a busy machine, DuckDB's window aggregates are now and then wrong.
+        database.execute("SET threads = 1")
         for name in TABLES:
             path = Path(table_path(data_dir, name))
             files = path / "*.parquet" if path.is_dir() else path

@@ -9,7 +9,8 @@ from pyspark.sql.types import StructField, StructType
 from wardlight.domain import MEASUREMENT_COLUMNS, SAMPLE_KEY
 from wardlight.functions.quality import nan_to_null
 from wardlight.functions.times import utc_date
-from wardlight.session import concurrently
+from wardlight.operators.broadcasts import broadcast_if_small
+from wardlight.session import concurrently, materialize
 from wardlight.sources import schemas
 from wardlight.sources.tables import AppendTable, Layout, Load, MergeTable
 
@@ -54,30 +55,35 @@ class HotTable:
         """Each sensor's newest row."""
         return self.table.read().where(F.col(_SETTLED).isNull()).drop(_SETTLED)
 
-    def _first_backfilled_day(self, rows: DataFrame) -> date:
-        """The first day on which ``rows`` reach behind a newest row. Validated rows never do."""
-        if self.table.is_new():
-            return date.max
-        firsts = rows.groupBy("sensor_id").agg(F.min("ts_smp").alias("first"))
-        behind = firsts.join(self.newest(), "sensor_id").where("first < ts_smp")
-        return behind.agg(utc_date(F.min("first"))).first()[0] or date.max
-
     def upsert(self, rows: DataFrame, load: Load) -> None:
-        """Store ``rows`` in place of any with the same key. They are scanned more than once."""
-        backfilled = self._first_backfilled_day(rows)
+        """Store ``rows`` in place of any with the same key. They are scanned more than once.
+
+        Rows that reach behind their sensor's newest, as validated ones never do, are a backfill.
+        It has the settled days rewritten from its first day on.
+        """
+        if self.has(load):
+            return
+        extents = materialize(
+            rows.groupBy("sensor_id")
+            .agg(F.min("ts_smp").alias("first"), F.max("ts_smp").alias("last"))
+            .join(self.newest().selectExpr("sensor_id", "ts_smp AS stored"), "sensor_id", "full")
+        )
+        (backfill,) = extents.where("first < stored").agg(utc_date(F.min("first"))).first()
+        replacing = rows if backfill else extents.selectExpr("sensor_id", "first AS ts_smp")
+        newest = broadcast_if_small(
+            extents.selectExpr("sensor_id", "greatest(last, stored) AS ts_smp", "true AS is_newest")
+        )
 
         def merged(stored: DataFrame) -> DataFrame:
-            keys = stored.select(*SAMPLE_KEY).union(rows.select(*SAMPLE_KEY))
-            newest = keys.groupBy("sensor_id").agg(F.max("ts_smp").alias("ts_smp"))
             return (
-                stored.join(rows, SAMPLE_KEY, "left_anti")
+                stored.join(replacing, SAMPLE_KEY, "left_anti")
                 .drop(_SETTLED)
                 .unionByName(rows)
-                .join(newest.withColumn("is_newest", F.lit(True)), SAMPLE_KEY, "left")
+                .join(newest, SAMPLE_KEY, "left")
                 .withColumn(_SETTLED, F.when(F.col("is_newest").isNull(), utc_date("ts_smp")))
             )
 
-        self.table.rewrite(lambda day: day is None or day >= backfilled, merged, load)
+        self.table.rewrite(lambda day: day is None or day >= (backfill or date.max), merged, load)
 
 
 class Stores:
