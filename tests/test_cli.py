@@ -6,7 +6,9 @@ import pytest
 
 from tests.builders import column, line, packets, tuples
 from wardlight.cli import main
+from wardlight.plans.training.label_store import LabelStore
 from wardlight.sources.catalog import table_path
+from wardlight.sources.stores import Stores
 
 
 @pytest.fixture
@@ -60,6 +62,31 @@ def test_retraining_and_scoring_share_a_registry(spark, wardlight, small_data, t
     assert spark.read.parquet(str(tmp_path / "scores")).where("risk BETWEEN 0 AND 1").count() > 0
 
 
+def test_exports_and_configured_ranges_are_taken_over(spark, wardlight, small_data, tmp_path):
+    hot, ranges = (table_path(small_data, name) for name in ("stream_data", "modality_ranges"))
+    packets(spark, [line(resp_rate=14)]).write.parquet(str(tmp_path / "packets"))
+
+    wardlight("create-stores", stores=tmp_path / "stores", exported_hot=hot)
+    wardlight("ingest", packets=tmp_path / "packets", stores=tmp_path / "stores", ranges=ranges)
+
+    stores = Stores(spark, str(tmp_path / "stores"))
+    assert stores.hot.read().count() == spark.read.parquet(hot).count() + 1
+    assert ("resp", 14) in tuples(stores.warehouse.read(), "modality", "value")
+
+
+def test_labels_are_merged_and_drift_is_reported(spark, wardlight, small_data, tmp_path):
+    tables = ("vitals_history", "shock_labels", "model_versions")
+    history, labels, versions = (table_path(small_data, name) for name in tables)
+    paths = {"registry": tmp_path / "models", "run": tmp_path / "run"}
+    wardlight("create-registry", registry=paths["registry"], versions=versions)
+
+    wardlight("merge-labels", labels=labels, label_store=tmp_path / "labels")
+    report = json.loads(wardlight("retrain-on-drift", history=history, labels=labels, **paths))
+
+    assert LabelStore(spark, str(tmp_path / "labels")).read().count() > 0
+    assert bool(report["retraining"]) == any(vital["drifted"] for vital in report["drift"])
+
+
 def test_queries_are_listed_and_run_by_name(wardlight, small_data):
     assert "sustained_fever_episodes: Who had" in wardlight("list")
     assert "has_data" in wardlight("query", name="last_seen_per_sensor", data=small_data)

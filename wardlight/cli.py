@@ -221,6 +221,7 @@ def _parser() -> ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the command in ``arguments``, by default those of the process."""
     args = _parser().parse_args(arguments)
     if args.command == "list":
         for name, query in all_queries().items():

@@ -38,6 +38,7 @@ class LogisticModel:
         return self.intercept + self.w_hr * hr + self.w_temp * temp + self.w_spo2 * spo2
 
     def risk(self) -> Column:
+        """The probability of shock for a row that has all vitals."""
         return 1 / (1 + F.exp(-self.log_odds()))
 
     def log_loss(self) -> Column:

@@ -72,6 +72,7 @@ class Registry:
         self._table.append(table, Load("import"))
 
     def versions(self) -> list[ModelVersion]:
+        """All registered models, oldest first."""
         return read_versions(self._table.read())
 
     def register(self, entry: ModelVersion) -> None:

@@ -45,6 +45,7 @@ class Threshold:
     above: bool
 
     def crossed_by(self, column: str) -> Column:
+        """Whether ``column`` lies beyond the limit. NaN never does."""
         value = F.col(column)
         return ~F.isnan(value) & (value > self.limit if self.above else value < self.limit)
 

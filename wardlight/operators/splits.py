@@ -45,6 +45,7 @@ class Periods:
         return F.col("ts_ing").between(self.test_start_ts, self.test_end_ts)
 
     def is_new(self) -> Column:
+        """Whether a row arrived after the model was tested."""
         return F.col("ts_ing") > self.test_end_ts
 
 

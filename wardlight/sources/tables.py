@@ -56,9 +56,11 @@ class Layout:
     cluster_by: Sequence[str] = ()
 
     def day(self) -> Column:
+        """The day under which a row is filed."""
         return utc_date(self.partition_time) if self.partition_time else F.col(self.partition)
 
     def stored_schema(self) -> StructType:
+        """The schema with the partition column, as readers see it."""
         derived = [StructField(self.partition, DATE)] if self.partition_time else []
         return StructType(self.schema.fields + derived)
 
@@ -102,9 +104,11 @@ class AppendTable(_Table):
         return self.root / f"load={quote(load.source, safe='')}_{load.number}"
 
     def has(self, load: Load) -> bool:
+        """Whether ``load`` has been written."""
         return self._folder(load).exists()
 
     def append(self, rows: DataFrame, load: Load) -> None:
+        """Add ``rows``, unless ``load`` has been written before."""
         if not self.has(load):
             self._folder(load).publish(lambda path: self.layout.write(rows, path))
 
@@ -131,6 +135,7 @@ def _day_of(folder: str) -> date | None:
 
 
 def every_day(_: date | None) -> bool:
+    """Chooses the whole table for a rewrite."""
     return True
 
 
@@ -138,7 +143,8 @@ class MergeTable(_Table):
     """A table whose rows can change. A write rewrites only the days that it touches.
 
     The new days go to a fresh folder, and a small version file then lists the folders that make
-    up the table. Running readers keep the version that they started with.
+    up the table. Running readers keep the version that they started with. Read it only through
+    this class: a plain Parquet reader would also see the superseded folders.
     """
 
     def _version_file(self, number: int) -> Location:
@@ -163,6 +169,7 @@ class MergeTable(_Table):
         return reader.parquet(*paths).select(*schema.names)
 
     def has(self, load: Load) -> bool:
+        """Whether ``load`` has been written."""
         return self._current().has(load)
 
     def is_new(self) -> bool:
@@ -198,6 +205,7 @@ class MergeTable(_Table):
         )
 
     def append(self, rows: DataFrame, load: Load) -> None:
+        """Add ``rows``, unless ``load`` has been written before."""
         self.rewrite(lambda _: False, lambda _: rows, load)
 
     def fold(self, rows: DataFrame, reduce: Callable[[DataFrame], DataFrame], load: Load) -> None:

@@ -76,7 +76,9 @@ def stream_risk_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.read().select("seq", "sensor_id", "ts_smp", "model_version", "risk")
 
 
-def _follow_history(spark: SparkSession, data_dir: str, view_class: type) -> DataFrame:
+def _follow_history(
+    spark: SparkSession, data_dir: str, view_class: type[readings.LiveView]
+) -> DataFrame:
     view, run = view_class(spark, scratch_folder(spark, "view")), _new_run(spark)
     replay(lambda stream: view.follow(stream, run), _by_arrival(spark, data_dir, "vitals_history"))
     return view.read()

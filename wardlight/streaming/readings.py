@@ -5,6 +5,7 @@ views that grow with the fleet therefore keep no state in Spark: each batch is r
 results, which are merged into the stored days that they belong to.
 """
 
+from abc import ABC, abstractmethod
 from datetime import timedelta
 from functools import partial
 
@@ -23,7 +24,23 @@ from wardlight.sources.tables import AppendTable, Layout, Load, MergeTable, ever
 from wardlight.streaming.batches import StreamRun
 
 
-class SlidingVitals:
+class LiveView(ABC):
+    """A stored view that batches of long rows are merged into."""
+
+    @abstractmethod
+    def add(self, rows: DataFrame, load: Load) -> None:
+        """Merge one batch, unless the view has that load already."""
+
+    @abstractmethod
+    def read(self) -> DataFrame:
+        """The view as it is now."""
+
+    def follow(self, rows: DataFrame, run: StreamRun) -> StreamingQuery:
+        """Merge every batch of the stream ``rows``."""
+        return run.for_each_batch(rows, self.add)
+
+
+class SlidingVitals(LiveView):
     """Statistics of each sensor's vitals over periods of ``length`` that start every ``slide``."""
 
     LAYOUT = Layout(
@@ -55,14 +72,11 @@ class SlidingVitals:
         partials = summaries.sliding_partials(vitals, self._length, self._slide)
         self._table.fold(partials, partial(summaries.merge_summaries, period="period_start"), load)
 
-    def follow(self, rows: DataFrame, run: StreamRun) -> StreamingQuery:
-        return run.for_each_batch(rows, self.add)
-
     def read(self) -> DataFrame:
         return summaries.finish_summary(self._table.read(), "period_start")
 
 
-class LatestVitals:
+class LatestVitals(LiveView):
     """Each sensor's newest valid value per modality, and the quality of its last report."""
 
     LAYOUT = Layout(
@@ -81,9 +95,6 @@ class LatestVitals:
     def add(self, rows: DataFrame, load: Load) -> None:
         self._table.fold(bedside.as_live_entries(rows), bedside.newest_live_entries, load)
 
-    def follow(self, rows: DataFrame, run: StreamRun) -> StreamingQuery:
-        return run.for_each_batch(rows, self.add)
-
     def read(self) -> DataFrame:
         return self._table.read().select(
             *SERIES,
@@ -94,7 +105,7 @@ class LatestVitals:
         )
 
 
-class ConnectivitySessions:
+class ConnectivitySessions(LiveView):
     """Each sensor's unbroken periods of contact, the still open ones included."""
 
     LAYOUT = Layout(
@@ -120,9 +131,6 @@ class ConnectivitySessions:
 
             self._table.rewrite(lambda day: day >= first_day, extended, load)
 
-    def follow(self, rows: DataFrame, run: StreamRun) -> StreamingQuery:
-        return run.for_each_batch(rows, self.add)
-
     def read(self) -> DataFrame:
         return self._table.read().drop("end_date")
 
