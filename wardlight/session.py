@@ -3,7 +3,7 @@
 import tempfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from typing import Any
 from uuid import uuid4
 
@@ -60,6 +60,11 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return folder.path
 
 
+def working_folder(spark: SparkSession, purpose: str) -> AbstractContextManager[Location]:
+    """A new folder on shared storage for a block of work. It is removed when the block ends."""
+    return Location(spark, _shared_folder(spark)).working_folder(f"wardlight-{purpose}")
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into shared storage, where they outlive any executor."""
     _shared_folder(rows.sparkSession)

@@ -1,7 +1,8 @@
 """Paths on whatever file system the cluster uses, and all-or-nothing writes to them."""
 
 import json
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from typing import Any
 from uuid import uuid4
 
@@ -38,6 +39,17 @@ class Location:
             raise FileExistsError(self.path)
         self._files.deleteOnExit(self._path)
 
+    @contextmanager
+    def working_folder(self, prefix: str) -> Iterator["Location"]:
+        """A new folder in this one for a block of work. It is removed when the block ends."""
+        folder = self / f"{prefix}-{uuid4().hex}"
+        folder.make_temporary_folder()
+        try:
+            yield folder
+        finally:
+            self._files.delete(folder._path, True)
+            self._files.cancelDeleteOnExit(folder._path)
+
     def publish(self, write: Callable[[str], None]) -> None:
         """Have ``write`` fill a hidden neighbour of this path, then rename that into place.
 
@@ -53,18 +65,22 @@ class Location:
         if target.exists() or not self._files.rename(self._path, target._path):
             raise FileExistsError(f"Another run has written {target.path}.")
 
-    def publish_json(self, document: Any) -> None:
-        """Publish a small JSON document as one file."""
+    def publish_bytes(self, content: bytes) -> None:
+        """Publish a small file."""
 
         def write(path: str) -> None:
             stream = self._files.create(Location(self.spark, path)._path, False)
             try:
-                stream.write(json.dumps(document, indent=2, default=str).encode())
+                stream.write(content)
             finally:
                 stream.close()
 
         self.publish(write)
 
+    def publish_json(self, document: Any) -> None:
+        """Publish a small JSON document as one file."""
+        self.publish_bytes(json.dumps(document, indent=2, default=str).encode())
+
     def read_json(self) -> Any:
         stream = self._files.open(self._path)
         try:
