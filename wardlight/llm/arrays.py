@@ -2,6 +2,7 @@
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
@@ -91,6 +92,12 @@ def as_lists(offsets: np.ndarray, values: np.ndarray | pa.Array) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 
 
+def from_lists(lists: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """The offsets and elements of Arrow lists of numbers. A null is an empty list."""
+    lengths = pc.list_value_length(lists).fill_null(0).to_numpy()
+    return offsets_of(lengths), pc.list_flatten(lists).to_numpy()
+
+
 def as_blobs(offsets: np.ndarray, values: np.ndarray) -> pa.Array:
     """An Arrow binary value for each item, which holds its elements as they lie in memory."""
     byte_offsets = pa.array(np.asarray(offsets) * values.itemsize, pa.int32())

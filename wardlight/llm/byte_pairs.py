@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from wardlight.llm.arrays import as_blobs, as_lists, from_blobs, offsets_of
+from wardlight.llm.arrays import as_blobs, as_lists, from_blobs, from_lists, offsets_of
 from wardlight.llm.pair_merging import PairRanks, SliceCache, merge_pairs
 from wardlight.llm.pretokens import pretokenize
 from wardlight.llm.runtime import text_function
@@ -23,10 +23,6 @@ def read_ranks(path: str) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in lines}
 
 
-def _list_offsets(lists: pa.Array) -> np.ndarray:
-    return offsets_of(pc.list_value_length(lists).fill_null(0).to_numpy())
-
-
 class Vocabulary:
     """Tokens by rank. The tables derived from them are built where they are first needed."""
 
@@ -66,11 +62,12 @@ class Vocabulary:
         return pa.StructArray.from_arrays(columns, ["ids", "offsets"])
 
     def decode(self, ids: pa.Array) -> pa.Array:
-        tokens = self._tokens.take(ids.flatten())
+        bounds, numbers = from_lists(ids)
+        tokens = self._tokens.take(numbers)
         if tokens.null_count:
-            raise ValueError("A token id is null or not in the vocabulary.")
+            raise ValueError("A token id is not in the vocabulary.")
         starts, data = from_blobs(tokens, np.uint8)
-        return as_blobs(starts[_list_offsets(ids)], data)
+        return as_blobs(starts[bounds], data)
 
 
 class BytePairCodec:
@@ -87,7 +84,8 @@ class BytePairCodec:
             return vocabulary.value.decode(ids)
 
         def pack(ids: pa.Array) -> pa.Array:
-            return as_blobs(_list_offsets(ids), ids.flatten().to_numpy().astype("<u4"))
+            bounds, numbers = from_lists(ids)
+            return as_blobs(bounds, numbers.astype("<u4"))
 
         self._encode = text_function(
             spark,

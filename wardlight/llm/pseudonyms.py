@@ -18,7 +18,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from wardlight.llm.feistel import Feistel
-from wardlight.llm.runtime import text_function
+from wardlight.llm.runtime import let, text_function
 
 _DAYS = range(date(1900, 1, 1).toordinal(), date(2100, 1, 1).toordinal())
 _MONTHS = (
@@ -205,9 +205,4 @@ def pseudonymize(spark: SparkSession, text: Column, key: bytes) -> Column:
     no care, and texts of any length are searched whole.
     """
     replace = text_function(spark, partial(replace_personal_data, Feistel(key)), _RESULT_TYPE)
-    # The one-element array gives the result a name, so that it is computed once and used twice.
-    completed = F.transform(
-        F.array(replace(text)),
-        lambda result: result.withField("text", F.coalesce(result["text"], text)),
-    )
-    return completed[0]
+    return let(replace(text), lambda new: new.withField("text", F.coalesce(new["text"], text)))

@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 
 from wardlight.llm import pseudonyms, secret_scan
 from wardlight.llm.byte_pairs import BytePairCodec
+from wardlight.llm.decontamination import contamination
+from wardlight.llm.jaccard_join import JaccardJoin
+from wardlight.llm.language_id import train_identifier
+from wardlight.llm.substring_dedup import SubstringDedup
 from wardlight.llm.token_counts import token_count
 from wardlight.sources.catalog import table_path
 
@@ -30,6 +34,45 @@ def _count_where(items: str, field: str, value: str) -> Column:
     return F.size(F.filter(items, lambda item: item[field] == value)).cast("long")
 
 
+def _in_fold(folds: int, fold: int) -> Column:
+    """Whether a row's id puts it in this fold. A row without an id is in none."""
+    return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
+
+
+def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document repeat ten consecutive words of a benchmark item."""
+    docs, items = (read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return contamination(docs, items, window=10).select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language. A quarter is held out of training, to measure the accuracy on."""
+    docs, held_out = read_corpus_table(spark, data_dir, "documents"), _in_fold(4, 2)
+    verdict = train_identifier(docs.where(~held_out)).identify(F.col("text"))
+    return docs.select("doc_id", verdict.alias("verdict")).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        F.col("verdict.lang").alias("lang_pred"),
+        "verdict.score",
+        "verdict.cross_entropy",
+        "verdict.rejected",
+    )
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group under links of at least 85% Jaccard similarity of 4-word shingles."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    groups = JaccardJoin(shingle_words=4, threshold=0.85).groups(docs)
+    return groups.select("doc_id", "n_shingles", "component_id")
+
+
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of BPE tokens, and digests of their ids and of their decoding."""
     codec = BytePairCodec(spark, tokenizer_file("byte_bpe_50k.tiktoken"))
@@ -54,6 +97,18 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return counted.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the 50-byte strings that earlier documents hold."""
+    cut = SubstringDedup(window=50).apply(read_corpus_table(spark, data_dir, "documents"))
+    return cut.select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """The secrets in each document, and how many of them look live or are copied examples."""
 

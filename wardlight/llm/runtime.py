@@ -1,8 +1,9 @@
 """Running numpy code in Spark tasks, and keeping intermediate tables in the shared folder."""
 
 import io
+import math
 import zipfile
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from pathlib import Path
 from uuid import uuid4
@@ -15,7 +16,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from wardlight.llm.arrays import run_bounds
 from wardlight.llm.texts import pieces
 from wardlight.session import scratch_folder, working_folder
 from wardlight.sources.files import Location
@@ -25,6 +25,7 @@ Store = Callable[[DataFrame], DataFrame]
 
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_PARTIAL_SUM_ROWS = 2**20
 
 # A row may hold megabytes, so row groups are small and their size is checked from the first row.
 _PARQUET_OPTIONS = {
@@ -73,6 +74,11 @@ def text_function(
     return lambda text: function(F.make_valid_utf8(text.cast("string")))
 
 
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once however often it is used."""
+    return F.transform(F.array(value), lambda bound: use(bound))[0]
+
+
 def map_batches(
     rows: DataFrame, compute: Callable[[Batches], Iterator[dict]], fields: str
 ) -> DataFrame:
@@ -93,13 +99,31 @@ def map_batches(
     return rows.mapInArrow(as_batches, fields)
 
 
-def keyed_slices(batches: Batches, keys: list[str]) -> Iterator[tuple[tuple, pa.RecordBatch]]:
-    """Cut batches that are sorted by the integer columns ``keys`` wherever those change."""
-    for batch in batches:
-        columns = [batch[key].to_numpy() for key in keys]
-        bounds = run_bounds(*columns).tolist()
-        for start, stop in zip(bounds, bounds[1:]):
-            yield tuple(column[start] for column in columns), batch.slice(start, stop - start)
+def partial_sums(tables: Iterator[pa.Table], keys: list[str]) -> Iterator[dict]:
+    """Sum the other columns by ``keys``, a bounded number of rows at a time, before a shuffle."""
+    for chunk in gathered(tables, len, _PARTIAL_SUM_ROWS):
+        values = [name for name in chunk[0].column_names if name not in keys]
+        groups = pa.concat_tables(chunk).group_by(keys, use_threads=False)
+        sums = groups.aggregate([(name, "sum") for name in values])
+        yield {name.removesuffix("_sum"): sums[name].combine_chunks() for name in sums.column_names}
+
+
+def gathered(items: Iterable, weigh: Callable, limit: int) -> Iterator[list]:
+    """Lists of consecutive items that weigh at most ``limit``, apart from their last item."""
+    chunk, weight = [], 0
+    for item in items:
+        chunk.append(item)
+        weight += weigh(item)
+        if weight >= limit:
+            yield chunk
+            chunk, weight = [], 0
+    if chunk:
+        yield chunk
+
+
+def task_count(spark: SparkSession, total: float, per_task: int) -> int:
+    """Into how many parts to cut ``total`` work, so that each fits a task and all cores help."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), math.ceil(total / per_task))
 
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
