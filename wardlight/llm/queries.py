@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 from wardlight.llm import pseudonyms, secret_scan
 from wardlight.llm.byte_pairs import BytePairCodec
 from wardlight.llm.decontamination import contamination
+from wardlight.llm.embedding_dedup import EmbeddingDedup
 from wardlight.llm.jaccard_join import JaccardJoin
 from wardlight.llm.language_id import train_identifier
 from wardlight.llm.substring_dedup import SubstringDedup
 from wardlight.llm.token_counts import token_count
+from wardlight.llm.toxicity import train_toxicity
 from wardlight.sources.catalog import table_path
 
 PSEUDONYM_KEY_SETTING = "spark.wardlight.pseudonymSecret"
@@ -109,6 +111,25 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity. The labels of a fifth are held out, to measure the accuracy on."""
+    docs, labels = (read_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
+    held_out = _in_fold(5, 0)
+    verdict = train_toxicity(docs, labels.where(~held_out)).score(spark, F.col("text"))
+    return docs.select("doc_id", verdict.alias("verdict")).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "verdict.score",
+        (F.col("verdict.score") >= 0.5).cast("int").alias("predicted"),
+        F.size("verdict.clauses").cast("long").alias("n_clauses"),
+    )
+
+
+def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's group under links of a cosine of at least 0.93 within its label."""
+    return EmbeddingDedup(threshold=0.93).groups(read_corpus_table(spark, data_dir, "embeddings"))
+
+
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """The secrets in each document, and how many of them look live or are copied examples."""
 
