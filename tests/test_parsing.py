@@ -34,6 +34,14 @@ def test_only_one_whole_json_object_is_well_formed(spark):
     assert verdicts == dict.fromkeys(good, False) | dict.fromkeys(bad, True)
 
 
+def test_size_alone_makes_no_packet_malformed(spark):
+    members = [f'"n": {"7" * 1200}', f'"deep": {"[" * 1100}{"]" * 1100}', f'"{"k" * 60_000}": 1']
+    members.append(f'"{"k" * 60_000}\\x": 1')
+    lines = [f"{line()[:-1]}, {member}}}" for member in members]
+
+    assert parsed(spark, lines, "hr") == [72, 72, 72, None]
+
+
 def test_randomly_damaged_lines_are_judged_as_pythons_parser_judges_them(spark):
     chance = random.Random(3)
     lines = []
@@ -54,7 +62,7 @@ def test_measurements_are_numbers_or_numeric_text(spark):
     infinite = [(math.inf, math.inf), (-math.inf, -math.inf)]
     infinite += [("INF", math.inf), ("1e999", math.inf)]
     missing = [ABSENT, None, math.nan, True, [5], {}]
-    missing += ["nan", "", "abc", "36,8", "41f", "0x1p3", "1_0"]
+    missing += ["nan", "", "abc", "36,8", "41f", "0x1p3", "1_0", '"Infinity"']
     cases = numbers + infinite + [(value, None) for value in missing]
 
     found = parsed(spark, [line(heart_rate=sent) for sent, _ in cases], "hr")
@@ -69,6 +77,11 @@ def test_keys_are_exact_and_top_level_and_the_last_value_wins(spark):
         '{"sensor_id": 1772668800.50}': "1772668800.50",
         '{"sensor_id": "1.50"}': "1.50",
         '{"sensor_id": NaN}': "NaN",
+        '{"sensor_id": 1.50, "link": {"sensor_id": 2}}': "1.50",
+        '{"sensor_id": 1, "note": "\\"sensor_id\\": 3,", "sensor\\u005Fid" : -0 }': "-0",
+        '{"sensor_id": 1e999}': "1e999",
+        '{"sensor_id": [1, 2.50, {"a": "]"}], "b": 1}': '[1, 2.50, {"a": "]"}]',
+        '{"sensor_id": "\\"NaN\\""}': '"NaN"',
         '{"sensor_id": "a", "sensor_id": "b"}': "b",
         '{"sensor_id": "a", "sensor_id": null}': None,
         '{"Sensor_ID": "a"}': None,

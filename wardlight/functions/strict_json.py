@@ -5,7 +5,6 @@ glued packets, the line is parsed inside an envelope, as the first of two array
 second is a seal that no device can know, so it is only reached if the line was a single value.
 """
 
-import math
 import re
 import secrets
 
@@ -15,22 +14,35 @@ from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructFi
 
 _SEAL = "s" + secrets.token_hex(8)
 _DAMAGE = "damage"
-_OPTIONS = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": _DAMAGE}
+_OPTIONS = {
+    "allowSingleQuotes": "false",
+    "columnNameOfCorruptRecord": _DAMAGE,
+    **dict.fromkeys(["maxNumLen", "maxNestingDepth", "maxStringLen"], str(2**31 - 1)),
+}
 
 _STRING_TOKEN = r'"((?:[^"\\]++|\\.)*+)"'
+_ANY_TOKEN = rf'{_STRING_TOKEN}(?:\s*+:)?|[\[\]{{}},]|[^"\[\]{{}},]++'
+_NOT_SURELY_A_STRING = r'\A(?:[\[{"]|-?(?:Infinity|\d++(?:\.\d++)?(?:E-?\d++)?)\z)'
 _NUMBER = r"(?i)\A *[+-]?(?:(?:\d++\.?\d*+|\.\d++)(?:e[+-]?\d++)?|inf(?:inity)?) *\z"
 
-# How Spark hands over the bare tokens NaN, Infinity and -Infinity when asked for text.
-_BARE_NAN = '"NaN"'
+# How Spark hands over the bare tokens Infinity and -Infinity when asked for text.
 _BARE_INFINITY = '"Infinity"'
 _BARE_MINUS_INFINITY = '"-Infinity"'
 
+# No option lifts the parser's limit on a key's length, so in lines that could reach it, valid keys
+# lose what follows their first 256 characters.
+_LONGEST_KEY = 50_000
+_CHARACTER = r'(?:[^"\\\x00-\x1f]|\\["\\/bfnrt]|\\u\p{XDigit}{4})'
+_LONG_KEY_OR_STRING = rf'("{_CHARACTER}{{256}}){_CHARACTER}*+("\s*+:)|({_STRING_TOKEN})'
+
 
 def _envelope(line: Column, element: DataType, seal_key: str) -> Column:
     schema = StructType(
         [StructField(_SEAL, ArrayType(element)), StructField(_DAMAGE, StringType())]
     )
     seal = F.to_json(F.create_map(F.lit(seal_key), F.lit(_SEAL)))
+    shortened = F.regexp_replace(line, _LONG_KEY_OR_STRING, "$1$2$3")
+    line = F.when(F.octet_length(line) > _LONGEST_KEY, shortened).otherwise(line)
     text = F.concat(F.lit(f'{{"{_SEAL}":['), line, F.lit(","), seal, F.lit("]}"))
     return F.from_json(text, schema, _OPTIONS)
 
@@ -63,29 +75,44 @@ def read_object(line: Column, keys: list[str]) -> Column:
     return F.explode(F.transform(F.array(envelope), opened))
 
 
+def _spelling(key: str, line: Column) -> Column:
+    """The last top-level value of ``key`` as it stands in a well-formed line.
+
+    This walks through the line's tokens, so it is only for the few values that parsing blurs.
+    """
+    letters = "".join(rf"(?:{re.escape(each)}|\\u(?i:{ord(each):04x}))" for each in key)
+
+    def step(state: Column, token: Column) -> Column:
+        at_top = state["depth"] == 1
+        begins = at_top & token.rlike(rf'\A"{letters}"\s*:')
+        goes_on = state["inside"] & ~(at_top & token.isin(",", "}"))
+        depth = state["depth"] + token.isin("[", "{").cast("int") - token.isin("]", "}").cast("int")
+        text = F.when(begins, "").when(goes_on, F.concat(state["text"], token))
+        return F.struct(
+            depth.alias("depth"),
+            (begins | goes_on).alias("inside"),
+            text.otherwise(state["text"]).alias("text"),
+        )
+
+    start = F.expr("struct(0 AS depth, false AS inside, '' AS text)")
+    walked = F.aggregate(F.regexp_extract_all(line, F.lit(_ANY_TOKEN), 0), start, step)
+    return F.btrim(walked["text"], F.lit(" \t\r\n"))
+
+
 def to_text(value: Column, key: str, line: Column) -> Column:
     """The ``value`` of ``key``: a string decoded, and anything else as its JSON text.
 
-    Spark spells fractional numbers anew, such as 1.7726688E9 for 1772668800.0, so those are
-    looked up in the line.
+    Spark spells what is no string anew, such as 1.5 for 1.50, so that is looked up in the line.
     """
-    token = F.regexp_extract(line, rf'(?s)\A.*"{re.escape(key)}"\s*:\s*(-?\d[\d.eE+-]*)', 1)
-    may_be_number = ~value.contains(":") & value.contains(".")
-    was_bare = value.isin(_BARE_NAN, _BARE_INFINITY, _BARE_MINUS_INFINITY)
-    return (
-        F.when(may_be_number & (token.try_cast("double").cast("string") == value), token)
-        .when(was_bare, F.btrim(value, F.lit('"')))
-        .otherwise(value)
-    )
+    unquoted = F.regexp_substr(_spelling(key, line), F.lit(r'(?s)\A[^"].*'))
+    return F.coalesce(F.when(value.rlike(_NOT_SURELY_A_STRING), unquoted), value)
 
 
-def to_number(value: Column) -> Column:
+def to_number(value: Column, key: str, line: Column) -> Column:
     """A decimal number or an infinity as a double; null for NaN, ``41f``, hex and the like."""
-    return (
-        F.when(value.rlike(_NUMBER), value.try_cast("double"))
-        .when(value == _BARE_INFINITY, math.inf)
-        .when(value == _BARE_MINUS_INFINITY, -math.inf)
-    )
+    looks_bare = value.isin(_BARE_INFINITY, _BARE_MINUS_INFINITY)
+    bare = F.when(looks_bare, _spelling(key, line))
+    return F.when(value.rlike(_NUMBER), value).otherwise(bare).try_cast("double")
 
 
 def typed_keys(line: Column) -> Column:

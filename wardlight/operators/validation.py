@@ -38,7 +38,8 @@ def _parsing_steps(modalities: tuple[Modality, ...]) -> list[dict[str, Column]]:
     for key in (SENSOR_FIELD, TIME_FIELD):
         fields[key] = strict_json.to_text(values[key], key, line)
     for modality in modalities:
-        fields[modality.column] = strict_json.to_number(values[modality.packet_field])
+        key = modality.packet_field
+        fields[modality.column] = strict_json.to_number(values[key], key, line)
     return [{"_record": strict_json.read_object(line, keys)}, fields]
 
 
@@ -81,10 +82,16 @@ def with_event_time(parsed: DataFrame) -> DataFrame:
     return parsed.drop("_parts")
 
 
+def packet_digest() -> Column:
+    """A hash of what a packet holds besides its number."""
+    return F.xxhash64("ts_ing", "line")
+
+
 def decode(packets: DataFrame, modalities: Sequence[Modality] = MODALITIES) -> DataFrame:
     """Everything that each packet tells on its own. Only sensorless ones keep their raw line."""
     decoded = with_event_time(parse_lines(packets, modalities)).drop("event_timestamp")
-    return decoded.withColumn("line", F.when(F.col("sensor_id").isNull(), F.col("line")))
+    raw = F.when(F.col("sensor_id").isNull(), F.col("line"))
+    return decoded.withColumns({"line": raw, "digest": packet_digest()})
 
 
 def last_seen(hot_rows: DataFrame) -> DataFrame:
