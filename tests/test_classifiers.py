@@ -35,6 +35,7 @@ def test_the_classifier_keeps_up_with_logistic_regression_on_held_out_rows(spark
 def test_the_classifier_copes_with_little_to_learn(spark, tmp_path, training_rows, label, risk):
     dataset = spark.range(10).selectExpr(
         f"if(id < {training_rows}, 'TRAIN', 'TEST_1') AS split",
+        "timestamp_seconds(id) AS ts_ing",
         *("70d + id AS hr", "37d AS temp", "97d AS spo2", f"{label} AS label"),
     )
     scored = classifiers.train_shock_classifier(dataset, str(tmp_path))

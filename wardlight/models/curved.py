@@ -1,17 +1,20 @@
-"""A shock classifier whose log-odds are quadratic in the vitals, as an MLlib pipeline.
+"""A shock classifier whose log-odds may be quadratic in the vitals, as an MLlib pipeline.
 
-Risk is not monotone in the vitals: a fast pulse with a high fever is often just a fever, while
-the hours before shock show a mild shift in all three. Squares and products capture that. The fit
-needs only about ten passes over the data, has no random element, and so gives the same model
-however the rows are partitioned.
+Risk need not be monotone in the vitals: a fast pulse with a high fever is often just a fever.
+Squares and products capture that. Whether they, and any trends, are used is decided on the end of
+the training period. A fit needs only about ten passes over the data and has no random element.
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from wardlight.session import concurrently
 
 # Per vital: its usual value, a notable difference, and the limits beyond which artefacts are
 # more likely than a sicker patient.
@@ -24,25 +27,26 @@ _VITAL_SHAPES = {
 # The ridge penalty weighs as much as this many rows: it steadies a small fit and fades in a large.
 _PRIOR_ROWS = 20
 
+# The share of the training period, at its end, on which the terms are chosen.
+_VALIDATION_SHARE = 0.25
+
 
-def _terms(trends: Sequence[str]) -> list[str]:
+def _candidate_terms(trends: Sequence[str]) -> list[list[str]]:
+    """The sets of terms to choose from, the simplest first."""
     vitals = [
         f"((least(greatest({column}, {low}D), {high}D) - {usual}D) / {scale}D)"
         for column, (usual, scale, low, high) in _VITAL_SHAPES.items()
     ]
     products = [f"{one} * {other}" for place, one in enumerate(vitals) for other in vitals[place:]]
-    return [*vitals, *products, *(f"asinh({trend})" for trend in trends)]
+    shapes, extras = [vitals, vitals + products], [f"asinh({trend})" for trend in trends]
+    return shapes + [shape + extras for shape in shapes if extras]
 
 
-def fit_classifier(train: DataFrame, label: str, trends: Sequence[str]) -> PipelineModel | None:
-    """Fit on the vitals and any ``trends`` columns. The model adds a column ``risk``.
-
-    Returns None without training rows. ``train`` is read in every pass, so cache it.
-    """
+def _fit(train: DataFrame, label: str, expressions: list[str]) -> PipelineModel | None:
     size = train.count()
     if not size:
         return None
-    terms = {f"_term_{index}": term for index, term in enumerate(_terms(trends))}
+    terms = {f"_term_{index}": term for index, term in enumerate(expressions)}
     selection = ", ".join(f"{term} AS {name}" for name, term in terms.items())
     stages = [
         SQLTransformer(statement=f"SELECT *, {selection} FROM __THIS__"),
@@ -52,3 +56,25 @@ def fit_classifier(train: DataFrame, label: str, trends: Sequence[str]) -> Pipel
         ),
     ]
     return Pipeline(stages=stages).fit(train)
+
+
+def fit_classifier(train: DataFrame, label: str, trends: Sequence[str]) -> PipelineModel | None:
+    """Fit on the vitals and any ``trends`` columns. The model adds a column ``risk``.
+
+    Each set of terms is fitted to the earlier rows, by ``ts_ing``, and tried on the later ones. The
+    set with the best Brier score is then fitted to all. Returns None without training rows.
+    ``train`` is read in every pass, so cache it.
+    """
+    arrived = F.unix_micros("ts_ing")
+    first, last = train.agg(F.min(arrived), F.max(arrived)).first()
+    if first is None:
+        return None
+    is_later = arrived > last - int(_VALIDATION_SHARE * (last - first))
+
+    def error_of(terms: list[str]) -> float:
+        tried = _fit(train.where(~is_later), label, terms).transform(train.where(is_later))
+        return tried.agg(F.avg((F.col("risk") - F.col(label)) ** 2)).first()[0] or 0.0
+
+    candidates = _candidate_terms(trends)
+    errors = concurrently(train.sparkSession, *(partial(error_of, terms) for terms in candidates))
+    return _fit(train, label, candidates[errors.index(min(errors))])

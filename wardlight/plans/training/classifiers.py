@@ -23,7 +23,7 @@ def _saved_model(
     """Fit and save a model unless the run has one, and load it as a scoring job would."""
     saved = Location(train.sparkSession, run_folder) / "model"
     if not saved.exists():
-        with cached(train.select(label, *VITAL_COLUMNS, *trends)) as rows:
+        with cached(train.select(label, "ts_ing", *VITAL_COLUMNS, *trends)) as rows:
             fitted = fit_classifier(rows, label, trends)
         if fitted is None:
             return None
