@@ -228,6 +228,12 @@ class AwkwardRows:
             rows.append(stay | {"patient_id": patient, "sensor_id": sensor})
         return self.with_copies(rows)
 
+    def loaner_vitals(self) -> list[dict]:
+        return self.vitals_history()
+
+    def spot_checks(self) -> list[dict]:
+        return [row | {"check_id": number} for number, row in enumerate(self.vitals_history())]
+
 
 def write_tables(data_dir: str, **tables: list[dict]) -> str:
     """Write a whole data folder. Tables that are not given are empty."""

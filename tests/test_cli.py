@@ -31,6 +31,12 @@ def test_from_a_dump_to_lookups_fevers_and_expiry(spark, wardlight, tmp_path):
     assert wardlight("ingest-dump", dump=dump, stores=stores, now=now) == "Stored 3 packets.\n"
     assert "stored before" in wardlight("ingest-dump", dump=dump, stores=stores)
     assert "bed-1" in wardlight("fevers", history=stores / "warehouse")
+    assert "bed-1" in wardlight("fevers", history=stores / "warehouse", until="2026-02-10T01:00")
+    assert "bed-1" not in wardlight("fevers", history=stores / "warehouse", since=now)
+    wardlight("compact", stores=stores)
+    wardlight("rebuild-hot", history=stores / "warehouse", stores=tmp_path / "copy")
+    wardlight("export-cells", stores=tmp_path / "copy", output=tmp_path / "cells")
+    assert spark.read.parquet(str(tmp_path / "cells")).count() == 15
     wardlight("recent", stores=stores, hours=1, now=now, sensor="bed-1", output=tmp_path / "recent")
     assert tuples(spark.read.parquet(str(tmp_path / "recent")), "age_ms") == [(1_800_000,)]
 

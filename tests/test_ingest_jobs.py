@@ -1,12 +1,15 @@
 """The batch ingest from files to stores, across repeats and failures."""
 
+from contextlib import contextmanager
+
 import pytest
 
-from tests.builders import at, column, line, packets, tuples
+from tests.builders import at, column, hot_table, line, packets, tuples
 from wardlight.domain import HEART_RATE, Modality
 from wardlight.plans.ingest import audit, jobs
+from wardlight.plans.warehouse.upkeep import rebuild_hot_stores
 from wardlight.sources.packet_files import read_dump
-from wardlight.sources.stores import Stores
+from wardlight.sources.stores import HotTable, Stores
 from wardlight.sources.tables import Load
 
 # The last line is deliberately corrupted.
@@ -26,6 +29,16 @@ def trace(spark, stores):
     return tuples(traced, *traced.columns)
 
 
+@contextmanager
+def crash_before_the_hot_write(error=ConnectionError):
+    def fail(*_):
+        raise ConnectionError
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(error):
+        patch.setattr(HotTable, "upsert", fail)
+        yield
+
+
 def test_the_same_packets_are_stored_once_however_they_are_filed(spark, tmp_path):
     packets(spark, LINES).coalesce(1).write.parquet(str(tmp_path / "one"))
     packets(spark, LINES).repartition(3).write.json(str(tmp_path / "three"))
@@ -80,7 +93,7 @@ def test_a_dump_is_numbered_across_files_and_splits(strained, tmp_path, newest_f
     session = strained.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "100")
 
-    numbered = tuples(read_dump(session, str(tmp_path), at(0), newest_first), "seq", "line")
+    numbered = tuples(read_dump(session, str(tmp_path), newest_first), "arrival", "line")
     assert numbered == list(enumerate(lines[::-1] if newest_first else lines, 1))
 
 
@@ -101,4 +114,54 @@ def test_a_backlog_is_divided_by_utc_day(strained):
 
     lines = [(day.day, column(rows, "line")) for day, rows, _ in loads]
     assert lines == [(1, ["a"]), (2, ["b", "c"])]
-    assert [load for _, _, load in loads] == [Load.of(rows.drop("line")) for _, rows, _ in loads]
+    assert [load for _, _, load in loads] == [Load.of(rows) for _, rows, _ in loads]
+
+
+def test_a_folder_that_gains_files_gives_only_its_new_packets_even_after_a_crash(spark, tmp_path):
+    inbox, stores = str(tmp_path / "inbox"), str(tmp_path / "stores")
+
+    def deliver_and_ingest(first: int, stop: int):
+        packets(spark, LINES[first:stop], first).write.mode("append").parquet(inbox)
+        return jobs.ingest_files(spark, inbox, stores)
+
+    deliver_and_ingest(0, 1)
+    with crash_before_the_hot_write():
+        deliver_and_ingest(1, 3)
+
+    assert column(deliver_and_ingest(3, 6), "seq") == [1, 2, 3, 4, 5]
+    assert trace(spark, Stores(spark, stores)) == TRACE
+
+    packets(spark, [line(99)], 5).write.mode("append").parquet(inbox)
+    with pytest.raises(ValueError, match="number 5"):
+        jobs.ingest_files(spark, inbox, stores)
+
+
+def test_dumps_continue_the_numbers_and_a_retry_keeps_its_own(spark, tmp_path):
+    stores = Stores(spark, str(tmp_path / "stores"))
+    stores.import_hot(hot_table(spark, {"seq": 40}))
+    for name in ("bed-1", "bed-2"):
+        (tmp_path / name).write_text(f"{line(2, sensor_id=name)}\n{line(1, sensor_id=name)}")
+
+    with crash_before_the_hot_write():
+        jobs.ingest_dump(spark, str(tmp_path / "bed-1"), stores.path, clock=at(50))
+    jobs.ingest_dump(spark, str(tmp_path / "bed-1"), stores.path, clock=at(60))
+    second = jobs.ingest_dump(spark, str(tmp_path / "bed-2"), stores.path, clock=at(70))
+
+    assert column(second, "arrival") == [1, 2]
+    assert tuples(audit.stored_packets(stores), "seq", "ts_ing", "warehouse_rows", "in_hot") == [
+        (seq, at(50 if seq < 43 else 70), 4, True) for seq in range(41, 45)
+    ]
+
+
+def test_a_run_resumes_from_a_rebuilt_hot_table_and_is_reported(spark, tmp_path):
+    lost = Stores(spark, str(tmp_path / "lost"))
+    jobs.ingest(packets(spark, LINES), lost, Load("monday"))
+    for _ in range(2):
+        stores = rebuild_hot_stores(spark, f"{lost.path}/warehouse", str(tmp_path / "new"))
+    before = stores.hot.newest()
+    assert column(stores.health.read(), "flags") == [["hr_NAN"], ["TS_IMP"]]
+
+    later = packets(spark, [line(25), line(40), line(event_timestamp="noon"), "{}"], first_seq=9)
+    report = audit.run_report(at(0).date(), jobs.ingest(later, stores, Load("b")), before, stores)
+
+    assert tuples(report, *report.columns) == [(at(0).date(), "bed-1", at(30), 1, 1, 1, 12, 4)]

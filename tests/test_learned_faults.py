@@ -1,10 +1,15 @@
 """The learned fault detector, on a made-up fleet with faults planted in known places."""
 
 import numpy as np
+import pytest
 
 from tests.builders import history, reading, tuples
 from wardlight.operators.learned_faults import detect_faults
-from wardlight.plans.devices.queries import learned_sensor_faults
+from wardlight.plans.devices.queries import (
+    learned_sensor_faults,
+    loaner_sensor_faults,
+    stuck_sensors,
+)
 from wardlight.session import records_frame
 from wardlight.sources.schemas import SENSORS
 
@@ -55,6 +60,45 @@ def test_planted_faults_are_found_and_nothing_else(spark):
     ]
 
 
+@pytest.mark.parametrize("minutes", [30, 60])
+def test_sensors_that_sample_seldom_are_judged_or_said_not_to_be(spark, minutes):
+    fleet = healthy_fleet()
+    fleet["bed-1", "hr"][FAULTY] = fleet["bed-1", "hr"][47]
+    fleet["bed-2", "temp"][60:] += 2
+    rows = [
+        reading(60 * minutes * place, value, sensor_id=sensor, modality=modality)
+        for (sensor, modality), values in fleet.items()
+        for place, value in enumerate(values)
+    ]
+    rows.append(reading(0, 37.0, sensor_id="heard once"))
+
+    faults = detect_faults(history(spark, rows), records_frame(spark, [], SENSORS))
+
+    assert set(tuples(faults, "sensor_id", "modality", "fault")) == {
+        ("bed-1", "hr", "stuck"),
+        ("bed-2", "temp", "jump"),
+        ("heard once", "temp", "not_judged"),
+    }
+
+
+def test_the_query_agrees_with_the_fixed_rule_for_stuck_sensors(spark, medium_data):
+    faults = learned_sensor_faults(spark, medium_data).where("fault = 'stuck'")
+    learned = set(tuples(faults, "sensor_id", "modality"))
+    by_rule = set(tuples(stuck_sensors(spark, medium_data), "sensor_id", "modality"))
+
+    assert len(learned & by_rule) >= max(10, 0.7 * len(by_rule), 0.9 * len(learned))
+
+
+def test_findings_on_loaned_devices_come_with_the_checks_of_their_stretch(spark, medium_data):
+    faults = loaner_sensor_faults(spark, medium_data).toArrow().to_pandas()
+    evidence = faults.groupby("fault")[["checks", "disagreements"]].sum()
+
+    assert (faults.disagreements <= faults.checks).all()
+    assert evidence.checks["stuck"] > evidence.disagreements["stuck"] > 0
+
+
 def test_copies_nulls_and_infinities_give_no_finding_without_a_severity(strained, awkward_data):
-    faults = learned_sensor_faults(strained, awkward_data)
-    assert all(1 <= severity < np.inf for (severity,) in tuples(faults, "severity"))
+    faults = tuples(learned_sensor_faults(strained, awkward_data), "fault", "severity")
+
+    assert faults
+    assert all(fault == "not_judged" or 1 <= severity < np.inf for fault, severity in faults)

@@ -5,12 +5,16 @@ import re
 import pytest
 
 from wardlight.directory import all_queries
+from wardlight.operators.episode_context import vitals_around
+from wardlight.operators.episodes import sustained_episodes
+from wardlight.operators.history import last_transmissions
+from wardlight.sources.catalog import read_table
 
 
 @pytest.fixture
 def plan(capsys, small_data):
-    def explain(session, name: str) -> str:
-        all_queries()[name](session, small_data).explain("formatted")
+    def explain(session, name: str, **options) -> str:
+        all_queries()[name](session, small_data, **options).explain("formatted")
         return capsys.readouterr().out
 
     return explain
@@ -28,7 +32,6 @@ def steps(text: str) -> list[str]:
         "stuck_sensors",
         "battery_cycles",
         "rolling_vitals",
-        "dedup_retransmissions",
         "store_reconciliation",
         "hot_table_scan",
         "pivot_features",
@@ -61,3 +64,29 @@ def test_the_newest_rows_are_trimmed_before_the_shuffle(spark, plan):
 def test_readings_are_shuffled_for_attribution_only_if_assignments_are_large(spark, strained, plan):
     assert "Exchange" not in steps(plan(spark, "attribute_to_patients"))
     assert "Window" in steps(plan(strained, "attribute_to_patients"))
+
+
+def test_a_lookup_of_one_sensors_cells_pushes_its_key_prefix(spark, plan):
+    assert "StringStartsWith(row_key,bed-1#)" in plan(spark, "hot_table_scan", sensors=["bed-1"])
+
+
+@pytest.mark.parametrize(
+    ("job", "passes"),
+    [
+        (last_transmissions, 1),
+        (sustained_episodes, 2),
+        (lambda history: vitals_around(sustained_episodes(history), history), 3),
+    ],
+)
+def test_passes_over_the_history_with_those_made_while_planning(strained, small_data, job, passes):
+    history = read_table(strained, small_data, "vitals_history")
+    rows_read = strained.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    job(history.mapInArrow(counted, history.schema)).toArrow()
+
+    assert rows_read.value == passes * history.count()

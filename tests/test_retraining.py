@@ -2,7 +2,7 @@
 
 import json
 import math
-from dataclasses import replace
+from dataclasses import asdict, replace
 
 import numpy as np
 import pytest
@@ -12,14 +12,16 @@ from tests import by_hand
 from tests.builders import at, history, reading, records, tuples
 from wardlight.models import gate
 from wardlight.models.linear import LOGISTIC, MEAN, LogisticModel, MeanModel
-from wardlight.models.registry import ModelVersion, Registry, deployed
+from wardlight.models.registry import ModelVersion, Registry
 from wardlight.operators import metrics
 from wardlight.operators.splits import Periods
-from wardlight.plans.monitoring.jobs import retrain_on_drift
+from wardlight.plans.monitoring.jobs import retrain_on_drift, score_history
 from wardlight.plans.training import queries
+from wardlight.plans.training.lineage import LINEAGE_LAYOUT, audit_lineage
 from wardlight.plans.training.retraining import retrain
 from wardlight.session import records_frame
-from wardlight.sources.schemas import SHOCK_LABELS
+from wardlight.sources.schemas import MODEL_VERSIONS, SHOCK_LABELS
+from wardlight.sources.tables import Table
 
 FIRST = ModelVersion(4, MEAN, None, Periods(at(0), at(9), at(10), at(19)), LogisticModel(-2.0), 0.1)
 
@@ -44,6 +46,66 @@ def registry_with(spark, tmp_path, **changes) -> Registry:
     return registry
 
 
+def version_rows(spark, registered: dict):
+    """A table of logistic models like the first, from the time of registration of each version."""
+    common = asdict(FIRST.periods) | asdict(FIRST.model) | {"kind": LOGISTIC}
+    rows = [common | {"model_version": n, "registered_at": time} for n, time in registered.items()]
+    return records_frame(spark, rows, MODEL_VERSIONS)
+
+
+def test_a_large_registry_still_gives_its_deployed_model(spark, tmp_path):
+    registry = Registry(spark, str(tmp_path))
+    registry.import_versions(version_rows(spark, dict.fromkeys(range(12_000), at(0))))
+
+    assert registry.deployed(LOGISTIC).version == 11_999
+
+
+def test_scoring_a_grown_history_adds_exactly_the_new_samples(spark, tmp_path):
+    rows = ward(spark)[0].withColumn("ts_smp", F.nullif("ts_smp", F.lit(at(0))))
+    for part in (rows.where("seq % 2 = 0"), rows, rows):
+        scores = score_history(part, FIRST, str(tmp_path))
+    assert tuples(scores.read(), "seq") == [(seq,) for seq in range(40)]
+
+    assert score_history(rows, replace(FIRST, version=5), str(tmp_path)).read().count() == 80
+
+
+def test_lineage_tells_what_a_model_knew_from_what_was_corrected_later(spark, tmp_path):
+    rows, labels = ward(spark)
+    correction = {"sensor_id": "bed-1", "ts_smp": at(2), "label": 1, "labelled_at": at(200)}
+    labels = labels.union(records_frame(spark, [correction], SHOCK_LABELS))
+
+    audit = audit_lineage(rows, labels, version_rows(spark, {1: at(98), 2: at(99)}), str(tmp_path))
+
+    assert tuples(audit, *audit.columns) == [
+        (1, "TEST", 10, 5, 0, 0, 0, 0),
+        (1, "TRAIN", 11, 6, 0, 0, 0, 0),
+        (2, "TEST", 10, 5, 10, 5, 0, 0),
+        (2, "TRAIN", 11, 6, 10, 5, 1, 0),
+    ]
+    written = Table(spark, str(tmp_path), LINEAGE_LAYOUT).read()
+    assert tuples(written, "model_version") == [(2,)] * 20
+
+
+def test_each_fold_is_scored_by_the_best_fit_to_the_other_patients(spark, small_data):
+    wearers = by_hand.defined("attributed_readings", small_data)[["seq", "sensor_id", "patient_id"]]
+    cases = by_hand.defined("labelled_samples", small_data)
+    cases = cases.merge(wearers.dropna().drop_duplicates())
+
+    report = records(queries.patient_cross_validation(spark, small_data), "fold")
+
+    assert [row["fold"] for row in report] == [0, 1, 2, 3, 4]
+    for row in report:
+        own = cases.patient_id % 5 == row["fold"]
+        train, test = cases[~own], cases[own]
+        weights = np.array([row[name] for name in ("intercept", "w_hr", "w_temp", "w_spo2")])
+        errors = by_hand.log_odds(by_hand.logistic_weights(train), train) * (1 - 2 * train.label)
+        area = by_hand.average_precision(test.label, by_hand.log_odds(weights, test))
+        counts = len(train), len(test), test.patient_id.nunique(), test.label.sum()
+        assert tuple(row.values())[1:5] == counts
+        assert row["train_log_loss"] == pytest.approx(np.logaddexp(0, errors).mean(), rel=1e-4)
+        assert row["auprc"] == pytest.approx(area)
+
+
 def test_average_precision_is_stepwise_and_ignores_the_order_of_ties(either_session):
     groups = {
         "varied": [(0, 0.1), (0, 0.4), (1, 0.35), (1, 0.8)],
@@ -88,8 +150,8 @@ def test_an_accepted_model_is_saved_and_registered_once(spark, tmp_path):
     again = retrain(*ward(spark), registry, f"{run}/")
 
     assert again.report() == first.report()
-    assert [each.version for each in registry.versions()] == [4, 5]
-    promoted = deployed(registry.versions(), MEAN)
+    assert tuples(registry.read(), "model_version") == [(4,), (5,)]
+    promoted = registry.deployed(MEAN)
     assert promoted.display_name == "septic-shock-predictor"
     assert promoted.periods == Periods(at(20), at(33), at(34), at(39))
     assert json.loads((run / "model.json").read_text()) == {"mean_label": 0.5}
@@ -109,7 +171,7 @@ def test_a_rejected_model_leaves_the_registry_alone(spark, tmp_path, changes, ve
     registry = registry_with(spark, tmp_path, **changes)
     run = retrain(*ward(spark), registry, str(tmp_path / "run"))
 
-    assert (run.decision, run.promoted, len(registry.versions())) == (verdict, None, 1)
+    assert (run.decision, run.promoted, registry.read().count()) == (verdict, None, 1)
 
 
 def test_a_stale_run_cannot_replace_a_model_that_it_never_met(spark, tmp_path):

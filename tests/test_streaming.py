@@ -1,20 +1,27 @@
 """Streams across batch boundaries, restarts and crashes."""
 
+from dataclasses import replace
 from datetime import timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.builders import at, column, history, hot_table, line, packets, reading, tuples
-from tests.test_ingest_jobs import LINES, TRACE, trace
+from tests.test_ingest_jobs import LINES, TRACE, crash_before_the_hot_write, trace
+from tests.test_retraining import FIRST, registry_with, version_rows, ward
+from wardlight.models.linear import LOGISTIC
+from wardlight.models.registry import Registry
+from wardlight.plans.ingest.audit import stored_packets
+from wardlight.plans.monitoring.jobs import SCORE_LAYOUT
 from wardlight.session import records_frame
 from wardlight.sources import schemas
 from wardlight.sources.packet_files import watch_packets
 from wardlight.sources.stores import Stores
-from wardlight.sources.tables import AppendTable, Load
-from wardlight.streaming import feedback, readings
+from wardlight.sources.tables import Load, Table
+from wardlight.streaming import feedback, readings, rollout
 from wardlight.streaming import packets as jobs
 from wardlight.streaming.batches import StreamRun
+from wardlight.streaming.text import start_text_ingest
 
 
 class Inbox:
@@ -70,7 +77,7 @@ def test_live_ingest_respects_a_batch_load_made_while_it_was_stopped(spark, tmp_
 
 
 def test_a_running_stream_keeps_marks_to_the_microsecond(spark, tmp_path, inbox):
-    samples = AppendTable(spark, str(tmp_path / "samples"), jobs.SAMPLE_LAYOUT)
+    samples = Table(spark, str(tmp_path / "samples"), jobs.SAMPLE_LAYOUT)
     run = StreamRun(str(tmp_path / "checkpoint"), interval="100 milliseconds")
     query = jobs.start_validation(inbox.stream, hot_table(spark, {"ts_smp": at(5)}), samples, run)
     try:
@@ -84,7 +91,7 @@ def test_a_running_stream_keeps_marks_to_the_microsecond(spark, tmp_path, inbox)
 
 
 def test_a_new_checkpoint_is_not_mistaken_for_a_replay(spark, tmp_path):
-    samples = AppendTable(spark, str(tmp_path / "samples"), jobs.SAMPLE_LAYOUT)
+    samples = Table(spark, str(tmp_path / "samples"), jobs.SAMPLE_LAYOUT)
     for name in ("first", "second"):
         inbox = Inbox(spark, tmp_path / name)
         inbox.deliver([line()])
@@ -95,7 +102,7 @@ def test_a_new_checkpoint_is_not_mistaken_for_a_replay(spark, tmp_path):
 
 
 def test_an_alert_comes_once_in_the_batch_that_completes_it(spark, tmp_path, inbox, run):
-    alerts = AppendTable(spark, str(tmp_path / "alerts"), jobs.ALERT_LAYOUT)
+    alerts = Table(spark, str(tmp_path / "alerts"), jobs.ALERT_LAYOUT)
     first, second = (at(1), at(3), 42), (at(7), at(9), 41)
     batches = [
         ([(1, 41), (2, 42), (0, 37)], []),
@@ -127,7 +134,7 @@ def test_a_delayed_batch_can_join_two_sessions_across_midnight(spark, tmp_path):
 
 
 @pytest.mark.parametrize("faster", ["predictions", "labels"])
-def test_feedback_does_not_depend_on_which_stream_is_ahead(spark, tmp_path, faster):
+def test_feedback_does_not_depend_on_the_order_or_repeats_of_either_stream(spark, tmp_path, faster):
     run = StreamRun(str(tmp_path / "checkpoint"), state_partitions=1)
     samples = [{"sensor_id": "bed-1", "ts_smp": at(0) + timedelta(days=days)} for days in (0, 30)]
     served = {"model_version": 1, "score": 0.5}
@@ -148,9 +155,65 @@ def test_feedback_does_not_depend_on_which_stream_is_ahead(spark, tmp_path, fast
         for name, rows in tables.items()
     ]
 
-    for name in sorted(tables, key=lambda name: name != faster):
-        tables[name].write.mode("append").parquet(str(tmp_path / name))
-        feedback.start_feedback(*streams, str(tmp_path / "feedback"), run).awaitTermination()
+    matches = Table(spark, str(tmp_path / "feedback"), feedback.FEEDBACK_LAYOUT)
 
-    assert tuples(spark.read.parquet(str(tmp_path / "feedback")), "request_id") == [(0,), (1,)]
+    # The second pass repeats the newer sample, and brings the older one a month out of order.
+    for since in (at(1), at(0)):
+        for name in sorted(tables, key=lambda name: name != faster):
+            delivery = tables[name].where(tables[name].ts_smp >= since)
+            delivery.write.mode("append").parquet(str(tmp_path / name))
+            feedback.start_feedback(*streams, matches, run).awaitTermination()
+
+    assert tuples(matches.read(), "request_id") == [(0,), (1,)]
     assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+
+
+def test_bare_lines_keep_their_numbers_and_stamps_across_a_crash(spark, tmp_path, run):
+    stores, folder = Stores(spark, str(tmp_path / "stores")), tmp_path / "lines"
+    folder.mkdir()
+    (folder / "b.txt").write_text(f"{line(15)}\n")
+    (folder / "a.txt").write_text(f"{line(20)}\n\n")
+    with crash_before_the_hot_write(StreamingQueryException):
+        start_text_ingest(str(folder), stores, run, lambda: at(100)).awaitTermination()
+
+    (folder / "c.txt").write_text(f"{line(20)}\n{line(19)}")
+    start_text_ingest(str(folder), stores, run, lambda: at(200)).awaitTermination()
+
+    assert tuples(stored_packets(stores), "seq", "ts_ing", "warehouse_rows", "in_hot") == [
+        (1, at(100), 4, False),
+        (2, at(100), 0, False),
+        (3, at(100), 4, False),
+        (4, at(200), 4, True),
+        (5, at(200), 4, False),
+    ]
+    assert column(stores.health.read(), "seq") == [3, 5]
+
+
+def test_a_promotion_reaches_the_next_batch_of_a_running_job(spark, tmp_path, inbox):
+    registry = registry_with(spark, tmp_path, kind=LOGISTIC)
+    scores = Table(spark, str(tmp_path / "scores"), SCORE_LAYOUT)
+    run = StreamRun(str(tmp_path / "checkpoint"), interval="500 milliseconds")
+    inbox.deliver([line(1)])
+    query = jobs.start_scoring(inbox.stream, hot_table(spark), registry, scores, run)
+    try:
+        query.processAllAvailable()
+        registry.register(replace(FIRST, version=5, kind=LOGISTIC))
+        inbox.deliver([line(2)])
+        while scores.read().count() < 2:
+            query.processAllAvailable()
+    finally:
+        query.stop()
+
+    assert column(scores.read(), "model_version") == [4, 5]
+
+
+def test_within_a_batch_each_sample_gets_the_model_deployed_at_its_arrival(spark, tmp_path, run):
+    rows, models, output = (str(tmp_path / name) for name in ("rows", "models", "output"))
+    ward(spark)[0].write.parquet(rows)
+    registered = {1: at(10), 2: at(35), 3: at(30), 4: at(99)}
+    Registry(spark, models).import_versions(version_rows(spark, registered))
+
+    rollout.start_rollout(spark, rows, models, output, run).awaitTermination()
+
+    scored = Table(spark, output, rollout.PREDICTION_LAYOUT).read()
+    assert column(scored, "model_version") == [None] * 10 + [1] * 20 + [3] * 10

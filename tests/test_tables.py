@@ -1,16 +1,20 @@
 """Tables under repeated and failed writes."""
 
-from datetime import date
+from datetime import date, timedelta
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import at, hot_table, tuples
 from wardlight.session import CHECKPOINT_DIR, records_frame, scratch_folder
+from wardlight.sources import files
 from wardlight.sources.files import Location
+from wardlight.sources.journal import Journal
 from wardlight.sources.schemas import LONG, STRING, TIME, schema
 from wardlight.sources.stores import HotTable
-from wardlight.sources.tables import AppendTable, Layout, Load, MergeTable
+from wardlight.sources.tables import Layout, Load, Table
 
 DAY = 86_400
 LAYOUT = Layout(schema(key=STRING, time=TIME, value=LONG, optional=("time",)), "day", "time")
@@ -24,21 +28,19 @@ def rows(spark, *triples):
     return records_frame(spark, listed, LAYOUT.schema.toNullable())
 
 
-@pytest.mark.parametrize("kind", [AppendTable, MergeTable])
-def test_a_load_is_appended_once_and_keeps_its_own_duplicates(spark, tmp_path, kind):
-    table = kind(spark, str(tmp_path), LAYOUT)
+def test_a_load_is_appended_once_and_keeps_its_own_duplicates(spark, tmp_path):
+    table = Table(spark, str(tmp_path), LAYOUT)
     assert table.read().count() == 0
 
     for load in (Load("a/b=c"), Load("other"), Load("a/b=c")):
         table.append(rows(spark, ("x", 0, 1), ("x", 0, 1), ("y", None, 2)), load)
 
-    reopened = kind(spark, str(tmp_path), LAYOUT).read()
+    reopened = Table(spark, str(tmp_path), LAYOUT).read()
     assert tuples(reopened, "key", "day") == [("x", date(2026, 2, 10))] * 4 + [("y", None)] * 2
 
 
-@pytest.mark.parametrize("kind", [AppendTable, MergeTable])
-def test_a_failed_write_leaves_no_rows_and_can_be_repeated(spark, tmp_path, kind):
-    table = kind(spark, str(tmp_path), LAYOUT)
+def test_a_failed_write_leaves_no_rows_and_can_be_repeated(spark, tmp_path):
+    table = Table(spark, str(tmp_path), LAYOUT)
 
     with pytest.raises(Exception, match="Null in required column key"):
         table.append(rows(spark, ("x", 0, 1), (None, DAY, 2)).repartition(2), Load("a"))
@@ -49,10 +51,10 @@ def test_a_failed_write_leaves_no_rows_and_can_be_repeated(spark, tmp_path, kind
 
 
 def test_a_table_with_other_columns_is_refused(spark, tmp_path):
-    AppendTable(spark, str(tmp_path), LAYOUT)
+    Table(spark, str(tmp_path), LAYOUT)
 
     with pytest.raises(ValueError, match="another schema"):
-        AppendTable(spark, str(tmp_path), Layout(schema(key=STRING)))
+        Table(spark, str(tmp_path), Layout(schema(key=STRING)))
 
 
 def total(both):
@@ -60,7 +62,7 @@ def total(both):
 
 
 def test_a_merge_rewrites_only_its_days_and_spares_running_readers(spark, tmp_path):
-    table = MergeTable(spark, str(tmp_path), LAYOUT)
+    table = Table(spark, str(tmp_path), LAYOUT)
     table.append(rows(spark, ("x", 0, 1), ("x", DAY, 2), ("y", DAY, 3)), Load("a"))
     before = table.read()
 
@@ -74,7 +76,7 @@ def test_a_merge_rewrites_only_its_days_and_spares_running_readers(spark, tmp_pa
 
 
 def test_replayed_batches_are_not_counted_twice(spark, tmp_path):
-    table = MergeTable(spark, str(tmp_path), LAYOUT)
+    table = Table(spark, str(tmp_path), LAYOUT)
     for number in (0, 1, 1, 2, 0, 3, 4):
         table.fold(rows(spark, ("x", None, 10**number)), total, Load("stream", number))
 
@@ -82,7 +84,7 @@ def test_replayed_batches_are_not_counted_twice(spark, tmp_path):
 
 
 def test_expiry_keeps_the_row_at_the_cutoff(either_session, tmp_path):
-    table = MergeTable(either_session, str(tmp_path), LAYOUT)
+    table = Table(either_session, str(tmp_path), LAYOUT)
     times = [0, DAY + 99.999, DAY + 100, 2 * DAY]
     table.append(rows(either_session, *(("x", time, n) for n, time in enumerate(times))), Load("a"))
 
@@ -93,6 +95,77 @@ def test_expiry_keeps_the_row_at_the_cutoff(either_session, tmp_path):
     assert table.read().count() == 0
 
 
+def values_on_disk(folder: Path) -> list[int]:
+    tables = (pq.ParquetFile(file).read() for file in folder.rglob("*.parquet"))
+    return sorted(value for table in tables for value in table["value"].to_pylist())
+
+
+def test_a_load_whose_files_were_written_but_not_listed_is_written_again(spark, tmp_path):
+    table = Table(spark, str(tmp_path), LAYOUT)
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(Journal, "write", lambda *_: 1 / 0)
+        table.append(rows(spark, ("x", 0, 1)), Load("a"))
+    assert not table.has(Load("a")) and table.read().count() == 0
+
+    table.append(rows(spark, ("x", 0, 1)), Load("a"))
+    assert table.read().count() == 1 and len(table.superseded_folders()) == 1
+
+
+def test_expired_rows_leave_the_disk_on_request_and_after_the_grace(spark, tmp_path):
+    table = Table(spark, str(tmp_path), LAYOUT)
+    table.append(rows(spark, ("x", 0, 1), ("x", DAY, 2), ("x", DAY + 9, 3), ("x", 2 * DAY, 4)))
+    table.expire("time", at(DAY + 5))
+
+    table.remove_superseded(timedelta(hours=1))
+    assert values_on_disk(tmp_path) == [1, 2, 3, 3, 4]
+    table.remove_superseded()
+    assert values_on_disk(tmp_path) == [3, 4]
+
+
+def test_what_an_earlier_run_wrote_is_listed_but_never_removed(spark, tmp_path, monkeypatch):
+    with monkeypatch.context() as earlier_run:
+        earlier_run.setattr(files, "_made_in_this_run", set())
+        Table(spark, str(tmp_path), LAYOUT).append(rows(spark, ("x", 0, 1)))
+    table = Table(spark, str(tmp_path), LAYOUT, grace=timedelta(0))
+
+    table.expire("time", at(DAY))
+
+    assert values_on_disk(tmp_path) == [1] and len(table.superseded_folders()) == 1
+    with pytest.raises(PermissionError):
+        table.root.remove_own()
+
+
+def test_many_batches_leave_few_files_and_rewrite_few_rows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(Table, "MERGE_AT", 3)
+    table, listed = Table(spark, str(tmp_path), LAYOUT), []
+    for number in range(27):
+        table.append(rows(spark, ("x", number, number)), Load("stream", number))
+        listed.append(len(table.read().inputFiles()))
+
+    assert max(listed) == 6
+    assert values_on_disk(tmp_path) == sorted([*range(27)] * 4)
+    table.remove_superseded()
+    assert values_on_disk(tmp_path) == [value for (value,) in tuples(table.read(), "value")]
+    assert len([*tmp_path.glob("write=*")]) == 1 and len([*tmp_path.glob("_versions/*.json")]) < 9
+    assert table.has(Load("stream", 26)) and not table.has(Load("stream", 27))
+
+
+def test_compaction_rewrites_only_scattered_days_and_remembers_the_loads(spark, tmp_path):
+    table = Table(spark, str(tmp_path), LAYOUT)
+    table.append(rows(spark, ("x", DAY, 9)))
+    for name in "abc":
+        table.append(rows(spark, ("x", 0, 1), ("x", 0, 1), ("y", None, 2)), Load(name))
+    before = tuples(table.read(), "value", "day")
+    tidy_files = table.read(lambda day: day == date(2026, 2, 11)).inputFiles()
+
+    table.compact(rows_per_file=4)
+    table.append(rows(spark, ("x", 0, 1)), Load("c"))
+
+    assert tuples(table.read(), "value", "day") == before
+    assert len(tidy_files) == 1 and set(tidy_files) < set(table.read().inputFiles())
+    assert len(table.read().inputFiles()) <= 4
+
+
 def hot_rows(spark, *pairs):
     return hot_table(spark, *({"ts_smp": at(seconds), "seq": seq} for seconds, seq in pairs))
 
@@ -107,6 +180,7 @@ def test_an_upsert_in_time_order_leaves_settled_files_alone(spark, tmp_path):
     assert tuples(hot.read(), "seq") == [(1,), (3,), (4,), (5,)]
     assert tuples(hot.read(since=at(20)), "seq") == [(4,), (5,)]
     assert tuples(hot.newest(), "seq") == [(5,)]
+    assert len(hot.newest().inputFiles()) == 1
     assert settled and settled < set(hot.read().inputFiles())
 
 

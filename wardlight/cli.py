@@ -11,19 +11,30 @@ from pyspark.sql import DataFrame, SparkSession
 from wardlight.directory import all_queries
 from wardlight.domain import MODALITIES
 from wardlight.models.linear import LOGISTIC, MEAN, MODEL_KINDS
-from wardlight.models.registry import Registry, deployed
+from wardlight.models.registry import Registry
 from wardlight.operators import bedside, episodes
+from wardlight.plans.alerts.periods import episodes_in, period_report
+from wardlight.plans.dashboard.cell_export import export_cells
 from wardlight.plans.ingest.jobs import ingest_dump, ingest_files
-from wardlight.plans.monitoring.jobs import retrain_on_drift, score_history
+from wardlight.plans.monitoring.jobs import SCORE_LAYOUT, retrain_on_drift, score_history
 from wardlight.plans.training.label_store import LabelStore
 from wardlight.plans.training.retraining import retrain_from_paths
+from wardlight.plans.warehouse.upkeep import compact_stores, rebuild_hot_stores
 from wardlight.session import build_session
 from wardlight.sources.catalog import configured_modalities, read_parquet
+from wardlight.sources.history import Period, open_warehouse, read_period
 from wardlight.sources.packet_files import watch_packets
 from wardlight.sources.stores import Stores
-from wardlight.sources.tables import AppendTable
+from wardlight.sources.tables import Table
 from wardlight.streaming.batches import StreamRun
-from wardlight.streaming.packets import ALERT_LAYOUT, start_fever_alerts, start_ingest
+from wardlight.streaming.packets import (
+    ALERT_LAYOUT,
+    start_fever_alerts,
+    start_ingest,
+    start_scoring,
+)
+from wardlight.streaming.rollout import start_rollout
+from wardlight.streaming.text import start_text_ingest
 
 Command = Callable[[SparkSession, Namespace], None]
 
@@ -42,12 +53,14 @@ _OPTIONS = {
     "exported-health": {"help": "Parquet export of a health log to take over"},
     "exported-hot": {"help": "Parquet export of a hot table to take over"},
     "format": {"choices": ["parquet", "orc", "json"], "default": "parquet"},
+    "grace-minutes": {"type": float, "help": "delete what this run supersedes after so long"},
     "history": {"help": "Parquet table of long rows, such as <stores>/warehouse"},
     "hours": {"type": float, "help": "length of the period"},
     "interval": {"help": "such as '10 seconds'; without it, stop when the input is drained"},
     "kind": {"choices": list(MODEL_KINDS), "default": MEAN, "help": "line of models"},
     "label-store": {"help": "folder of the current labels and the rejected rows"},
     "labels": {"help": "Parquet files of delivered outcome labels"},
+    "lines": {"help": "folder in which text files of bare JSON lines appear"},
     "max-batch-bytes": {"type": int, "help": "work off a backlog in batches of this size"},
     "name": {"choices": list(all_queries()), "metavar": "QUERY", "help": "see the list command"},
     "now": {"type": _instant, "help": "ISO-8601 time to use as the clock"},
@@ -56,10 +69,13 @@ _OPTIONS = {
     "packets": {"help": "files with the columns seq, ts_ing and line"},
     "ranges": {"help": "Parquet table of modalities and valid ranges to use"},
     "registry": {"help": "folder of the model registry"},
+    "rows": {"help": "folder in which Parquet files of long rows appear"},
     "run": {"help": "folder for this run's dataset, model and metrics; reuse it to retry"},
     "scores": {"help": "folder of the score table"},
     "sensor": {"action": "append", "help": "only this sensor; may be repeated"},
+    "since": {"type": _instant, "help": "first sample time of the period, in ISO-8601"},
     "stores": {"help": "folder of the hot table, health log, warehouse and quarantine"},
+    "until": {"type": _instant, "help": "end of the period, excluded"},
     "versions": {"help": "Parquet export of a model registry"},
 }
 
@@ -82,6 +98,18 @@ def _print_load(samples: DataFrame | None) -> None:
         print(f"Stored {samples.count()} packets.")
 
 
+def _period(args: Namespace) -> Period | None:
+    if not (args.since or args.until):
+        return None
+    earliest, latest = (limit.replace(tzinfo=UTC) for limit in (datetime.min, datetime.max))
+    return Period(args.since or earliest, args.until or latest)
+
+
+def _live_stores(spark: SparkSession, args: Namespace) -> Stores:
+    grace = None if args.grace_minutes is None else timedelta(minutes=args.grace_minutes)
+    return Stores(spark, args.stores, grace)
+
+
 def _create_stores(spark: SparkSession, args: Namespace) -> None:
     """Create the stores that are missing, and optionally fill them from exports."""
     stores = Stores(spark, args.stores)
@@ -108,13 +136,33 @@ def _stream_ingest(spark: SparkSession, args: Namespace) -> None:
     """Ingest the packet files that appear in a folder."""
     packets = watch_packets(spark, args.packets, args.format, args.max_batch_bytes)
     run = StreamRun(args.checkpoint, args.interval)
-    start_ingest(packets, Stores(spark, args.stores), run).awaitTermination()
+    start_ingest(packets, _live_stores(spark, args), run).awaitTermination()
+
+
+def _stream_text(spark: SparkSession, args: Namespace) -> None:
+    """Number, stamp and ingest the bare JSON lines that appear in a folder."""
+    run = StreamRun(args.checkpoint, args.interval)
+    start_text_ingest(args.lines, _live_stores(spark, args), run).awaitTermination()
+
+
+def _stream_score(spark: SparkSession, args: Namespace) -> None:
+    """Score the packet files that appear in a folder with whichever model is deployed."""
+    packets = watch_packets(spark, args.packets, args.format, args.max_batch_bytes)
+    registry, scores = Registry(spark, args.registry), Table(spark, args.scores, SCORE_LAYOUT)
+    hot, run = Stores(spark, args.stores).hot.newest(), StreamRun(args.checkpoint, args.interval)
+    start_scoring(packets, hot, registry, scores, run).awaitTermination()
+
+
+def _stream_rollout(spark: SparkSession, args: Namespace) -> None:
+    """Score the long rows that appear in a folder with the model deployed when each arrived."""
+    run = StreamRun(args.checkpoint, args.interval)
+    start_rollout(spark, args.rows, args.registry, args.scores, run).awaitTermination()
 
 
 def _stream_alerts(spark: SparkSession, args: Namespace) -> None:
     """Raise fever alerts from the packet files that appear in a folder."""
     packets = watch_packets(spark, args.packets, args.format, args.max_batch_bytes)
-    alerts = AppendTable(spark, args.alerts, ALERT_LAYOUT)
+    alerts = Table(spark, args.alerts, ALERT_LAYOUT)
     hot, run = Stores(spark, args.stores).hot.newest(), StreamRun(args.checkpoint, args.interval)
     start_fever_alerts(packets, hot, alerts, run).awaitTermination()
 
@@ -127,6 +175,23 @@ def _expire(spark: SparkSession, args: Namespace) -> None:
         print(folder)
 
 
+def _compact(spark: SparkSession, args: Namespace) -> None:
+    """Merge the small files of each stored day, and list the folders that can then be deleted."""
+    for folder in compact_stores(spark, args.stores).superseded_folders():
+        print(folder)
+
+
+def _rebuild_hot(spark: SparkSession, args: Namespace) -> None:
+    """Restore a lost hot table and health log from the warehouse."""
+    rebuild_hot_stores(spark, args.history, args.stores)
+
+
+def _export_cells(spark: SparkSession, args: Namespace) -> None:
+    """Export both hot tables as keyed cells for a key-value store."""
+    stores = Stores(spark, args.stores)
+    export_cells(stores.hot.read(), stores.health.read(), args.output)
+
+
 def _recent(spark: SparkSession, args: Namespace) -> None:
     """Look up the latest vitals in the hot table."""
     now, period = args.now or datetime.now(UTC), timedelta(hours=args.hours)
@@ -135,9 +200,17 @@ def _recent(spark: SparkSession, args: Namespace) -> None:
 
 
 def _fevers(spark: SparkSession, args: Namespace) -> None:
-    """Find the sustained fevers in a warehouse."""
-    history = bedside.of_sensors(read_parquet(spark, args.history, "vitals_history"), args.sensor)
-    _deliver(episodes.sustained_episodes(history), args.output)
+    """Find the sustained fevers in a warehouse, or those that overlap a period."""
+    if period := _period(args):
+        found = episodes_in(open_warehouse(spark, args.history), period)
+    else:
+        found = episodes.sustained_episodes(read_parquet(spark, args.history, "vitals_history"))
+    _deliver(bedside.of_sensors(found, args.sensor), args.output)
+
+
+def _period_report(spark: SparkSession, args: Namespace) -> None:
+    """Review each sensor's data quality, risk and fevers in one period of a warehouse."""
+    _deliver(period_report(spark, args.history, args.registry, _period(args)), args.output)
 
 
 def _merge_labels(spark: SparkSession, args: Namespace) -> None:
@@ -167,9 +240,12 @@ def _retrain_on_drift(spark: SparkSession, args: Namespace) -> None:
 
 
 def _score(spark: SparkSession, args: Namespace) -> None:
-    """Score a warehouse with the deployed logistic model."""
-    model = deployed(Registry(spark, args.registry).versions(), LOGISTIC)
-    score_history(read_parquet(spark, args.history, "vitals_history"), model, args.scores)
+    """Score what the deployed logistic model has not scored yet in a warehouse, or in a period."""
+    if period := _period(args):
+        history = read_period(open_warehouse(spark, args.history), period)
+    else:
+        history = read_parquet(spark, args.history, "vitals_history")
+    score_history(history, Registry(spark, args.registry).deployed(LOGISTIC), args.scores)
 
 
 def _query(spark: SparkSession, args: Namespace) -> None:
@@ -185,21 +261,32 @@ _COMMANDS: dict[str, tuple[Command, str, str]] = {
     "stream-ingest": (
         _stream_ingest,
         "packets stores checkpoint",
+        "format interval max-batch-bytes grace-minutes",
+    ),
+    "stream-text": (_stream_text, "lines stores checkpoint", "interval grace-minutes"),
+    "stream-score": (
+        _stream_score,
+        "packets stores registry scores checkpoint",
         "format interval max-batch-bytes",
     ),
+    "stream-rollout": (_stream_rollout, "rows registry scores checkpoint", "interval"),
     "stream-alerts": (
         _stream_alerts,
         "packets stores alerts checkpoint",
         "format interval max-batch-bytes",
     ),
     "expire": (_expire, "stores hours", "now"),
+    "compact": (_compact, "stores", ""),
+    "rebuild-hot": (_rebuild_hot, "history stores", ""),
+    "export-cells": (_export_cells, "stores output", ""),
     "recent": (_recent, "stores hours", "sensor now output"),
-    "fevers": (_fevers, "history", "sensor output"),
+    "fevers": (_fevers, "history", "since until sensor output"),
+    "period-report": (_period_report, "history registry since until", "output"),
     "merge-labels": (_merge_labels, "labels label-store", ""),
     "create-registry": (_create_registry, "registry versions", ""),
     "retrain": (_retrain, "history labels registry run", "kind balanced"),
     "retrain-on-drift": (_retrain_on_drift, "history labels registry run", "kind"),
-    "score": (_score, "history registry scores", ""),
+    "score": (_score, "history registry scores", "since until"),
     "query": (_query, "name data", "output"),
 }
 

@@ -1,4 +1,4 @@
-"""Decoding the eight-byte big-endian numbers that key-value exports hold."""
+"""The eight-byte big-endian numbers that key-value exports hold."""
 
 import math
 
@@ -19,6 +19,17 @@ def big_endian_long(cell: Column | str) -> Column:
     return F.when(F.octet_length(cell) == 8, F.conv(F.hex(cell), 16, -10).cast("long"))
 
 
+def big_endian_bytes(number: Column) -> Column:
+    """A signed integer as eight bytes."""
+    return F.unhex(F.lpad(F.hex(number), 16, "0"))
+
+
+def bits_of_double(value: Column) -> Column:
+    """The bit pattern of a double, with one pattern for every NaN; null for null."""
+    bits = F.reflect(F.lit("java.lang.Double"), F.lit("doubleToLongBits"), value)
+    return F.when(value.isNotNull(), bits.cast("long"))
+
+
 def double_from_bits(bits: Column) -> Column:
     """The double whose bit pattern is ``bits``, exactly; null for NaN."""
     exponent = F.shiftrightunsigned(bits, _FRACTION_BITS).bitwiseAND(_EXPONENT_MASK)

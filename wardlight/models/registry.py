@@ -1,10 +1,9 @@
 """The model registry. Of each kind of model, the highest version is the deployed one."""
 
-from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from wardlight.models.linear import LogisticModel
@@ -12,7 +11,7 @@ from wardlight.operators.splits import Periods
 from wardlight.session import records_frame
 from wardlight.sources.catalog import settings_rows
 from wardlight.sources.schemas import MODEL_VERSIONS
-from wardlight.sources.tables import AppendTable, Layout, Load
+from wardlight.sources.tables import Layout, Load, Table
 
 
 @dataclass(frozen=True)
@@ -52,12 +51,18 @@ def read_versions(table: DataFrame) -> list[ModelVersion]:
     return sorted(map(ModelVersion.from_row, settings_rows(table)), key=lambda each: each.version)
 
 
-def deployed(versions: Sequence[ModelVersion], kind: str) -> ModelVersion:
-    """The model of ``kind`` that is in service."""
-    of_kind = [each for each in versions if each.kind == kind]
-    if not of_kind:
+def newest(table: DataFrame, condition: Column) -> ModelVersion | None:
+    """The highest version that meets ``condition``. Only that row is fetched."""
+    row = table.where(condition).orderBy(F.desc("model_version")).first()
+    return row and ModelVersion.from_row(row)
+
+
+def deployed(table: DataFrame, kind: str) -> ModelVersion:
+    """The model of ``kind`` that is in service, by a table of model versions."""
+    model = newest(table, F.col("kind") == kind)
+    if model is None:
         raise LookupError(f"The registry has no model of kind {kind!r}.")
-    return max(of_kind, key=lambda each: each.version)
+    return model
 
 
 class Registry:
@@ -65,15 +70,19 @@ class Registry:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path
-        self._table = AppendTable(spark, path, Layout(MODEL_VERSIONS))
+        self._table = Table(spark, path, Layout(MODEL_VERSIONS))
+
+    def import_versions(self, table: DataFrame, number: int = 0) -> None:
+        """Take over exported versions, once. Each further export needs a higher ``number``."""
+        self._table.append(table, Load("import", number))
 
-    def import_versions(self, table: DataFrame) -> None:
-        """Take over an exported registry, once."""
-        self._table.append(table, Load("import"))
+    def read(self) -> DataFrame:
+        """One row per registered model."""
+        return self._table.read()
 
-    def versions(self) -> list[ModelVersion]:
-        """All registered models, oldest first."""
-        return read_versions(self._table.read())
+    def deployed(self, kind: str) -> ModelVersion:
+        """The model of ``kind`` that is in service now."""
+        return deployed(self.read(), kind)
 
     def register(self, entry: ModelVersion) -> None:
         """Append ``entry``, which deploys it. Fails if another run has taken its version."""

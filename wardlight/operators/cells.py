@@ -1,16 +1,46 @@
-"""Turning a cell-level export of the hot tables, as a key-value store keeps them, into rows."""
+"""The hot tables as the cells in which a key-value store keeps them, and back."""
+
+import math
+from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlight.domain import MEASUREMENT_COLUMNS, MODALITIES
-from wardlight.functions.binary import big_endian_long, double_from_bits, time_from_millis
+from wardlight.functions.binary import (
+    big_endian_bytes,
+    big_endian_long,
+    bits_of_double,
+    double_from_bits,
+    time_from_millis,
+)
+
+CELL_KEY = ["table_id", "row_key", "family", "qualifier"]
 
 # A row key is "<sensor>#<number>", where the number is this value minus epoch milliseconds.
 REVERSED_TIME_BASE = 9_999_999_999_999
 
 # The exported table whose keys hold the sample time. All others are keyed by arrival.
 KEYED_BY_SAMPLE_TIME = "stream_data"
+KEYED_BY_ARRIVAL = "health_check"
+
+
+def _key_parts() -> tuple[Column, Column]:
+    """The sensor and the number in a row key."""
+    key = F.when(F.col("row_key").contains("#"), F.col("row_key"))
+    number = F.substring_index(key, "#", -1)
+    sensor = F.left(key, F.length(key) - F.length(number) - 1)
+    return sensor, F.when(number.rlike(r"\A-?\d{1,18}\z"), number.cast("long"))
+
+
+def cells_of(cells: DataFrame, sensors: Sequence[str] | None) -> DataFrame:
+    """The cells of exactly these sensors, or all. The key prefixes are pushed into the scan."""
+    if sensors is None:
+        return cells
+    prefixes = (F.col("row_key").startswith(f"{sensor}#") for sensor in sensors)
+    return cells.where(reduce(or_, prefixes, F.lit(False)) & _key_parts()[0].isin(list(sensors)))
 
 
 def _newest(family: str, qualifier: str) -> Column:
@@ -33,16 +63,56 @@ def decode_cells(cells: DataFrame) -> DataFrame:
             F.sort_array(flags).alias("flags"),
         )
     )
-    key = F.when(F.col("row_key").contains("#"), F.col("row_key"))
-    number = F.substring_index(key, "#", -1)
-    key_millis = REVERSED_TIME_BASE - F.when(number.rlike(r"\A-?\d{1,18}\z"), number.cast("long"))
+    sensor, number = _key_parts()
+    key_millis = REVERSED_TIME_BASE - number
     by_sample = F.col("table_id") == KEYED_BY_SAMPLE_TIME
     return rows.select(
         "table_id",
         "row_key",
-        F.left(key, F.length(key) - F.length(number) - 1).alias("sensor_id"),
+        sensor.alias("sensor_id"),
         time_from_millis(F.when(by_sample, key_millis).otherwise(F.col("ts_smp"))).alias("ts_smp"),
         time_from_millis(F.when(by_sample, F.col("ts_ing")).otherwise(key_millis)).alias("ts_ing"),
         *(double_from_bits(F.col(column)).alias(column) for column in MEASUREMENT_COLUMNS),
         "flags",
     )
+
+
+def newest_row(cells: DataFrame, sensor: str) -> DataFrame:
+    """The decoded newest row of one sensor among the cells of one table, if it has any."""
+    own = cells_of(cells, [sensor])
+    (newest,) = own.agg(F.min_by("row_key", _key_parts()[1])).first()
+    return decode_cells(own.where(F.col("row_key") == newest))
+
+
+def _as_cells(rows: DataFrame, table_id: str, key_time: str, other_time: str) -> DataFrame:
+    def cell(family: str, qualifier: Column | str, value: Column) -> Column:
+        parts = {"family": F.lit(family), "qualifier": F.lit(qualifier), "cell_value": value}
+        return F.struct(*(part.alias(name) for name, part in parts.items()))
+
+    numbers = F.array(
+        cell("meta", other_time, big_endian_bytes(F.unix_millis(other_time))),
+        *(cell("vitals", each.name, big_endian_bytes(F.col(each.column))) for each in MODALITIES),
+    )
+    flags = F.transform("flags", lambda flag: cell("flag", flag, F.lit(b"1")))
+    row_key = F.concat_ws("#", "sensor_id", REVERSED_TIME_BASE - F.unix_millis(key_time))
+    keys = F.lit(table_id).alias("table_id"), row_key.alias("row_key")
+    return (
+        rows.withColumns({name: bits_of_double(F.col(name)) for name in MEASUREMENT_COLUMNS})
+        .select(*keys, "seq", "ts_ing", F.inline(F.concat(numbers, flags)))
+        .dropna(subset=["qualifier", "cell_value"])
+    )
+
+
+def encode_cells(hot: DataFrame, health: DataFrame) -> DataFrame:
+    """One version of each cell of both tables. Of rows that share a key, the highest seq wins it.
+
+    A missing vital is NaN in the hot table, and has no cell in the health log.
+    """
+    filled = {name: F.coalesce(name, F.lit(math.nan)) for name in MEASUREMENT_COLUMNS}
+    hot = hot.withColumns(filled | {"flags": F.array().cast("array<string>")})
+    return (
+        _as_cells(hot, KEYED_BY_SAMPLE_TIME, "ts_smp", "ts_ing")
+        .union(_as_cells(health, KEYED_BY_ARRIVAL, "ts_ing", "ts_smp"))
+        .groupBy(*CELL_KEY)
+        .agg(F.max("ts_ing").alias("cell_ts"), F.max_by("cell_value", "seq").alias("cell_value"))
+    )

@@ -49,6 +49,10 @@ class Threshold:
         value = F.col(column)
         return ~F.isnan(value) & (value > self.limit if self.above else value < self.limit)
 
+    def breached(self) -> Column:
+        """Whether a long row of the threshold's modality is valid and beyond it. Never null."""
+        return (has_code(CODE_VALID) & self.crossed_by("value")).eqNullSafe(True)
+
 
 FEVER = Threshold("fever", TEMPERATURE, FEVER_TEMPERATURE, above=True)
 WARD_THRESHOLDS = (
@@ -60,8 +64,7 @@ WARD_THRESHOLDS = (
 
 def marked_readings(history: DataFrame, threshold: Threshold = FEVER) -> DataFrame:
     """All rows of the threshold's modality, with ``breach`` set on valid ones beyond it."""
-    breach = (has_code(CODE_VALID) & threshold.crossed_by("value")).eqNullSafe(True)
-    return history.where(of_modality(threshold.modality)).withColumn("breach", breach)
+    return history.where(of_modality(threshold.modality)).withColumn("breach", threshold.breached())
 
 
 def _breach_runs(marked: DataFrame, keys: list[str], min_readings: int, **measures) -> DataFrame:
@@ -201,20 +204,22 @@ def _search_starts(readings: DataFrame) -> DataFrame:
 def episode_changes(stored: DataFrame, history: DataFrame, new_rows: DataFrame) -> DataFrame:
     """The fever episodes that ``new_rows`` add to, or remove from, the ``stored`` ones.
 
-    ``stored`` holds the episodes of ``history``. Late rows can split an episode of any age, but
-    only the part of each sensor's history that can have changed is sorted again. ``history`` and
-    ``new_rows`` are scanned twice.
+    ``stored`` holds the episodes of ``history``. Only the load's sensors that have a new breach or
+    a stored episode are looked at. Late rows can split an episode of any age, but only the part of
+    such a sensor's history that can have changed is sorted again. ``history`` is scanned once.
     """
     old, new = (
         marked_readings(rows).select("sensor_id", *READING_ORDER, "breach")
         for rows in (history, new_rows)
     )
-    readings = _tagged_union(old, new)
+    feverish = new.where("breach").select("sensor_id").union(stored.select("sensor_id"))
+    affected = broadcast_if_small(materialize(new.select("sensor_id").intersect(feverish)))
+    readings = materialize(_tagged_union(old, new).join(affected, "sensor_id", "left_semi"))
     starts = broadcast_if_small(materialize(_search_starts(readings)))
 
     def in_reach(rows: DataFrame, time: str) -> DataFrame:
         same_sensor = F.col("sensor_id") == F.col("changed_sensor")
         return rows.join(starts, same_sensor & (_hour(time) >= F.col("from_hour")), "left_semi")
 
-    found = _breach_runs(materialize(in_reach(readings, "ts_smp")), ["sensor_id"], MIN_READINGS)
+    found = _breach_runs(in_reach(readings, "ts_smp"), ["sensor_id"], MIN_READINGS)
     return compare_episodes(in_reach(stored, "start_ts"), found).where(F.col("change") != "kept")

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlight import domain
@@ -12,10 +12,11 @@ from wardlight.functions.quality import (
     has_accepted_time,
     has_code,
     in_range,
+    names_present,
     nan_to_null,
     of_modality,
+    value_flag,
 )
-from wardlight.operators.ordered import Ordering
 
 
 def with_new_code(history: DataFrame, modalities: Sequence[Modality]) -> DataFrame:
@@ -48,20 +49,37 @@ def code_changes(recoded: DataFrame) -> DataFrame:
 def last_transmissions(history: DataFrame) -> DataFrame:
     """One reading per sensor, accepted time and modality: the last sent, whatever its quality.
 
-    A window does this in one shuffle, but gives all copies of a reading to one task. If some
-    reading has that many, aggregation takes its place: it shuffles twice, but combines first.
+    Copies are combined before each shuffle, so a reading may have any number of them.
     """
     reading = ["sensor_id", "ts_smp", "modality"]
-    reported = [*ARRIVAL_ORDER, "value", "flag_type_code"]
-    rows = history.where(has_accepted_time())
-    if Ordering.fit(rows, reading, []).heavy_ties:
-        last, sent = F.max(F.struct(*reported)), F.count_distinct(*ARRIVAL_ORDER)
-        grouped = rows.groupBy(*reading).agg(last.alias("last"), sent.alias("transmissions"))
-        return grouped.select(*reading, "last.*", "transmissions")
-    copies = Window.partitionBy("ts_smp", "sensor_id", "modality").orderBy(*ARRIVAL_ORDER)
-    sent = F.dense_rank().over(copies).cast("long")
-    counted = rows.withColumns({"transmissions": sent, "next": F.lead("seq").over(copies)})
-    return counted.where(F.col("next").isNull()).select(*reading, *reported, "transmissions")
+    last = F.max(F.struct(*ARRIVAL_ORDER, "value", "flag_type_code")).alias("last")
+    sent = F.count_distinct(*ARRIVAL_ORDER).alias("transmissions")
+    grouped = history.where(has_accepted_time()).groupBy(*reading).agg(last, sent)
+    return grouped.select(*reading, "last.*", "transmissions")
+
+
+def samples_of(history: DataFrame) -> DataFrame:
+    """The flagged wide samples that the long rows of the standard modalities were made from.
+
+    The verdict on the time is read from the codes. The values are judged anew, since old codes may
+    be wrong and a bad time hides them.
+    """
+    values = (
+        F.max(F.when(of_modality(each), nan_to_null("value"))).alias(each.column)
+        for each in MODALITIES
+    )
+    unreadable = F.bool_or(has_code(domain.CODE_INVALID_TIME)) | F.max("ts_smp").isNull()
+    time_flag = F.when(unreadable, domain.INVALID_TIME_FLAG).when(
+        F.bool_or(has_code(domain.CODE_IMPOSSIBLE_TIME)), domain.IMPOSSIBLE_TIME_FLAG
+    )
+    sampled = F.when(unreadable, domain.PLACEHOLDER_TIME).otherwise(F.max("ts_smp"))
+    times = sampled.alias("ts_smp"), F.max("ts_ing").alias("ts_ing")
+    return (
+        history.where(of_modality(*MODALITIES))
+        .groupBy("sensor_id", "seq")
+        .agg(*times, *values, time_flag.alias("flags"))
+        .withColumn("flags", names_present([F.col("flags"), *map(value_flag, MODALITIES)]))
+    )
 
 
 def disagreements(hot: DataFrame, history: DataFrame, since: datetime) -> DataFrame:

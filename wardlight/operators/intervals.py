@@ -86,12 +86,12 @@ def aggregate_spans(
     """Add to each of the distinct ``spans`` the ``measures`` of its sensor's ``points`` inside it.
 
     A measure is ``F.sum``, ``F.min`` or ``F.max`` with the value to aggregate, and is null for a
-    span without points. Both inputs are scanned more than once.
+    span without points. ``spans`` is scanned more than once, and ``points`` once.
     """
     values = [value.alias(name) for name, (_, value) in measures.items()]
     combined = [combine(name).alias(name) for name, (combine, _) in measures.items()]
     is_point = F.col("_span").isNull()
-    events = (
+    events = materialize(
         _near_spans(points, time, spans)
         .select("sensor_id", F.col(time).alias("_at"), *values)
         .unionByName(_span_ends(spans), allowMissingColumns=True)

@@ -3,7 +3,8 @@
 A patient's vitals wander, so levels say little. What is learned is how a signal moves within a
 short stretch of time: how often a value repeats, how large its steps are, and how steep its trend
 is. Firmware decides a signal's resolution and wards change over time, so the norms are kept per
-modality, firmware and week. They are quantiles, which the faults themselves hardly move.
+modality, firmware and week. They are quantiles, which the faults themselves hardly move. A sensor
+that samples seldom gets longer stretches, and is compared only with sensors of the same pace.
 """
 
 from dataclasses import dataclass
@@ -24,7 +25,9 @@ from wardlight.operators.ordered import Ordering, before
 from wardlight.operators.summaries import PERCENTILE_ACCURACY
 from wardlight.session import materialize
 
-_PEERS = ["modality", "firmware", "week"]
+_FLEET = ["modality", "pace"]
+_PEERS = [*_FLEET, "firmware", "week"]
+_READINGS_PER_STRETCH = 8
 _NORMS = ("usual_repeats", "usual_step", "usual_trend")
 
 
@@ -35,6 +38,7 @@ class Sensitivity:
     A sensor is stuck if the odds of so many repeats are below ``exp(-stuck)``. A jump is a step of
     ``jump`` times the usual size. A drift is a trend of ``drift`` times the usual steepness while
     the sensor's other signals stay within theirs, since a patient who worsens moves several.
+    Stretches of fewer than ``min_steps`` are judged too, but show no trend and teach no norm.
     """
 
     stretch: timedelta = timedelta(hours=2)
@@ -45,8 +49,16 @@ class Sensitivity:
     drift: float = 3.0
 
 
+def _paces(readings: DataFrame, length: timedelta) -> DataFrame:
+    """For each sensor, how many times ``length``, as a power of two, holds enough readings."""
+    counts = readings.groupBy(*SERIES, floor_time("ts_smp", length)).count()
+    shortfall = _READINGS_PER_STRETCH / F.percentile_approx("count", 0.75, PERCENTILE_ACCURACY)
+    pace = F.pow(2, F.greatest(F.ceil(F.log2(shortfall)), F.lit(0))).cast("long")
+    return counts.groupBy("sensor_id").agg(pace.alias("pace"))
+
+
 def stretch_profiles(history: DataFrame, length: timedelta) -> DataFrame:
-    """How each sensor's in-range vitals moved in each stretch of time.
+    """How each sensor's in-range vitals moved in each stretch of ``length`` times its ``pace``.
 
     No step is counted to a copy of a reading, nor across an outage, when the patient may change.
     """
@@ -56,19 +68,23 @@ def stretch_profiles(history: DataFrame, length: timedelta) -> DataFrame:
     scanned = ordering.running(
         ordering.weighted(readings, "copies"), previous=before(F.max, F.struct("ts_smp", "value"))
     )
-    step = F.abs(F.col("value") - F.col("previous.value"))
+    pace, instant = F.col("pace"), F.unix_micros("ts_smp")
+    is_step = micros_between("previous.ts_smp", "ts_smp").between(1, pace * micros(OUTAGE))
+    step = F.when(is_step, F.abs(F.col("value") - F.col("previous.value")))
+    hours = F.when(is_step, elapsed("stretch", "ts_smp", HOUR))
+    since = F.when(is_step, F.col("previous.ts_smp")).otherwise(F.col("ts_smp"))
     return (
-        scanned.where(micros_between("previous.ts_smp", "ts_smp").between(1, micros(OUTAGE)))
-        .withColumn("stretch", floor_time("ts_smp", length))
-        .groupBy(*SERIES, "stretch")
+        scanned.join(broadcast_if_small(materialize(_paces(readings, length))), "sensor_id")
+        .withColumn("stretch", F.timestamp_micros(instant - F.pmod(instant, pace * micros(length))))
+        .groupBy(*SERIES, "pace", "stretch")
         .agg(
-            F.min("previous.ts_smp").alias("start_ts"),
+            F.min(since).alias("start_ts"),
             F.max("ts_smp").alias("end_ts"),
-            F.count("*").alias("steps"),
+            F.count(step).alias("steps"),
             F.count_if(step == 0).alias("repeats"),
             F.sum(step).alias("travel"),
             F.max(step).alias("largest_step"),
-            F.regr_slope("value", elapsed("stretch", "ts_smp", HOUR)).alias("trend"),
+            F.regr_slope("value", hours).alias("trend"),
         )
     )
 
@@ -93,21 +109,23 @@ def learn_norms(profiles: DataFrame, keys: list[str]) -> DataFrame:
 
 def _repeat_surprise() -> Column:
     """Minus the log of the Chernoff bound on seeing at least this many repeats."""
-    share, usual = F.col("repeats") / F.col("steps"), F.col("usual_repeats")
+    share, usual = F.try_divide("repeats", "steps"), F.col("usual_repeats")
     divergence = share * F.log(share / usual) + F.zeroifnull(
         (1 - share) * F.log((1 - share) / (1 - usual))
     )
     return F.when(share > usual, F.col("steps") * divergence)
 
 
-def _with_norms(profiles: DataFrame, min_peers: int) -> DataFrame:
+def _with_norms(profiles: DataFrame, sensitivity: Sensitivity) -> DataFrame:
     """Give each stretch the norms of its peers, or of the whole fleet if it has too few."""
-    of_peers = learn_norms(profiles, _PEERS).where(F.col("peers") >= min_peers).drop("peers")
-    of_fleet = learn_norms(profiles, ["modality"]).withColumnRenamed("norm", "overall")
+    full = profiles.where(F.col("steps") >= sensitivity.min_steps)
+    of_peers = learn_norms(full, _PEERS).where(F.col("peers") >= sensitivity.min_peers)
+    of_fleet = learn_norms(full, _FLEET).withColumnRenamed("norm", "overall")
     norms = {name: F.coalesce(f"norm.{name}", f"overall.{name}") for name in _NORMS}
-    with_peers = profiles.join(broadcast_if_small(materialize(of_peers)), _PEERS, "left")
-    # The fleet's norms are one row for each of the three vitals.
-    return with_peers.join(F.broadcast(of_fleet), "modality").withColumns(norms)
+    of_peers = broadcast_if_small(materialize(of_peers.drop("peers")))
+    # The fleet's norms are one row for each of the three vitals and four paces.
+    with_both = profiles.join(of_peers, _PEERS, "left").join(F.broadcast(of_fleet), _FLEET, "left")
+    return with_both.withColumns(norms)
 
 
 def detect_faults(
@@ -116,20 +134,22 @@ def detect_faults(
     """One row per sensor, signal, stretch and fault: ``stuck``, ``jump`` or ``drift``.
 
     ``observed`` and ``usual`` are the share of repeats, the step, or the change per hour.
-    ``severity`` is 1 at the limit of ``sensitivity`` and grows from there.
+    ``severity`` is 1 at the limit of ``sensitivity`` and grows from there. A stretch that has only
+    lone readings, or no norms to go by, is listed as ``not_judged``, without these three.
     """
-    well_covered = elapsed("start_ts", "end_ts", sensitivity.stretch) >= 0.75
+    hours = F.col("pace") * (sensitivity.stretch / HOUR)
+    well_covered = elapsed("start_ts", "end_ts", HOUR) >= 0.75 * hours
+    shows_trend = well_covered & (F.col("steps") >= sensitivity.min_steps)
     profiles = materialize(
         with_firmware(stretch_profiles(history, sensitivity.stretch), sensors)
-        .where(F.col("steps") >= sensitivity.min_steps)
         .withColumn("week", floor_time("stretch", timedelta(weeks=1)))
-        .withColumn("trend", F.when(well_covered, F.col("trend")))
+        .withColumn("trend", F.when(shows_trend, F.col("trend")))
     )
-    other_steps = (F.col("travel") - F.col("largest_step")) / (F.col("steps") - 1)
+    other_steps = F.try_divide(F.col("travel") - F.col("largest_step"), F.col("steps") - 1)
     usual_step = F.greatest("usual_step", other_steps)
     jump = F.try_divide("largest_step", usual_step) / sensitivity.jump
     # A coarse signal is mostly flat, yet one step of its resolution per stretch is no trend.
-    usual_trend = F.greatest("usual_trend", F.col("usual_step") / (sensitivity.stretch / HOUR))
+    usual_trend = F.greatest("usual_trend", F.col("usual_step") / hours)
     steepness = F.try_divide(F.abs("trend"), usual_trend)
     moves_alone = F.count_if(steepness > 1).over(Window.partitionBy("sensor_id", "stretch")) == 1
     drift = F.when(F.col("moves_alone") & (jump < 1), steepness / sensitivity.drift)
@@ -140,13 +160,15 @@ def detect_faults(
         return F.struct(*(value.alias(name) for name, value in columns.items()))
 
     findings = F.array(
-        finding("stuck", F.col("repeats") / F.col("steps"), F.col("usual_repeats"), stuck),
+        finding("stuck", F.try_divide("repeats", "steps"), F.col("usual_repeats"), stuck),
         finding("jump", F.col("largest_step"), usual_step, jump),
         finding("drift", F.col("trend"), usual_trend, drift),
     )
+    judged = (F.col("steps") > 0) & F.col("usual_repeats").isNotNull()
+    unknown = F.array(finding("not_judged", *[F.lit(None).cast("double")] * 3))
+    listed = F.when(judged, F.filter(findings, lambda one: one["severity"] >= 1)).otherwise(unknown)
     return (
-        _with_norms(profiles, sensitivity.min_peers)
+        _with_norms(profiles, sensitivity)
         .withColumn("moves_alone", moves_alone)
-        .select(*SERIES, "firmware", "start_ts", "end_ts", F.inline(findings))
-        .where(F.col("severity") >= 1)
+        .select(*SERIES, "firmware", "start_ts", "end_ts", F.inline(listed))
     )

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructType
 
 from wardlight.functions.times import TEXT_TIME_OPTIONS
+from wardlight.session import cached
 
 MIN_CHUNK_ROWS_SETTING = "spark.wardlight.minChunkRows"
 CHUNK = "_chunk"
@@ -78,20 +79,21 @@ def _growing_frame(
 
 
 def _quantiles(positions: DataFrame) -> list[dict]:
-    """About one row of ``positions`` per chunk, evenly spaced and in order."""
+    """About one row of ``positions`` per chunk, evenly spaced and in order, from a single scan.
+
+    The scan draws enough probes for chunks of the least size. Those are then thinned out.
+    """
     conf = positions.sparkSession.conf
-    total = positions.count()
-    chunks = min(
-        total // int(conf.get(MIN_CHUNK_ROWS_SETTING, str(_MIN_CHUNK_ROWS))),
-        _CHUNKS_PER_PARTITION * int(conf.get("spark.sql.shuffle.partitions")),
-        _MAX_CHUNKS,
-    )
-    if chunks < 2:
-        return []
-    stride = min(_PROBES_PER_CHUNK, total // chunks)
-    probes = positions.sample(fraction=chunks * stride / total, seed=0)
-    spaced = F.expr(f"filter(sort_array(collect_list(struct(*))), (_, i) -> i % {stride} = 0)")
-    return json.loads(probes.agg(F.to_json(spaced, TEXT_TIME_OPTIONS)).first()[0])
+    chunk_rows = int(conf.get(MIN_CHUNK_ROWS_SETTING, str(_MIN_CHUNK_ROWS)))
+    stride = min(_PROBES_PER_CHUNK, chunk_rows)
+    most = min(_CHUNKS_PER_PARTITION * int(conf.get("spark.sql.shuffle.partitions")), _MAX_CHUNKS)
+    with cached(positions.sample(fraction=stride / chunk_rows, seed=0)) as drawn:
+        count = drawn.count()
+        if count < 2 * stride:
+            return []
+        probes = drawn.sample(fraction=min(most * stride / count, 1.0), seed=1 << 32)
+        spaced = F.expr(f"filter(sort_array(collect_list(struct(*))), (_, i) -> i % {stride} = 0)")
+        return json.loads(probes.agg(F.to_json(spaced, TEXT_TIME_OPTIONS)).first()[0])
 
 
 @dataclass(frozen=True)

@@ -1,5 +1,6 @@
 """From sensors to the patients who wore them."""
 
+from collections.abc import Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame
@@ -63,6 +64,24 @@ def samples_by_patient(samples: DataFrame, assignments: DataFrame) -> DataFrame:
     return found.where(F.col("patient_id").isNotNull()).select("patient_id", *samples.columns)
 
 
+def assignments_for(
+    samples: DataFrame, assignments: DataFrame, patients: Sequence[int] | None = None
+) -> DataFrame:
+    """The assignments that can decide whether one of ``samples`` belongs to one of ``patients``.
+
+    Those are all claims, by anyone, on the sensors that these patients had in the samples' period.
+    """
+    sampled = F.unix_micros("ts_smp")
+    first, last = samples.agg(F.min(sampled), F.max(sampled)).first()
+    first, last = (F.timestamp_micros(F.lit(time).cast("long")) for time in (first, last))
+    still_open = F.col("end_date").isNull() | (F.col("end_date") > first)
+    current = assignments.where((F.col("start_date") <= last) & still_open)
+    if patients is None:
+        return current
+    worn = current.where(F.col("patient_id").isin(list(patients))).select("sensor_id")
+    return current.join(worn, "sensor_id", "left_semi")
+
+
 def contested_spans(history: DataFrame, assignments: DataFrame) -> DataFrame:
     """The stretches in which a sensor was assigned to several patients at once.
 

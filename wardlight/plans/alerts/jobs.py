@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from wardlight.operators.episodes import episode_changes, sustained_episodes
 from wardlight.session import materialize
 from wardlight.sources.schemas import LONG, STRING, TIME, schema
-from wardlight.sources.tables import Layout, Load, MergeTable, every_day
+from wardlight.sources.tables import Layout, Load, Table, every_day
 
 EPISODE_LAYOUT = Layout(
     schema(
@@ -21,7 +21,7 @@ class EpisodeTable:
     """The distinct fever episodes of a history."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = MergeTable(spark, path, EPISODE_LAYOUT)
+        self._table = Table(spark, path, EPISODE_LAYOUT)
 
     def read(self) -> DataFrame:
         return self._table.read().select(*EPISODE_LAYOUT.schema.names)

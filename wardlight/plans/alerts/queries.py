@@ -1,5 +1,7 @@
 """Queries that find sustained alerts and put them in context."""
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wardlight.domain import TEMPERATURE
@@ -7,9 +9,13 @@ from wardlight.operators import episodes, routing
 from wardlight.operators.episode_context import outcomes_after, vitals_around
 from wardlight.operators.labels import current_labels
 from wardlight.plans.alerts.jobs import EpisodeTable
+from wardlight.plans.alerts.periods import period_report
 from wardlight.plans.ingest.inputs import waiting_samples
+from wardlight.plans.training.inputs import seeded_registry
+from wardlight.plans.warehouse.jobs import relayout
 from wardlight.session import materialize, scratch_folder
 from wardlight.sources.catalog import read_table
+from wardlight.sources.history import Period
 from wardlight.sources.tables import Load
 
 
@@ -59,3 +65,16 @@ def fever_shock_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether shock followed each fever episode within a day, and how much warning it gave."""
     labels = current_labels(read_table(spark, data_dir, "shock_labels"))
     return outcomes_after(sustained_fever_episodes(spark, data_dir), labels)
+
+
+def warehouse_period_report(
+    spark: SparkSession,
+    data_dir: str,
+    start: datetime = datetime(2026, 2, 21, 12, tzinfo=UTC),
+    end: datetime = datetime(2026, 2, 25, tzinfo=UTC),
+) -> DataFrame:
+    """Store the history by day, and review a period of it: data quality, risk and whole fevers."""
+    history = read_table(spark, data_dir, "vitals_history")
+    warehouse = relayout(history, scratch_folder(spark, "warehouse"))
+    registry = seeded_registry(spark, data_dir)
+    return period_report(spark, warehouse.root.path, registry.path, Period(start, end))

@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 from wardlight.functions.quality import flags_text
 from wardlight.functions.times import DAY, HOUR
 from wardlight.operators import bedside
-from wardlight.operators.cells import decode_cells
-from wardlight.operators.patients import samples_by_patient
+from wardlight.operators.cells import CELL_KEY, cells_of, decode_cells
+from wardlight.operators.patients import assignments_for, samples_by_patient
+from wardlight.plans.dashboard.cell_export import export_cells
 from wardlight.plans.ingest.inputs import seeded_stores
-from wardlight.sources.catalog import read_table
+from wardlight.session import scratch_folder
+from wardlight.sources.catalog import read_parquet, read_table
 from wardlight.sources.stores import Stores
 
 
@@ -20,8 +22,17 @@ def hot_table_scan(
     spark: SparkSession, data_dir: str, sensors: Sequence[str] | None = None
 ) -> DataFrame:
     """The cell-level export of both hot tables as typed rows of vitals, times and flags."""
-    rows = decode_cells(read_table(spark, data_dir, "hot_cells"))
-    return bedside.of_sensors(rows, sensors).withColumn("flags", flags_text())
+    cells = cells_of(read_table(spark, data_dir, "hot_cells"), sensors)
+    return decode_cells(cells).withColumn("flags", flags_text())
+
+
+def hot_cells_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export both hot tables as keyed cells, newest first, and list the cells that were written."""
+    path = f"{scratch_folder(spark, 'export')}/cells"
+    hot = read_table(spark, data_dir, "stream_data")
+    export_cells(hot, read_table(spark, data_dir, "health_check"), path)
+    cells = read_parquet(spark, path, "hot_cells")
+    return cells.select(*CELL_KEY, F.hex("cell_value").alias("value_hex"))
 
 
 def last_seen_per_sensor(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,7 +67,8 @@ def patient_recent_vitals(
 ) -> DataFrame:
     """The last ``period`` of vitals by patient, whichever monitors each of them wore."""
     recent = recent_vitals(spark, data_dir, period)
-    rows = samples_by_patient(recent, read_table(spark, data_dir, "patient_sensors"))
+    assignments = assignments_for(recent, read_table(spark, data_dir, "patient_sensors"), patients)
+    rows = samples_by_patient(recent, assignments)
     return rows if patients is None else rows.where(F.col("patient_id").isin(list(patients)))
 
 

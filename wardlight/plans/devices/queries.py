@@ -4,7 +4,7 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardlight.operators import availability, data_quality, faults, learned_faults
+from wardlight.operators import availability, data_quality, faults, learned_faults, spot_checks
 from wardlight.sources.catalog import read_table
 
 # The period that is reported on by default.
@@ -81,3 +81,18 @@ def learned_sensor_faults(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches in which a signal stuck, jumped or drifted far beyond what its peers do."""
     history = read_table(spark, data_dir, "vitals_history")
     return learned_faults.detect_faults(history, read_table(spark, data_dir, "sensors"))
+
+
+def spot_check_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each monitor's vitals lie from the nurses' own, to find what needs calibrating."""
+    history = read_table(spark, data_dir, "vitals_history")
+    checks = read_table(spark, data_dir, "spot_checks")
+    return spot_checks.agreement(spot_checks.checked_readings(history, checks))
+
+
+def loaner_sensor_faults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The learned faults of the devices on loan, each with what the nurses' checks say about it."""
+    worn = read_table(spark, data_dir, "loaner_vitals")
+    found = learned_faults.detect_faults(worn, read_table(spark, data_dir, "sensors"))
+    checked = spot_checks.checked_readings(worn, read_table(spark, data_dir, "spot_checks"))
+    return spot_checks.with_evidence(found, checked)

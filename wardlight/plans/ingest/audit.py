@@ -10,7 +10,6 @@ from wardlight import domain
 from wardlight.functions.quality import flags_text, has_flag, has_time_flag, nan_to_null
 from wardlight.functions.times import utc_date
 from wardlight.sources.stores import Stores
-from wardlight.sources.tables import Load
 
 
 def _stacked(*parts: DataFrame) -> DataFrame:
@@ -70,14 +69,30 @@ def packet_trace(packets: DataFrame, stores: Stores) -> DataFrame:
     )
 
 
-def run_report(
-    day: date, load: Load, samples: DataFrame, hot_before: DataFrame, stores: Stores
-) -> DataFrame:
+def stored_packets(stores: Stores) -> DataFrame:
+    """Every packet in the warehouse or the quarantine, with its flags and where else it went."""
+    sightings = _stacked(
+        stores.warehouse.read().select("seq", "ts_ing", "sensor_id", "ts_smp", "modality"),
+        stores.quarantine.read().select("seq", "ts_ing", flags_text()),
+        stores.health.read().select("seq", flags_text()),
+        stores.hot.read().select("seq", F.lit(True).alias("in_hot")),
+    )
+    packets = sightings.groupBy("seq").agg(
+        *(F.max(name).alias(name) for name in ("ts_ing", "sensor_id", "ts_smp")),
+        F.coalesce(F.max("flags"), F.lit("")).alias("flags"),
+        F.count("modality").alias("warehouse_rows"),
+        (F.count("in_hot") > 0).alias("in_hot"),
+    )
+    return packets.where(F.col("ts_ing").isNotNull())
+
+
+def run_report(day: date, samples: DataFrame, hot_before: DataFrame, stores: Stores) -> DataFrame:
     """For each sensor in a finished daily run: its starting mark, verdicts and stored rows."""
+    stored = stores.warehouse.read().where(utc_date("ts_ing") == day)
     entries = _stacked(
         samples.where(F.col("sensor_id").isNotNull()).select("sensor_id", "flags"),
         hot_before.select("sensor_id", "ts_smp"),
-        stores.warehouse.read(load).select("sensor_id", F.lit(True).alias("in_warehouse")),
+        stored.select("sensor_id", F.lit(True).alias("in_warehouse")),
         stores.hot.read().select("sensor_id", F.lit(True).alias("in_hot")),
     )
     return (

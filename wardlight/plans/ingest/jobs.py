@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator, Sequence
 from datetime import UTC, date, datetime, time
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from wardlight.domain import MEASUREMENT_COLUMNS, MODALITIES, Modality
 from wardlight.functions.times import DAY, utc_date, within
 from wardlight.operators import routing, validation
-from wardlight.session import concurrently, materialize
+from wardlight.session import cached, concurrently, materialize
 from wardlight.sources.packet_files import read_dump, read_packets
 from wardlight.sources.stores import Stores
 from wardlight.sources.tables import Load
@@ -28,20 +29,23 @@ def write_samples(
 ) -> None:
     """Fan validated samples out to the stores that do not have this load yet.
 
-    The hot table goes last because it holds the last-seen times. Until it is written, a retry
+    The receipts go first, so that a retry knows which packets an unfinished load consists of. The
+    hot table goes last because it holds the last-seen times. Until it is written, a retry
     validates against the same times as the first attempt and so reaches the same verdicts.
     The warehouse takes any ``modalities``; the hot tables have columns for the standard ones only.
     """
     unlisted = set(MEASUREMENT_COLUMNS).difference(samples.columns)
     samples = samples.withColumns({column: F.lit(None).cast("double") for column in unlisted})
-    *_, hot_rows = concurrently(
-        samples.sparkSession,
-        lambda: stores.warehouse.append(routing.warehouse_rows(samples, modalities), load),
-        lambda: stores.health.append(routing.health_rows(samples), load),
-        lambda: stores.quarantine.append(routing.quarantine_rows(samples), load),
-        lambda: materialize(routing.hot_rows(samples)),
-    )
-    stores.hot.upsert(hot_rows, load)
+    stores.receipts.append(samples.withColumn("source", F.lit(load.source)), load)
+    with cached(routing.hot_rows(samples)) as hot_rows:
+        concurrently(
+            samples.sparkSession,
+            lambda: stores.warehouse.append(routing.warehouse_rows(samples, modalities), load),
+            lambda: stores.health.append(routing.health_rows(samples), load),
+            lambda: stores.quarantine.append(routing.quarantine_rows(samples), load),
+            hot_rows.count,
+        )
+        stores.hot.upsert(hot_rows, load)
 
 
 def ingest(
@@ -50,11 +54,38 @@ def ingest(
     """Validate and store one load. Returns its samples, or None if it was complete already."""
     if stores.hot.has(load):
         return None
-    samples = materialize(validate_packets(packets, stores.hot.newest(), modalities))
+    with cached(validation.decode(packets, modalities)) as decoded:
+        marks = validation.last_seen(stores.hot.newest())
+        samples = materialize(validation.validate(decoded, marks, modalities))
     write_samples(samples, stores, load, modalities)
     return samples
 
 
+def _with_receipts(packets: DataFrame, stores: Stores) -> DataFrame:
+    """Add the ``source`` of the load that brought each packet before, or null for a new one."""
+    lowest, highest = packets.agg(F.min("seq"), F.max("seq")).first()
+    receipts = stores.receipts.read().where(F.col("seq").between(lowest, highest))
+    known = packets.join(receipts.select("seq", "digest", "source").distinct(), "seq", "left")
+    if clash := known.where(F.col("digest") != validation.packet_digest()).first():
+        raise ValueError(f"Another packet with the number {clash.seq} has been stored before.")
+    return known.drop("digest")
+
+
+def _outstanding_loads(packets: DataFrame, stores: Stores) -> Iterator[tuple[DataFrame, Load]]:
+    """The load among ``packets`` that a run left unfinished, if any, and then the new packets."""
+    if begun := stores.receipts.sources():
+        known = _with_receipts(packets, stores)
+        for source in begun - stores.hot.table.sources():
+            unfinished = known.where(F.col("source") == source).select(*packets.columns)
+            if Load.of(unfinished) != Load(source):
+                raise RuntimeError(f"The load {source} is unfinished. Deliver it again first.")
+            yield unfinished, Load(source)
+        packets = known.where(F.col("source").isNull()).select(*packets.columns)
+        if packets.isEmpty():
+            return
+    yield packets, Load.of(packets)
+
+
 def ingest_files(
     spark: SparkSession,
     packets_path: str,
@@ -62,10 +93,15 @@ def ingest_files(
     file_format: str = "parquet",
     modalities: Sequence[Modality] = MODALITIES,
 ) -> DataFrame | None:
-    """Ingest the packet files at ``packets_path`` into the stores at ``stores_path``."""
-    packets = read_packets(spark, packets_path, file_format)
-    load = Load.of(packets.select("seq", "ts_ing"))
-    return ingest(packets, Stores(spark, stores_path), load, modalities)
+    """Ingest the packets at ``packets_path`` that the stores at ``stores_path`` do not have yet.
+
+    Returns their samples, or None if there are none. A packet that differs from a stored one of
+    the same ``seq`` is an error, and nothing is then written.
+    """
+    stores = Stores(spark, stores_path)
+    loads = _outstanding_loads(read_packets(spark, packets_path, file_format), stores)
+    samples = [ingest(packets, stores, load, modalities) for packets, load in loads]
+    return reduce(DataFrame.unionByName, samples) if samples else None
 
 
 def ingest_dump(
@@ -75,14 +111,18 @@ def ingest_dump(
     clock: datetime | None = None,
     newest_first: bool = True,
 ) -> DataFrame | None:
-    """Ingest a bare text dump as if all of it arrived at ``clock``, by default now."""
-    packets = read_dump(spark, dump_path, clock or datetime.now(UTC), newest_first)
-    return ingest(packets, Stores(spark, stores_path), Load.of(packets.select("seq", "line")))
+    """Ingest a bare text dump as if all of it arrived at ``clock``, by default now.
+
+    The samples' ``arrival`` counts the dump's lines from 1, and ``seq`` goes on from the stores'.
+    """
+    stores, lines = Stores(spark, stores_path), read_dump(spark, dump_path, newest_first)
+    load = Load.of(lines)
+    return ingest(stores.stamp(lines, load, clock or datetime.now(UTC)), stores, load)
 
 
 def daily_loads(packets: DataFrame) -> Iterator[tuple[date, DataFrame, Load]]:
     """Divide a backlog of packets into one load per UTC day of arrival, oldest first."""
-    days = packets.groupBy(utc_date("ts_ing")).agg(Load.fingerprint("seq", "ts_ing")).collect()
+    days = packets.groupBy(utc_date("ts_ing")).agg(Load.fingerprint(*packets.columns)).collect()
     for day, fingerprint in sorted(days):
         midnight = datetime.combine(day, time(), UTC)
         yield day, packets.where(within("ts_ing", midnight, midnight + DAY)), Load(fingerprint)

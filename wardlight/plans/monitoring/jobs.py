@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 from wardlight.domain import VITALS
 from wardlight.models import gate
 from wardlight.models.linear import MEAN
-from wardlight.models.registry import ModelVersion, Registry, deployed
+from wardlight.models.registry import ModelVersion, Registry
 from wardlight.operators import drift, features, metrics
 from wardlight.plans.training.retraining import Retraining, retrain
 from wardlight.session import records_frame
 from wardlight.sources.files import Location
 from wardlight.sources.schemas import DOUBLE, LONG, STRING, TIME, schema
-from wardlight.sources.tables import AppendTable, Layout, Load
+from wardlight.sources.tables import Layout, Table
 
 SCORE_LAYOUT = Layout(
     schema(
@@ -31,10 +31,16 @@ SCORE_LAYOUT = Layout(
 )
 
 
-def score_history(history: DataFrame, model: ModelVersion, path: str) -> AppendTable:
-    """Append the risk of every complete sample to the table at ``path``, once for each model."""
-    scores = AppendTable(history.sparkSession, path, SCORE_LAYOUT)
-    scores.append(model.score(features.complete_rows(history)), Load("model", model.version))
+def score_history(history: DataFrame, model: ModelVersion, path: str) -> Table:
+    """Append to the table at ``path`` the complete samples that ``model`` has not scored there."""
+    scores = Table(history.sparkSession, path, SCORE_LAYOUT)
+    samples = features.complete_rows(history)
+    if scores.days():
+        done = scores.read(SCORE_LAYOUT.days_of(history))
+        done = done.where(F.col("model_version") == model.version)
+        same = [samples[name].eqNullSafe(done[name]) for name in features.FEATURE_KEY]
+        samples = samples.join(done, same, "left_anti")
+    scores.append(model.score(samples))
     return scores
 
 
@@ -75,7 +81,7 @@ def retrain_on_drift(
     """Write the deployed model's drift report, one entry per vital, and retrain if any drifted."""
 
     def measure() -> list[dict]:
-        rows = drift.vital_drift(history, deployed(registry.versions(), kind).periods).collect()
+        rows = drift.vital_drift(history, registry.deployed(kind).periods).collect()
         by_name = {row.modality: row.asDict() for row in rows}
         return [by_name[vital.name] for vital in VITALS]
 

@@ -51,9 +51,10 @@ def delayed_performance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def promotion_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The promotion rule applied to the newest logistic model against every other model."""
-    versions = read_versions(read_table(spark, data_dir, "model_versions"))
+    versions = read_table(spark, data_dir, "model_versions")
     labelled = features.labelled_rows(*history_and_labels(spark, data_dir))
-    return jobs.compare_with_registry(labelled, deployed(versions, LOGISTIC), versions)
+    candidate = deployed(versions, LOGISTIC)
+    return jobs.compare_with_registry(labelled, candidate, read_versions(versions))
 
 
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:

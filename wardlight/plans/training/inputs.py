@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wardlight.models.linear import MEAN
-from wardlight.models.registry import ModelVersion, Registry, deployed, read_versions
+from wardlight.models.registry import ModelVersion, Registry, deployed
 from wardlight.plans.training.retraining import build_dataset
 from wardlight.session import scratch_folder
 from wardlight.sources.catalog import read_table
@@ -12,7 +12,7 @@ from wardlight.sources.dataset_csv import read_dataset, write_dataset
 
 def deployed_model(spark: SparkSession, data_dir: str, kind: str) -> ModelVersion:
     """The deployed model of ``kind`` in ``model_versions``."""
-    return deployed(read_versions(read_table(spark, data_dir, "model_versions")), kind)
+    return deployed(read_table(spark, data_dir, "model_versions"), kind)
 
 
 def seeded_registry(spark: SparkSession, data_dir: str) -> Registry:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardlight.operators.labels import is_usable_label, label_entries, merge_labels
 from wardlight.sources.schemas import BOOLEAN, INT, SHOCK_LABELS, STRING, TIME, schema
-from wardlight.sources.tables import AppendTable, Layout, Load, MergeTable
+from wardlight.sources.tables import Layout, Load, Table
 
 LABEL_LAYOUT = Layout(
     schema(
@@ -24,8 +24,8 @@ class LabelStore:
     """One current label per sample, and the delivered rows that could not be used."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._current = MergeTable(spark, f"{path}/current", LABEL_LAYOUT)
-        self.rejects = AppendTable(spark, f"{path}/rejects", Layout(SHOCK_LABELS))
+        self._current = Table(spark, f"{path}/current", LABEL_LAYOUT)
+        self.rejects = Table(spark, f"{path}/rejects", Layout(SHOCK_LABELS))
 
     def merge(self, delivery: DataFrame) -> None:
         """Merge a delivery from the clinical record. Their order and repeats do not matter."""

@@ -14,6 +14,7 @@ from wardlight.operators.labels import current_labels
 from wardlight.operators.splits import LEGACY_TEST, NEW_TEST, TRAIN
 from wardlight.plans.training import classifiers, retraining
 from wardlight.plans.training.backtest import backtest
+from wardlight.plans.training.cross_validation import cross_validate
 from wardlight.plans.training.inputs import (
     baseline_dataset,
     deployed_model,
@@ -22,6 +23,7 @@ from wardlight.plans.training.inputs import (
     through_csv,
 )
 from wardlight.plans.training.label_store import LabelStore
+from wardlight.plans.training.lineage import audit_lineage
 from wardlight.session import records_frame, scratch_folder
 from wardlight.sources.catalog import read_table, table_path
 from wardlight.sources.replay import in_deliveries
@@ -96,7 +98,7 @@ def retrain_and_promote(spark: SparkSession, data_dir: str) -> DataFrame:
     report = _retrain(spark, data_dir, registry, MEAN).report()
     return records_frame(
         spark,
-        [report | {"registry_rows": len(registry.versions())}],
+        [report | {"registry_rows": registry.read().count()}],
         "previous_version long, mean_label double, auprc double, auprc_legacy double, "
         "train_start_ts timestamp, train_end_ts timestamp, test_start_ts timestamp, "
         "test_end_ts timestamp, deploy boolean, new_version long, display_name string, "
@@ -142,3 +144,15 @@ def shock_early_warning(
     history, labels = history_and_labels(spark, data_dir)
     run_folder = scratch_folder(spark, "early-warning")
     return classifiers.train_early_warning(history, labels, train_before, score_from, run_folder)
+
+
+def patient_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the logistic model does on unseen patients, in five folds that each keep theirs whole."""
+    assignments = read_table(spark, data_dir, "patient_sensors")
+    return cross_validate(*history_and_labels(spark, data_dir), assignments)
+
+
+def model_lineage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each model's training and test data as known then and now, and its overturned labels."""
+    versions, path = read_table(spark, data_dir, "model_versions"), scratch_folder(spark, "lineage")
+    return audit_lineage(*history_and_labels(spark, data_dir), versions, path)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from wardlight.models import gate
 from wardlight.models.linear import MEAN, MODEL_KINDS, RiskModel
-from wardlight.models.registry import ModelVersion, Registry, deployed
+from wardlight.models.registry import ModelVersion, Registry, deployed, newest
 from wardlight.operators import features, metrics, splits
 from wardlight.operators.splits import LEGACY_TEST, NEW_TEST, TRAIN, Periods, SplitStats
 from wardlight.session import cached, materialize
@@ -102,15 +102,14 @@ def _promote(
     registry: Registry, previous: ModelVersion, evaluation: Evaluation, run_folder: str
 ) -> ModelVersion:
     """Register the run's model, unless an earlier attempt has done so."""
-    versions = registry.versions()
-    for registered in versions:
-        if registered.run_folder == run_folder:
-            return registered
+    versions = registry.read()
+    if registered := newest(versions, F.col("run_folder") == run_folder):
+        return registered
     if deployed(versions, previous.kind).version != previous.version:
         raise RuntimeError(f"Version {previous.version} was replaced meanwhile. Start a new run.")
     name = previous.display_name
     entry = ModelVersion(
-        version=versions[-1].version + 1,
+        version=newest(versions, F.lit(True)).version + 1,
         kind=previous.kind,
         display_name=DEFAULT_DISPLAY_NAME if name is None else name,
         periods=evaluation.periods,
@@ -134,10 +133,10 @@ def retrain(
 ) -> Retraining:
     """Train a successor to the deployed model of ``kind``, and register it if it is better."""
     folder = Location(history.sparkSession, run_folder)
-    versions = registry.versions()
+    versions = registry.read()
     # A retry must face the same predecessor, even if this run's model is deployed by then.
     pinned = (folder / "previous.json").compute_once(lambda: deployed(versions, kind).version)
-    previous = next(each for each in versions if each.version == pinned)
+    previous = newest(versions, F.col("model_version") == pinned)
 
     csv = folder / "dataset"
     if not csv.exists():

@@ -11,7 +11,7 @@ from wardlight.operators import summaries
 from wardlight.operators.history import code_changes, with_new_code
 from wardlight.sources.schemas import DATE, DOUBLE, INT, LONG, STRING, TIME, schema
 from wardlight.sources.stores import WAREHOUSE_LAYOUT
-from wardlight.sources.tables import AppendTable, Layout, Load, MergeTable
+from wardlight.sources.tables import Layout, Load, Table
 
 _HISTORY = Load("history")
 
@@ -44,23 +44,23 @@ SUMMARY_LAYOUT = Layout(
 )
 
 
-def relayout(history: DataFrame, path: str) -> AppendTable:
+def relayout(history: DataFrame, path: str) -> Table:
     """Copy every row to a warehouse at ``path``, by sample day and then by modality and code.
 
-    This also compacts a warehouse that many small loads have filled. A second run adds nothing.
+    A second run adds nothing.
     """
-    warehouse = AppendTable(history.sparkSession, path, WAREHOUSE_LAYOUT)
+    warehouse = Table(history.sparkSession, path, WAREHOUSE_LAYOUT)
     warehouse.append(history, _HISTORY)
     return warehouse
 
 
 def revalidate(
     history: DataFrame, modalities: Sequence[Modality], path: str
-) -> tuple[AppendTable, AppendTable]:
+) -> tuple[Table, Table]:
     """Write under ``path`` the history recoded to new ranges, and an audit of what changed."""
     recoded = with_new_code(history, modalities)
     corrected = recoded.withColumn("flag_type_code", F.col("new_code"))
-    audit = AppendTable(history.sparkSession, f"{path}/audit", AUDIT_LAYOUT)
+    audit = Table(history.sparkSession, f"{path}/audit", AUDIT_LAYOUT)
     audit.append(code_changes(recoded), _HISTORY)
     return relayout(corrected, f"{path}/warehouse"), audit
 
@@ -69,7 +69,7 @@ class DailySummary:
     """Stored statistics per sensor, modality and sample day, kept current load by load."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = MergeTable(spark, path, SUMMARY_LAYOUT)
+        self._table = Table(spark, path, SUMMARY_LAYOUT)
 
     def add(self, history: DataFrame, load_number: int) -> None:
         """Merge a load's rows into the days they were sampled on, unless it was added before."""

@@ -5,12 +5,14 @@ from datetime import UTC, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardlight.domain import MEASUREMENT_COLUMNS
+from wardlight.functions.quality import flags_text
 from wardlight.functions.times import HOUR, floor_time
 from wardlight.operators import patients, summaries
 from wardlight.operators.history import disagreements, last_transmissions
-from wardlight.plans.warehouse import jobs
+from wardlight.plans.warehouse import jobs, upkeep
 from wardlight.session import scratch_folder
-from wardlight.sources.catalog import configured_modalities, read_table
+from wardlight.sources.catalog import configured_modalities, read_table, table_path
 
 
 def warehouse_relayout(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,6 +40,15 @@ def history_revalidation(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.read()
 
 
+def hot_store_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Restore the hot table and the health log from the history, and list the rows of both."""
+    history = table_path(data_dir, "vitals_history")
+    stores = upkeep.rebuild_hot_stores(spark, history, scratch_folder(spark, "stores"))
+    columns = ["sensor_id", "seq", "ts_smp", "ts_ing", *MEASUREMENT_COLUMNS]
+    health = stores.health.read().select(F.lit("health").alias("store"), *columns, flags_text())
+    return health.union(stores.hot.read().select(F.lit("hot"), *columns, F.lit(None)))
+
+
 def store_reconciliation(
     spark: SparkSession, data_dir: str, since: datetime = datetime(2026, 2, 26, tzinfo=UTC)
 ) -> DataFrame:

@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame, Row, SparkSession
 
 from wardlight.domain import MODALITIES, Modality
 from wardlight.sources import schemas
+from wardlight.sources.history import open_warehouse
 from wardlight.sources.packet_files import read_packets
+from wardlight.sources.tables import is_table
 
 TABLES = {
     "health_check": schemas.HEALTH_LOG,
@@ -19,6 +21,8 @@ TABLES = {
     "shock_labels": schemas.SHOCK_LABELS,
     "stream_data": schemas.HOT_VITALS,
     "vitals_history": schemas.WAREHOUSE,
+    "loaner_vitals": schemas.WAREHOUSE,
+    "spot_checks": schemas.SPOT_CHECKS,
 }
 
 MAX_SETTINGS_ROWS = 10_000
@@ -36,7 +40,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_parquet(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """The Parquet files at ``path`` as the table ``name``, without any partition columns."""
+    """The Parquet files, or the stored warehouse, at ``path`` as the table ``name``."""
+    if name == "vitals_history" and is_table(spark, path):
+        return open_warehouse(spark, path).read().select(*TABLES[name].names)
     return spark.read.schema(TABLES[name]).parquet(path).select(*TABLES[name].names)
 
 

@@ -8,6 +8,9 @@ from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+# The files and folders that this run has made. No others are ever removed.
+_made_in_this_run: set[str] = set()
+
 
 class Location:
     """A file or folder, reached through Hadoop so that local, HDFS and bucket paths all work."""
@@ -39,6 +42,28 @@ class Location:
             raise FileExistsError(self.path)
         self._files.deleteOnExit(self._path)
 
+    def new_folder(self, prefix: str) -> "Location":
+        """A folder in this one with a name that was never used, for this run to fill."""
+        folder = self / f"{prefix}{uuid4().hex}"
+        _made_in_this_run.add(folder.path)
+        return folder
+
+    @property
+    def is_own(self) -> bool:
+        """Whether this run made this path, or the folder that it is an entry of."""
+        return not _made_in_this_run.isdisjoint([self.path, self.path.rpartition("/")[0]])
+
+    def remove_own(self) -> None:
+        """Remove what this run made, and then its folder if that is the run's own and empty."""
+        if not self.is_own:
+            raise PermissionError(f"{self.path} was not made by this run.")
+        self._files.delete(self._path, True)
+        _made_in_this_run.discard(self.path)
+        if (parent := self.path.rpartition("/")[0]) in _made_in_this_run:
+            folder = Location(self.spark, parent)
+            if not {*folder.names()} - {"_SUCCESS"}:
+                folder.remove_own()
+
     @contextmanager
     def working_folder(self, prefix: str) -> Iterator["Location"]:
         """A new folder in this one for a block of work. It is removed when the block ends."""
@@ -53,7 +78,8 @@ class Location:
     def publish(self, write: Callable[[str], None]) -> None:
         """Have ``write`` fill a hidden neighbour of this path, then rename that into place.
 
-        Readers see the whole output or none of it, and nothing that exists is replaced.
+        Nothing that exists is replaced. Readers see a file whole or not at all, and also a folder
+        if the file system renames folders in one step, as object stores do not.
         """
         draft = Location(self.spark, self._path.getParent().toString() or ".")
         draft /= f"_draft-{uuid4().hex}"
@@ -76,6 +102,7 @@ class Location:
                 stream.close()
 
         self.publish(write)
+        _made_in_this_run.add(self.path)
 
     def publish_json(self, document: Any) -> None:
         """Publish a small JSON document as one file."""

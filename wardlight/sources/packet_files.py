@@ -1,7 +1,5 @@
 """Reading packets as ``(seq, ts_ing, line)``. They arrived in the order of ``ts_ing, seq``."""
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,16 +9,16 @@ from wardlight.session import materialize
 from wardlight.sources import schemas
 
 
-def _on_all_cores(packets: DataFrame, scan: DataFrame) -> DataFrame:
+def _on_all_cores(packets: DataFrame, number: str, scan: DataFrame) -> DataFrame:
     """Parsing costs far more than reading, so a load with few file splits is dealt out first."""
     cores = packets.sparkSession.sparkContext.defaultParallelism
-    return packets.repartition(cores, "seq") if scan.rdd.getNumPartitions() < cores else packets
+    return packets.repartition(cores, number) if scan.rdd.getNumPartitions() < cores else packets
 
 
 def read_packets(spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:
     """Packet files that carry their own arrival number and time: Parquet, ORC or JSON."""
     packets = spark.read.format(file_format).schema(schemas.PACKETS).load(path)
-    return _on_all_cores(packets.select(*schemas.PACKETS.names), packets)
+    return _on_all_cores(packets.select(*schemas.PACKETS.names), "seq", packets)
 
 
 def watch_packets(
@@ -33,23 +31,31 @@ def watch_packets(
     return reader.load(path)
 
 
-def read_dump(
-    spark: SparkSession, path: str, clock: datetime, newest_first: bool = True
-) -> DataFrame:
-    """A bare text dump of packets, in one file or in several that follow each other by name.
+def _with_origin(text: DataFrame) -> DataFrame:
+    return text.select(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("offset"),
+        F.col("value").alias("line"),
+    )
+
+
+def watch_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The text files that appear in a folder, as a stream whose batches suit ``number_lines``."""
+    return _with_origin(spark.readStream.text(path))
+
 
-    The oldest line gets ``seq`` 1, and every line gets ``clock`` as its arrival time. Each task
-    counts through its own file split; only the sizes of the splits are then put in order.
+def read_dump(spark: SparkSession, path: str, newest_first: bool = True) -> DataFrame:
+    """The numbered lines of a text dump: one file, or several that follow each other by name."""
+    return number_lines(_with_origin(spark.read.text(path)), newest_first)
+
+
+def number_lines(scanned: DataFrame, newest_first: bool) -> DataFrame:
+    """Each ``line`` with its ``arrival``, which is 1 for the oldest.
+
+    Each task counts through its own file split; only the sizes of the splits are then put in order.
     """
     split = ["file", "offset"]
-    lines = materialize(
-        spark.read.text(path).select(
-            F.col("_metadata.file_path").alias("file"),
-            F.col("_metadata.file_block_start").alias("offset"),
-            F.monotonically_increasing_id().alias("position"),
-            F.col("value").alias("line"),
-        )
-    )
+    lines = materialize(scanned.withColumn("position", F.monotonically_increasing_id()))
     sizes = materialize(
         lines.groupBy(*split).agg(F.count("*").alias("size"), F.min("position").alias("first"))
     )
@@ -58,8 +64,7 @@ def read_dump(
         reached, newer_lines = onward(F.sum, "size"), place
     else:
         reached, newer_lines = through(F.sum, "size"), F.col("size") - 1 - place
-    counted = Ordering.fit(sizes, [], split).running(sizes, last_seq=reached)
-    packets = lines.join(broadcast_if_small(counted), split).select(
-        (F.col("last_seq") - newer_lines).alias("seq"), F.lit(clock).alias("ts_ing"), "line"
-    )
-    return _on_all_cores(packets, lines)
+    counted = Ordering.fit(sizes, [], split).running(sizes, last_arrival=reached)
+    arrival = (F.col("last_arrival") - newer_lines).alias("arrival")
+    numbered = lines.join(broadcast_if_small(counted), split).select(arrival, "line")
+    return _on_all_cores(numbered, "arrival", lines)

@@ -70,6 +70,8 @@ WAREHOUSE = schema(
 
 QUARANTINE = schema(seq=LONG, ts_ing=TIME, line=STRING, reason=STRING, flags=STRINGS)
 
+RECEIPTS = schema(seq=LONG, ts_ing=TIME, digest=LONG, source=STRING)
+
 HOT_CELLS = schema(
     row_key=STRING,
     table_id=STRING,
@@ -132,3 +134,12 @@ PATIENTS = schema(patient_id=LONG, sex=STRING, birth_year=INT, optional=("sex",
 PATIENT_SENSORS = schema(
     patient_id=LONG, sensor_id=STRING, start_date=TIME, end_date=TIME, optional=("end_date",)
 )
+
+SPOT_CHECKS = schema(
+    check_id=LONG,
+    sensor_id=STRING,
+    ts_smp=TIME,
+    modality=STRING,
+    value=DOUBLE,
+    optional=("sensor_id", "ts_smp", "value"),
+)

@@ -1,6 +1,7 @@
-"""The four stores that ingest fills."""
+"""The stores that ingest fills."""
 
-from datetime import date, datetime
+from datetime import UTC, date, datetime, timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,11 +13,14 @@ from wardlight.functions.times import utc_date
 from wardlight.operators.broadcasts import broadcast_if_small
 from wardlight.session import concurrently, materialize
 from wardlight.sources import schemas
-from wardlight.sources.tables import AppendTable, Layout, Load, MergeTable
+from wardlight.sources.files import Location
+from wardlight.sources.journal import Journal
+from wardlight.sources.tables import Layout, Load, Table
 
 HEALTH_LAYOUT = Layout(schemas.HEALTH_LOG, "ing_date", "ts_ing", ("sensor_id", "ts_ing"))
 WAREHOUSE_LAYOUT = Layout(schemas.WAREHOUSE, "smp_date", "ts_smp", ("modality", "flag_type_code"))
 QUARANTINE_LAYOUT = Layout(schemas.QUARANTINE, "ing_date", "ts_ing")
+RECEIPT_LAYOUT = Layout(schemas.RECEIPTS, "ing_date", "ts_ing", ("seq",))
 
 IMPORT = Load("import")
 
@@ -37,23 +41,23 @@ class HotTable:
     days, and finds its marks without scanning the table.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.table = MergeTable(spark, path, _HOT_LAYOUT)
+    def __init__(self, spark: SparkSession, path: str, grace: timedelta | None = None):
+        self.table = Table(spark, path, _HOT_LAYOUT, grace=grace)
 
     def has(self, load: Load) -> bool:
         return self.table.has(load)
 
     def read(self, since: datetime | None = None) -> DataFrame:
         """All rows, or those sampled from ``since`` on, which skips the folders of earlier days."""
-        rows = self.table.read()
-        if since:
-            in_folder = F.col(_SETTLED).isNull() | (F.col(_SETTLED) >= utc_date(F.lit(since)))
-            rows = rows.where(in_folder & (F.col("ts_smp") >= since))
-        return rows.drop(_SETTLED)
+        if not since:
+            return self.table.read().drop(_SETTLED)
+        first = since.astimezone(UTC).date()
+        rows = self.table.read(lambda day: day is None or day >= first)
+        return rows.where(F.col("ts_smp") >= since).drop(_SETTLED)
 
     def newest(self) -> DataFrame:
         """Each sensor's newest row."""
-        return self.table.read().where(F.col(_SETTLED).isNull()).drop(_SETTLED)
+        return self.table.read(lambda day: day is None).drop(_SETTLED)
 
     def upsert(self, rows: DataFrame, load: Load) -> None:
         """Store ``rows`` in place of any with the same key. They are scanned more than once.
@@ -91,15 +95,44 @@ class Stores:
 
     ``hot`` serves the dashboards. ``health`` logs flagged samples by arrival, so that they are
     found even if their own clock is wrong. ``warehouse`` keeps every reading for good, and
-    ``quarantine`` the packets that name no sensor.
+    ``quarantine`` the packets that name no sensor. ``receipts`` has a digest of every packet, by
+    which a second delivery is recognised. ``grace`` is passed on to each ``Table``.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, grace: timedelta | None = None):
         self.spark, self.path = spark, path
-        self.hot = HotTable(spark, f"{path}/hot")
-        self.health = MergeTable(spark, f"{path}/health", HEALTH_LAYOUT)
-        self.warehouse = AppendTable(spark, f"{path}/warehouse", WAREHOUSE_LAYOUT)
-        self.quarantine = AppendTable(spark, f"{path}/quarantine", QUARANTINE_LAYOUT)
+        self.hot = HotTable(spark, f"{path}/hot", grace)
+        self.health = Table(spark, f"{path}/health", HEALTH_LAYOUT, grace=grace)
+        self.warehouse = Table(spark, f"{path}/warehouse", WAREHOUSE_LAYOUT, grace=grace)
+        self.quarantine = Table(spark, f"{path}/quarantine", QUARANTINE_LAYOUT, grace=grace)
+        self.receipts = Table(spark, f"{path}/receipts", RECEIPT_LAYOUT, grace=grace)
+        self.tables = [self.hot.table, self.health, self.warehouse, self.quarantine, self.receipts]
+        self._stamps = Journal(Location(spark, path) / "_stamps")
+
+    def _last_seq(self, at_least: int | None) -> int:
+        """The greatest number in use. Files with none above ``at_least`` are skipped."""
+        tables = (self.receipts, self.hot.table, self.health)
+        numbers = reduce(DataFrame.union, (table.read().select("seq") for table in tables))
+        if at_least is not None:
+            numbers = numbers.where(F.col("seq") > at_least)
+        return numbers.agg(F.coalesce(F.max("seq"), F.lit(at_least or 0))).first()[0]
+
+    def stamp(self, lines: DataFrame, load: Load, clock: datetime) -> DataFrame:
+        """Make packets of bare ``lines``, whose ``arrival`` counts from 1.
+
+        ``seq`` continues after all numbers in the stores, and ``ts_ing`` is ``clock``. Both are
+        recorded first, so a ``load`` that is tried again gets what it got before.
+        """
+        version, record = self._stamps.read()
+        record = record or {"last_seq": None, "sources": {}}
+        given = record["sources"].get(load.source)
+        if not given or given["number"] != load.number:
+            after = self._last_seq(record["last_seq"])
+            given = {"number": load.number, "after": after, "clock": clock.isoformat()}
+            sources = record["sources"] | {load.source: given}
+            self._stamps.write(version, {"last_seq": after + lines.count(), "sources": sources})
+        stamp = F.lit(datetime.fromisoformat(given["clock"]))
+        return lines.withColumns({"seq": F.col("arrival") + given["after"], "ts_ing": stamp})
 
     def import_hot(self, rows: DataFrame) -> None:
         """Take over an exported hot table, once."""
@@ -119,7 +152,7 @@ class Stores:
 
     def superseded_folders(self) -> list[str]:
         """The folders that hold only replaced or expired rows."""
-        return self.hot.table.superseded_folders() + self.health.superseded_folders()
+        return [folder for table in self.tables for folder in table.superseded_folders()]
 
 
 def _missing_as_null(rows: DataFrame) -> DataFrame:

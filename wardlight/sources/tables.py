@@ -1,15 +1,16 @@
 """Parquet tables that a job can write again after a failure without doubling or losing rows.
 
-Every write names its ``Load``, becomes visible in one step, and is skipped if the table already
-has that load. No write changes or deletes an existing file. Each table has one writer at a time.
+A write fills a new folder, and takes effect only when a small version file then lists it. So it
+appears whole or not at all, also on an object store, and running readers keep the version that they
+started with. It is skipped if the table has its ``Load`` already. A table has one writer at a time.
 """
 
+import math
+from collections import defaultdict, deque
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
-from datetime import UTC, date, datetime
+from datetime import UTC, date, datetime, timedelta
 from typing import NamedTuple
-from urllib.parse import quote
-from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,11 +19,18 @@ from pyspark.sql.types import StructField, StructType
 from wardlight.functions.times import utc_date
 from wardlight.session import cached, records_frame
 from wardlight.sources.files import Location
+from wardlight.sources.journal import Journal
 from wardlight.sources.schemas import DATE
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_SCHEMA_FILE = "_schema.json"
+_ROWS_PER_FILE = 10_000_000
 
 DayFilter = Callable[[date | None], bool]
+Change = Callable[[DataFrame], DataFrame]
+
+# For each table, the paths that this run both made and superseded, and since when.
+_own_superseded: dict[str, deque[tuple[datetime, str]]] = defaultdict(deque)
 
 
 class Load(NamedTuple):
@@ -64,13 +72,19 @@ class Layout:
         derived = [StructField(self.partition, DATE)] if self.partition_time else []
         return StructType(self.schema.fields + derived)
 
-    def write(self, rows: DataFrame, path: str) -> None:
+    def days_of(self, rows: DataFrame) -> DayFilter:
+        """Scan ``rows`` to choose the days under which they are filed."""
+        return {day for (day,) in rows.select(self.day()).distinct().collect()}.__contains__
+
+    def write(self, rows: DataFrame, path: str, rebalance: bool = True) -> None:
         """Write ``rows`` to a new folder. A null in a required column fails the write."""
         rows = rows.selectExpr(*map(_checked, self.schema))
         folders = [self.partition] if self.partition else []
         if folders:
+            rows = rows.withColumn(self.partition, self.day())
+        if rebalance:
             # Unlike a repartition, a rebalance spreads a large day over many tasks.
-            rows = rows.withColumn(self.partition, self.day()).hint("rebalance", self.partition)
+            rows = rows.hint("rebalance", *folders)
         if self.cluster_by:
             rows = rows.sortWithinPartitions(*folders, *self.cluster_by)
         rows.write.partitionBy(*folders).parquet(path)
@@ -83,51 +97,20 @@ def _checked(column: StructField) -> str:
     return f"{value} AS {column.name}"
 
 
-class _Table:
-    """Opening a table creates it if it is absent, and refuses one that has other columns."""
-
-    def __init__(self, spark: SparkSession, path: str, layout: Layout):
-        self.spark = spark
-        self.layout = layout
-        self.root = Location(spark, path)
-        declaration = self.root / "_schema.json"
-        if not declaration.exists():
-            declaration.publish_json(layout.schema.jsonValue())
-        elif StructType.fromJson(declaration.read_json()) != layout.schema:
-            raise ValueError(f"The table at {path} has another schema.")
-
-
-class AppendTable(_Table):
-    """A table that only grows, with one folder for each load. Any Parquet reader can scan it."""
-
-    def _folder(self, load: Load) -> Location:
-        return self.root / f"load={quote(load.source, safe='')}_{load.number}"
-
-    def has(self, load: Load) -> bool:
-        """Whether ``load`` has been written."""
-        return self._folder(load).exists()
-
-    def append(self, rows: DataFrame, load: Load) -> None:
-        """Add ``rows``, unless ``load`` has been written before."""
-        if not self.has(load):
-            self._folder(load).publish(lambda path: self.layout.write(rows, path))
-
-    def read(self, load: Load | None = None) -> DataFrame:
-        """All rows, or those of one load. Filters on the partition column skip whole folders."""
-        schema = self.layout.stored_schema()
-        folder = self._folder(load) if load else self.root
-        return self.spark.read.schema(schema).parquet(folder.path).select(*schema.names)
-
-
 @dataclass(frozen=True)
 class _Version:
+    """The live folders, each with how often its rows were merged, and each source's last load."""
+
     number: int = 0
-    folders: list[str] = field(default_factory=list)
+    folders: dict[str, int] = field(default_factory=dict)
     loads: dict[str, int] = field(default_factory=dict)
 
     def has(self, load: Load) -> bool:
         return self.loads.get(load.source, -1) >= load.number
 
+    def on(self, days: DayFilter) -> list[str]:
+        return [folder for folder in self.folders if days(_day_of(folder))]
+
 
 def _day_of(folder: str) -> date | None:
     text = folder.partition("/")[2].partition("=")[2]
@@ -135,30 +118,49 @@ def _day_of(folder: str) -> date | None:
 
 
 def every_day(_: date | None) -> bool:
-    """Chooses the whole table for a rewrite."""
+    """Chooses the whole table."""
     return True
 
 
-class MergeTable(_Table):
-    """A table whose rows can change. A write rewrites only the days that it touches.
+def is_table(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` holds a ``Table`` rather than plain Parquet files."""
+    return (Location(spark, path) / _SCHEMA_FILE).exists()
+
+
+class Table:
+    """Opening a table creates it if it is absent, and refuses one that has other columns.
+
+    Read it only through this class: a plain Parquet reader would also see superseded folders.
+    Whenever a day has ``MERGE_AT`` folders of a kind, they are merged into one. A stream thus
+    leaves few folders, and rewrites a row only a logarithmic number of times.
 
-    The new days go to a fresh folder, and a small version file then lists the folders that make
-    up the table. Running readers keep the version that they started with. Read it only through
-    this class: a plain Parquet reader would also see the superseded folders.
+    If the rows are partial results, ``reduce`` combines them, both then and on reading. With a
+    ``grace`` period, every write ends with ``remove_superseded``.
     """
 
-    def _version_file(self, number: int) -> Location:
-        return self.root / f"_versions/{number}.json"
+    MERGE_AT = 16
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        layout: Layout,
+        reduce: Change = lambda rows: rows,
+        grace: timedelta | None = None,
+    ):
+        self.spark, self.layout = spark, layout
+        self.root = Location(spark, path)
+        self._reduce, self._grace = reduce, grace
+        self._versions = Journal(self.root / "_versions")
+        declaration = self.root / _SCHEMA_FILE
+        if not declaration.exists():
+            declaration.publish_json(layout.schema.jsonValue())
+        elif StructType.fromJson(declaration.read_json()) != layout.schema:
+            raise ValueError(f"The table at {path} has another schema.")
 
     def _current(self) -> _Version:
-        """Versions count up without gaps, so the newest is found without listing them all."""
-        number, step = 0, 1
-        while step:
-            if self._version_file(number + step).exists():
-                number, step = number + step, step * 2
-            else:
-                step //= 2
-        return _Version(number, **self._version_file(number).read_json()) if number else _Version()
+        number, document = self._versions.read()
+        return _Version(number, **document or {})
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         schema = self.layout.stored_schema()
@@ -168,58 +170,85 @@ class MergeTable(_Table):
         reader = self.spark.read.schema(schema).option("basePath", self.root.path)
         return reader.parquet(*paths).select(*schema.names)
 
+    def _folders_in(self, write: str) -> list[str]:
+        if not self.layout.partition:
+            return [write]
+        return [f"{write}/{entry}" for entry in (self.root / write).names() if "=" in entry]
+
     def has(self, load: Load) -> bool:
         """Whether ``load`` has been written."""
         return self._current().has(load)
 
-    def is_new(self) -> bool:
-        """Whether nothing has been written yet."""
-        return not self._version_file(1).exists()
-
-    def read(self) -> DataFrame:
-        """The rows as they are now. Filters on the partition column skip whole folders."""
-        return self._scan(self._current().folders)
-
-    def rewrite(
-        self, days: DayFilter, change: Callable[[DataFrame], DataFrame], load: Load | None = None
-    ) -> None:
+    def sources(self) -> set[str]:
+        """The sources of the loads that have been written."""
+        return set(self._current().loads)
+
+    def days(self) -> list[date | None]:
+        """The days that have rows, in order. None, for the rows without a day, comes first."""
+        return sorted({*map(_day_of, self._current().folders)}, key=lambda day: day or date.min)
+
+    def read(self, days: DayFilter = every_day) -> DataFrame:
+        """The rows of the chosen ``days`` as they are now. No other day's folders are listed."""
+        return self._reduce(self._scan(self._current().on(days)))
+
+    def _commit(
+        self,
+        version: _Version,
+        replaced: Sequence[str],
+        rows: DataFrame,
+        load: Load | None = None,
+        merges: int = 0,
+        rebalance: bool = True,
+    ) -> _Version:
+        target = self.root.new_folder("write=w")
+        self.layout.write(rows, target.path, rebalance)
+        written = self._folders_in(target.path.rpartition("/")[2])
+        folders = version.folders | dict.fromkeys(written, merges)
+        for folder in replaced:
+            del folders[folder]
+        loads = version.loads | dict([load] if load else [])
+        unused = self._versions.write(version.number, {"folders": folders, "loads": loads})
+        unused += [self.root / folder for folder in replaced] + ([] if written else [target])
+        now = datetime.now(UTC)
+        _own_superseded[self.root.path].extend((now, each.path) for each in unused if each.is_own)
+        if self._grace is not None:
+            self.remove_superseded(self._grace)
+        return _Version(version.number + 1, folders, loads)
+
+    def _merge_crowded(self, version: _Version, merges: int = 0) -> None:
+        by_day = defaultdict(list)
+        for folder in (name for name, count in version.folders.items() if count == merges):
+            by_day[_day_of(folder)].append(folder)
+        crowded = [name for day in by_day.values() if len(day) >= self.MERGE_AT for name in day]
+        if crowded:
+            rows = self._reduce(self._scan(crowded))
+            self._merge_crowded(self._commit(version, crowded, rows, merges=merges + 1), merges + 1)
+
+    def rewrite(self, days: DayFilter, change: Change, load: Load | None = None) -> None:
         """Replace the stored rows of the chosen ``days`` by ``change`` of those rows.
 
         ``load`` may be left out only if applying ``change`` twice is harmless.
         """
         version = self._current()
-        if load and version.has(load):
-            return
-        replaced = [folder for folder in version.folders if days(_day_of(folder))]
-        name = f"write=w{uuid4().hex}"
-        target = self.root / name
-        self.layout.write(change(self._scan(replaced)), target.path)
-        written = [name]
-        if self.layout.partition:
-            written = [f"{name}/{entry}" for entry in target.names() if "=" in entry]
-        self._version_file(version.number + 1).publish_json(
-            {
-                "folders": sorted({*version.folders, *written}.difference(replaced)),
-                "loads": version.loads | dict([load] if load else []),
-            }
-        )
-
-    def append(self, rows: DataFrame, load: Load) -> None:
+        if not (load and version.has(load)):
+            replaced = version.on(days)
+            self._merge_crowded(self._commit(version, replaced, change(self._scan(replaced)), load))
+
+    def append(self, rows: DataFrame, load: Load | None = None) -> None:
         """Add ``rows``, unless ``load`` has been written before."""
-        self.rewrite(lambda _: False, lambda _: rows, load)
+        self.rewrite(lambda _: False, lambda _: self._reduce(rows), load)
 
-    def fold(self, rows: DataFrame, reduce: Callable[[DataFrame], DataFrame], load: Load) -> None:
+    def fold(self, rows: DataFrame, reduce: Change, load: Load) -> None:
         """Merge partial results into their days: ``reduce`` gets stored and new rows together."""
 
         def merged(stored: DataFrame) -> DataFrame:
             return reduce(stored.select(*self.layout.schema.names).unionByName(rows))
 
-        if not self.layout.partition or self.is_new():
+        if not (self.layout.partition and self.days()):
             self.rewrite(every_day, merged, load)
         elif not self.has(load):
             with cached(rows):
-                days = {day for (day,) in rows.select(self.layout.day()).distinct().collect()}
-                self.rewrite(lambda day: day in days, merged, load)
+                self.rewrite(self.layout.days_of(rows), merged, load)
 
     def expire(self, time: str, cutoff: datetime) -> None:
         """Remove the rows whose ``time``, by which they are filed, is before ``cutoff``.
@@ -230,15 +259,43 @@ class MergeTable(_Table):
         stays = (filed.isNull() | (filed == last)) & (F.col(time) >= cutoff)
         self.rewrite(lambda day: day is None or day <= last, lambda stored: stored.where(stays))
 
+    def compact(self, days: DayFilter = every_day, rows_per_file: int = _ROWS_PER_FILE) -> None:
+        """Rewrite those of the chosen ``days`` that have more files than their rows need."""
+        version, day = self._current(), F.col(self.layout.partition)
+        if not version.on(days):
+            return
+        file, position = F.col("_metadata.file_path"), F.col("_metadata.row_index")
+        sizes = self._scan(version.on(days)).groupBy(day).agg(F.count("*"), F.count_distinct(file))
+        needed = {
+            each: math.ceil(rows / rows_per_file)
+            for each, rows, files in sizes.collect()
+            if files > math.ceil(rows / rows_per_file)
+        }
+        if replaced := version.on(needed.__contains__):
+            files = F.coalesce(*(F.when(day.eqNullSafe(each), n) for each, n in needed.items()))
+            lot = F.pmod(F.xxhash64(file, position), files)
+            rows = self._scan(replaced).withColumn("_lot", lot)
+            rows = rows.repartition(sum(needed.values()), day, "_lot")
+            self._commit(version, replaced, rows, merges=self.MERGE_AT, rebalance=False)
+
+    def remove_superseded(self, grace: timedelta = timedelta(0)) -> None:
+        """Delete what this run wrote to the table and replaced at least ``grace`` ago.
+
+        A reader that takes longer than that may fail. What earlier runs wrote is never deleted,
+        only listed by ``superseded_folders``.
+        """
+        waiting = _own_superseded[self.root.path]
+        while waiting and waiting[0][0] + grace <= datetime.now(UTC):
+            Location(self.spark, waiting.popleft()[1]).remove_own()
+
     def superseded_folders(self) -> list[str]:
         """The folders that the table no longer uses. They can be deleted while no job runs."""
-        used = set(self._current().folders)
-        folders = [name for name in self.root.names() if name.startswith("write=")]
-        if self.layout.partition:
-            folders = [
-                f"{name}/{entry}"
-                for name in folders
-                for entry in (self.root / name).names()
-                if "=" in entry
-            ]
-        return sorted(f"{self.root.path}/{folder}" for folder in folders if folder not in used)
+        used = self._current().folders
+        begun = {folder.partition("/")[0] for folder in used}
+        unused = []
+        for name in (name for name in self.root.names() if name.startswith("write=")):
+            if name not in begun:
+                unused.append(name)
+            else:
+                unused += [folder for folder in self._folders_in(name) if folder not in used]
+        return sorted(f"{self.root.path}/{folder}" for folder in unused)

@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from datetime import timedelta
 from threading import Lock
 from uuid import uuid4
 
@@ -10,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from wardlight.sources.files import Location
-from wardlight.sources.tables import Load
+from wardlight.sources.tables import Layout, Load, Table
 
 BatchHandler = Callable[[DataFrame, Load], None]
 
@@ -46,6 +47,10 @@ class StreamRun:
     interval: str | None = None
     state_partitions: int | None = None
 
+    def state_table(self, spark: SparkSession, name: str, layout: Layout) -> Table:
+        """A table that only this job reads, so that what it supersedes can go at once."""
+        return Table(spark, f"{self.checkpoint}/{name}", layout, grace=timedelta(0))
+
     def start(
         self, stream: DataFrame, to_sink: Callable[[DataStreamWriter], DataStreamWriter]
     ) -> StreamingQuery:

@@ -1,4 +1,9 @@
-"""Matching the stream of served predictions with the stream of labels that follows days later."""
+"""Matching the stream of served predictions with the stream of labels that follows days later.
+
+A stream-stream join would drop whatever falls behind its watermark, and labels come in any order.
+So both streams are kept in a table by sample day, and each batch is joined with the days that it
+names. That costs the same however long the job has run, and no row is ever too late.
+"""
 
 from datetime import timedelta
 
@@ -8,58 +13,65 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wardlight.domain import SAMPLE_KEY
 from wardlight.functions.quality import is_finite
-from wardlight.functions.times import HOUR, SECOND
+from wardlight.functions.times import shifted
+from wardlight.operators.broadcasts import broadcast_if_small
 from wardlight.operators.labels import is_usable_label
+from wardlight.session import cached
+from wardlight.sources import schemas
 from wardlight.sources.schemas import DOUBLE, INT, LONG, STRING, TIME, schema
+from wardlight.sources.tables import Layout, Load, Table
 from wardlight.streaming.batches import StreamRun
 
-FEEDBACK = schema(
-    request_id=LONG,
-    labelled_at=TIME,
-    label=INT,
-    sensor_id=STRING,
-    ts_smp=TIME,
-    model_version=LONG,
-    score=DOUBLE,
+FEEDBACK_LAYOUT = Layout(
+    schema(
+        request_id=LONG,
+        labelled_at=TIME,
+        label=INT,
+        sensor_id=STRING,
+        ts_smp=TIME,
+        model_version=LONG,
+        score=DOUBLE,
+    )
 )
 
 
-def _once_each(rows: DataFrame, time: str, disorder: timedelta) -> DataFrame:
-    """Drop the repeats from a stream whose rows hold no nulls.
+def new_matches(known: DataFrame, batch: DataFrame, horizon: timedelta) -> DataFrame:
+    """The pairs of a prediction and a distinct label within ``horizon`` that ``batch`` completes.
 
-    The columns are also made non-nullable. Left to itself, Spark infers that differently for a
-    batch in which one stream is empty, and after a restart it would refuse its own join state.
+    Both inputs mix predictions with labels. Each row has nulls in the other kind's columns.
     """
-    columns = (
-        F.coalesce(column.name, F.lit(0).cast(column.dataType)).alias(column.name)
-        for column in rows.schema
+    samples = broadcast_if_small(batch.select(*SAMPLE_KEY))
+    events = (
+        known.join(samples, SAMPLE_KEY, "left_semi")
+        .select(*batch.columns, F.lit(False).alias("is_new"))
+        .union(batch.withColumn("is_new", F.lit(True)))
+        .groupBy(*batch.columns)
+        .agg(F.bool_and("is_new").alias("is_new"))
     )
-    return rows.select(*columns).withWatermark(time, f"{disorder // SECOND} seconds").distinct()
+    is_label, is_new = F.col("label").isNotNull(), F.col("is_new")
+    served = events.where(~is_label).select(*schemas.PREDICTION_LOG.names, is_new)
+    outcomes = events.where(is_label).select(*schemas.SHOCK_LABELS.names, is_new.alias("new_label"))
+    in_time = F.col("labelled_at").between(F.col("scored_at"), shifted("scored_at", horizon))
+    return served.join(outcomes, SAMPLE_KEY).where(in_time & (is_new | F.col("new_label")))
 
 
-def match_outcomes(
+def start_feedback(
     predictions: DataFrame,
     labels: DataFrame,
+    feedback: Table,
+    run: StreamRun,
     horizon: timedelta = timedelta(days=7),
-    disorder: timedelta = HOUR,
-) -> DataFrame:
-    """Pair each prediction with every distinct label of its sample that comes within ``horizon``.
-
-    Each stream may be out of order by less than ``disorder``. The slower stream sets the
-    watermark, so their relative pace does not matter, and state is dropped after ``horizon``.
-    """
-    served = _once_each(predictions.where(is_finite("score")), "scored_at", disorder)
-    outcomes = _once_each(labels.where(is_usable_label()), "labelled_at", disorder)
-    same_sample = [served[column] == outcomes[column] for column in SAMPLE_KEY]
-    deadline = F.col("scored_at") + F.expr(f"INTERVAL {horizon // SECOND} SECONDS")
-    in_time = (F.col("labelled_at") >= F.col("scored_at")) & (F.col("labelled_at") <= deadline)
-    matches = served.join(outcomes, [*same_sample, in_time])
-    return matches.drop(*(outcomes[column] for column in SAMPLE_KEY)).select(*FEEDBACK.names)
+) -> StreamingQuery:
+    """Append each match exactly once to a table with the ``FEEDBACK_LAYOUT``."""
+    served = predictions.where(is_finite("score")).select(*schemas.PREDICTION_LOG.names)
+    outcomes = labels.where(is_usable_label()).select(*schemas.SHOCK_LABELS.names)
+    events = served.unionByName(outcomes, allowMissingColumns=True)
+    layout = Layout(events.schema.toNullable(), "smp_date", "ts_smp")
+    seen = run.state_table(events.sparkSession, "seen", layout)
 
+    def handle(batch: DataFrame, load: Load) -> None:
+        with cached(batch.distinct()) as rows:
+            feedback.append(new_matches(seen.read(layout.days_of(rows)), rows, horizon), load)
+            seen.append(rows, load)
 
-def start_feedback(
-    predictions: DataFrame, labels: DataFrame, path: str, run: StreamRun
-) -> StreamingQuery:
-    """Append each match exactly once to the Parquet table at ``path``."""
-    matches = match_outcomes(predictions, labels)
-    return run.start(matches, lambda sink: sink.format("parquet").option("path", path))
+    return run.for_each_batch(events, handle)

@@ -8,20 +8,21 @@ beside the checkpoint, and each batch runs through the same operators as a batch
 Batches must come in arrival order. The rows within a batch may be in any order.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from wardlight.domain import SAMPLE_KEY, VITALS
 from wardlight.functions.quality import has_flag
 from wardlight.functions.times import to_millis
-from wardlight.models.registry import ModelVersion
+from wardlight.models.linear import LOGISTIC
+from wardlight.models.registry import Registry
 from wardlight.operators import live_alerts, validation
 from wardlight.plans.ingest.jobs import write_samples
 from wardlight.session import cached
 from wardlight.sources import schemas
 from wardlight.sources.schemas import DOUBLE, LONG, STRING, TIME, schema
 from wardlight.sources.stores import HotTable, Stores
-from wardlight.sources.tables import AppendTable, Layout, Load, MergeTable, every_day
+from wardlight.sources.tables import Layout, Load, Table, every_day
 from wardlight.streaming.batches import BatchHandler, StreamRun
 
 SAMPLE_LAYOUT = Layout(schemas.SAMPLES, "ing_date", "ts_ing")
@@ -34,17 +35,17 @@ _MARK_LAYOUT = Layout(schema(sensor_id=STRING, last_seen=TIME))
 _OPEN_RUN_LAYOUT = Layout(schema(seq=LONG, sensor_id=STRING, ts_smp=TIME, ts_ing=TIME, temp=DOUBLE))
 
 
-def for_each_validated_batch(
-    packets: DataFrame, hot: DataFrame | HotTable, consume: BatchHandler, run: StreamRun
-) -> StreamingQuery:
-    """Validate a packet stream and pass each batch of samples to ``consume``.
+def _validating(
+    spark: SparkSession, hot: DataFrame | HotTable, consume: BatchHandler, run: StreamRun
+) -> BatchHandler:
+    """A handler that validates a batch of decoded packets and passes the samples to ``consume``.
 
     The marks move only after ``consume`` has succeeded, so a replayed batch gets the same flags as
     before. If ``hot`` is a DataFrame of hot rows, they start from it when the checkpoint is new.
     If it is the hot table that ``consume`` writes, it is consulted for every batch, so that batch
     loads made while the stream was stopped count too.
     """
-    marks = MergeTable(packets.sparkSession, f"{run.checkpoint}/marks", _MARK_LAYOUT)
+    marks = run.state_table(spark, "marks", _MARK_LAYOUT)
     follows_table = isinstance(hot, HotTable)
     if not follows_table:
         marks.append(validation.last_seen(hot), Load("seed"))
@@ -59,33 +60,46 @@ def for_each_validated_batch(
             consume(samples, load)
             marks.rewrite(every_day, lambda stored: validation.advance_marks(stored, samples), load)
 
+    return handle
+
+
+def for_each_validated_batch(
+    packets: DataFrame, hot_rows: DataFrame, consume: BatchHandler, run: StreamRun
+) -> StreamingQuery:
+    """Validate a packet stream, starting from ``hot_rows``, and pass each batch to ``consume``."""
+    handle = _validating(packets.sparkSession, hot_rows, consume, run)
     return run.for_each_batch(validation.decode(packets), handle)
 
 
 def start_validation(
-    packets: DataFrame, hot_rows: DataFrame, samples: AppendTable, run: StreamRun
+    packets: DataFrame, hot_rows: DataFrame, samples: Table, run: StreamRun
 ) -> StreamingQuery:
     """Append every packet, validated, to a table with the ``SAMPLE_LAYOUT``."""
     return for_each_validated_batch(packets, hot_rows, samples.append, run)
 
 
-def start_ingest(packets: DataFrame, stores: Stores, run: StreamRun) -> StreamingQuery:
-    """Validate every packet and fan it out to the four stores."""
+def ingest_handler(stores: Stores, run: StreamRun) -> BatchHandler:
+    """A handler that validates a batch of decoded packets and fans it out to the stores."""
 
     def store(samples: DataFrame, load: Load) -> None:
         write_samples(samples, stores, load)
 
-    return for_each_validated_batch(packets, stores.hot, store, run)
+    return _validating(stores.spark, stores.hot, store, run)
+
+
+def start_ingest(packets: DataFrame, stores: Stores, run: StreamRun) -> StreamingQuery:
+    """Validate every packet and fan it out to the stores."""
+    return run.for_each_batch(validation.decode(packets), ingest_handler(stores, run))
 
 
 def start_fever_alerts(
-    packets: DataFrame, hot_rows: DataFrame, alerts: AppendTable, run: StreamRun
+    packets: DataFrame, hot_rows: DataFrame, alerts: Table, run: StreamRun
 ) -> StreamingQuery:
     """Append an alert, with the ``ALERT_LAYOUT``, on a sensor's third high temperature in a row.
 
     An alert cannot be withdrawn, so packets with a refused time are skipped and break no run.
     """
-    open_runs = MergeTable(packets.sparkSession, f"{run.checkpoint}/open_runs", _OPEN_RUN_LAYOUT)
+    open_runs = run.state_table(packets.sparkSession, "open_runs", _OPEN_RUN_LAYOUT)
 
     def raise_alerts(samples: DataFrame, load: Load) -> None:
         openings = live_alerts.fever_run_openings(open_runs.read(), validation.accepted(samples))
@@ -97,18 +111,17 @@ def start_fever_alerts(
 
 
 def start_scoring(
-    packets: DataFrame,
-    hot_rows: DataFrame,
-    model: ModelVersion,
-    scores: AppendTable,
-    run: StreamRun,
+    packets: DataFrame, hot_rows: DataFrame, registry: Registry, scores: Table, run: StreamRun
 ) -> StreamingQuery:
-    """Append the risk of every accepted sample whose vitals are all valid to a table of scores."""
+    """Append the risk of every accepted sample whose vitals are all valid to a table of scores.
+
+    Each batch is scored by the logistic model that is deployed when the batch begins.
+    """
     flags = [flag for vital in VITALS for flag in (vital.invalid_flag, vital.missing_flag)]
     bad_vital = has_flag(*flags)
 
     def score(samples: DataFrame, load: Load) -> None:
-        usable = validation.accepted(samples).where(~bad_vital)
+        usable, model = validation.accepted(samples).where(~bad_vital), registry.deployed(LOGISTIC)
         scores.append(model.score(usable.withColumn("ts_smp", to_millis("ts_smp"))), load)
 
     return for_each_validated_batch(packets, hot_rows, score, run)

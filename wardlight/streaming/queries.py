@@ -7,15 +7,15 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardlight.models.linear import LOGISTIC, MEAN
+from wardlight.models.linear import MEAN
 from wardlight.plans.ingest.audit import packet_trace, sample_report
 from wardlight.plans.ingest.inputs import seeded_stores
 from wardlight.plans.monitoring.jobs import SCORE_LAYOUT
-from wardlight.plans.training.inputs import deployed_model
+from wardlight.plans.training.inputs import deployed_model, seeded_registry
 from wardlight.session import scratch_folder
 from wardlight.sources.catalog import read_table
 from wardlight.sources.replay import replay
-from wardlight.sources.tables import AppendTable
+from wardlight.sources.tables import Table
 from wardlight.streaming import feedback, packets, readings
 from wardlight.streaming.batches import StreamRun
 
@@ -35,7 +35,7 @@ def _by_arrival(spark: SparkSession, data_dir: str, name: str) -> tuple[DataFram
 def stream_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every packet as the live validation flags it. Late packets are kept, not dropped."""
     hot, run = read_table(spark, data_dir, "stream_data"), _new_run(spark)
-    samples = AppendTable(spark, scratch_folder(spark, "samples"), packets.SAMPLE_LAYOUT)
+    samples = Table(spark, scratch_folder(spark, "samples"), packets.SAMPLE_LAYOUT)
     replay(
         lambda stream: packets.start_validation(stream, hot, samples, run),
         _by_arrival(spark, data_dir, "packets"),
@@ -56,7 +56,7 @@ def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_fever_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live alerts, each raised by a sensor's third valid temperature in a row above 40 C."""
     hot, run = read_table(spark, data_dir, "stream_data"), _new_run(spark)
-    alerts = AppendTable(spark, scratch_folder(spark, "alerts"), packets.ALERT_LAYOUT)
+    alerts = Table(spark, scratch_folder(spark, "alerts"), packets.ALERT_LAYOUT)
     replay(
         lambda stream: packets.start_fever_alerts(stream, hot, alerts, run),
         _by_arrival(spark, data_dir, "packets"),
@@ -67,10 +67,10 @@ def stream_fever_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_risk_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """The risks that the deployed logistic model gives the packets as they arrive."""
     hot, run = read_table(spark, data_dir, "stream_data"), _new_run(spark)
-    model = deployed_model(spark, data_dir, LOGISTIC)
-    scores = AppendTable(spark, scratch_folder(spark, "scores"), SCORE_LAYOUT)
+    registry = seeded_registry(spark, data_dir)
+    scores = Table(spark, scratch_folder(spark, "scores"), SCORE_LAYOUT)
     replay(
-        lambda stream: packets.start_scoring(stream, hot, model, scores, run),
+        lambda stream: packets.start_scoring(stream, hot, registry, scores, run),
         _by_arrival(spark, data_dir, "packets"),
     )
     return scores.read().select("seq", "sensor_id", "ts_smp", "model_version", "risk")
@@ -110,10 +110,11 @@ def stream_drift_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_label_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """The served predictions matched with the outcome labels that followed within a week."""
-    path, run = scratch_folder(spark, "feedback"), _new_stateful_run(spark)
+    matches = Table(spark, scratch_folder(spark, "feedback"), feedback.FEEDBACK_LAYOUT)
+    run = _new_run(spark)
     replay(
-        lambda predictions, labels: feedback.start_feedback(predictions, labels, path, run),
+        lambda predictions, labels: feedback.start_feedback(predictions, labels, matches, run),
         (read_table(spark, data_dir, "prediction_log"), "scored_at"),
         (read_table(spark, data_dir, "shock_labels"), "labelled_at"),
     )
-    return spark.read.schema(feedback.FEEDBACK).parquet(path)
+    return matches.read()

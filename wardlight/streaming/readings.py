@@ -2,7 +2,7 @@
 
 Readings can be days late and must still count, so no watermark could ever close a window. The
 views that grow with the fleet therefore keep no state in Spark: each batch is reduced to partial
-results, which are merged into the stored days that they belong to.
+results and appended, and those are merged on reading and whenever the table merges its folders.
 """
 
 from abc import ABC, abstractmethod
@@ -15,21 +15,32 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wardlight.domain import SERIES, VITALS
 from wardlight.functions.quality import of_modality
-from wardlight.functions.times import HOUR, shifted, utc_date
+from wardlight.functions.times import HOUR
 from wardlight.operators import availability, bedside, drift, summaries
 from wardlight.operators.splits import Periods
-from wardlight.session import cached
 from wardlight.sources.schemas import BOOLEAN, DATE, DOUBLE, LONG, STRING, TIME, schema
-from wardlight.sources.tables import AppendTable, Layout, Load, MergeTable, every_day
+from wardlight.sources.tables import Change, Layout, Load, Table, every_day
 from wardlight.streaming.batches import StreamRun
 
+# How long a reader of a view may take before the files that it started with can be gone.
+_READER_GRACE = HOUR
+
 
 class LiveView(ABC):
-    """A stored view that batches of long rows are merged into."""
+    """A stored view that batches of long rows are added to. ``merge`` combines its partials."""
+
+    LAYOUT: Layout
+
+    def __init__(self, spark: SparkSession, path: str, merge: Change):
+        self._table = Table(spark, path, self.LAYOUT, merge, _READER_GRACE)
 
     @abstractmethod
+    def _partials(self, rows: DataFrame) -> DataFrame:
+        """What a batch contributes to the view."""
+
     def add(self, rows: DataFrame, load: Load) -> None:
-        """Merge one batch, unless the view has that load already."""
+        """Take in one batch, unless the view has that load already."""
+        self._table.append(self._partials(rows), load)
 
     @abstractmethod
     def read(self) -> DataFrame:
@@ -64,13 +75,12 @@ class SlidingVitals(LiveView):
         length: timedelta = HOUR,
         slide: timedelta = timedelta(minutes=15),
     ):
-        self._table = MergeTable(spark, path, self.LAYOUT)
+        super().__init__(spark, path, partial(summaries.merge_summaries, period="period_start"))
         self._length, self._slide = length, slide
 
-    def add(self, rows: DataFrame, load: Load) -> None:
+    def _partials(self, rows: DataFrame) -> DataFrame:
         vitals = rows.where(of_modality(*VITALS))
-        partials = summaries.sliding_partials(vitals, self._length, self._slide)
-        self._table.fold(partials, partial(summaries.merge_summaries, period="period_start"), load)
+        return summaries.sliding_partials(vitals, self._length, self._slide)
 
     def read(self) -> DataFrame:
         return summaries.finish_summary(self._table.read(), "period_start")
@@ -90,10 +100,10 @@ class LatestVitals(LiveView):
     )
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = MergeTable(spark, path, self.LAYOUT)
+        super().__init__(spark, path, bedside.newest_live_entries)
 
-    def add(self, rows: DataFrame, load: Load) -> None:
-        self._table.fold(bedside.as_live_entries(rows), bedside.newest_live_entries, load)
+    def _partials(self, rows: DataFrame) -> DataFrame:
+        return bedside.as_live_entries(rows)
 
     def read(self) -> DataFrame:
         return self._table.read().select(
@@ -115,21 +125,11 @@ class ConnectivitySessions(LiveView):
     )
 
     def __init__(self, spark: SparkSession, path: str, gap: timedelta = availability.OUTAGE):
-        self._table = MergeTable(spark, path, self.LAYOUT)
+        super().__init__(spark, path, partial(availability.join_sessions, gap=gap))
         self._gap = gap
 
-    def add(self, rows: DataFrame, load: Load) -> None:
-        """Only sessions that ended at most a gap before the batch began can be continued by it."""
-        with cached(availability.contact_spells(rows, self._gap)) as spells:
-            first_day = spells.agg(utc_date(shifted(F.min("start_ing"), -self._gap))).first()[0]
-            if first_day is None:
-                return
-
-            def extended(stored: DataFrame) -> DataFrame:
-                both = spells.union(stored.select(*spells.columns))
-                return availability.join_sessions(both, self._gap)
-
-            self._table.rewrite(lambda day: day >= first_day, extended, load)
+    def _partials(self, rows: DataFrame) -> DataFrame:
+        return availability.contact_spells(rows, self._gap)
 
     def read(self) -> DataFrame:
         return self._table.read().drop("end_date")
@@ -150,7 +150,7 @@ class DriftMonitor:
     )
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = MergeTable(spark, path, self.LAYOUT)
+        self._table = Table(spark, path, self.LAYOUT, grace=_READER_GRACE)
 
     def follow(
         self, rows: DataFrame, history: DataFrame, periods: Periods, run: StreamRun
@@ -161,7 +161,7 @@ class DriftMonitor:
         """
         histograms = drift.baseline_histograms(history, periods)
         layout = Layout(histograms.schema.toNullable())
-        baseline = AppendTable(rows.sparkSession, f"{run.checkpoint}/baseline", layout)
+        baseline = run.state_table(rows.sparkSession, "baseline", layout)
         baseline.append(histograms, Load("training"))
 
         def report(counts: DataFrame, _: Load) -> None:
