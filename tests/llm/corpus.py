@@ -38,7 +38,9 @@ def rows_of(frame: DataFrame, *columns: str) -> Counter:
     return Counter(map(tuple, frame.select(*columns).collect()))
 
 
-def prose(chance: random.Random, words: int, syllables: str = "ba do ki lu me no pi ra su te") -> str:
+def prose(
+    chance: random.Random, words: int, syllables: str = "ba do ki lu me no pi ra su te"
+) -> str:
     parts = syllables.split()
     return " ".join("".join(chance.choices(parts, k=chance.randint(1, 4))) for _ in range(words))
 

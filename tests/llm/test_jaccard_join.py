@@ -81,7 +81,8 @@ def test_each_link_is_counted_once(spark):
 def test_components_of_a_long_path_and_a_star_spread_over_tasks(spark):
     path = random.Random(4).sample(range(60), 60)
     pairs = [*zip(path, path[1:]), *((200, leaf) for leaf in range(100, 140)), (300, 300)]
-    links = records_frame(spark, [{"node": a, "other": b} for a, b in pairs], "node long, other long")
+    records = [{"node": a, "other": b} for a, b in pairs]
+    links = records_frame(spark, records, "node long, other long")
 
     with workspace(spark) as store:
         roots = dict(connected_components(links, store, edges_per_task=40).collect())

@@ -62,8 +62,8 @@ def test_odd_rows_and_unknown_languages(spark, tmp_path):
     chance, rows = random.Random(3), []
     for doc_id in range(400):
         lang = chance.choice(list(SYLLABLES))
-        held_out = zlib.crc32(str(doc_id).encode()) % 4 == 2
-        rows.append((doc_id, prose(chance, 40, SYLLABLES[lang]), "leak" if held_out else lang, lang))
+        label = "leak" if zlib.crc32(str(doc_id).encode()) % 4 == 2 else lang
+        rows.append((doc_id, prose(chance, 40, SYLLABLES[lang]), label, lang))
     odd = {
         1000: (None, "und", True),
         1001: ("", "und", True),

@@ -59,7 +59,7 @@ def test_insults_are_learned_from_training_labels_only(spark, tmp_path):
         rows.append((doc_id, " ".join(words)))
         labels.append({"doc_id": doc_id, "toxic": int(doc_id % 6 == 0 or held_out)})
     rows += [rows[0], (1001, None), (1003, ""), (None, "fine")]
-    rows.append((1002, f"{prose(chance, 200_000)} Grunxé, grunx!"))
+    rows.append((1002, f"{prose(chance, 200_000)} Grunxé, grunxo!"))
     labels += [labels[0], {"toxic": 1}, {"doc_id": 1003}, {"doc_id": 1001, "toxic": 1}]
     tables = {
         "documents": documents(spark, rows),

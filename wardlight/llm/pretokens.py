@@ -15,15 +15,7 @@ import numpy as np
 import pyarrow as pa
 
 from wardlight.llm.arrays import as_blobs
-from wardlight.llm.texts import (
-    LETTER,
-    NUMBER,
-    OTHER,
-    WHITE_SPACE,
-    Characters,
-    Texts,
-    character_classes,
-)
+from wardlight.llm.texts import OTHER, WHITE_SPACE, Characters, Texts, character_classes
 
 # Symbols besides the four classes: a space, or other white space, just before a visible character,
 # and an apostrophe that begins a contraction of one letter or of two.

@@ -124,11 +124,12 @@ def _learn_terms(examples: DataFrame, max_terms: int, store: Store) -> list[str]
     texts, toxic = F.col("texts"), F.col("toxic")
     counts = partial.groupBy("term").agg(F.sum(texts).alias("texts"), F.sum(toxic).alias("toxic"))
     counts = store(counts.where((toxic >= _MIN_TOXIC_TEXTS) & (F.col("term") != "")))
-    # The log-likelihood ratio. The more terms are tried, the more of it is asked for.
+    # The log-likelihood ratio. The bar rises with the number of terms tried, but stays low: the fit
+    # gives no weight to a term that adds nothing to the others.
     share = toxic / texts
     against = (texts - toxic) * F.coalesce(F.log((1 - share) / (1 - base)), F.lit(0))
     evidence = toxic * F.log(share / base) + against
-    clear = (share >= (1 + base) / 2) & (evidence >= math.log(counts.count() + 1))
+    clear = (share >= base + (1 - base) / 4) & (evidence >= math.log(counts.count() + 1) / 2)
     best = counts.where(clear).orderBy(evidence.desc(), F.length("term").desc(), "term")
     return [row.term for row in best.limit(max_terms).collect()]
 

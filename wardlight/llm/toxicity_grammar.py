@@ -51,10 +51,11 @@ WORDS = {
     Symbol.VIOLENCE: "kill murder hurt stab shoot strangle punch torture",
     Symbol.INSULT: (
         "asshole bastard bitch clown creep cretin disgusting dumb dumbass fool idiot idiots "
-        "imbecile jerk loser losers moron morons pathetic scum scumbag stupid trash vermin worthless"
+        "imbecile jerk loser losers moron morons pathetic scum scumbag stupid trash vermin "
+        "worthless"
     ),
 }
-STEM_LENGTHS = range(4, 8)
+STEM_LENGTHS = range(3, 9)
 STEM_MARK = "*"
 
 _STOPS, _QUOTES, _APOSTROPHES = ".!?;\n。！？", '"“”„«»', "'’"
@@ -127,7 +128,7 @@ def _character_roles() -> np.ndarray:
 class Tokens:
     """The words, stops and quotes of some texts: numbers into a vocabulary in lower case.
 
-    ``offsets`` has the first token of each text, and ``starts`` each token's code point in its text.
+    ``offsets`` has each text's first token, and ``starts`` each token's code point in its text.
     """
 
     vocabulary: pa.Array
@@ -153,12 +154,12 @@ class Tokens:
         return cls(vocabulary, tokens.indices.to_numpy(), offsets, starts)
 
     def terms(self) -> Iterator[pa.Array]:
-        """The vocabulary, and its stems of each length. A word that is too short has a null."""
+        """The vocabulary, and its stems of each length. A word that is no longer has a null."""
         yield self.vocabulary
         for length in STEM_LENGTHS:
             stems = pc.utf8_slice_codeunits(self.vocabulary, 0, length)
             marked = pc.binary_join_element_wise(stems, STEM_MARK, "")
-            yield pc.if_else(pc.equal(pc.utf8_length(stems), length), marked, None)
+            yield pc.if_else(pc.greater(pc.utf8_length(self.vocabulary), length), marked, None)
 
 
 class Match(NamedTuple):
