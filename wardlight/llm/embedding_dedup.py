@@ -7,6 +7,8 @@ the residents by exact cosine. So no link is false, and the number of visits set
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import product
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +34,19 @@ def _by_dimension(embeddings: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray
         yield rows, unit_rows(values[offsets[rows, None] + np.arange(width)])
 
 
+class _Vectors(NamedTuple):
+    """Unit vectors of one dimension. Only those of the same space, a label, can link."""
+
+    nodes: np.ndarray
+    spaces: np.ndarray
+    units: np.ndarray
+
+    @classmethod
+    def of(cls, rows: pa.Table | pa.RecordBatch) -> Iterator["_Vectors"]:
+        for at, units in _by_dimension(rows["embedding"]):
+            yield cls(rows["node"].to_numpy()[at], rows["space"].to_numpy()[at], units)
+
+
 def _close_pairs(left: np.ndarray, right: np.ndarray, cosine: float) -> Iterator[tuple]:
     """The pairs of rows of two sets of unit vectors that reach ``cosine``, a few at a time."""
     for start in range(0, len(left), _ROWS_AT_ONCE):
@@ -125,39 +140,36 @@ class EmbeddingDedup:
         """Compare the queries with all rows. Of the recall by link and by query, the lower one."""
 
         def compare(batches: Batches) -> Iterator[dict]:
-            asked = {
-                units.shape[1]: (queries.value.take(at), units, index.value.nearest_cells(units, visits))
-                for at, units in _by_dimension(queries.value["embedding"])
-            }
             for batch in batches:
-                for at, units in _by_dimension(batch["embedding"]):
-                    if units.shape[1] in asked:
-                        yield from count(batch.take(at), units, *asked[units.shape[1]])
-
-        def count(part, units, query_rows, query_units, query_cells) -> Iterator[dict]:
-            totals = np.zeros((2, len(query_rows)), np.int64)
-            for own, query in _close_pairs(units, query_units, self.threshold):
-                same_node, same_space = (
-                    part[name].to_numpy()[own] == query_rows[name].to_numpy()[query]
-                    for name in ("node", "space")
-                )
-                own, query = own[same_space & ~same_node], query[same_space & ~same_node]
-                if len(own):
-                    partners, own = np.unique(own, return_inverse=True)
-                    cells = index.value.nearest_cells(units[partners], visits)[own]
-                    np.add.at(totals[0], query, 1)
-                    np.add.at(totals[1], query[meet(cells, query_cells[query])], 1)
-            linked = np.flatnonzero(totals[0])
-            true, found = totals[:, linked]
-            yield {"node": query_rows["node"].to_numpy()[linked], "links": true, "found": found}
-
-        counts = map_batches(
-            rows.select("node", "space", "embedding"), compare, "node long, links long, found long"
+                for asked, others in product(_Vectors.of(queries.value), _Vectors.of(batch)):
+                    if asked.units.shape[1] == others.units.shape[1]:
+                        yield self._count_found(asked, others, index.value, visits)
+
+        columns = rows.select("node", "space", "embedding")
+        by_query = (
+            map_batches(columns, compare, "node long, links long, found long")
+            .groupBy("node")
+            .agg(F.sum("links").alias("links"), F.sum("found").alias("found"))
         )
-        by_query = counts.groupBy("node").agg(*(F.sum(one).alias(one) for one in ("links", "found")))
         recalls = F.sum("found") / F.sum("links"), F.avg(F.col("found") / F.col("links"))
         return by_query.agg(F.least(*recalls)).first()[0]
 
+    def _count_found(
+        self, asked: _Vectors, others: _Vectors, index: MultiIndex, visits: int
+    ) -> dict:
+        """For each query with true links among ``others``: how many, and how many are found."""
+        links, found = np.zeros((2, len(asked.nodes)), np.int64)
+        query_cells = index.nearest_cells(asked.units, visits)
+        for own, query in _close_pairs(others.units, asked.units, self.threshold):
+            true = others.spaces[own] == asked.spaces[query]
+            true &= others.nodes[own] != asked.nodes[query]
+            (partners, own), query = np.unique(own[true], return_inverse=True), query[true]
+            cells = index.nearest_cells(others.units[partners], visits)[own]
+            np.add.at(links, query, 1)
+            np.add.at(found, query[meet(cells, query_cells[query])], 1)
+        linked = links > 0
+        return {"node": asked.nodes[linked], "links": links[linked], "found": found[linked]}
+
     def _links(self, rows: DataFrame, index: Broadcast, visits: int, store: Store) -> DataFrame:
         """Compare each cell's visitors, its residents among them, with its residents, in tiles."""
 
@@ -191,7 +203,7 @@ class EmbeddingDedup:
         )
 
     def _verify(self, tile: pa.Table) -> pa.Table:
-        """A tile's links. A pair that visits both ways counts only where its smaller node visits."""
+        """A tile's links. A pair that visits both ways counts where its smaller node visits."""
         ((_, units),) = _by_dimension(tile["embedding"])
         nodes, cells = tile["node"].to_numpy(), from_lists(tile["cells"])[1].reshape(len(tile), -1)
         visitors, residents = (np.flatnonzero(tile[name]) for name in ("visiting", "residing"))
