@@ -82,6 +82,8 @@ def stretch_profiles(history: DataFrame, length: timedelta) -> DataFrame:
             F.max("ts_smp").alias("end_ts"),
             F.count(step).alias("steps"),
             F.count_if(step == 0).alias("repeats"),
+            F.min(F.when(step > 0, since)).alias("moves_from"),
+            F.max(F.when(step > 0, F.col("ts_smp"))).alias("moves_until"),
             F.sum(step).alias("travel"),
             F.max(step).alias("largest_step"),
             F.regr_slope("value", hours).alias("trend"),
@@ -116,6 +118,23 @@ def _repeat_surprise() -> Column:
     return F.when(share > usual, F.col("steps") * divergence)
 
 
+def _repeats_across_the_start() -> Column:
+    """The length of a run of repeats that reaches into a stretch from the one before, if any.
+
+    Either part may be too short to stand out by itself. They are counted by the time they take.
+    """
+
+    def repeats_between(start: Column | str, end: Column | str) -> Column:
+        share = F.try_divide(micros_between(start, end), micros_between("start_ts", "end_ts"))
+        return F.nullif(F.least(share * F.col("steps"), F.col("repeats")), F.lit(0))
+
+    in_order = Window.partitionBy(*SERIES).orderBy("stretch")
+    closing = repeats_between(F.coalesce("moves_until", "start_ts"), "end_ts")
+    adjoins = F.lag("end_ts").over(in_order) == F.col("start_ts")
+    opening = repeats_between("start_ts", F.coalesce("moves_from", "end_ts"))
+    return F.when(adjoins, F.lag(closing).over(in_order) + opening)
+
+
 def _with_norms(profiles: DataFrame, sensitivity: Sensitivity) -> DataFrame:
     """Give each stretch the norms of its peers, or of the whole fleet if it has too few."""
     full = profiles.where(F.col("steps") >= sensitivity.min_steps)
@@ -153,7 +172,8 @@ def detect_faults(
     steepness = F.try_divide(F.abs("trend"), usual_trend)
     moves_alone = F.count_if(steepness > 1).over(Window.partitionBy("sensor_id", "stretch")) == 1
     drift = F.when(F.col("moves_alone") & (jump < 1), steepness / sensitivity.drift)
-    stuck = _repeat_surprise() / sensitivity.stuck
+    run_surprise = -F.col("run_across") * F.log("usual_repeats")
+    stuck = F.greatest(_repeat_surprise(), run_surprise) / sensitivity.stuck
 
     def finding(fault: str, observed: Column, usual: Column, severity: Column) -> Column:
         columns = dict(fault=F.lit(fault), observed=observed, usual=usual, severity=severity)
@@ -169,6 +189,6 @@ def detect_faults(
     listed = F.when(judged, F.filter(findings, lambda one: one["severity"] >= 1)).otherwise(unknown)
     return (
         _with_norms(profiles, sensitivity)
-        .withColumn("moves_alone", moves_alone)
+        .withColumns({"moves_alone": moves_alone, "run_across": _repeats_across_the_start()})
         .select(*SERIES, "firmware", "start_ts", "end_ts", F.inline(listed))
     )
