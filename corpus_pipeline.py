@@ -12,7 +12,7 @@ from wardlight.llm.byte_pairs import BytePairCodec
 from wardlight.llm.decontamination import contamination
 from wardlight.llm.documents import without
 from wardlight.llm.jaccard_join import JaccardJoin, keep_one_per_group
-from wardlight.llm.language_id import train_identifier
+from wardlight.llm.language_id import cross_identify
 from wardlight.llm.queries import read_corpus_table, tokenizer_file
 from wardlight.llm.runtime import stored, workspace
 from wardlight.llm.secret_scan import redact_secrets, scan_secrets
@@ -23,7 +23,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     A row whose ``lang`` is null teaches nothing, but is judged like any other.
     """
-    return docs.where(~train_identifier(docs).identify(F.col("text"))["rejected"])
+    return docs.where(~cross_identify(docs)["rejected"])
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -122,7 +122,7 @@ def train_identifier(
     Nine tenths of the texts train models of n-grams of ``order`` (at least 2) characters, with at
     most ``max_grams`` entries in all. The rest calibrate them, so that a share ``false_rejections``
     of texts in known languages is rejected, but none within ``min_surprise`` bits per symbol of the
-    typical. Copies of a text fall on one side. Without calibration texts, no letters are rejected.
+    typical. Copies of a text fall on one side. Without calibration texts, nothing is surprising.
     """
     spark = docs.sparkSession
     text = F.make_valid_utf8(F.col("text").cast("string")).alias("text")
@@ -135,3 +135,18 @@ def train_identifier(
         trials = examples.where(calibrates).select("lang", measure(F.col("text")).alias("measures"))
         typical, sharpness, limit = _calibrate(store(trials), list(models), false_rejections)
     return LanguageIdentifier(list(models), measure, typical, sharpness, max(limit, min_surprise))
+
+
+def cross_identify(docs: DataFrame, **options) -> Column:
+    """The verdict on each ``text`` of ``docs`` from the half of ``docs`` that does not hold it.
+
+    A model knows its training texts by heart, and would accept even mislabelled gibberish among
+    them. ``options`` are those of ``train_identifier``.
+    """
+    text = F.col("text").cast("string")
+    in_first = F.hash(text) % 2 == 0
+    first, second = (
+        train_identifier(docs.where(~half), **options).identify(F.when(half, text))
+        for half in (in_first, ~in_first)
+    )
+    return F.when(in_first, first).otherwise(second)
