@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tests.llm.corpus import data_folder, documents, prose
 from wardlight.llm import queries
 from wardlight.llm.kneser_ney import Grams, probabilities, train_models
+from wardlight.llm.language_id import train_identifier
 from wardlight.llm.runtime import workspace
 
 SYLLABLES = {"aa": "ba do ki lu me no pi ra su te", "bb": "sch ung ä ter ich ö en ba zu ke"}
@@ -85,6 +86,13 @@ def test_odd_rows_and_unknown_languages(spark, tmp_path):
     assert by_id[2000].rejected and by_id[2000].lang_pred in SYLLABLES
 
 
+def test_a_language_is_learned_even_if_its_only_text_would_calibrate(spark):
+    texts = [(number, prose(random.Random(number), 9), "aa") for number in range(200)]
+    one = documents(spark, texts).where("pmod(xxhash64(text), 10) = 0").orderBy("doc_id").limit(1)
+
+    assert train_identifier(one).languages == ["aa"]
+
+
 def test_held_out_accuracy_on_sample_data(spark, medium_data):
     docs = queries.read_corpus_table(spark, medium_data, "documents")
     result = queries.document_languages(spark, medium_data).where("held_out").join(docs, "doc_id")

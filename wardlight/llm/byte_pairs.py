@@ -71,7 +71,7 @@ class Vocabulary:
 
 
 class BytePairCodec:
-    """Column functions for the vocabulary in a rank file, which the driver reads and broadcasts.
+    """Column functions for the vocabulary in a rank file, which is read once and broadcast.
 
     They work row by row without a shuffle, so repeated rows, other columns and empty tables need
     no care. A null is treated as empty. A task's memory follows the length of its longest text.

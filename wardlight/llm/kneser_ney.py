@@ -165,7 +165,7 @@ def train_models(
     """A model of each language from all ``examples`` (lang, text), in the order of their names.
 
     Everything is counted on Spark. Each language then keeps its most frequent n-grams, within an
-    equal share of ``max_grams``, which bounds what the driver collects.
+    equal share of ``max_grams``, which bounds what is collected and broadcast.
     """
     counts = _with_continuation_counts(store(_count_grams(examples, order)), order)
     length = F.octet_length("gram")

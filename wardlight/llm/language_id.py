@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from wardlight.llm.arrays import as_lists, sums_between
 from wardlight.llm.kneser_ney import CharacterModel, Grams, probabilities, train_models
-from wardlight.llm.runtime import let, text_function, workspace
+from wardlight.llm.runtime import Store, let, text_function, workspace
 
 UNDETERMINED = "und"
 
@@ -128,13 +128,21 @@ def train_identifier(
     text = F.make_valid_utf8(F.col("text").cast("string")).alias("text")
     examples = docs.select(F.col("lang").cast("string"), text).dropna()
     calibrates = F.pmod(F.xxhash64("text"), F.lit(_CALIBRATION_PARTS)) == 0
-    with workspace(spark) as store:
-        models = train_models(examples.where(~calibrates), order, max_grams, store)
+
+    def fit(held_back: Column, store: Store) -> tuple[list[str], Callable, DataFrame]:
+        models = train_models(examples.where(~held_back), order, max_grams, store)
         shared = spark.sparkContext.broadcast(list(models.values()))
         measure = text_function(spark, lambda part: _measure(shared.value, order, part), _MEASURES)
-        trials = examples.where(calibrates).select("lang", measure(F.col("text")).alias("measures"))
-        typical, sharpness, limit = _calibrate(store(trials), list(models), false_rejections)
-    return LanguageIdentifier(list(models), measure, typical, sharpness, max(limit, min_surprise))
+        trials = examples.where(held_back).select("lang", measure(F.col("text")).alias("measures"))
+        return list(models), measure, store(trials)
+
+    with workspace(spark) as store:
+        languages, measure, trials = fit(calibrates, store)
+        # A language whose few texts were all held back needs them for its model instead.
+        if trials.where(~F.col("lang").isin(languages)).count():
+            languages, measure, trials = fit(calibrates & F.col("lang").isin(languages), store)
+        typical, sharpness, limit = _calibrate(trials, languages, false_rejections)
+    return LanguageIdentifier(languages, measure, typical, sharpness, max(limit, min_surprise))
 
 
 def cross_identify(docs: DataFrame, **options) -> Column:

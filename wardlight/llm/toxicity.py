@@ -178,7 +178,7 @@ def train_toxicity(
     """Fit a model to the documents that ``labels`` (doc_id, toxic) marks with 0 or 1.
 
     At most ``max_examples`` labels are used, chosen by a hash of the id, and at most ``max_terms``
-    words and stems join the lexicon. These bound what is broadcast and what the driver collects.
+    words and stems join the lexicon. These bound what is broadcast and what is collected.
     Null ids, labels and texts are ignored. Copies of a text count once, and as toxic if any label
     says so. Without examples the result is the untrained model.
     """
