@@ -115,7 +115,7 @@ def train_identifier(
     order: int = 4,
     max_grams: int = 2_000_000,
     false_rejections: float = 0.001,
-    min_surprise: float = 2.0,
+    min_surprise: float = 1.0,
 ) -> LanguageIdentifier:
     """Learn from every row of ``docs`` that has a ``text`` and a ``lang``; repeated rows count.
 
