@@ -159,10 +159,9 @@ def accepted(samples: DataFrame) -> DataFrame:
     return samples.where(F.col("sensor_id").isNotNull() & ~has_time_flag())
 
 
-def advance_marks(marks: DataFrame, samples: DataFrame) -> DataFrame:
-    """Each sensor's ``last_seen`` time once ``samples`` have been validated against ``marks``."""
-    earlier = marks.select("sensor_id", F.col("last_seen").alias("ts_smp"))
-    return last_seen(accepted(samples).select(*earlier.columns).union(earlier))
+def latest_marks(marks: DataFrame) -> DataFrame:
+    """Of each sensor's ``last_seen`` times, the latest."""
+    return marks.groupBy("sensor_id").agg(F.max("last_seen").alias("last_seen"))
 
 
 def clock_faults(samples: DataFrame) -> DataFrame:

@@ -47,9 +47,9 @@ class StreamRun:
     interval: str | None = None
     state_partitions: int | None = None
 
-    def state_table(self, spark: SparkSession, name: str, layout: Layout) -> Table:
+    def state_table(self, spark: SparkSession, name: str, layout: Layout, **options) -> Table:
         """A table that only this job reads, so that what it supersedes can go at once."""
-        return Table(spark, f"{self.checkpoint}/{name}", layout, grace=timedelta(0))
+        return Table(spark, f"{self.checkpoint}/{name}", layout, grace=timedelta(0), **options)
 
     def start(
         self, stream: DataFrame, to_sink: Callable[[DataStreamWriter], DataStreamWriter]

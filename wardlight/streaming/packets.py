@@ -45,7 +45,7 @@ def _validating(
     If it is the hot table that ``consume`` writes, it is consulted for every batch, so that batch
     loads made while the stream was stopped count too.
     """
-    marks = run.state_table(spark, "marks", _MARK_LAYOUT)
+    marks = run.state_table(spark, "marks", _MARK_LAYOUT, reduce=validation.latest_marks)
     follows_table = isinstance(hot, HotTable)
     if not follows_table:
         marks.append(validation.last_seen(hot), Load("seed"))
@@ -58,7 +58,7 @@ def _validating(
             known = known.union(hot.newest().select(*SAMPLE_KEY))
         with cached(batch), cached(validation.validate(batch, known)) as samples:
             consume(samples, load)
-            marks.rewrite(every_day, lambda stored: validation.advance_marks(stored, samples), load)
+            marks.append(validation.last_seen(validation.accepted(samples)), load)
 
     return handle
 
