@@ -30,7 +30,8 @@ def summarize_links(
 ) -> pa.Table:
     """Reduce the pairs ``nodes[left]``, ``nodes[right]`` to one row of ``LINK_FIELDS`` per node.
 
-    ``other`` connects the same nodes as the pairs did, and ``links`` counts the partners' copies.
+    ``other`` is the first node that the pairs lead to, and ``links`` counts the partners' copies.
+    Sort the nodes, so that the centre of a star is never the source of its edges.
     """
     size = len(nodes)
     links = np.bincount(left, copies[right], size) + np.bincount(right, copies[left], size)

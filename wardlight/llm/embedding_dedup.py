@@ -204,6 +204,7 @@ class EmbeddingDedup:
 
     def _verify(self, tile: pa.Table) -> pa.Table:
         """A tile's links. A pair that visits both ways counts where its smaller node visits."""
+        tile = tile.sort_by("node")
         ((_, units),) = _by_dimension(tile["embedding"])
         nodes, cells = tile["node"].to_numpy(), from_lists(tile["cells"])[1].reshape(len(tile), -1)
         visitors, residents = (np.flatnonzero(tile[name]) for name in ("visiting", "residing"))
