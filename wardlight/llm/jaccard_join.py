@@ -36,7 +36,7 @@ from wardlight.llm.arrays import (
     sums_between,
 )
 from wardlight.llm.documents import DOCUMENT_KEY, look_up
-from wardlight.llm.runtime import Batches, Store, map_batches, stored, workspace
+from wardlight.llm.runtime import Batches, Store, map_batches, map_groups, stored, workspace
 from wardlight.llm.shingles import shingle_sets
 from wardlight.llm.texts import PIECE_BYTES
 
@@ -48,37 +48,39 @@ _TILE = ["pivot", "first", "second"]
 _PARTIAL_FIELDS = (
     "pivot long, first long, second long, fragment int, members binary, overlaps binary"
 )
-_MEMBER_COLUMNS = ["node", "size", "copies", "chunk"]
+_MEMBER_COLUMNS = ["node", "size", "copies", "in_first", "in_second"]
 _BYTES_PER_WORD = 5
 _CHUNK_SHINGLES = 2**20
 _MATRIX_COLUMNS = 4096
 
 
-def _overlaps(lists: pa.ChunkedArray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """How many items each of the ``left`` lists shares with each of the ``right`` ones."""
-    offsets, items = from_lists(lists)
+def _overlaps(
+    items: np.ndarray, holders: np.ndarray, left: np.ndarray, right: np.ndarray
+) -> np.ndarray:
+    """How many items each holder in the mask ``left`` shares with each one in ``right``."""
     order = np.argsort(items)
-    holders = owners_of(offsets)[order]
     blocks, columns = np.divmod(np.cumsum(run_flags(items[order])) - 1, _MATRIX_COLUMNS)
     overlaps, bounds = np.zeros((left.sum(), right.sum()), np.int32), run_bounds(blocks)
     for start, stop in zip(bounds, bounds[1:]):
-        holds = np.zeros((len(lists), columns[stop - 1] + 1), np.float32)
-        holds[holders[start:stop], columns[start:stop]] = 1
+        holds = np.zeros((len(left), columns[stop - 1] + 1), np.float32)
+        holds[holders[order[start:stop]], columns[start:stop]] = 1
         overlaps += (holds[left] @ holds[right].T).astype(np.int32)
     return overlaps
 
 
-def _sides(tile: pa.Table, chunks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    return chunks == tile["first"][0].as_py(), chunks == tile["second"][0].as_py()
-
-
-def _count_fragment(segments: pa.Table) -> pa.Table:
-    """One row with the partial overlaps of a tile's pairs in one fragment."""
-    segments = segments.sort_by("node")
-    members = np.stack([segments[name].to_numpy() for name in _MEMBER_COLUMNS])
-    overlaps = _overlaps(segments["segment"], *_sides(segments, members[-1]))
-    keys = {name: segments[name][:1] for name in [*_TILE, "fragment"]}
-    return pa.table(keys | {"members": [members.tobytes()], "overlaps": [overlaps.tobytes()]})
+def _count_fragments(segments: pa.RecordBatch, groups: list[slice]) -> dict:
+    """One row for each tile and fragment, with the partial overlaps of the tile's pairs."""
+    members = np.column_stack([segments[name].to_numpy() for name in _MEMBER_COLUMNS])
+    left, right = members[:, -2:].T.astype(bool)
+    offsets, shingles = from_lists(segments["segment"])
+    holders, overlaps = owners_of(offsets), []
+    for rows in groups:
+        span = slice(offsets[rows.start], offsets[rows.stop])
+        counts = _overlaps(shingles[span], holders[span] - rows.start, left[rows], right[rows])
+        overlaps.append(counts.tobytes())
+    firsts = [rows.start for rows in groups]
+    keys = {name: segments[name].take(firsts) for name in [*_TILE, "fragment"]}
+    return keys | {"members": [members[rows].tobytes() for rows in groups], "overlaps": overlaps}
 
 
 @dataclass(frozen=True)
@@ -251,9 +253,11 @@ class JaccardJoin:
             pivots = members.groupBy("node").agg(F.collect_list("pivot").alias("pivots"))
             sets = sets.join(pivots, "node")
             segments = F.array_append(segments, F.filter("pivots", lambda p: p < F.col("pivot")))
-        return (
+        dealt = (
             members.join(sets.drop("size"), "node")
             .withColumn("partner", F.explode(partners))
+            .withColumn("in_first", F.expr("int(chunk <= partner)"))
+            .withColumn("in_second", F.expr("int(chunk >= partner)"))
             .select(
                 "pivot",
                 F.least("chunk", "partner").alias("first"),
@@ -261,26 +265,31 @@ class JaccardJoin:
                 *_MEMBER_COLUMNS,
                 F.posexplode(segments).alias("fragment", "segment"),
             )
-            .groupBy(*_TILE, "fragment")
-            .applyInArrow(_count_fragment, _PARTIAL_FIELDS)
-            .groupBy(*_TILE)
-            .applyInArrow(lambda partials: self._sum_fragments(partials), components.LINK_FIELDS)
         )
-
-    def _sum_fragments(self, partials: pa.Table) -> pa.Table:
-        members = np.frombuffer(partials["members"][0].as_py(), np.int64)
-        nodes, sizes, copies, chunks = members.reshape(len(_MEMBER_COLUMNS), -1)
-        left, right = map(np.flatnonzero, _sides(partials, chunks))
-        counts = from_blobs(partials["overlaps"], np.int32)[1].astype(np.int64)
-        counts = counts.reshape(len(partials), len(left), len(right))
-        of_shingles = partials["fragment"].to_numpy() < self.fragments
-        overlap = counts[of_shingles].sum(axis=0)
+        by_fragment = [*_TILE, "fragment"]
+        partials = map_groups(dealt, by_fragment, "node", _count_fragments, _PARTIAL_FIELDS)
+        return map_groups(partials, _TILE, "fragment", self._sum_fragments, components.LINK_FIELDS)
+
+    def _sum_fragments(self, partials: pa.RecordBatch, tiles: list[slice]) -> dict:
+        offsets, counts = from_blobs(partials["overlaps"], np.int32)
+        members = partials["members"].to_pylist()
+        links = pa.concat_tables(
+            self._tile_links(members[rows.start], counts[offsets[rows.start] : offsets[rows.stop]])
+            for rows in tiles
+        )
+        return {name: links[name].to_numpy() for name in links.column_names}
+
+    def _tile_links(self, members: bytes, counts: np.ndarray) -> pa.Table:
+        columns = np.frombuffer(members, np.int64).reshape(-1, len(_MEMBER_COLUMNS)).T
+        nodes, sizes, copies, *sides = columns
+        left, right = map(np.flatnonzero, sides)
+        counts = counts.reshape(-1, len(left), len(right))
+        overlap = counts[: self.fragments].sum(axis=0, dtype=np.int64)
         numerator, denominator = self._ratio
         linked = overlap * denominator >= numerator * (sizes[left, None] + sizes[right] - overlap)
-        linked &= ~counts[~of_shingles].any(axis=0)
-        linked &= (left[:, None] < right) | (chunks[left, None] != chunks[right])
-        rows, columns = np.nonzero(linked)
-        return components.summarize_links(nodes, copies, left[rows], right[columns])
+        linked &= ~counts[self.fragments :].any(axis=0)
+        ours, theirs = np.nonzero(np.triu(linked, 1) if np.array_equal(left, right) else linked)
+        return components.summarize_links(nodes, copies, left[ours], right[theirs])
 
 
 def keep_one_per_group(docs: DataFrame, groups: DataFrame) -> DataFrame:

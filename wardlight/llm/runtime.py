@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from wardlight.llm.arrays import run_bounds
 from wardlight.llm.texts import pieces
 from wardlight.session import scratch_folder, working_folder
 from wardlight.sources.files import Location
@@ -99,6 +100,33 @@ def map_batches(
     return rows.mapInArrow(as_batches, fields)
 
 
+def map_groups(
+    rows: DataFrame,
+    keys: list[str],
+    order: str,
+    compute: Callable[[pa.RecordBatch, list[slice]], dict],
+    fields: str,
+) -> DataFrame:
+    """Run ``compute`` on many whole groups at a time, since a call for each small one costs more.
+
+    It gets rows sorted by the integer columns ``keys`` and ``order``, and a slice for each group.
+    """
+
+    def regrouped(batches: Batches) -> Iterator[dict]:
+        unfinished = []
+        for batch in batches:
+            batch = pa.concat_batches([*unfinished, batch])
+            bounds = run_bounds(*(batch[key].to_numpy() for key in keys)).tolist()
+            *whole, last = map(slice, bounds, bounds[1:])
+            unfinished = [batch[last]]
+            if whole:
+                yield compute(batch, whole)
+        yield from (compute(batch, [slice(0, len(batch))]) for batch in unfinished)
+
+    in_order = rows.repartition(*keys).sortWithinPartitions(*keys, order)
+    return map_batches(in_order, regrouped, fields)
+
+
 def partial_sums(tables: Iterator[pa.Table], keys: list[str]) -> Iterator[dict]:
     """Sum the other columns by ``keys``, a bounded number of rows at a time, before a shuffle."""
     for chunk in gathered(tables, len, _PARTIAL_SUM_ROWS):
