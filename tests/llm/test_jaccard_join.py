@@ -69,6 +69,15 @@ def test_no_link_is_lost_when_neighbourhoods_are_cut_into_many_chunks(strained):
     )
 
 
+def test_no_link_is_lost_when_shingles_are_counted_through_relays(spark):
+    rows, join = families(3), JaccardJoin(3, 0.8, shard_bytes=1000, fan_out=3)
+
+    groups = join.groups(documents(spark, rows))
+
+    expected = Counter(row[:3] for row in brute_force(rows, 3, 80))
+    assert rows_of(groups, "doc_id", "n_shingles", "component_id") == expected
+
+
 def test_each_link_is_counted_once(spark):
     rows, join = families(2), JaccardJoin(3, 0.7, count_links=True, chunk_sets=10)
 

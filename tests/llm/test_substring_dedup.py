@@ -11,6 +11,7 @@ from hypothesis import strategies as st
 
 from tests.llm.corpus import data_folder, documents, prose, rows_of
 from wardlight.llm import queries
+from wardlight.llm.routes import FAN_OUT
 from wardlight.llm.substring_dedup import SubstringDedup
 from wardlight.llm.suffix_arrays import common_prefixes, suffix_array
 
@@ -61,14 +62,15 @@ def test_odd_rows_equal_brute_force(spark, tmp_path):
     )
 
 
-@pytest.mark.parametrize("hot_anchor", [3, 1000])
-def test_overlapping_repeats_across_many_shards(strained, hot_anchor):
+@pytest.mark.parametrize("hot_anchor, fan_out", [(3, FAN_OUT), (1000, FAN_OUT), (3, 3), (1000, 2)])
+def test_overlapping_repeats_across_many_shards(strained, hot_anchor, fan_out):
     chance = random.Random(hot_anchor)
     phrases = [prose(chance, chance.randint(1, 5)) for _ in range(25)] + ["\0" * 15]
     texts = ["".join(chance.choices(phrases, k=chance.randint(0, 12))) for _ in range(200)]
     rows = [(chance.randrange(150), text) for text in texts]
+    dedup = SubstringDedup(20, hot_anchor, shard_bytes=1000, fan_out=fan_out)
 
-    result = SubstringDedup(20, hot_anchor, shard_bytes=1000).apply(documents(strained, rows))
+    result = dedup.apply(documents(strained, rows))
 
     assert Counter(
         (row.doc_id, row.n_bytes, bytes(row.kept), tuple(map(tuple, row.removed)))

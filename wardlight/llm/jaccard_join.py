@@ -36,6 +36,7 @@ from wardlight.llm.arrays import (
     sums_between,
 )
 from wardlight.llm.documents import DOCUMENT_KEY, look_up
+from wardlight.llm.routes import FAN_OUT
 from wardlight.llm.runtime import Batches, Store, map_batches, map_groups, stored, workspace
 from wardlight.llm.shingles import shingle_sets
 from wardlight.llm.texts import PIECE_BYTES
@@ -98,6 +99,7 @@ class JaccardJoin:
     fragments: int = 4
     chunk_sets: int = 128
     shard_bytes: int = PIECE_BYTES
+    fan_out: int = FAN_OUT
 
     def groups(self, docs: DataFrame) -> DataFrame:
         """For each row: doc_id, text_hash, n_shingles, component_id, kept and perhaps n_links.
@@ -149,7 +151,7 @@ class JaccardJoin:
             )
             packed = store_briefly(packed)
             levels = shards.frequency_levels(
-                packed, lambda shard: self._shingles(shard)[1], _BYTES_PER_WORD
+                packed, lambda shard: self._shingles(shard)[1], _BYTES_PER_WORD, self.fan_out
             )
             counted = packed.join(store_briefly(levels), "shard", "left")
             return store(map_batches(counted, self._describe_sets, _SET_FIELDS))

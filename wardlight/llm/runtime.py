@@ -83,7 +83,10 @@ def let(value: Column, use: Callable[[Column], Column]) -> Column:
 def map_batches(
     rows: DataFrame, compute: Callable[[Batches], Iterator[dict]], fields: str
 ) -> DataFrame:
-    """Run ``compute`` on each partition. It yields columns by name; a plain number is repeated."""
+    """Run ``compute`` on each partition.
+
+    It yields columns by name. A plain number is repeated, and a column that is left out is null.
+    """
     prepare(rows.sparkSession)
     schema = to_arrow_schema(StructType.fromDDL(fields))
 
@@ -95,7 +98,8 @@ def map_batches(
                     name: np.full(size, value) if np.isscalar(value) else value
                     for name, value in columns.items()
                 }
-                yield pa.RecordBatch.from_pydict(filled, schema)
+                nulls = {one.name: pa.nulls(size, one.type) for one in schema}
+                yield pa.RecordBatch.from_pydict(nulls | filled, schema)
 
     return rows.mapInArrow(as_batches, fields)
 

@@ -23,6 +23,7 @@ from wardlight.llm.arrays import (
     sums_between,
 )
 from wardlight.llm.documents import document_key
+from wardlight.llm.routes import FAN_OUT, Route
 from wardlight.llm.runtime import Batches, map_batches, task_count
 from wardlight.llm.texts import Texts, pieces
 
@@ -31,6 +32,9 @@ MAX_ROWS_PER_SHARD = 2**20
 
 _MAX_SHARDS_PER_TASK = 2**20
 _KEYS_PER_TASK = 2**21
+_MAX_COUNT = 2**16 - 1
+_BLOCK_FIELDS = "range long, sender long, keys binary, counts binary"
+_REPLY_FIELDS = "range long, sender long, levels binary, n_repeated long"
 
 
 def map_shards(
@@ -85,6 +89,23 @@ def unpack_texts(shard: dict) -> Texts:
     return Texts(offsets, decompress(shard["text"], offsets[-1]))
 
 
+def _deal_keys(sender: int, keys: np.ndarray, counts: np.ndarray, route: Route) -> dict:
+    """Sorted, distinct keys as a block for each range. The last hop needs only their low bits."""
+    buckets = bucket_of(keys, route.ranges)
+    bounds = run_bounds(buckets)
+    return {
+        "range": buckets[bounds[:-1]],
+        "sender": np.full(len(bounds) - 1, sender),
+        "keys": as_blobs(bounds, keys if route.onward else keys.astype(np.uint32)),
+        "counts": as_blobs(bounds, np.minimum(counts, _MAX_COUNT).astype(np.uint16)),
+    }
+
+
+def _reply(blocks: pa.Table, offsets: np.ndarray, levels: np.ndarray) -> pa.Table:
+    replies = blocks.select(["range", "sender"]).append_column("levels", as_blobs(offsets, levels))
+    return replies.append_column("n_repeated", pa.array(sums_between(levels > 0, offsets)))
+
+
 def _count_range(blocks: pa.Table) -> pa.Table:
     offsets, keys = from_blobs(blocks["keys"], np.uint32)
     ranked = np.sort(keys.astype(np.uint64) << 32 | np.arange(len(keys), dtype=np.uint64))
@@ -92,8 +113,28 @@ def _count_range(blocks: pa.Table) -> pa.Table:
     totals = sums_between(from_blobs(blocks["counts"], np.uint16)[1][order], bounds)
     levels = np.empty(len(keys), np.uint8)
     levels[order] = np.repeat(frequency_level(totals), np.diff(bounds))
-    replies = blocks.select(["range", "shard"]).append_column("levels", as_blobs(offsets, levels))
-    return replies.append_column("n_repeated", pa.array(sums_between(levels > 0, offsets)))
+    return _reply(blocks, offsets, levels)
+
+
+def _pass_back(blocks: pa.Table, replies: pa.Table) -> pa.Table:
+    """Answer a relay's blocks from the replies that it got for their distinct keys."""
+    offsets, keys = from_blobs(blocks["keys"], np.uint64)
+    return _reply(blocks, offsets, levels_of(keys, replies.sort_by("range")))
+
+
+def _replies(blocks: DataFrame, route: Route) -> DataFrame:
+    """For each block, the levels of its keys. They come back through the relays that they took."""
+    if not route.onward:
+        return blocks.groupBy("range").applyInArrow(_count_range, _REPLY_FIELDS)
+
+    def pass_on(held: pa.Table) -> pa.Table:
+        keys, numbers = np.unique(from_blobs(held["keys"], np.uint64)[1], return_inverse=True)
+        counts = np.bincount(numbers, from_blobs(held["counts"], np.uint16)[1])
+        return pa.table(_deal_keys(held["relay"][0].as_py(), keys, counts, route.onward))
+
+    by_relay = blocks.withColumn("relay", route.relay()).groupBy("relay")
+    replies = _replies(by_relay.applyInArrow(pass_on, _BLOCK_FIELDS), route.onward)
+    return by_relay.cogroup(replies.groupBy("sender")).applyInArrow(_pass_back, _REPLY_FIELDS)
 
 
 def frequency_level(counts: np.ndarray | int) -> np.ndarray:
@@ -102,44 +143,39 @@ def frequency_level(counts: np.ndarray | int) -> np.ndarray:
 
 
 def frequency_levels(
-    shards: DataFrame, keys_of: Callable[[dict], np.ndarray], bytes_per_key: int
+    shards: DataFrame,
+    keys_of: Callable[[dict], np.ndarray],
+    bytes_per_key: int,
+    fan_out: int = FAN_OUT,
 ) -> DataFrame:
     """Tell each shard how often its keys, which are 64-bit hashes, occur in the whole corpus.
 
-    Each shard deals its distinct keys to ranges of the hashes, so even the most frequent key
-    arrives only once per shard. Within a range a key is known by 32 bits. A count may thus be too
-    high but is never one by mistake, and a key has the same level in every shard.
+    Each shard deals its distinct keys along a ``Route``, so the copies of a key that meet in a task
+    do not grow with the corpus. In its last range a key is known by 32 bits, and a sender counts
+    no further than 65,535. A count is thus rough, but it is never one by mistake, and a key has the
+    same level in every shard.
     Returns shard, levels (for ``levels_of``) and n_repeated, for the shards that have keys.
     """
     size = shards.agg(F.sum(F.aggregate("lengths", F.lit(0.0), lambda a, b: a + b))).first()[0]
     ranges = task_count(shards.sparkSession, (size or 0) / bytes_per_key, _KEYS_PER_TASK)
+    route = Route.to(ranges, fan_out)
 
     def deal(batches: Batches) -> Iterator[dict]:
         for shard in each_shard(batches):
             keys = np.sort(keys_of(shard))
             runs = run_bounds(keys)
-            keys, counts = keys[runs[:-1]], np.minimum(np.diff(runs), 2**16 - 1)
-            buckets = bucket_of(keys, ranges)
-            bounds = run_bounds(buckets)
-            yield {
-                "range": buckets[bounds[:-1]],
-                "shard": shard["shard"],
-                "keys": as_blobs(bounds, keys.astype(np.uint32)),
-                "counts": as_blobs(bounds, counts.astype(np.uint16)),
-            }
+            yield _deal_keys(shard["shard"], keys[runs[:-1]], np.diff(runs), route)
 
     in_key_order = F.sort_array(F.collect_list(F.struct("range", "levels")))["levels"]
     return (
-        map_batches(shards, deal, "range long, shard long, keys binary, counts binary")
-        .groupBy("range")
-        .applyInArrow(_count_range, "range long, shard long, levels binary, n_repeated long")
-        .groupBy("shard")
+        _replies(map_batches(shards, deal, _BLOCK_FIELDS), route)
+        .groupBy(F.col("sender").alias("shard"))
         .agg(in_key_order.alias("levels"), F.sum("n_repeated").alias("n_repeated"))
     )
 
 
-def levels_of(keys: np.ndarray, shard: dict) -> np.ndarray:
-    """The level of each key, given all keys of a shard that was joined to its levels."""
+def levels_of(keys: np.ndarray, sender: dict | pa.Table) -> np.ndarray:
+    """The level of each key, given all keys of a shard or relay, and the ``levels`` it got."""
     if not len(keys):
         return np.zeros(0, np.uint8)
-    return from_blobs(shard["levels"], np.uint8)[1][np.unique(keys, return_inverse=True)[1]]
+    return from_blobs(sender["levels"], np.uint8)[1][np.unique(keys, return_inverse=True)[1]]

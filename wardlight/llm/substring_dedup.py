@@ -7,7 +7,8 @@ A window is a string of a fixed number of bytes. The work has three steps, all e
 2. The remaining windows have to meet their equals in other shards. A window's anchor is the
    smallest hash of the shorter strings in it. Equal windows have equal anchors, and neighbours
    mostly share theirs, so they travel together as one stretch of text to the anchor's range.
-   A stretch whose anchor occurs nowhere else stays where it is.
+   A stretch whose anchor occurs nowhere else stays where it is. In a large corpus the others pass
+   relays, which settle equal stretches among themselves and send on only the first holder's.
 3. Each range sorts the stretches from all shards into runs, again by suffix arrays, and merges the
    runs by binary search, keeping only the first holder of each window.
 """
@@ -24,14 +25,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlight.llm import arrays, shards
-from wardlight.llm.runtime import Batches, gathered, map_batches, stored, task_count, workspace
+from wardlight.llm.routes import FAN_OUT, Route
+from wardlight.llm.runtime import (
+    Batches,
+    Store,
+    gathered,
+    map_batches,
+    stored,
+    task_count,
+    workspace,
+)
 from wardlight.llm.suffix_arrays import common_prefixes, suffix_array, words_at
 from wardlight.llm.texts import PIECE_BYTES, Texts
 
 # Consecutive windows of a document: ``count`` of them, from the byte ``start`` of a shard on.
 _PLACE = np.dtype([("doc_id", "<i8"), ("shard", "<i8"), ("start", "<i4"), ("count", "<i4")])
 
-_BLOCK_FIELDS = "range long, stretches int, size int, content binary"
+_BLOCK_FIELDS = "range long, sender long, stretches int, size int, content binary, hashes binary"
+_REPEAT_FIELDS = "shard long, places binary"
 _RESULT_FIELDS = (
     "doc_id long, text_hash long, n_bytes long, kept binary, "
     "removed array<struct<start: long, end: long>>"
@@ -63,6 +74,29 @@ def _later_holders(doc_ids: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return doc_ids > arrays.run_minima(doc_ids, bounds)
 
 
+def _later_copies(stretches: pa.Array, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers of the stretches that an earlier document holds too, and of the others."""
+    numbers = stretches.dictionary_encode().indices.to_numpy()
+    order = np.argsort(numbers)
+    copies = _later_holders(places["doc_id"][order], arrays.run_bounds(numbers[order]))
+    return order[copies], order[~copies]
+
+
+def _addressed(places: np.ndarray) -> dict:
+    """Repeats as a row of ``_REPEAT_FIELDS`` for each shard that holds any."""
+    places = places.take(np.lexsort((places["start"], places["shard"])))
+    bounds = arrays.run_bounds(places["shard"])
+    spans = np.column_stack([places["start"], places["count"]]).ravel()
+    return {"shard": places["shard"][bounds[:-1]], "places": arrays.as_blobs(2 * bounds, spans)}
+
+
+def _chunks_by(key: str, batches: Batches) -> Iterator[tuple[int, Iterator[list[dict]]]]:
+    """Each value of the sorted column ``key``, with its blocks a few megabytes at a time."""
+    rows = (row for batch in batches for row in batch.to_pylist())
+    for value, blocks in groupby(rows, itemgetter(key)):
+        yield value, gathered(blocks, itemgetter("size"), _BYTES_AT_ONCE)
+
+
 def _holders(doc_ids: pa.Array, texts: Texts, positions: np.ndarray) -> np.ndarray:
     return doc_ids.fill_null(0).to_numpy()[np.searchsorted(texts.offsets, positions, "right") - 1]
 
@@ -77,11 +111,9 @@ class _FirstHolders:
 
     def add(self, stretches: pa.Array, places: np.ndarray) -> Iterator[np.ndarray]:
         """Take in stretches of text, and yield the places that turn out to be repeats."""
-        numbers = stretches.dictionary_encode().indices.to_numpy()
-        order = np.argsort(numbers)
-        copies = _later_holders(places["doc_id"][order], arrays.run_bounds(numbers[order]))
-        yield places[order[copies]]
-        stretches, places = stretches.take(order[~copies]), places[order[~copies]]
+        copies, firsts = _later_copies(stretches, places)
+        yield places[copies]
+        stretches, places = stretches.take(firsts), places[firsts]
         for run in arrays.even_slices(places["count"] + self._window, PIECE_BYTES):
             yield self._merge(*self._sorted_windows(Texts.of(stretches[run]), places[run]))
 
@@ -113,12 +145,13 @@ class SubstringDedup:
     """Removes each byte in a ``window`` (16 or more) that a document of a smaller id also holds.
 
     An anchor with more than ``hot_anchor`` stretches is split: its windows travel one by one, by
-    their own hashes. Neither that nor ``shard_bytes`` changes the result.
+    their own hashes. Neither that, ``shard_bytes`` nor ``fan_out`` changes the result.
     """
 
     window: int = 50
     hot_anchor: int = _STRETCHES_PER_RANGE // 2
     shard_bytes: int = PIECE_BYTES
+    fan_out: int = FAN_OUT
 
     def apply(self, docs: DataFrame) -> DataFrame:
         """For each row: doc_id, text_hash, n_bytes, the ``kept`` bytes and the ``removed`` runs.
@@ -131,14 +164,15 @@ class SubstringDedup:
         fields = f"{shards.TEXT_FIELDS}, repeated binary"
         packed = stored(shards.map_shards(docs, self._within_shard, fields, self.shard_bytes))
         with workspace(docs.sparkSession) as store:
-            levels = store(shards.frequency_levels(packed, self._anchors, self.window // 5))
+            levels = shards.frequency_levels(packed, self._anchors, self.window // 5, self.fan_out)
+            levels = store(levels)
             travelling = levels.agg(F.sum("n_repeated")).first()[0] or 0
             ranges = task_count(docs.sparkSession, travelling, _STRETCHES_PER_RANGE)
+            route = Route.to(ranges, self.fan_out)
             blocks = map_batches(
-                packed.join(levels, "shard"), lambda rows: self._deal(rows, ranges), _BLOCK_FIELDS
+                packed.join(levels, "shard"), lambda rows: self._deal(rows, route), _BLOCK_FIELDS
             )
-            by_range = blocks.repartition("range").sortWithinPartitions("range")
-            repeats = stored(map_batches(by_range, self._across, "shard long, places binary"))
+            repeats = stored(self._repeats(blocks, route, store))
         by_shard = repeats.groupBy("shard").agg(F.collect_list("places").alias("places"))
         return map_batches(packed.join(by_shard, "shard", "left"), self._cut, _RESULT_FIELDS)
 
@@ -178,42 +212,49 @@ class SubstringDedup:
     def _anchors(self, shard: dict) -> np.ndarray:
         return self._stretches(shard)[-1]
 
-    def _travellers(self, shard: dict, ranges: int) -> tuple[Texts, np.ndarray, np.ndarray]:
-        """The texts, the places that other shards may share, and their ranges in rising order."""
+    def _travellers(self, shard: dict) -> tuple[Texts, np.ndarray, np.ndarray]:
+        """The texts, the places that other shards may share, and the hashes that they travel by."""
         texts, starts, counts, anchors = self._stretches(shard)
         levels = shards.levels_of(anchors, shard)
         hot = levels > shards.frequency_level(self.hot_anchor)
         singles, usual = arrays.expand_ranges(starts[hot], counts[hot]), (levels > 0) & ~hot
-        starts, counts, routes = starts[usual], counts[usual], anchors[usual]
+        starts, counts, hashes = starts[usual], counts[usual], anchors[usual]
         if len(singles):
             starts, counts = np.append(starts, singles), np.append(counts, np.ones_like(singles))
-            routes = np.append(routes, arrays.mix(_string_hashes(texts.data, self.window)[singles]))
-        order = np.argsort(routes)
-        places = np.empty(len(order), _PLACE)
-        places["doc_id"] = _holders(shard["doc_ids"], texts, starts)[order]
-        places["shard"] = shard["shard"]
-        places["start"], places["count"] = starts[order], counts[order]
-        return texts, places, arrays.bucket_of(routes[order], ranges)
-
-    def _deal(self, batches: Batches, ranges: int) -> Iterator[dict]:
-        """A compressed block for each shard and range: places, and then their stretches of text."""
+            hashes = np.append(hashes, arrays.mix(_string_hashes(texts.data, self.window)[singles]))
+        places = np.empty(len(hashes), _PLACE)
+        places["doc_id"] = _holders(shard["doc_ids"], texts, starts)
+        places["shard"], places["start"], places["count"] = shard["shard"], starts, counts
+        return texts, places, hashes
+
+    def _deal(self, batches: Batches, route: Route) -> Iterator[dict]:
         for shard in shards.each_shard(batches):
-            texts, all_places, all_ranges = self._travellers(shard, ranges)
-            for part in arrays.even_slices(all_places["count"] + self.window, 2 * PIECE_BYTES):
-                places, targets = all_places[part], all_ranges[part]
-                lengths = places["count"] + self.window - 1
-                text = texts.data[arrays.expand_ranges(places["start"], lengths)]
-                offsets, bounds = arrays.offsets_of(lengths), arrays.run_bounds(targets)
-                contents = [
-                    places[first:last].tobytes() + text[offsets[first] : offsets[last]].tobytes()
-                    for first, last in zip(bounds, bounds[1:])
-                ]
-                yield {
-                    "range": targets[bounds[:-1]],
-                    "stretches": np.diff(bounds),
-                    "size": list(map(len, contents)),
-                    "content": list(map(shards.compress, contents)),
-                }
+            texts, places, hashes = self._travellers(shard)
+            for blocks in self._blocks(texts, places["start"], places, hashes, route):
+                yield blocks | {"sender": shard["shard"]}
+
+    def _blocks(
+        self, texts: Texts, starts: np.ndarray, places: np.ndarray, hashes: np.ndarray, route: Route
+    ) -> Iterator[dict]:
+        """A compressed block for each range: places, and then their stretches from ``starts``."""
+        order = np.argsort(hashes)
+        for part in arrays.even_slices(places["count"][order] + self.window, 2 * PIECE_BYTES):
+            chosen = order[part]
+            heads, targets = places.take(chosen), arrays.bucket_of(hashes[chosen], route.ranges)
+            lengths = heads["count"] + self.window - 1
+            text = texts.data[arrays.expand_ranges(starts[chosen], lengths)]
+            offsets, bounds = arrays.offsets_of(lengths), arrays.run_bounds(targets)
+            contents = [
+                heads[first:last].tobytes() + text[offsets[first] : offsets[last]].tobytes()
+                for first, last in zip(bounds, bounds[1:])
+            ]
+            for_relays = {"hashes": arrays.as_blobs(bounds, hashes[chosen])} if route.onward else {}
+            yield for_relays | {
+                "range": targets[bounds[:-1]],
+                "stretches": np.diff(bounds),
+                "size": list(map(len, contents)),
+                "content": list(map(shards.compress, contents)),
+            }
 
     def _open_blocks(self, blocks: list[dict]) -> tuple[pa.Array, np.ndarray]:
         heads, texts = [], []
@@ -225,18 +266,41 @@ class SubstringDedup:
         offsets = arrays.offsets_of(places["count"] + self.window - 1)
         return arrays.as_blobs(offsets, np.concatenate(texts)), places
 
+    def _repeats(self, blocks: DataFrame, route: Route, store: Store) -> DataFrame:
+        """The repeats among all blocks, addressed to the shards that hold them."""
+        if not route.onward:
+            by_range = blocks.drop("sender", "hashes").repartition("range")
+            return map_batches(by_range.sortWithinPartitions("range"), self._across, _REPEAT_FIELDS)
+        by_relay = blocks.withColumn("relay", route.relay()).repartition("relay")
+        # What a relay settles depends on the order of arrival, so both uses must see one outcome.
+        relayed = store(
+            map_batches(
+                by_relay.sortWithinPartitions("relay"),
+                lambda rows: self._relay(rows, route.onward),
+                f"{_BLOCK_FIELDS}, {_REPEAT_FIELDS}",
+            )
+        )
+        settled = relayed.where(F.col("shard").isNotNull()).select("shard", "places")
+        onward = relayed.where(F.col("shard").isNull()).select(*blocks.columns)
+        return settled.union(self._repeats(onward, route.onward, store))
+
+    def _relay(self, batches: Batches, route: Route) -> Iterator[dict]:
+        for relay, chunks in _chunks_by("relay", batches):
+            for chunk in chunks:
+                stretches, places = self._open_blocks(chunk)
+                hashes = np.frombuffer(b"".join(block["hashes"] for block in chunk), np.uint64)
+                copies, firsts = _later_copies(stretches, places)
+                yield _addressed(places[copies])
+                texts = Texts.of(stretches)
+                starts = texts.offsets[firsts]
+                for blocks in self._blocks(texts, starts, places[firsts], hashes[firsts], route):
+                    yield blocks | {"sender": relay}
+
     def _across(self, batches: Batches) -> Iterator[dict]:
-        """The repeats among the blocks of each range, addressed to the shards that hold them."""
-        rows = (row for batch in batches for row in batch.to_pylist())
-        for _, blocks in groupby(rows, itemgetter("range")):
+        for _, chunks in _chunks_by("range", batches):
             seen = _FirstHolders(self.window)
-            for chunk in gathered(blocks, itemgetter("size"), _BYTES_AT_ONCE):
-                places = np.concatenate(list(seen.add(*self._open_blocks(chunk))))
-                places = places.take(np.lexsort((places["start"], places["shard"])))
-                bounds = arrays.run_bounds(places["shard"])
-                spans = np.column_stack([places["start"], places["count"]]).ravel()
-                targets = places["shard"][bounds[:-1]]
-                yield {"shard": targets, "places": arrays.as_blobs(2 * bounds, spans)}
+            for chunk in chunks:
+                yield _addressed(np.concatenate(list(seen.add(*self._open_blocks(chunk)))))
 
     def _cut(self, batches: Batches) -> Iterator[dict]:
         for shard in shards.each_shard(batches):
