@@ -2,6 +2,9 @@
 
 import math
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 TOLERANCE = 0.01
 
 ACCEPT = "accept"
@@ -23,3 +26,14 @@ def decide(
     if legacy < previous - tolerance:
         return LEGACY_LOSS
     return ACCEPT if new > previous + tolerance else NO_GAIN
+
+
+def decision(previous: Column, new: Column, legacy: Column, tolerance: float = TOLERANCE) -> Column:
+    """The verdict of ``decide`` for each row of a table of metrics."""
+    unknown = F.exists(F.array(previous, new, legacy), lambda one: one.isNull() | F.isnan(one))
+    return (
+        F.when(unknown, NO_METRIC)
+        .when(legacy < previous - tolerance, LEGACY_LOSS)
+        .when(new > previous + tolerance, ACCEPT)
+        .otherwise(NO_GAIN)
+    )

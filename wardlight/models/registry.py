@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from wardlight.models.linear import LogisticModel
 from wardlight.operators.splits import Periods
 from wardlight.session import records_frame
-from wardlight.sources.catalog import settings_rows
 from wardlight.sources.schemas import MODEL_VERSIONS
 from wardlight.sources.tables import Layout, Load, Table
 
@@ -46,11 +45,6 @@ class ModelVersion:
         return features.withColumns({"model_version": version, "risk": self.model.risk()})
 
 
-def read_versions(table: DataFrame) -> list[ModelVersion]:
-    """The models in a table of model versions, oldest first."""
-    return sorted(map(ModelVersion.from_row, settings_rows(table)), key=lambda each: each.version)
-
-
 def newest(table: DataFrame, condition: Column) -> ModelVersion | None:
     """The highest version that meets ``condition``. Only that row is fetched."""
     row = table.where(condition).orderBy(F.desc("model_version")).first()

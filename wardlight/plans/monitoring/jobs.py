@@ -1,21 +1,23 @@
 """Jobs that score the warehouse, compare registered models, and retrain when the data drifts."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlight.domain import VITALS
+from wardlight.functions.times import utc_date
 from wardlight.models import gate
 from wardlight.models.linear import MEAN
 from wardlight.models.registry import ModelVersion, Registry
 from wardlight.operators import drift, features, metrics
+from wardlight.operators.broadcasts import broadcast_if_small
 from wardlight.plans.training.retraining import Retraining, retrain
-from wardlight.session import records_frame
+from wardlight.session import materialize
 from wardlight.sources.files import Location
 from wardlight.sources.schemas import DOUBLE, LONG, STRING, TIME, schema
 from wardlight.sources.tables import Layout, Table
 
+_TEST_PERIOD = ["test_start_ts", "test_end_ts"]
+
 SCORE_LAYOUT = Layout(
     schema(
         sensor_id=STRING,
@@ -44,34 +46,37 @@ def score_history(history: DataFrame, model: ModelVersion, path: str) -> Table:
     return scores
 
 
+def _in_test_periods(rows: DataFrame, versions: DataFrame) -> DataFrame:
+    """Each row once for every distinct test period in which it arrived, matched by day."""
+    start, end = map(F.col, _TEST_PERIOD)
+    periods = versions.select(start, end).where(start <= end).distinct()
+    days = periods.withColumn("day", F.explode(F.sequence(utc_date(start), utc_date(end))))
+    matched = rows.join(broadcast_if_small(days), utc_date("ts_ing") == F.col("day"))
+    return matched.where(F.col("ts_ing").between(start, end))
+
+
 def compare_with_registry(
-    labelled: DataFrame, candidate: ModelVersion, versions: Sequence[ModelVersion]
+    labelled: DataFrame, candidate: ModelVersion, versions: DataFrame
 ) -> DataFrame:
-    """The gate's verdict on ``candidate`` against each other model, from a single scoring pass."""
-    others = [each for each in versions if each.version != candidate.version]
-    test_sets = F.array(
-        *(F.when(each.periods.in_test(), each.version) for each in (candidate, *others))
-    )
-    cases = labelled.select(
-        F.explode(test_sets).alias("test_set"), candidate.model.risk().alias("score"), "label"
-    ).where(F.col("test_set").isNotNull())
-    areas = metrics.areas_by(cases, "test_set")
-    own = areas.get(candidate.version)
-    verdicts = (
-        {
-            "previous_version": other.version,
-            "previous_auprc": other.auprc,
-            "auprc": own,
-            "auprc_legacy": areas.get(other.version),
-            "decision": gate.decide(other.auprc, own, areas.get(other.version)),
-        }
-        for other in others
+    """The gate's verdict on ``candidate``, which is one of ``versions``, against each other one.
+
+    The rows are scored in a single pass, and models of the same test period share its metric.
+    """
+    scored = labelled.select("ts_ing", candidate.model.risk().alias("score"), "label")
+    areas = metrics.average_precision(_in_test_periods(scored, versions), _TEST_PERIOD)
+    judged = materialize(
+        versions.select("model_version", F.col("auprc").alias("previous_auprc"), *_TEST_PERIOD)
+        .join(areas, _TEST_PERIOD, "left")
+        .select("model_version", "previous_auprc", F.col("auprc").alias("auprc_legacy"))
     )
-    return records_frame(
-        labelled.sparkSession,
-        verdicts,
-        "previous_version long, previous_auprc double, auprc double, auprc_legacy double, "
-        "decision string",
+    is_candidate = F.col("model_version") == candidate.version
+    own = F.lit(judged.where(is_candidate).first().auprc_legacy).cast("double")
+    return judged.where(~is_candidate).select(
+        F.col("model_version").alias("previous_version"),
+        "previous_auprc",
+        own.alias("auprc"),
+        "auprc_legacy",
+        gate.decision(F.col("previous_auprc"), own, F.col("auprc_legacy")).alias("decision"),
     )
 
 

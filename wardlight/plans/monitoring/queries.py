@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlight.models.linear import LOGISTIC, MEAN
-from wardlight.models.registry import deployed, read_versions
+from wardlight.models.registry import deployed
 from wardlight.operators import drift, features, metrics
 from wardlight.operators.labels import current_labels
 from wardlight.plans.monitoring import jobs
@@ -53,8 +53,7 @@ def promotion_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The promotion rule applied to the newest logistic model against every other model."""
     versions = read_table(spark, data_dir, "model_versions")
     labelled = features.labelled_rows(*history_and_labels(spark, data_dir))
-    candidate = deployed(versions, LOGISTIC)
-    return jobs.compare_with_registry(labelled, candidate, read_versions(versions))
+    return jobs.compare_with_registry(labelled, deployed(versions, LOGISTIC), versions)
 
 
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
