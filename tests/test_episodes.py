@@ -2,15 +2,24 @@
 
 import math
 import random
+import re
+
+import pytest
 
 from tests.builders import at, history, reading, tuples
 from tests.comparison import assert_same_table
 from wardlight.operators import episodes
 from wardlight.plans.alerts.jobs import EpisodeTable
+from wardlight.plans.alerts.nearby_days import changes_near
+from wardlight.plans.alerts.queries import fever_episode_refresh
+from wardlight.plans.warehouse.jobs import relayout
 from wardlight.session import records_frame
+from wardlight.sources.catalog import read_table, table_path
 from wardlight.sources.schemas import PATIENT_SENSORS
 from wardlight.sources.tables import Load
 
+DAY = 86_400
+
 
 def series(sensor, values, step=60):
     return [reading(place * step, value, sensor_id=sensor) for place, value in enumerate(values)]
@@ -95,3 +104,60 @@ def test_changes_equal_the_difference_of_two_full_searches(spark):
 
     assert expected.num_rows > 100
     assert_same_table(episodes.episode_changes(stored, earlier, arrived).toArrow(), expected)
+
+
+@pytest.mark.parametrize("sensors, new_days", [(150, range(30)), (8, [2, 15, 29, 30])])
+def test_changes_from_nearby_days_equal_two_full_searches(spark, tmp_path, sensors, new_days):
+    chance = random.Random(sensors)
+
+    def random_rows(count, first_seq, days):
+        rows = []
+        for seq in range(first_seq, first_seq + count):
+            seconds = chance.choice(days) * DAY + 1800 * chance.randrange(48)
+            row = reading(seconds, chance.choice([37.0, 41.0, 41.0, 41.0]), seq=seq)
+            row["sensor_id"] = f"bed-{chance.randrange(sensors)}"
+            rows.append(row | {"ts_smp": None} if chance.random() < 0.05 else row)
+        return history(spark, rows)
+
+    earlier, arrived = random_rows(3000, 0, range(30)), random_rows(200, 3000, new_days)
+    stored, after = map(episodes.sustained_episodes, (earlier, earlier.union(arrived)))
+    expected = episodes.compare_episodes(stored, after).where("change != 'kept'").toArrow()
+
+    changes = changes_near(stored, relayout(earlier, str(tmp_path)), arrived)
+
+    assert expected.num_rows > 50
+    assert_same_table(changes.toArrow(), expected)
+
+
+def test_a_refresh_reads_only_the_days_near_the_load(spark, tmp_path, monkeypatch):
+    temperatures = [37] * 3 + [41] * 3 + [37] * 20 + [41] * 4
+    earlier = history(spark, series("bed-1", temperatures, step=DAY))
+    late, harmless, newest = reading(4 * DAY + 60, 37), reading(13 * DAY, 37), reading(30 * DAY, 41)
+    warehouse = relayout(earlier, str(tmp_path / "warehouse"))
+    table = EpisodeTable(spark, str(tmp_path / "episodes"))
+    table.rebuild(earlier)
+    read, files = warehouse.read, []
+
+    def watched(days):
+        files.extend((rows := read(days)).inputFiles())
+        return rows
+
+    monkeypatch.setattr(warehouse, "read", watched)
+    table.refresh(warehouse, history(spark, [late, harmless, newest]), Load("monday"))
+
+    assert tuples(table.read(), "start_ts", "readings") == [(at(26 * DAY), 5)]
+    # From days 4 and 30 the search goes out by one day and then by four. Day 13 changes nothing.
+    assert sorted(re.search("smp_date=([^/]+)", name)[1] for name in files) == [
+        str(at(day * DAY).date()) for day in (*range(10), *range(25, 30))
+    ]
+
+
+def test_a_stored_warehouse_gives_the_same_refresh_as_its_export(spark, small_data, tmp_path):
+    folder = str(tmp_path)
+    relayout(read_table(spark, small_data, "vitals_history"), table_path(folder, "vitals_history"))
+    for name in ("packets", "stream_data"):
+        read_table(spark, small_data, name).write.parquet(table_path(folder, name))
+
+    expected = fever_episode_refresh(spark, small_data).toArrow()
+
+    assert_same_table(fever_episode_refresh(spark, folder).toArrow(), expected)

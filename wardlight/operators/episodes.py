@@ -172,7 +172,7 @@ def compare_episodes(old: DataFrame, new: DataFrame) -> DataFrame:
     return both.groupBy(*EPISODE, "readings").agg(change.otherwise("removed").alias("change"))
 
 
-def _hour(time: str) -> Column:
+def hour_number(time: str) -> Column:
     """The hour of ``time`` as a number. A null time gets the least, since it sorts first."""
     return F.coalesce(F.unix_seconds(floor_time(time, HOUR)), F.lit(_BEFORE_ALL_HOURS))
 
@@ -187,7 +187,7 @@ def _search_starts(readings: DataFrame) -> DataFrame:
     matters = F.col("has_new") & (hour >= F.col("first_breach"))
     separates = F.col("has_old") & ~F.col("has_breach") & (hour < F.col("first_change"))
     return (
-        readings.groupBy("sensor_id", _hour("ts_smp").alias("hour"))
+        readings.groupBy("sensor_id", hour_number("ts_smp").alias("hour"))
         .agg(
             F.bool_or("breach").alias("has_breach"),
             F.bool_or("is_new").alias("has_new"),
@@ -201,6 +201,29 @@ def _search_starts(readings: DataFrame) -> DataFrame:
     )
 
 
+def fever_readings(rows: DataFrame, is_new: bool) -> DataFrame:
+    """What a refresh needs of the temperatures among ``rows``, which are stored or else new."""
+    readings = marked_readings(rows).select("sensor_id", *READING_ORDER, "breach")
+    return readings.withColumn("is_new", F.lit(is_new))
+
+
+def changes_within(stored: DataFrame, readings: DataFrame, bounds: DataFrame) -> DataFrame:
+    """How the episodes of ``readings`` differ from the ``stored`` ones, within some hours.
+
+    ``bounds`` gives a ``changed_sensor`` its ``from_hour`` and ``to_hour``, which no episode may
+    cross. A null leaves that side open.
+    """
+    bounds = broadcast_if_small(bounds)
+
+    def in_reach(rows: DataFrame, time: str) -> DataFrame:
+        hour, same_sensor = hour_number(time), F.col("sensor_id") == F.col("changed_sensor")
+        inside = hour.between(F.coalesce("from_hour", hour), F.coalesce("to_hour", hour))
+        return rows.join(bounds, same_sensor & inside, "left_semi")
+
+    found = _breach_runs(in_reach(readings, "ts_smp"), ["sensor_id"], MIN_READINGS)
+    return compare_episodes(in_reach(stored, "start_ts"), found).where(F.col("change") != "kept")
+
+
 def episode_changes(stored: DataFrame, history: DataFrame, new_rows: DataFrame) -> DataFrame:
     """The fever episodes that ``new_rows`` add to, or remove from, the ``stored`` ones.
 
@@ -208,18 +231,9 @@ def episode_changes(stored: DataFrame, history: DataFrame, new_rows: DataFrame)
     a stored episode are looked at. Late rows can split an episode of any age, but only the part of
     such a sensor's history that can have changed is sorted again. ``history`` is scanned once.
     """
-    old, new = (
-        marked_readings(rows).select("sensor_id", *READING_ORDER, "breach")
-        for rows in (history, new_rows)
-    )
+    old, new = fever_readings(history, is_new=False), fever_readings(new_rows, is_new=True)
     feverish = new.where("breach").select("sensor_id").union(stored.select("sensor_id"))
     affected = broadcast_if_small(materialize(new.select("sensor_id").intersect(feverish)))
-    readings = materialize(_tagged_union(old, new).join(affected, "sensor_id", "left_semi"))
-    starts = broadcast_if_small(materialize(_search_starts(readings)))
-
-    def in_reach(rows: DataFrame, time: str) -> DataFrame:
-        same_sensor = F.col("sensor_id") == F.col("changed_sensor")
-        return rows.join(starts, same_sensor & (_hour(time) >= F.col("from_hour")), "left_semi")
-
-    found = _breach_runs(in_reach(readings, "ts_smp"), ["sensor_id"], MIN_READINGS)
-    return compare_episodes(in_reach(stored, "start_ts"), found).where(F.col("change") != "kept")
+    readings = materialize(old.union(new).join(affected, "sensor_id", "left_semi"))
+    starts = _search_starts(readings).withColumn("to_hour", F.lit(None).cast("long"))
+    return changes_within(stored, readings, materialize(starts))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlight.operators.episodes import episode_changes, sustained_episodes
+from wardlight.plans.alerts.nearby_days import changes_near
 from wardlight.session import materialize
 from wardlight.sources.schemas import LONG, STRING, TIME, schema
 from wardlight.sources.tables import Layout, Load, Table, every_day
@@ -30,9 +31,16 @@ class EpisodeTable:
         """Replace the table's content by the episodes of ``history``."""
         self._table.rewrite(every_day, lambda _: sustained_episodes(history).distinct())
 
-    def refresh(self, history: DataFrame, new_rows: DataFrame, load: Load) -> None:
-        """Update the episodes of ``history`` with ``new_rows``, writing only days that change."""
-        changes = episode_changes(self.read(), history, materialize(new_rows))
+    def refresh(self, history: Table | DataFrame, new_rows: DataFrame, load: Load) -> None:
+        """Update the episodes of ``history`` with ``new_rows``, writing only days that change.
+
+        Call it before the rows are appended to ``history``. Of a stored warehouse only the days
+        near the load are read. A plain export has no days to leave out, and is scanned once.
+        """
+        if self._table.has(load):
+            return
+        search = changes_near if isinstance(history, Table) else episode_changes
+        changes = search(self.read(), history, materialize(new_rows))
         self._table.fold(changes.drop("change"), _toggled, load)
 
 

@@ -14,9 +14,9 @@ from wardlight.plans.ingest.inputs import waiting_samples
 from wardlight.plans.training.inputs import seeded_registry
 from wardlight.plans.warehouse.jobs import relayout
 from wardlight.session import materialize, scratch_folder
-from wardlight.sources.catalog import read_table
-from wardlight.sources.history import Period
-from wardlight.sources.tables import Load
+from wardlight.sources.catalog import read_table, table_path
+from wardlight.sources.history import Period, open_warehouse
+from wardlight.sources.tables import Load, is_table
 
 
 def _waiting_temperatures(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,6 +40,8 @@ def fever_episode_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     table = EpisodeTable(spark, scratch_folder(spark, "episodes"))
     table.rebuild(history)
     before = table.read()
+    if is_table(spark, path := table_path(data_dir, "vitals_history")):
+        history = open_warehouse(spark, path)
     table.refresh(history, _waiting_temperatures(spark, data_dir), Load("packets"))
     return episodes.compare_episodes(before, table.read())
 
