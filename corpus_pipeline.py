@@ -54,14 +54,15 @@ def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
         "lang",
         "source",
         F.sha2(text, 256).alias("text_sha256"),
-        codec.encode(text)["ids"].alias("token_ids"),
-    )
-    decoded = F.sha2(codec.decode(F.col("token_ids")), 256)
-    return encoded.select(
-        "*",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        (decoded == F.col("text_sha256")).alias("round_trips"),
+        codec.round_trip(text).alias("tokens"),
     )
+    return encoded.withColumns(
+        {
+            "token_ids": F.col("tokens.ids"),
+            "n_tokens": F.size("tokens.ids").cast("long"),
+            "round_trips": F.sha2("tokens.decoded", 256) == F.col("text_sha256"),
+        }
+    ).drop("tokens")
 
 
 STAGES = [

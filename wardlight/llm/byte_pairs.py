@@ -69,6 +69,10 @@ class Vocabulary:
         starts, data = from_blobs(tokens, np.uint8)
         return as_blobs(starts[bounds], data)
 
+    def round_trip(self, texts: pa.Array) -> pa.Array:
+        ids = self.encode(texts).field("ids")
+        return pa.StructArray.from_arrays([ids, self.decode(ids)], ["ids", "decoded"])
+
 
 class BytePairCodec:
     """Column functions for the vocabulary in a rank file, which is read once and broadcast.
@@ -92,6 +96,11 @@ class BytePairCodec:
             lambda texts: vocabulary.value.encode(texts),
             "struct<ids: array<int>, offsets: array<int>>",
         )
+        self._round_trip = text_function(
+            spark,
+            lambda texts: vocabulary.value.round_trip(texts),
+            "struct<ids: array<int>, decoded: binary>",
+        )
         self._decode = F.arrow_udf(decode, "binary")
         self._pack = F.arrow_udf(pack, "binary")
 
@@ -106,6 +115,13 @@ class BytePairCodec:
         """The bytes that ``ids`` stand for. An id outside the vocabulary is an error."""
         return self._decode(ids)
 
+    def round_trip(self, text: Column) -> Column:
+        """The tokens' ``ids``, and the bytes ``decoded`` from them.
+
+        This takes one Python worker for each task, where ``encode`` and then ``decode`` take two.
+        """
+        return self._round_trip(text)
+
     def decode_between(self, tokens: Column, start: Column, end: Column) -> Column:
         """Decode only those of the encoded ``tokens`` that begin in the bytes [start, end)."""
         offsets = tokens["offsets"]

@@ -80,6 +80,12 @@ def let(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: use(bound))[0]
 
 
+def _release_free_memory() -> None:
+    """A worker outlives its task, and its allocators would keep the task's peak for themselves."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def map_batches(
     rows: DataFrame, compute: Callable[[Batches], Iterator[dict]], fields: str
 ) -> DataFrame:
@@ -100,6 +106,7 @@ def map_batches(
                 }
                 nulls = {one.name: pa.nulls(size, one.type) for one in schema}
                 yield pa.RecordBatch.from_pydict(nulls | filled, schema)
+        _release_free_memory()
 
     return rows.mapInArrow(as_batches, fields)
 
