@@ -166,6 +166,53 @@ def test_compaction_rewrites_only_scattered_days_and_remembers_the_loads(spark,
     assert len(table.read().inputFiles()) <= 4
 
 
+def test_compaction_gives_a_large_day_as_many_files_as_it_needs(spark, tmp_path):
+    table = Table(spark, str(tmp_path), LAYOUT)
+    for name in "abcdefg":
+        table.append(rows(spark, *((name, 0, value) for value in range(100))))
+
+    table.compact(rows_per_file=120)
+
+    assert (len(table.read().inputFiles()), table.read().count()) == (6, 700)
+
+
+def test_a_backlog_is_appended_load_by_load_and_each_load_once(spark, tmp_path):
+    table = Table(spark, str(tmp_path), LAYOUT)
+    loads = [(rows(spark, ("x", 0, number)), Load("feed", number)) for number in range(10)]
+    table.append(*loads[0])
+
+    table.append_each([*loads[:3], *loads[1:]])
+    table.append_each(loads)
+
+    assert tuples(table.read(), "value") == [(number,) for number in range(10)]
+    assert len(table.read().inputFiles()) == 10
+
+
+def test_a_failed_load_is_not_overtaken_by_the_rest_of_its_backlog(spark, tmp_path):
+    table = Table(spark, str(tmp_path), LAYOUT)
+    later = rows(spark, ("x", 0, 1)), Load("feed", 1)
+
+    with pytest.raises(Exception, match="Null in required column key"):
+        table.append_each([(rows(spark, (None, 0, 0)), Load("feed", 0)), later])
+    table.append_each([(rows(spark, ("x", 0, 0)), Load("feed", 0)), later])
+
+    assert tuples(table.read(), "value") == [(0,), (1,)]
+
+
+def test_late_rows_are_merged_without_rewriting_the_bulk_of_their_day(spark, tmp_path):
+    table = Table(spark, str(tmp_path), LAYOUT)
+    columns = {"key": F.lit("x"), "time": F.lit(at(0)), "value": F.xxhash64("id")}
+    table.append(spark.range(200_000).withColumns(columns))
+    bulk = set(table.read().inputFiles())
+
+    for value in range(Table.MERGE_AT - 1):
+        table.append(rows(spark, ("late", 0, value)))
+
+    assert bulk < set(table.read().inputFiles())
+    assert len(table.read().inputFiles()) == len(bulk) + 1
+    assert table.read().count() == 200_000 + Table.MERGE_AT - 1
+
+
 def hot_rows(spark, *pairs):
     return hot_table(spark, *({"ts_smp": at(seconds), "seq": seq} for seconds, seq in pairs))
 

@@ -6,8 +6,9 @@ import pyarrow.parquet as pq
 
 from tests.builders import at, history, reading, tuples
 from tests.comparison import assert_same_table
-from wardlight.plans.warehouse import jobs
+from wardlight.plans.warehouse import jobs, upkeep
 from wardlight.sources.catalog import configured_modalities, read_table
+from wardlight.sources.stores import Stores
 
 
 def test_relayout_keeps_every_row_and_clusters_each_file(spark, awkward_data, tmp_path):
@@ -44,3 +45,12 @@ def test_the_daily_summary_takes_delayed_readings_and_ignores_a_repeated_load(sp
     columns = ("readings", "value_min", "value_mean", "value_max", "last_load")
     statistics = tuples(summary.read(), *columns)
     assert statistics == [(1, 38.0, 38.0, 38.0, 1), (3, 36.0, 38.0, 41.0, 1)]
+
+
+def test_a_stored_day_counts_its_files_and_any_packet_number_once(spark, tmp_path):
+    numbers = [-(2**63), -65, -64, -1, 0, 31, 32, 63, 64, 2**32, 2**63 - 1]
+    stores = Stores(spark, str(tmp_path))
+    for _ in range(2):
+        stores.warehouse.append(history(spark, [reading(0, 37.0, seq=seq) for seq in numbers]))
+
+    assert tuples(upkeep.stored_days(stores), "row_count", "packet_count", "files") == [(22, 11, 2)]

@@ -37,16 +37,24 @@ def stored_days(stores: Stores) -> DataFrame:
 
     def entries(store: str, table: Table) -> DataFrame:
         day = F.col(table.layout.partition).alias("store_date")
-        file = F.input_file_name().alias("file")
-        return table.read().select(F.lit(store).alias("store"), day, "seq", "ts_ing", file)
+        rows = table.read_as_filed()
+        return rows.select(F.lit(store).alias("store"), day, "seq", "ts_ing", "starts_file")
 
     rows = entries("warehouse", stores.warehouse).union(entries("health", stores.health))
-    return rows.groupBy("store", "store_date").agg(
+    # Each number is one bit of a word, so up to 64 distinct packets are shuffled as one row.
+    words = rows.groupBy("store", "store_date", F.shiftright("seq", 6)).agg(
         F.count("*").alias("row_count"),
-        F.count_distinct("seq").alias("packet_count"),
+        F.expr("bit_or(shiftleft(1L, int(seq & 63)))").alias("packets"),
         F.min("ts_ing").alias("first_ing"),
         F.max("ts_ing").alias("last_ing"),
-        F.count_distinct("file").alias("files"),
+        F.count_if("starts_file").alias("files"),
+    )
+    return words.groupBy("store", "store_date").agg(
+        F.sum("row_count").alias("row_count"),
+        F.sum(F.bit_count("packets")).alias("packet_count"),
+        F.min("first_ing").alias("first_ing"),
+        F.max("last_ing").alias("last_ing"),
+        F.sum("files").alias("files"),
     )
 
 

@@ -36,6 +36,10 @@ class Location:
         """The names of this folder's entries."""
         return [status.getPath().getName() for status in self._files.listStatus(self._path)]
 
+    def size(self) -> int:
+        """The bytes in this file, or in all the files under this folder."""
+        return self._files.getContentSummary(self._path).getLength()
+
     def make_temporary_folder(self) -> None:
         """Make this folder, which must be new, and have it removed when the application ends."""
         if self.exists() or not self._files.mkdirs(self._path):

@@ -10,6 +10,9 @@ from collections import defaultdict, deque
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 from datetime import UTC, date, datetime, timedelta
+from functools import partial
+from itertools import accumulate
+from statistics import median
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from wardlight.functions.times import utc_date
-from wardlight.session import cached, records_frame
+from wardlight.session import cached, concurrently, records_frame
 from wardlight.sources.files import Location
 from wardlight.sources.journal import Journal
 from wardlight.sources.schemas import DATE
@@ -25,6 +28,8 @@ from wardlight.sources.schemas import DATE
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _SCHEMA_FILE = "_schema.json"
 _ROWS_PER_FILE = 10_000_000
+_SMALL_FOLDER_BYTES = 2**20
+_WRITES_AT_ONCE = 8
 
 DayFilter = Callable[[date | None], bool]
 Change = Callable[[DataFrame], DataFrame]
@@ -117,6 +122,21 @@ def _day_of(folder: str) -> date | None:
     return None if text in ("", _NULL_PARTITION) else date.fromisoformat(text)
 
 
+def _task_per_file(scanned: DataFrame, day: Column, files: dict[date | None, int]) -> DataFrame:
+    """Deal each day's rows to as many tasks as it needs ``files``. No two days share a task."""
+    shares = (
+        {"_day": each, "_files": count, "_first": first}
+        for (each, count), first in zip(files.items(), accumulate(files.values(), initial=0))
+    )
+    tasks = records_frame(scanned.sparkSession, shares, "_day date, _files int, _first int")
+    return (
+        scanned.withColumn("_spread", F.xxhash64("_metadata.file_size", "_metadata.row_index"))
+        .join(F.broadcast(tasks), day.eqNullSafe(F.col("_day")))
+        .withColumn("_task", F.expr("int(_first + pmod(_spread, _files))"))
+        .repartitionById(sum(files.values()), "_task")
+    )
+
+
 def every_day(_: date | None) -> bool:
     """Chooses the whole table."""
     return True
@@ -132,7 +152,8 @@ class Table:
 
     Read it only through this class: a plain Parquet reader would also see superseded folders.
     Whenever a day has ``MERGE_AT`` folders of a kind, they are merged into one. A stream thus
-    leaves few folders, and rewrites a row only a logarithmic number of times.
+    leaves few folders, and rewrites a row only a logarithmic number of times. A folder that is far
+    larger than the others joins the next kind as it is, so late rows do not have a day rewritten.
 
     If the rows are partial results, ``reduce`` combines them, both then and on reading. With a
     ``grace`` period, every write ends with ``remove_superseded``.
@@ -191,17 +212,25 @@ class Table:
         """The rows of the chosen ``days`` as they are now. No other day's folders are listed."""
         return self._reduce(self._scan(self._current().on(days)))
 
+    def read_as_filed(self, days: DayFilter = every_day) -> DataFrame:
+        """The stored rows of the chosen ``days``. The first of each file has ``starts_file``."""
+        folders = self._current().on(days)
+        first = F.col("_metadata.row_index") == 0 if folders else F.lit(False)
+        return self._scan(folders).withColumn("starts_file", first)
+
+    def _write(self, rows: DataFrame, rebalance: bool = True) -> Location:
+        target = self.root.new_folder("write=w")
+        self.layout.write(rows, target.path, rebalance)
+        return target
+
     def _commit(
         self,
         version: _Version,
         replaced: Sequence[str],
-        rows: DataFrame,
+        target: Location,
         load: Load | None = None,
         merges: int = 0,
-        rebalance: bool = True,
     ) -> _Version:
-        target = self.root.new_folder("write=w")
-        self.layout.write(rows, target.path, rebalance)
         written = self._folders_in(target.path.rpartition("/")[2])
         folders = version.folders | dict.fromkeys(written, merges)
         for folder in replaced:
@@ -215,14 +244,22 @@ class Table:
             self.remove_superseded(self._grace)
         return _Version(version.number + 1, folders, loads)
 
+    def _outsized(self, folders: Sequence[str]) -> list[str]:
+        """Those ``folders`` that are already larger than a merge of typical ones would be."""
+        sizes = {folder: (self.root / folder).size() for folder in folders}
+        limit = max(self.MERGE_AT * median(sizes.values()), _SMALL_FOLDER_BYTES)
+        return [folder for folder, size in sizes.items() if size > limit]
+
     def _merge_crowded(self, version: _Version, merges: int = 0) -> None:
         by_day = defaultdict(list)
         for folder in (name for name, count in version.folders.items() if count == merges):
             by_day[_day_of(folder)].append(folder)
-        crowded = [name for day in by_day.values() if len(day) >= self.MERGE_AT for name in day]
-        if crowded:
-            rows = self._reduce(self._scan(crowded))
-            self._merge_crowded(self._commit(version, crowded, rows, merges=merges + 1), merges + 1)
+        if crowded := [day for day in by_day.values() if len(day) >= self.MERGE_AT]:
+            spared = {name: merges + 1 for day in crowded for name in self._outsized(day)}
+            small = [name for day in crowded for name in day if name not in spared]
+            version = _Version(version.number, version.folders | spared, version.loads)
+            target = self._write(self._reduce(self._scan(small)))
+            self._merge_crowded(self._commit(version, small, target, merges=merges + 1), merges + 1)
 
     def rewrite(self, days: DayFilter, change: Change, load: Load | None = None) -> None:
         """Replace the stored rows of the chosen ``days`` by ``change`` of those rows.
@@ -232,12 +269,28 @@ class Table:
         version = self._current()
         if not (load and version.has(load)):
             replaced = version.on(days)
-            self._merge_crowded(self._commit(version, replaced, change(self._scan(replaced)), load))
+            target = self._write(change(self._scan(replaced)))
+            self._merge_crowded(self._commit(version, replaced, target, load))
 
     def append(self, rows: DataFrame, load: Load | None = None) -> None:
         """Add ``rows``, unless ``load`` has been written before."""
         self.rewrite(lambda _: False, lambda _: self._reduce(rows), load)
 
+    def append_each(self, loads: Sequence[tuple[DataFrame, Load]]) -> None:
+        """``append`` a backlog of ``loads``. Each takes effect on its own, in the order given.
+
+        One small load keeps few cores busy, so the files of several are written side by side.
+        """
+        for start in range(0, len(loads), _WRITES_AT_ONCE):
+            planned, writes = _Version(loads=self._current().loads), {}
+            for rows, load in loads[start : start + _WRITES_AT_ONCE]:
+                if not planned.has(load):
+                    planned.loads[load.source] = load.number
+                    writes[load] = partial(self._write, self._reduce(rows))
+            if writes:
+                for load, target in zip(writes, concurrently(self.spark, *writes.values())):
+                    self._merge_crowded(self._commit(self._current(), [], target, load))
+
     def fold(self, rows: DataFrame, reduce: Change, load: Load) -> None:
         """Merge partial results into their days: ``reduce`` gets stored and new rows together."""
 
@@ -264,19 +317,15 @@ class Table:
         version, day = self._current(), F.col(self.layout.partition)
         if not version.on(days):
             return
-        file, position = F.col("_metadata.file_path"), F.col("_metadata.row_index")
-        sizes = self._scan(version.on(days)).groupBy(day).agg(F.count("*"), F.count_distinct(file))
+        sizes = self.read_as_filed(days).groupBy(day).agg(F.count("*"), F.count_if("starts_file"))
         needed = {
             each: math.ceil(rows / rows_per_file)
             for each, rows, files in sizes.collect()
             if files > math.ceil(rows / rows_per_file)
         }
         if replaced := version.on(needed.__contains__):
-            files = F.coalesce(*(F.when(day.eqNullSafe(each), n) for each, n in needed.items()))
-            lot = F.pmod(F.xxhash64(file, position), files)
-            rows = self._scan(replaced).withColumn("_lot", lot)
-            rows = rows.repartition(sum(needed.values()), day, "_lot")
-            self._commit(version, replaced, rows, merges=self.MERGE_AT, rebalance=False)
+            target = self._write(_task_per_file(self._scan(replaced), day, needed), rebalance=False)
+            self._commit(version, replaced, target, merges=self.MERGE_AT)
 
     def remove_superseded(self, grace: timedelta = timedelta(0)) -> None:
         """Delete what this run wrote to the table and replaced at least ``grace`` ago.
