@@ -1,4 +1,4 @@
-"""Broadcasting a table that grows with the data, but only after measuring it."""
+"""Broadcasting a table that grows with the data: after measuring it, or as a bounded filter."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,16 +8,50 @@ MAX_BROADCAST_BYTES_SETTING = "spark.wardlight.maxBroadcastBytes"
 
 _MAX_BROADCAST_BYTES = 128 * 2**20
 _BYTES_PER_VALUE = 16
+# With one bit per key in each word of a block, about one absent key in 300 passes the filter.
+_WORDS_PER_BLOCK = 8
+_KEYS_PER_BLOCK = 40
+
+
+def _max_bytes(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(MAX_BROADCAST_BYTES_SETTING, str(_MAX_BROADCAST_BYTES)))
 
 
 def is_small(rows: DataFrame) -> bool:
     """Scan ``rows``, whose columns must not be nested, to tell whether they may be broadcast."""
-    limit = rows.sparkSession.conf.get(MAX_BROADCAST_BYTES_SETTING, str(_MAX_BROADCAST_BYTES))
     texts = [column.name for column in rows.schema if column.dataType == StringType()]
     row_bytes = F.octet_length(F.concat_ws("", *texts)) + _BYTES_PER_VALUE * len(rows.columns)
-    return (rows.agg(F.sum(row_bytes)).first()[0] or 0) <= int(limit)
+    return (rows.agg(F.sum(row_bytes)).first()[0] or 0) <= _max_bytes(rows)
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Mark ``rows`` for broadcast if they are small. Otherwise Spark joins them by a shuffle."""
     return F.broadcast(rows) if is_small(rows) else rows
+
+
+def possible_matches(rows: DataFrame, others: DataFrame, keys: list[str]) -> DataFrame:
+    """All ``rows`` whose ``keys`` occur in ``others`` and a few more, without shuffling ``rows``.
+
+    An exact join must follow. The keys, which need the same types on both sides, are broadcast as
+    a Bloom filter. That stops growing at the broadcast limit, and then lets more rows through.
+    ``others`` is scanned twice.
+    """
+    most = _max_bytes(rows) // (_BYTES_PER_VALUE * (_WORDS_PER_BLOCK + 1))
+    blocks = max(min(others.count() // _KEYS_PER_BLOCK, most), 1)
+    digest, block = F.xxhash64(*keys).alias("_digest"), F.pmod(F.xxhash64("_digest"), blocks)
+    bits = {
+        f"_word{index}": F.expr(f"shiftleft(1L, int(shiftright(_digest, {6 * index}) & 63))")
+        for index in range(_WORDS_PER_BLOCK)
+    }
+    # Digests are narrower than partly filled blocks, so they are shuffled first.
+    bloom = (
+        others.select(digest)
+        .withColumn("_block", block)
+        .repartition("_block")
+        .groupBy("_block")
+        .agg(*(F.bit_or(bit).alias(word) for word, bit in bits.items()))
+    )
+    present = block == F.col("_block")
+    for word, bit in bits.items():
+        present &= F.col(word).bitwiseAND(bit) != 0
+    return rows.select("*", digest).join(F.broadcast(bloom), present, "left_semi").drop("_digest")

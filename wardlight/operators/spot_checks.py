@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from wardlight.domain import ARRIVAL_ORDER, HEART_RATE, OXYGEN, SERIES, TEMPERATURE
 from wardlight.functions.quality import is_valid_reading, of_modality
-from wardlight.operators.broadcasts import broadcast_if_small
+from wardlight.operators.broadcasts import possible_matches
 from wardlight.operators.intervals import aggregate_spans
 from wardlight.session import materialize
 
@@ -19,19 +19,20 @@ _READING = [*SERIES, "ts_smp"]
 def checked_readings(history: DataFrame, checks: DataFrame) -> DataFrame:
     """Each checked reading's ``error``, the monitor less the nurse, and whether it ``disagrees``.
 
-    The last valid transmission counts, and the mean of the plausible checks of that moment.
+    The last valid transmission counts, and the mean of the plausible checks of that moment. Few
+    readings are checked, so the others are ruled out before the history is shuffled.
     """
     limits = CHECK_LIMITS.items()
     plausible = [F.when(of_modality(v), F.col("value").between(a, b)) for v, (a, b, _) in limits]
     tolerance = [F.when(of_modality(vital), allowed) for vital, (*_, allowed) in limits]
-    by_hand = checks.where(F.coalesce(*plausible)).groupBy(*_READING)
-    by_hand = materialize(by_hand.agg(F.avg("value").alias("by_hand")))
-    error = F.max_by(F.col("value") - F.col("by_hand"), F.struct(*ARRIVAL_ORDER))
+    checks = checks.where(F.coalesce(*plausible))
+    by_hand = checks.groupBy(*_READING).agg(F.avg("value").alias("by_hand"))
     return (
-        history.where(is_valid_reading())
-        .join(broadcast_if_small(by_hand), _READING)
+        possible_matches(history.where(is_valid_reading()), checks, _READING)
         .groupBy(*_READING)
-        .agg(error.alias("error"))
+        .agg(F.max_by("value", F.struct(*ARRIVAL_ORDER)).alias("value"))
+        .join(by_hand, _READING)
+        .select(*_READING, (F.col("value") - F.col("by_hand")).alias("error"))
         .withColumn("disagrees", F.round(F.abs("error"), 6) > F.coalesce(*tolerance))
     )
 
