@@ -2,6 +2,8 @@
 
 from dataclasses import replace
 from datetime import timedelta
+from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -11,6 +13,7 @@ from tests.test_ingest_jobs import LINES, TRACE, crash_before_the_hot_write, tra
 from tests.test_retraining import FIRST, registry_with, version_rows, ward
 from wardlight.models.linear import LOGISTIC
 from wardlight.models.registry import Registry
+from wardlight.operators import validation
 from wardlight.plans.ingest.audit import stored_packets
 from wardlight.plans.monitoring.jobs import SCORE_LAYOUT
 from wardlight.session import records_frame
@@ -189,6 +192,22 @@ def test_bare_lines_keep_their_numbers_and_stamps_across_a_crash(spark, tmp_path
     assert column(stores.health.read(), "seq") == [3, 5]
 
 
+def test_an_interrupted_batch_is_finished_without_parsing_it_again(spark, tmp_path, run):
+    stores, folder = Stores(spark, str(tmp_path / "stores")), tmp_path / "lines"
+    folder.mkdir()
+    (folder / "a.txt").write_text(f"{line(20)}\n{line(15)}\n")
+
+    with patch.object(validation, "decode", wraps=validation.decode) as decode:
+        with crash_before_the_hot_write(StreamingQueryException):
+            start_text_ingest(str(folder), stores, run, lambda: at(100)).awaitTermination()
+        start_text_ingest(str(folder), stores, run, lambda: at(200)).awaitTermination()
+
+    assert decode.call_count == 1
+    stored = tuples(stored_packets(stores), "seq", "ts_ing", "warehouse_rows", "in_hot")
+    assert stored == [(1, at(100), 4, True), (2, at(100), 4, False)]
+    assert not list(Path(run.checkpoint, "pending").rglob("*.parquet"))
+
+
 def test_a_promotion_reaches_the_next_batch_of_a_running_job(spark, tmp_path, inbox):
     registry = registry_with(spark, tmp_path, kind=LOGISTIC)
     scores = Table(spark, str(tmp_path / "scores"), SCORE_LAYOUT)

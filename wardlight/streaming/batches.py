@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from wardlight.sources.files import Location
+from wardlight.sources.journal import Journal
 from wardlight.sources.tables import Layout, Load, Table
 
 BatchHandler = Callable[[DataFrame, Load], None]
@@ -51,6 +52,31 @@ class StreamRun:
         """A table that only this job reads, so that what it supersedes can go at once."""
         return Table(spark, f"{self.checkpoint}/{name}", layout, grace=timedelta(0), **options)
 
+    @contextmanager
+    def pending(
+        self, spark: SparkSession, load: Load, write: Callable[[str], None]
+    ) -> Iterator[DataFrame]:
+        """The Parquet rows that ``write`` puts at a path, kept until the block succeeds.
+
+        A replay of ``load`` gets them without a second call of ``write``. They are then removed,
+        unless an earlier run wrote them.
+        """
+        root = Location(spark, self.checkpoint) / "pending"
+        journal = Journal(root / "_versions")
+        version, record = journal.read()
+        unused = []
+        if record and Load(*record["load"]) == load and (root / record["folder"]).exists():
+            folder = root / record["folder"]
+        else:
+            folder = root.new_folder("batch-")
+            write(folder.path)
+            record = {"load": load, "folder": folder.path.rpartition("/")[2]}
+            unused = journal.write(version, record)
+        yield spark.read.parquet(folder.path)
+        for location in (folder, *unused):
+            if location.is_own:
+                location.remove_own()
+
     def start(
         self, stream: DataFrame, to_sink: Callable[[DataStreamWriter], DataStreamWriter]
     ) -> StreamingQuery:

@@ -8,6 +8,9 @@ beside the checkpoint, and each batch runs through the same operators as a batch
 Batches must come in arrival order. The rows within a batch may be in any order.
 """
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -34,11 +37,23 @@ ALERT_LAYOUT = Layout(
 _MARK_LAYOUT = Layout(schema(sensor_id=STRING, last_seen=TIME))
 _OPEN_RUN_LAYOUT = Layout(schema(seq=LONG, sensor_id=STRING, ts_smp=TIME, ts_ing=TIME, temp=DOUBLE))
 
+BatchDecoder = Callable[[DataFrame, Load], DataFrame]
+
+
+def _already_decoded(batch: DataFrame, _: Load) -> DataFrame:
+    return batch
+
 
 def _validating(
-    spark: SparkSession, hot: DataFrame | HotTable, consume: BatchHandler, run: StreamRun
+    spark: SparkSession,
+    hot: DataFrame | HotTable,
+    consume: BatchHandler,
+    run: StreamRun,
+    decode: BatchDecoder = _already_decoded,
 ) -> BatchHandler:
-    """A handler that validates a batch of decoded packets and passes the samples to ``consume``.
+    """A handler that validates a batch's decoded packets and passes the samples to ``consume``.
+
+    The samples wait beside the checkpoint, so a replay neither decodes nor validates them again.
 
     The marks move only after ``consume`` has succeeded, so a replayed batch gets the same flags as
     before. If ``hot`` is a DataFrame of hot rows, they start from it when the checkpoint is new.
@@ -50,13 +65,17 @@ def _validating(
     if not follows_table:
         marks.append(validation.last_seen(hot), Load("seed"))
 
-    def handle(batch: DataFrame, load: Load) -> None:
-        if marks.has(load):
-            return
+    def validate(batch: DataFrame, load: Load, path: str) -> None:
         known = marks.read()
         if follows_table:
             known = known.union(hot.newest().select(*SAMPLE_KEY))
-        with cached(batch), cached(validation.validate(batch, known)) as samples:
+        with cached(decode(batch, load)) as decoded:
+            validation.validate(decoded, known).write.parquet(path)
+
+    def handle(batch: DataFrame, load: Load) -> None:
+        if marks.has(load):
+            return
+        with run.pending(batch.sparkSession, load, partial(validate, batch, load)) as samples:
             consume(samples, load)
             marks.append(validation.last_seen(validation.accepted(samples)), load)
 
@@ -78,13 +97,15 @@ def start_validation(
     return for_each_validated_batch(packets, hot_rows, samples.append, run)
 
 
-def ingest_handler(stores: Stores, run: StreamRun) -> BatchHandler:
-    """A handler that validates a batch of decoded packets and fans it out to the stores."""
+def ingest_handler(
+    stores: Stores, run: StreamRun, decode: BatchDecoder = _already_decoded
+) -> BatchHandler:
+    """A handler that validates a batch's decoded packets and fans them out to the stores."""
 
     def store(samples: DataFrame, load: Load) -> None:
         write_samples(samples, stores, load)
 
-    return _validating(stores.spark, stores.hot, store, run)
+    return _validating(stores.spark, stores.hot, store, run, decode)
 
 
 def start_ingest(packets: DataFrame, stores: Stores, run: StreamRun) -> StreamingQuery:

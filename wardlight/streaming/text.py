@@ -26,10 +26,10 @@ def start_text_ingest(
     The files of a batch are taken in the order of their names. The stores record a batch's numbers
     and its reading of the ``clock`` before any row is written, so a replay gets the same ones.
     """
-    ingest = ingest_handler(stores, run)
 
-    def handle(lines: DataFrame, load: Load) -> None:
+    def decode(lines: DataFrame, load: Load) -> DataFrame:
         packets = stores.stamp(number_lines(lines, newest_first=False), load, clock())
-        ingest(validation.decode(packets), load)
+        return validation.decode(packets)
 
+    handle = ingest_handler(stores, run, decode)
     return run.for_each_batch(watch_lines(stores.spark, folder), handle)
